@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rateloom.functions.quotes import is_finite
 from rateloom.models.arrays import run_starts, sort_order
 from rateloom.schemas import TICK_ORDER
-from rateloom.session import cached, lookup_table, materialize
+from rateloom.session import lookup_table, materialize
 
 BLOCK_ROWS_SETTING = "spark.rateloom.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
@@ -186,9 +186,8 @@ def is_own() -> Column:
 
 def whole_series(ticks: DataFrame, order: tuple[str, ...] = TICK_ORDER, distinct: bool = False) -> Blocks:
     """Each series as one block, for ticks whose series are already known to be short."""
-    usable = ticks.where(is_finite(F.col("rate"))).dropna(subset=list(order))
-    rows = usable.select("series", *order, F.lit(0).cast("bigint").alias("block"), F.lit(0).alias("side"))
-    return Blocks(rows, order, distinct)
+    usable = ticks.where(is_finite(F.col("rate"))).where(" AND ".join(f"{name} IS NOT NULL" for name in order))
+    return Blocks(usable.selectExpr("series", *order, "0L AS block", "0 AS side"), order, distinct)
 
 
 def split_series(
@@ -202,16 +201,17 @@ def split_series(
 ) -> Blocks:
     """Cut the ticks that have a finite rate into blocks with at least ``before`` and ``after`` ticks of context.
 
-    Blocks hold about ``block_rows`` rows (or ``spark.rateloom.blockRows``) and at most about ``SLACK`` times that. Like
-    ``repartitionByRange``, this samples its input at once, so ``ticks`` should be cheap to scan. With ``distinct``,
+    Blocks hold about ``block_rows`` rows (or ``spark.rateloom.blockRows``) and at most about ``SLACK`` times that. The
+    series are counted at once, and sampled if any is long, so ``ticks`` should be cheap to scan. With ``distinct``,
     ``map`` and ``reduce`` see repeated ticks once.
     """
     block_rows = int(ticks.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(block_rows)))
     block_rows = max(block_rows, 2 * (before + after + 1))
-    spacing = min(block_rows, max(_SAMPLES_PER_BLOCK, 16 * (before + after)))
     whole = whole_series(ticks, order, distinct)
-    blocks = _cut(whole, before, after, block_rows, spacing)
-    if blocks is not None:
+    longest = whole.rows.groupBy("series").count().orderBy(F.desc("count")).first()
+    if longest is None or longest["count"] <= SLACK * block_rows:
+        return whole
+    if blocks := _cut(whole, longest["count"], block_rows, before, after):
         return blocks
     # Only the copies of a tick resist cutting. Drop them, or number them so that cuts can fall between them.
     if distinct:
@@ -219,7 +219,7 @@ def split_series(
     else:
         numbered = materialize(whole.rows.withColumn("copy", F.monotonically_increasing_id()))
         whole = replace(whole, rows=numbered, order=(*order, "copy"))
-    return _cut(whole, before, after, block_rows, spacing)
+    return _cut(whole, longest["count"], block_rows, before, after)
 
 
 def map_rows(packed: DataFrame, compute: Callable[[dict], Columns | None], schema: str) -> DataFrame:
@@ -284,64 +284,58 @@ def _sorted_block(row: dict, order: tuple[str, ...], distinct: bool) -> Block:
     return Block(columns, int(start), int(stop), row)
 
 
-def _cut(whole: Blocks, before: int, after: int, block_rows: int, spacing: int) -> Blocks | None:
-    """Cut in rounds until no block is too long, judged by a sample of ``spacing`` ticks a block; None if that stalls."""
-    rows, order = whole.rows, whole.order
-    with cached(rows.sample(spacing / block_rows, seed=0)) as sample:
-        longest = longest_series = _longest_block(sample)
-        if longest <= SLACK * spacing:
-            return whole
-        while longest > SLACK * spacing:
-            thinned = sample.sample(min(1.0, FAN_OUT * spacing / longest), seed=1)
-            cuts = lookup_table(_choose_cuts(thinned, order, before, after, spacing))
-            most_cuts = min(longest // spacing, FAN_OUT - 1)
-            rows, sample = (_apply_cuts(part, cuts, order, most_cuts) for part in (rows, sample))
-            previous, longest = longest, _longest_block(sample)
-            if longest > max(0.75 * previous, SLACK * spacing):
-                return None
-    return replace(whole, rows=rows, most_blocks=ceil(longest_series / spacing))
-
-
-def _longest_block(rows: DataFrame) -> int:
-    return rows.groupBy("series", "block").count().agg(F.max("count")).first()[0] or 0
-
-
-def _choose_cuts(sample: DataFrame, order: tuple[str, ...], before: int, after: int, spacing: int) -> DataFrame:
-    """For each long block, ``bounds``: the start of the leading context, the cut, the end of the trailing one, and so on.
-
-    The sampled ticks are real and distinct, so stepping back ``before`` of them passes at least that many ticks.
+def _cut(whole: Blocks, longest: int, block_rows: int, before: int, after: int) -> Blocks | None:
+    """Cut in as many rounds as ``FAN_OUT`` demands; None if the sample shows that copies keep some block too long."""
+    spacing = min(block_rows, max(_SAMPLES_PER_BLOCK, 16 * (before + after)))
+    rows, target_rows = whole.rows, longest
+    while target_rows > block_rows:
+        target_rows = max(block_rows, ceil(SLACK * target_rows / FAN_OUT))
+        sample, seen = rows.sample(spacing / target_rows, seed=0), Observation()
+        cuts = _choose_cuts(sample, whole.order, spacing, before, after)
+        cuts = lookup_table(cuts.observe(seen, F.max("widest").alias("widest"), F.max(F.size("bounds")).alias("bounds")))
+        if not seen.get["widest"]:
+            continue
+        if seen.get["widest"] > SLACK * spacing:
+            return None
+        rows = _apply_cuts(rows, cuts, whole.order, seen.get["bounds"])
+    return replace(whole, rows=rows, most_blocks=ceil(longest / block_rows))
+
+
+def _choose_cuts(sample: DataFrame, order: tuple[str, ...], spacing: int, before: int, after: int) -> DataFrame:
+    """Cut each long block at every ``spacing``-th distinct tick of the sample.
+
+    ``bounds`` has three ticks a cut: where the context before it starts, the cut, and where the context after it ends.
+    Sampled ticks are real ones, so stepping back ``before`` of them passes at least that many. ``widest`` is the greatest
+    number of sampled rows between two cuts.
     """
-    block = Window.partitionBy("series", "block")
-    along = block.orderBy("tick")
-    ticks = sample.repartition("series", "block").groupBy("series", "block", F.struct(*order).alias("tick")).count()
-    numbered = ticks.select(
-        "series",
-        "block",
-        (F.sum("count").over(block) > SLACK * spacing).alias("is_long"),
-        (F.row_number().over(along) - 1).alias("place"),
-        F.array(F.lag("tick", before).over(along), "tick", F.lead("tick", after).over(along)).alias("bounds"),
+    return sample.sparkSession.sql(
+        f"""
+        WITH ticks AS (
+            SELECT series, block, struct({", ".join(order)}) AS tick, count(*) AS copies FROM {{sample}} GROUP BY ALL),
+        numbered AS (
+            SELECT *, least((row_number() OVER along - 1) DIV {spacing}, {FAN_OUT - 1}) AS piece,
+                   array(lag(tick, {before}) OVER along, tick, lead(tick, {after}) OVER along) AS bounds
+            FROM ticks WINDOW along AS (PARTITION BY series, block ORDER BY tick)),
+        pieces AS (
+            SELECT series, block, piece, sum(copies) AS width, min_by(bounds, tick) AS bounds FROM numbered GROUP BY ALL)
+        SELECT series, block, max(width) AS widest,
+               flatten(sort_array(collect_list(bounds) FILTER (WHERE piece > 0 AND bounds[2] IS NOT NULL))) AS bounds
+        FROM pieces GROUP BY series, block HAVING sum(width) > {SLACK * spacing}
+        """,
+        sample=sample,
     )
-    is_cut = (F.col("place") % spacing == 0) & F.col("place").between(1, (FAN_OUT - 1) * spacing)
-    cuts = numbered.where(F.col("is_long") & is_cut & F.col("bounds")[2].isNotNull())
-    return cuts.groupBy("series", "block").agg(F.flatten(F.sort_array(F.collect_list("bounds"))).alias("bounds"))
 
 
-def _apply_cuts(rows: DataFrame, cuts: DataFrame, order: tuple[str, ...], most_cuts: int) -> DataFrame:
+def _apply_cuts(rows: DataFrame, cuts: DataFrame, order: tuple[str, ...], most_bounds: int) -> DataFrame:
     """Move every row to its new block, and copy those near a cut to the block on its other side."""
-    passed, tick = F.col("passed"), F.struct(*order)
     located = rows.join(cuts, ["series", "block"], "left").withColumn("passed", F.lit(0))
-    # A binary search for the number of bounds at or below the tick, one projection per bit.
-    for bit in reversed(range((3 * most_cuts).bit_length())):
-        reached = F.get("bounds", passed + (2**bit - 1)) <= tick
-        located = located.withColumn("passed", passed + F.when(reached, 2**bit).otherwise(0))
+    # A binary search for the number of bounds at or below the tick, one projection per step.
+    for step in (2**bit for bit in reversed(range(most_bounds.bit_length()))):
+        reached = f"get(bounds, passed + {step - 1}) <= struct({', '.join(order)})"
+        located = located.withColumn("passed", F.expr(f"passed + if({reached}, {step}, 0)"))
     # The coalesce keeps the block non-nullable. Spark would otherwise push a null check down through the search,
-    # doubling its size at each bit.
-    home = F.coalesce(F.when(F.col("bounds").isNotNull(), F.floor((passed + 1) / 3) + 1), F.lit(0))
-    shifts = F.when(passed % 3 == 1, F.lit([0, 1])).when(passed % 3 == 2, F.lit([0, -1])).otherwise(F.lit([0]))
-    housed = located.select("series", *order, "side", "passed", (F.col("block") * (FAN_OUT + 1) + home).alias("block"))
-    return housed.withColumn("shift", F.explode(shifts)).select(
-        "series",
-        *order,
-        (F.col("block") + F.col("shift")).alias("block"),
-        F.when(is_own(), -F.col("shift")).otherwise(F.col("side")).alias("side"),
-    )
+    # doubling its size at each step.
+    home = f"coalesce(block * {FAN_OUT + 1} + if(bounds IS NULL, 0, (passed + 1) DIV 3 + 1), 0) AS block"
+    shift = "explode(CASE passed % 3 WHEN 1 THEN array(0, 1) WHEN 2 THEN array(0, -1) ELSE array(0) END) AS shift"
+    copied = located.selectExpr("series", *order, "side", "passed", home).selectExpr("*", shift)
+    return copied.selectExpr("series", *order, "block + shift AS block", "if(side = 0, -shift, side) AS side")

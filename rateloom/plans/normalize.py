@@ -97,9 +97,15 @@ def log_ticks(responses: DataFrame, logs_path: str, currencies: Sequence[str] =
     tick_log.append_ticks(normalize.quote_ticks(quotes, currencies=currencies), logs_path)
 
 
-def import_logs(spark: SparkSession, logs_path: str, table_path: str, quarantine_path: str) -> dict[str, int]:
-    """Replace a tick table with the valid lines of the logs. Returns the number of rejects by reason."""
-    with cached(normalize.parse_log_lines(tick_log.read_lines(spark, logs_path)).drop("time_text")) as lines:
+def import_logs(
+    spark: SparkSession, logs_path: str, table_path: str, quarantine_path: str, series: str | None = None
+) -> dict[str, int]:
+    """Replace a tick table with the valid lines of the logs. Returns the number of rejects by reason.
+
+    With ``series``, ``logs_path`` is the lone log of that series.
+    """
+    raw = tick_log.read_lines(spark, logs_path) if series is None else tick_log.read_single_log(spark, logs_path, series)
+    with cached(normalize.parse_log_lines(raw).drop("time_text")) as lines:
         is_valid = F.col("reason").isNull()
         tick_table(spark, table_path).replace(normalize.with_calendar(lines.where(is_valid)))
         return set_aside(lines.where(~is_valid).select("series", "reason", "line_text"), quarantine_path)

@@ -46,6 +46,11 @@ def projections_page(views: ViewStore, now: datetime | None = None) -> DataFrame
     return page.select("series", "label", "generated_at", "as_of", "latest_rate", "prediction")
 
 
+def window_page(views: ViewStore) -> DataFrame:
+    """The ticks of the current live window, oldest first."""
+    return chronological(views.load("window").select("series", "periods_from_now", "ts", "rate"))
+
+
 def batch_views(views: ViewStore) -> DataFrame:
     """All four batch views in one layout: ``ts`` is the tick's time or the period's start, ``mean_rate`` either mean."""
     periods = {name: _by_start(views.load(name), "ts") for name in HIGH_LOW_VIEWS}

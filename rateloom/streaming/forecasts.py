@@ -128,12 +128,15 @@ class AccuracyMonitor:
 
     @staticmethod
     def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
-        """A withdrawn forecast stays without its prediction, so that its date is rewritten even if it held nothing else."""
+        """The ledger with the new entries. Cycles that are issued again withdraw their earlier forecasts.
+
+        A withdrawn forecast stays without its prediction, so that its date is rewritten even if it held nothing else.
+        """
         minutes = old.unionByName(new).where(F.col("ts").isNotNull()).groupBy("series", "minute", "date")
         truths = minutes.agg(F.max(F.struct("ts", "rate")).alias("last")).select("series", "minute", "date", "last.*")
         issued = new.where(~is_carried("cycle_start"))
         resumed = issued.groupBy("series").agg(F.min("cycle_start").alias("resumed_at"))
-        standing = F.when(~F.col("cycle_start").eqNullSafe(F.col("resumed_at")), F.col("prediction"))
+        standing = F.when(F.col("cycle_start") >= F.col("resumed_at"), None).otherwise(F.col("prediction"))
         earlier = old.where(F.col("cycle_start").isNotNull()).join(resumed, "series", "left")
         forecasts = earlier.withColumn("prediction", standing).drop("resumed_at").unionByName(issued)
         return forecasts.unionByName(truths, allowMissingColumns=True)

@@ -141,7 +141,7 @@ def _history(random) -> list[tuple]:
     rows += _series("THAWING", HISTORY_START, minutes, [7.7] * 97 + _walk(random, 25, 7.7))
     rows += _series("ONE SECOND", HISTORY_START, [0, 30, *[60] * 550, 120, 400], _walk(random, 554, 500))
     copied = _series("COPIED", HISTORY_START, minutes, _walk(random, 90, 0.8))
-    rows += copied + [copied[45]] * 1_100
+    rows += copied + [copied[45]] * 45
     for length in (1, 2, 60, 61, 121):
         rows += _series(f"LENGTH {length}", utc("2023-12-31 23:30:00"), minutes, _walk(random, length, 20))
     for name in NAMES:
@@ -159,7 +159,7 @@ def _live(random, history: list[tuple]) -> list[tuple]:
     delays = random.choice([-1, 0, 2.5, 40, 900, 7_200], len(ticks), p=[0.02, 0.2, 0.6, 0.1, 0.05, 0.03])
     rows = [(*tick, tick[1] + timedelta(seconds=delay)) for tick, delay in zip(ticks, delays)]
     burst = LIVE_START + timedelta(minutes=100)
-    rows += [(*tick, burst) for tick in history[:1_600:200] + [ticks[250]] * 120]
+    rows += [(*tick, burst) for tick in history[:1_600:200] + [ticks[250]] * 40]
     return rows + [("USD", history[800][1], 2_999.0, burst), ("EUR", utc("2024-01-15 12:00:00"), 39_500_000.0, burst)]
 
 

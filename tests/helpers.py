@@ -1,6 +1,7 @@
 """Loading and comparing results. All frames hold naive UTC timestamps."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -43,6 +44,12 @@ def frame(rows) -> pd.DataFrame:
     return pa.table(naive, names=table.column_names).to_pandas()
 
 
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def table_frame(data_dir: str, name: str) -> pd.DataFrame:
     return frame(pq.read_table(f"{data_dir}/{name}.parquet"))
 
@@ -79,3 +86,18 @@ def _sorted(rows: pd.DataFrame, floats: list[str]) -> pd.DataFrame:
 
 def _as_text(value) -> str:
     return repr(value.tolist() if isinstance(value, np.ndarray) else value)
+
+
+def assert_rows(actual, rows: list[tuple], **tolerances):
+    """As ``assert_same_rows`` for tuples in the order of the result's columns."""
+    actual = actual if isinstance(actual, pd.DataFrame) else frame(actual)
+    assert rows
+    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.columns), **tolerances)
+
+
+def assert_near_rank(values, estimate, level: float, slack: float):
+    """``estimate`` is one of ``values``, at a rank within ``slack * n + 1`` of ``level * n``."""
+    values = np.asarray(values)
+    lowest, highest, n = np.sum(values < estimate) + 1, np.sum(values <= estimate), len(values)
+    assert lowest <= highest
+    assert lowest - slack * n - 1 <= level * n <= highest + slack * n + 1
