@@ -40,7 +40,18 @@ def one_line(text: Column) -> Column:
     line = F.regexp_replace(text, r"[\r\n]\s*", "")
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
-    return line
+    return F.when(text.rlike(rf"[\r\n{''.join(_UNICODE_LINE_BREAKS)}]"), line).otherwise(text)
+
+
+def json_string(text: Column) -> Column:
+    """``text`` as a JSON string on one line. Plain names skip the serialiser."""
+    escaped = one_line(F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+    return F.when(text.rlike(r"\A[\w ]*\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
+
+
+def json_shape(text: Column) -> Column:
+    """A signature that JSON values share only if they have the same members of the same types; null if keys repeat."""
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(text)), r"(`[^`]*`)|\(\d+,\d+\)", "$1")
 
 
 def text_value(value: Column) -> Column:

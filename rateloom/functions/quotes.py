@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import format_utc
-from rateloom.functions.json_text import once, parse_object, text_value
+from rateloom.functions.json_text import json_string, once, parse_object, text_value
 
 # The zone names that feeds use, with their fixed offsets. A quote in any other zone has no valid time.
 ZONE_OFFSETS = {"UTC": "+00:00", "GMT": "+00:00", "PST": "-08:00"}
@@ -68,9 +68,10 @@ def updated_text(json_text: Column) -> Column:
 
 
 def encode_quote(series: Column, updated: Column, rate: Column) -> Column:
-    """A one-line quote that prices a single series."""
-    time = F.struct(updated.alias("updated"))
-    return F.to_json(F.struct(time.alias("time"), F.create_map(series, F.struct(rate.alias("rate_float"))).alias("bpi")))
+    """A one-line quote that prices a single series, for a finite ``rate`` and a time from ``format_feed_time``."""
+    time = F.concat(F.lit('"time":{"updated":"'), updated, F.lit('"}'))
+    bpi = F.concat(F.lit('"bpi":{'), json_string(series), F.lit(':{"rate_float":'), rate.cast("string"), F.lit("}}"))
+    return F.concat(F.lit("{"), time, F.lit(","), bpi, F.lit("}"))
 
 
 def _last_of_each_key(entries: Column) -> Column:

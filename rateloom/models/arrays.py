@@ -78,28 +78,27 @@ def merge_moments(keys: np.ndarray, n: np.ndarray, mean: np.ndarray, squares: np
 
 def range_moments(
     n: np.ndarray, mean: np.ndarray, squares: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
-) -> np.ndarray:
+) -> tuple[np.ndarray, ...]:
     """Pool the moments of rows ``firsts[i]`` to ``lasts[i]``, both included, from runs of 1, 2, 4, ... rows.
 
     Differences of running totals would be quicker, but a spike would then blur every range after it.
     """
-    runs = np.stack([n, mean, squares])
-    pooled = runs[:, lasts]
-    missing, cursor = lasts - firsts, firsts.copy()
-    width = 1
+    runs = (n, mean, squares)
+    pooled = tuple(values[lasts] for values in runs)
+    missing, cursor, width = lasts - firsts, firsts, 1
     while width <= missing.max(initial=0):
-        rows = np.flatnonzero(missing & width)
-        pooled[:, rows] = _pool(pooled[:, rows], runs[:, cursor[rows]])
-        cursor[rows] += width
-        runs = _pool(runs[:, :-width], runs[:, width:])
-        width *= 2
+        step = missing & width
+        run_n, run_mean, run_squares = (values.take(cursor, mode="clip") for values in runs)
+        pooled = _pool(pooled, (np.where(step, run_n, 0), run_mean, np.where(step, run_squares, 0)))
+        runs = _pool([values[:-width] for values in runs], [values[width:] for values in runs])
+        cursor, width = cursor + step, 2 * width
     return pooled
 
 
-def _pool(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _pool(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     n, gap = left[0] + right[0], right[1] - left[1]
     step = gap * right[0] / n
-    return np.stack([n, left[1] + step, left[2] + right[2] + gap * step * left[0]])
+    return n, left[1] + step, left[2] + right[2] + gap * step * left[0]
 
 
 def newest_distinct(ts: np.ndarray, rates: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,9 +23,9 @@ from rateloom.schemas import TICK_ORDER
 from rateloom.session import lookup_table, materialize
 
 BLOCK_ROWS_SETTING = "spark.rateloom.blockRows"
-DEFAULT_BLOCK_ROWS = 250_000
+DEFAULT_BLOCK_ROWS = 500_000
 
-# Cutting costs a join, so a series is left whole until it is this many blocks long.
+# Cutting costs a sample and a join, so a series is left whole until it is this many blocks long.
 SLACK = 4
 # One round cuts a block into at most this many, which bounds the sample and the list of cuts that a task holds.
 FAN_OUT = 4_096

@@ -28,9 +28,14 @@ def ok_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == 200)
 
 
+def check_json(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``is_json``. As in ``parse_quotes``, a generator keeps filters on it from carrying the parse down the plan."""
+    return rows.withColumn("is_json", F.explode(F.array(is_json(F.col(column)))))
+
+
 def lake_lines(responses: DataFrame) -> DataFrame:
     """Each successful response whose body is JSON of any shape, as one ``line_text`` with its ``landed_at``."""
-    accepted = ok_responses(responses).where(is_json(F.col("body")))
+    accepted = check_json(ok_responses(responses), "body").where("is_json")
     return accepted.select(F.col("fetched_at").alias("landed_at"), one_line(F.col("body")).alias("line_text"))
 
 
@@ -103,7 +108,7 @@ def decode_quotes(records: DataFrame) -> DataFrame:
 def encode_quotes(ticks: DataFrame) -> DataFrame:
     """Add ``updated`` and ``quote_line``, the tick as a feed would have sent it."""
     stamped = ticks.withColumn("updated", format_feed_time("ts"))
-    return stamped.withColumn("quote_line", one_line(encode_quote(F.col("series"), F.col("updated"), F.col("rate"))))
+    return stamped.withColumn("quote_line", encode_quote(F.col("series"), F.col("updated"), F.col("rate")))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

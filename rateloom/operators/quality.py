@@ -1,21 +1,35 @@
 """Checks on what the feeds and pollers deliver: repeats, overlaps, losses, delays and changes of schema."""
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import HOUR, MICROS, period_start
-from rateloom.functions.json_text import is_json
-from rateloom.operators.normalize import ok_responses, parse_quotes, parse_records, quote_ticks, tick_count
+from rateloom.functions.json_text import json_shape
+from rateloom.operators.normalize import check_json, ok_responses, parse_quotes, parse_records, quote_ticks, tick_count
 from rateloom.operators.summaries import quantile_columns
 from rateloom.schemas import TICK_KEY
+from rateloom.session import lookup_table
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_CROWD_SAMPLES = 100
 
-_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+def distinct_ticks(ticks: DataFrame, crowded_rows: int = 1_000_000) -> DataFrame:
+    """Each tick once, with its number of ``copies`` and the number of different rates at its time.
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Each tick once, with its number of ``copies`` and the number of different rates at its time."""
+    A window counts the rates of one time. If a sample finds a time with about ``crowded_rows`` rows or more, which would
+    all meet in one task, the counts come from an aggregate and a join instead.
+    """
     counted = ticks.groupBy(*TICK_KEY).agg(F.count("*").alias("copies"))
-    return counted.withColumn("rates_at_ts", F.count("*").over(Window.partitionBy("series", "ts")))
+    sampled = ticks.sample(min(1.0, _CROWD_SAMPLES / crowded_rows), seed=0).groupBy("series", "ts").count()
+    if sampled.where(F.col("count") >= _CROWD_SAMPLES).isEmpty():
+        return counted.withColumn("rates_at_ts", F.count("*").over(Window.partitionBy("series", "ts")))
+    times = counted.groupBy("series", "ts").agg(F.count("*").alias("rates_at_ts"))
+    shared = lookup_table(times.where(F.col("rates_at_ts") > 1))
+    return counted.join(shared, ["series", "ts"], "left").fillna({"rates_at_ts": 1})
 
 
 def merge_pollers(responses: DataFrame) -> DataFrame:
@@ -72,42 +86,33 @@ def arrival_delays(live_ticks: DataFrame, accuracy: int = 5_000) -> DataFrame:
 def profile_fields(lake_lines: DataFrame) -> DataFrame:
     """Every field path and JSON type in the lake's objects, with how many lines hold it and when they landed.
 
-    Currency keys are folded into ``bpi.*``, and arrays are not entered.
+    Currency keys are folded into ``bpi.*``, and arrays are not entered. Lines are grouped by the shape of their JSON
+    first, so only one specimen of each shape has to be walked.
     """
+
+    @F.udf("array<struct<field_path: string, json_type: string>>", useArrow=True)
+    def members(text: str) -> list[tuple[str, str]]:
+        return list(set(_members(json.loads(text, parse_int=float))))
+
     text = F.col("line_text")
-    members = lake_lines.where(is_json(text)).select("landed_at", F.inline(_members(text)))
-    return members.groupBy("field_path", "json_type").agg(
+    documents = check_json(lake_lines, "line_text").where("is_json")
+    shapes = documents.groupBy(F.coalesce(json_shape(text), text)).agg(
+        F.any_value(text).alias("specimen"),
         F.count("*").alias("n_lines"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
+    fields = shapes.select("*", F.inline(members("specimen"))).groupBy("field_path", "json_type")
+    return fields.agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
 
 
-def _members(text: Column) -> Column:
-    """The distinct paths and types of an object's members, found level by level. Its braces bound its depth."""
-    node_type = "array<struct<path: array<string>, value: variant>>"
-
-    def children(node: Column) -> Column:
-        def child(member: Column) -> Column:
-            key = F.when(node.path == F.lit(["bpi"]), "*").otherwise(member.key)
-            return F.struct(F.array_append(node.path, key).alias("path"), member.value.alias("value"))
-
-        members = F.map_entries(F.try_variant_get(node.value, "$", "map<string, variant>"))
-        return F.coalesce(F.transform(members, child).cast(node_type), F.array().cast(node_type))
-
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = F.struct(
-            F.concat(walk.seen, walk.level).alias("seen"), F.flatten(F.transform(walk.level, children)).alias("level")
-        )
-        return F.when(F.size(walk.level) > 0, deeper).otherwise(walk)
-
-    def describe(node: Column) -> Column:
-        names = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
-        kind = F.substring_index(F.coalesce(F.schema_of_variant(node.value), F.lit("VOID")), "<", 1)
-        json_type = F.coalesce(F.try_element_at(names, kind), F.lit("number"))
-        return F.struct(F.array_join(node.path, ".").alias("field_path"), json_type.alias("json_type"))
-
-    root = F.struct(F.array().cast("array<string>").alias("path"), F.try_parse_json(text).alias("value"))
-    start = F.struct(F.array().cast(node_type).alias("seen"), children(root).alias("level"))
-    walk = F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{"))), start, descend)
-    return F.array_distinct(F.transform(walk.seen, describe))
+def _members(value: object, path: tuple[str, ...] = ()) -> Iterator[tuple[str, str]]:
+    if isinstance(value, dict):
+        for key, member in value.items():
+            member_path = (*path, "*" if path == ("bpi",) else key)
+            yield ".".join(member_path).encode(errors="replace").decode(), _JSON_TYPES[type(member)]
+            yield from _members(member, member_path)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import DAY, MICROS, MINUTE, period_number, seconds_between
+from rateloom.functions.clock import MICROS, MINUTE, WEEK, period_number, seconds_between
 from rateloom.models.arrays import merge_moments, range_moments, run_starts, sort_order
 from rateloom.operators.blocks import Block, Columns, is_own, map_rows, nullable, split_series
 from rateloom.operators.rolling import PRECEDING
@@ -19,34 +19,38 @@ HORIZON_MINUTES = (1, 5, 10)
 def rolling_by_clock(ticks: DataFrame, seconds: int = 30 * MINUTE) -> DataFrame:
     """For each time of a series: count, mean and sample deviation of its distinct ticks in the ``seconds`` up to then.
 
-    Blocks are first reduced to moments per second. Frames are then evaluated a day at a time, so the clock bounds a
-    task's work however many ticks a frame holds.
+    Ticks are first reduced to moments per second. If a series had to be cut, its seconds are then regrouped by week, so
+    the clock bounds a task's work however many ticks a frame holds.
     """
-    tile, reach = max(DAY, seconds) * MICROS, seconds * MICROS
+    tile, reach = max(WEEK, seconds) * MICROS, seconds * MICROS
+    lists = ("ts", "n", "mean", "squares")
 
-    def per_second(block: Block) -> Columns:
-        rates = block["rate"]
-        ts, *moments = merge_moments(block["ts"], np.ones(len(rates)), rates, np.zeros(len(rates)))
+    def per_second(block: Block) -> tuple[np.ndarray, ...]:
+        return merge_moments(block["ts"], np.ones(block.stop), block["rate"], np.zeros(block.stop))
+
+    def frames(ts: np.ndarray, *moments: np.ndarray, first: int = 0) -> Columns:
+        n, mean, squares = range_moments(*moments, np.searchsorted(ts, ts[first:] - reach), np.arange(first, len(ts)))
+        deviation = np.sqrt(squares / np.where(n > 1, n - 1, np.nan))
+        return {"ts": ts[first:], "n": n.astype(np.int64), "rolling_mean": mean, "rolling_std": nullable(deviation)}
+
+    def to_tiles(block: Block) -> Columns:
+        ts, *_ = columns = per_second(block)
         tiles = np.unique(np.concatenate([ts, ts + reach]) // tile)
-        lows, highs = np.searchsorted(ts, [tiles * tile - reach, (tiles + 1) * tile])
-        columns = zip(("ts", "n", "mean", "squares"), (ts, *moments))
-        return {"tile": tiles, **{name: [values[a:b] for a, b in zip(lows, highs)] for name, values in columns}}
+        spans = list(map(slice, *np.searchsorted(ts, [tiles * tile - reach, (tiles + 1) * tile])))
+        return {"tile": tiles, **{name: [values[span] for span in spans] for name, values in zip(lists, columns)}}
 
     def per_tile(row: dict) -> Columns:
         picks = np.argsort(row["ts"], kind="stable")
-        ts, *moments = merge_moments(*(row[name][picks] for name in ("ts", "n", "mean", "squares")))
-        ends = np.flatnonzero(ts >= row["tile"] * tile)
-        n, mean, squares = range_moments(*moments, np.searchsorted(ts, ts[ends] - reach), ends)
-        deviation = np.sqrt(squares / np.where(n > 1, n - 1, np.nan))
-        return {"ts": ts[ends], "n": n.astype(np.int64), "rolling_mean": mean, "rolling_std": nullable(deviation)}
+        ts, *moments = merge_moments(*(row[name][picks] for name in lists))
+        return frames(ts, *moments, first=np.searchsorted(ts, row["tile"] * tile))
 
-    pieces = split_series(ticks, distinct=True).map(
-        per_second, "tile bigint, ts array<bigint>, n array<double>, mean array<double>, squares array<double>"
-    )
-    tiles = pieces.groupBy("series", "tile").agg(
-        *(F.flatten(F.collect_list(name)).alias(name) for name in ("ts", "n", "mean", "squares"))
-    )
-    return map_rows(tiles, per_tile, "ts timestamp, n bigint, rolling_mean double, rolling_std double")
+    schema = "ts timestamp, n bigint, rolling_mean double, rolling_std double"
+    blocks = split_series(ticks, distinct=True)
+    if not blocks.any_cut:
+        return blocks.map(lambda block: frames(*per_second(block)), schema)
+    pieces = blocks.map(to_tiles, "tile bigint, ts array<bigint>, n array<double>, mean array<double>, squares array<double>")
+    tiles = pieces.groupBy("series", "tile").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+    return map_rows(tiles, per_tile, schema)
 
 
 def horizon_targets(ticks: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES) -> DataFrame:
@@ -150,25 +154,29 @@ def frozen_rates(ticks: DataFrame, min_ticks: int = PRECEDING + 1) -> DataFrame:
 def cross_rates(ticks: DataFrame, base: str = "USD") -> DataFrame:
     """Line each distinct tick of the other series up with the positive ``base`` tick in force, if within a minute.
 
-    This as-of join is an equi-join on the minute. The base series is reduced to one row a minute that lists the rates of
-    that minute and the one before by second, with a bit for each second present; counting bits then finds the partner.
+    This as-of join is an equi-join on the minute. The base series is reduced to one row a minute: a bit for each second
+    that has a tick, the rates of those seconds, and the last tick of the minute before. Counting bits finds the partner.
     """
     minute, second = period_number("ts", MINUTE), F.pmod(F.unix_seconds("ts"), F.lit(MINUTE)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), second)
     quoted = ticks.where((F.col("series") == base) & (F.col("rate") > 0)).groupBy("ts").agg(F.max("rate").alias("rate"))
-    minutes = quoted.withColumn("minute", F.explode(F.array(minute, minute + 1))).groupBy("minute")
-    directory = minutes.agg(
-        F.sort_array(F.collect_list(F.struct("ts", "rate"))).alias("quotes"),
-        F.count_if(minute < F.col("minute")).cast("int").alias("n_carried"),
-        F.bit_or(F.when(minute == F.col("minute"), bit).otherwise(0)).alias("seconds"),
+    minutes = quoted.groupBy(minute.alias("minute")).agg(
+        F.bit_or(bit).alias("seconds"), F.sort_array(F.collect_list(F.struct("ts", "rate"))).alias("quotes")
+    )
+    carried = minutes.select((F.col("minute") + 1).alias("minute"), F.element_at("quotes", -1).alias("carried"))
+    directory = minutes.select("minute", "seconds", F.col("quotes.rate").alias("rates")).join(carried, "minute", "full")
+
+    passed = F.col("seconds").bitwiseAND(2 * bit - 1)
+    this_minute = F.struct(
+        F.timestamp_seconds(F.col("minute") * MINUTE + F.length(F.bin(passed)) - 1).alias("ts"),
+        F.get("rates", F.bit_count(passed) - 1).alias("rate"),
     )
+    partner = F.when(passed > 0, this_minute).when(seconds_between("carried.ts", "ts") <= MINUTE, F.col("carried"))
     others = ticks.where(F.col("series") != base).select(*TICK_KEY).distinct().withColumn("minute", minute)
-    newest = F.get("quotes", F.col("n_carried") + F.bit_count(F.col("seconds").bitwiseAND(2 * bit - 1)) - 1)
-    paired = others.join(lookup_table(directory), "minute", "left").withColumn("newest", newest)
-    partner = F.when(seconds_between("newest.ts", "ts") <= MINUTE, F.col("newest"))
+    paired = others.join(lookup_table(directory), "minute", "left").withColumn("partner", partner)
     return paired.select(
         *TICK_KEY,
-        partner.ts.alias("base_ts"),
-        partner.rate.alias("base_rate"),
-        (F.col("rate") / partner.rate).alias("per_base"),
+        F.col("partner.ts").alias("base_ts"),
+        F.col("partner.rate").alias("base_rate"),
+        (F.col("rate") / F.col("partner.rate")).alias("per_base"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rateloom.operators import normalize
 from rateloom.schemas import TICK_KEY
-from rateloom.session import cached
+from rateloom.session import cached, materialize
 from rateloom.sources import lake, tick_log
 from rateloom.sources.inputs import read_parquet
 from rateloom.sources.tables import tick_table, write_parquet
@@ -113,7 +113,7 @@ def import_logs(
 
 def export_quotes(ticks: DataFrame, path: str) -> DataFrame:
     """Write each distinct tick as a one-line quote, ready to be replayed. Returns the ticks with their lines."""
-    quotes = normalize.encode_quotes(ticks.select(*TICK_KEY).distinct())
+    quotes = normalize.encode_quotes(materialize(ticks.select(*TICK_KEY).distinct()))
     quotes.select("quote_line").write.mode("overwrite").text(path)
     return quotes
 

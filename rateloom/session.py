@@ -12,7 +12,7 @@ from rateloom import files
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 BROADCAST_BYTES_SETTING = "spark.rateloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def build_session(app_name: str = "rateloom", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,20 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join, and mark it for broadcast only if its measured size allows that.
 
-    A larger one is joined by shuffle. Being a plain scan, it then lets adaptive execution split the skewed keys, which
-    Spark cannot do when an aggregate feeds the join directly.
+    It is written without compression, so its size on disk bounds its size in memory. A larger one is joined by shuffle.
+    Being a plain scan, it then lets adaptive execution split skewed keys, which an aggregate in its place would prevent.
     """
     spark = rows.sparkSession
-    path = _write_stage(rows)
+    path = _write_stage(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
     table = spark.read.schema(rows.schema).parquet(path)
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return table.hint("broadcast" if files.size_in_bytes(spark, path) <= limit else "merge")
 
 
-def _write_stage(rows: DataFrame) -> str:
+def _write_stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return path
 
 

@@ -6,17 +6,21 @@ from pyspark.sql.types import StructType
 from rateloom import files
 from rateloom.schemas import INPUT_TABLES
 
+_QUOTE_TABLES = ("responses", "lake_lines", "stream_records")
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_QUOTE_TASK_BYTES = 128 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return _spread(read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name]), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return _spread(stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name]), data_dir, name)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -33,3 +37,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_cycle:
         # The file source takes a single file only when it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Quotes compress very well and are slow to parse, so a table too small to give each core a split is dealt out."""
+    if name not in _QUOTE_TABLES:
+        return rows
+    size = files.size_in_bytes(rows.sparkSession, table_path(data_dir, name))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _QUOTE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.functions.json_text import is_json
 from rateloom.operators import normalize
 from rateloom.schemas import STREAM_RECORDS, TICK_KEY, TICK_TABLE, TICKS
 from rateloom.session import cached
 from rateloom.sources import lake
 from rateloom.sources.tables import BatchLog
+from rateloom.streaming.combine import drop_nearby_repeats
 from rateloom.streaming.runner import Report, Run, file_sink
 
 REPLAY = timedelta(hours=1)
@@ -24,11 +24,12 @@ def ingest(responses: DataFrame, lake_path: str, channel_path: str, rejects_path
     to ``rejects_path``. The three sinks resume independently, and one that lags does not hold up the others.
     """
     lines = normalize.lake_lines(responses)
+    checked = normalize.check_json(normalize.ok_responses(responses), "body")
     return run.execute(
         responses.sparkSession,
         lake=file_sink(lake.lake_layout(lines), lake_path, "text").partitionBy(*lake.FOLDERS),
         channel=file_sink(lines.select("line_text"), channel_path, "text"),
-        not_json=file_sink(normalize.ok_responses(responses).where(~is_json(F.col("body"))), rejects_path),
+        not_json=file_sink(checked.where(~F.col("is_json")).drop("is_json"), rejects_path),
     )
 
 
@@ -42,7 +43,8 @@ def normalize_stream(records: DataFrame, table_path: str, run: Run, reread_withi
 
     Sequence numbers are remembered for good, unless ``reread_within`` promises how far out of order records can come.
     """
-    quotes = normalize.parse_records(records).where(F.col("ts").isNotNull()).select("sequence_no", "arrived_at", "ts", "entries")
+    timed = normalize.parse_records(records).where(F.col("ts").isNotNull())
+    quotes = drop_nearby_repeats(timed.select("sequence_no", "arrived_at", "ts", "entries"), ["sequence_no"])
     if reread_within is None:
         unique = quotes.dropDuplicates(["sequence_no"])
     else:

@@ -10,6 +10,7 @@ from rateloom.operators.rolling import PRECEDING
 from rateloom.operators.summaries import rate_summary
 from rateloom.schemas import TICK_KEY
 from rateloom.sources.tables import BatchLog, DatedTable
+from rateloom.streaming.combine import drop_nearby_repeats
 from rateloom.streaming.runner import Report, Run, file_sink, update_sink
 from rateloom.streaming.windows import is_carried, with_opening_windows
 
@@ -20,12 +21,12 @@ def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
     By default every tick is accepted however late, and remembered for good. A ``lateness`` such as ``"1 hour"`` bounds
     the state instead: ticks that far behind the newest are forgotten, and dropped if they still come.
     """
-    usable = finite_ticks(ticks).select(*TICK_KEY)
+    usable = drop_nearby_repeats(finite_ticks(ticks).select(*TICK_KEY), TICK_KEY)
     return (usable if lateness is None else usable.withWatermark("ts", lateness)).dropDuplicates(list(TICK_KEY))
 
 
 def deduplicate(ticks: DataFrame, table_path: str, run: Run, lateness: str | None = None) -> Report:
-    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late."""
+    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late, copies close together as one."""
     return run.execute(ticks.sparkSession, unique=file_sink(unique_ticks(ticks, lateness), table_path))["unique"]
 
 

@@ -8,17 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rateloom.models.arrays import newest_distinct, run_starts
+from rateloom.models.arrays import newest_distinct
 from rateloom.operators.recent import WINDOW_TICKS
 from rateloom.schemas import TICK_KEY
+from rateloom.streaming.combine import newest_per_task
 
 _STATE = "ts array<bigint>, rate array<double>"
-_TRIM_EVERY_ROWS = 1_000_000
 
 # The first instant of year 1, in epoch seconds: an arrival time before any real one.
 _BEFORE_ALL = -62_135_596_800
@@ -55,33 +54,7 @@ def _tracked(ticks: DataFrame, n: int, emit_opening: bool) -> DataFrame:
         if len(ts):
             yield pd.DataFrame({"series": [key[0]], "ts": [ts], "rate": [rates]})
 
-    series = _newest_per_task(ticks, n).groupBy("series")
+    series = newest_per_task(ticks, n).groupBy("series")
     windows = series.applyInPandasWithState(update, f"series string, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout)
     as_ticks = F.zip_with("ts", "rate", lambda ts, rate: F.struct(F.timestamp_micros(ts).alias("ts"), rate.alias("rate")))
     return windows.select("series", as_ticks.alias("ticks"))
-
-
-def _newest_per_task(ticks: DataFrame, n: int) -> DataFrame:
-    """Pass on only each task's newest ticks of a series, so that a busy one does not flood the task with its state."""
-
-    def trim(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(batches)
-        keys = [column.to_numpy() for column in (rows["series"].dictionary_encode().indices, rows["ts"], rows["rate"])]
-        picks = np.lexsort(keys[::-1])
-        picks = picks[run_starts(*(key[picks] for key in keys))]
-        series = keys[0][picks]
-        return rows.take(picks[series != np.append(series, np.full(n, -1))[n:]])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += len(batch)
-            if rows >= _TRIM_EVERY_ROWS:
-                yield trim(held)
-                held, rows = [], 0
-        if held:
-            yield trim(held)
-
-    plain = ticks.select("series", F.unix_micros("ts").alias("ts"), "rate")
-    return plain.mapInArrow(run, plain.schema)

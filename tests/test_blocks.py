@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import merge_moments, range_moments, sort_order, trailing_moments
-from rateloom.operators import blocks, recent, rolling
+from rateloom.operators import blocks, quality, recent, rolling
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING, SLACK, is_own, split_series
 from rateloom.session import BROADCAST_BYTES_SETTING
 from tests import brute_force as brute
@@ -68,6 +68,13 @@ def test_hot_copies_are_dropped_or_numbered(spark):
         assert_same_rows(recent.thin_history(ticks), thinned)
 
 
+def test_rates_of_a_crowded_second_are_counted_without_a_window(spark):
+    ticks = skewed_ticks(spark, "one second")
+    joined = quality.distinct_ticks(ticks, crowded_rows=BLOCK_ROWS)
+    assert "Window" not in physical_plan(joined)
+    assert_same_rows(joined, quality.distinct_ticks(ticks))
+
+
 def test_several_rounds_of_cuts_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_OUT", 32)
     ticks = skewed_ticks(spark, "one series")
