@@ -61,13 +61,17 @@ class Kernel(NamedTuple):
         return np.cumsum(matrix.T[:, :, None] * white_cross[:, None, :], axis=0)
 
     def whitening(self, n: int) -> tuple[np.ndarray, float]:
-        """``(W, c)`` such that the log density of a row ``z`` of ``n`` values is ``c - |z @ W|^2 / 2``."""
-        factor = np.linalg.cholesky(self.covariance(np.arange(n)))
-        # Substitution rather than np.linalg.inv, whose threaded LU can hang in a process that has forked, as PySpark's do.
-        inverse = np.eye(n)
-        for row in range(n):
-            inverse[row] = (inverse[row] - factor[row, :row] @ inverse[:row]) / factor[row, row]
-        return inverse.T, -np.log(np.diag(factor)).sum() - n / 2 * np.log(2 * np.pi)
+        return whitening(self.covariance(np.arange(n)))
+
+
+def whitening(covariance: np.ndarray) -> tuple[np.ndarray, float]:
+    """``(W, c)`` such that the normal log density of a row ``z`` is ``c - |z @ W|^2 / 2``."""
+    n, factor = len(covariance), np.linalg.cholesky(covariance)
+    # Substitution rather than np.linalg.inv, whose threaded LU can hang in a process that has forked, as PySpark's do.
+    inverse = np.eye(n)
+    for row in range(n):
+        inverse[row] = (inverse[row] - factor[row, :row] @ inverse[:row]) / factor[row, row]
+    return inverse.T, -np.log(np.diag(factor)).sum() - n / 2 * np.log(2 * np.pi)
 
 
 def standardise(windows: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` inside one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,18 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
+def read_text(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """The lines under ``path`` as ``line_text``, with a text column for each level of ``name=value`` folders."""
+    schema = ", ".join(f"{name} string" for name in ("line_text", *folders))
+    if files.exists(spark, path) and not files.names_in(spark, path, f"{folders[0]}="):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(path, lineSep="\n")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_cycle: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream. A cycle takes all new files, or only the oldest ``files_per_cycle``."""
     reader = spark.readStream.schema(schema)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import calendar_parts, start_of
+from rateloom.sources.inputs import read_text
 
 FOLDERS = ("year", "month", "day", "hour")
 
@@ -21,8 +22,7 @@ def append_to_lake(lines: DataFrame, lake: str) -> None:
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Every line as ``line_text``, with its folder's hour as ``landed_hour``."""
-    schema = "line_text string, " + ", ".join(f"{name} string" for name in FOLDERS)
-    lines = spark.read.schema(schema).text(lake, lineSep="\n")
+    lines = read_text(spark, lake, FOLDERS)
     year, month, day, hour = (F.col(name).cast("int") for name in FOLDERS)
     return lines.select(start_of(F.make_date(year, month, day), hour).alias("landed_hour"), "line_text")
 

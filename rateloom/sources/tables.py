@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from rateloom import files
 from rateloom.schemas import TICK_TABLE
 from rateloom.session import PARQUET_SETTINGS, default_settings
-from rateloom.sources.inputs import read_parquet
+from rateloom.sources.inputs import no_rows, read_parquet
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options) -> None:
@@ -107,4 +107,4 @@ class BatchLog:
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_parquet(spark, path, schema) if files.exists(spark, path) else spark.createDataFrame([], schema).limit(0)
+    return read_parquet(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.functions.log_lines import format_log_line
+from rateloom.sources.inputs import read_text
 
 
 def append_ticks(ticks: DataFrame, logs: str) -> None:
@@ -23,7 +24,7 @@ def append_lines(lines: DataFrame, logs: str) -> None:
 
 def read_lines(spark: SparkSession, logs: str) -> DataFrame:
     """The ``series`` and ``line_text`` of every line in every log."""
-    lines = spark.read.schema("line_text string, log string").text(logs, lineSep="\n")
+    lines = read_text(spark, logs, ["log"])
     return lines.select(F.unhex(F.substr("log", F.lit(2))).cast("string").alias("series"), "line_text")
 
 

@@ -15,6 +15,7 @@ from rateloom.operators.rolling import feature_table
 from rateloom.plans import normalize, refresh, serve
 from rateloom.queries import refresh as refresh_queries
 from rateloom.queries import storage
+from rateloom.queries.catalog import QUERIES
 from rateloom.queries.common import LAKE_TICKS, live_ticks, stored_ticks
 from rateloom.queries.views import NIGHTLY_REFRESH_SQL
 from rateloom.schemas import TICK_KEY
@@ -22,6 +23,7 @@ from rateloom.sources import lake, tables, tick_log
 from rateloom.sources.inputs import read_table
 from rateloom.sources.tables import tick_table
 from rateloom.sources.views import UnknownViewError, ViewStore
+from tests import awkward
 from tests.helpers import assert_rows, assert_same_rows, make_ticks, run_sql, table_frame
 
 DAY = 86_400
@@ -140,6 +142,12 @@ def test_a_lake_of_bare_folders_is_read_too(spark, tmp_path):
     assert_rows(lake.read_lines(spark, str(tmp_path)), [("{}",), ("",), ("[]",)])
 
 
+@pytest.mark.parametrize("name", ["import_tick_log", "ingest_quotes", "nightly_refresh", "refresh_features", "select_model"])
+def test_empty_input_gives_an_empty_result(spark, tmp_path, name):
+    awkward.write_tables(tmp_path, empty=True)
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
