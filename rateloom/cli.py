@@ -57,7 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send successful JSON responses to the raw lake and the live channel."""
-    quotes.ingest(stream_parquet(spark, args.responses, RESPONSES), args.lake, args.channel, args.quarantine, _run(args))
+    responses = stream_parquet(spark, args.responses, RESPONSES)
+    quotes.ingest(responses, args.lake, args.channel, args.quarantine, _run(args))
 
 
 def log_ticks(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,13 +155,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _streams(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     options.add_argument("--checkpoints", required=True, help="where the job keeps what it needs to resume")
-    options.add_argument("--every", help='follow the stream at this pace, e.g. "60 seconds"; default: catch up and stop')
+    options.add_argument("--every", help='follow the stream at a pace like "60 seconds"; default: catch up and stop')
     options.add_argument("--seconds", type=float, help="stop after this long")
     return options
 
 
 def _builds_views(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    options.add_argument("--scope", choices=("series", "day_hour"), default="series", help="how far rolling means reach")
+    options.add_argument("--scope", choices=("series", "day_hour"), default="series", help="reach of rolling means")
     options.add_argument("--fan-out", action="store_true", help="pair each rate with every mean at its time")
     return options
 

@@ -1,21 +1,16 @@
 """Strict JSON handling on top of Spark's forgiving parser."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rateloom.functions.expressions import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # Characters that JSON allows inside strings but that some line readers treat as the end of a line.
 _UNICODE_LINE_BREAKS = ("\u0085", "\u2028", "\u2029")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once per row however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def parse_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of ``fields``; null unless it is exactly one JSON object whose fields have those types.
 

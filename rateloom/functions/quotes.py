@@ -1,10 +1,14 @@
-"""The feed's quote format: ``{"time": {"updated": "Mar 1, 2024 00:05:00 UTC"}, "bpi": {"USD": {"rate_float": 1.5}}}``."""
+"""The feed's quote format.
+
+``{"time": {"updated": "Mar 1, 2024 00:05:00 UTC"}, "bpi": {"USD": {"description": "Dollar", "rate_float": 3140.25}}}``
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import format_utc
-from rateloom.functions.json_text import json_string, once, parse_object, text_value
+from rateloom.functions.expressions import look_up, once
+from rateloom.functions.json_text import json_string, parse_object, text_value
 
 # The zone names that feeds use, with their fixed offsets. A quote in any other zone has no valid time.
 ZONE_OFFSETS = {"UTC": "+00:00", "GMT": "+00:00", "PST": "-08:00"}
@@ -24,8 +28,7 @@ def payload_text(payload: Column) -> Column:
 
 def parse_feed_time(updated: Column) -> Column:
     """The instant named by text such as ``Mar 1, 2024 00:05:00 UTC``; null unless that is a real date and time."""
-    offsets = F.create_map(*(F.lit(part) for pair in ZONE_OFFSETS.items() for part in pair))
-    offset = F.try_element_at(offsets, F.right(updated, F.lit(3)))
+    offset = look_up(ZONE_OFFSETS, F.right(updated, F.lit(3)))
     local_time = F.left(updated, F.length(updated) - 3)
     instant = F.try_to_timestamp(F.concat(local_time, offset), F.lit("MMM d, yyyy H:m:s XXX"))
     return F.when(updated.rlike(_FEED_TIME), instant)
@@ -80,4 +83,5 @@ def _last_of_each_key(entries: Column) -> Column:
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(entries.key, index + 2, F.size(entries)), entry.key)
 
-    return F.when(F.size(F.array_distinct(entries.key)) == F.size(entries), entries).otherwise(F.filter(entries, is_last))
+    all_differ = F.size(F.array_distinct(entries.key)) == F.size(entries)
+    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))

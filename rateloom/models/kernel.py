@@ -33,7 +33,9 @@ class Kernel(NamedTuple):
     def covariance(self, positions: np.ndarray) -> np.ndarray:
         return self.between(positions, positions) + self.noise * np.eye(len(positions))
 
-    def posterior(self, positions: np.ndarray, targets: np.ndarray, centred: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def posterior(
+        self, positions: np.ndarray, targets: np.ndarray, centred: bool = True
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Weights that turn training rates into the posterior mean, a column per target, and each target's deviation.
 
         With ``centred`` the prior mean is the mean of the rates and each column adds up to 1; otherwise it is 0.
@@ -83,9 +85,8 @@ def standardise(windows: np.ndarray) -> np.ndarray:
     return centred
 
 
-def log_density(z: np.ndarray, whitening: tuple[np.ndarray, float]) -> np.ndarray:
-    """The log marginal likelihood of each standardised row under one kernel."""
-    matrix, constant = whitening
+def log_density(z: np.ndarray, matrix: np.ndarray, constant: float) -> np.ndarray:
+    """The log marginal likelihood of each standardised row, given a kernel's ``whitening``."""
     white = z @ matrix
     return constant - np.einsum("ij,ij->i", white, white) / 2
 

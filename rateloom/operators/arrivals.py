@@ -8,17 +8,16 @@ window, and a running merge of those gives every block the window it opens with.
 from array import array
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rateloom.functions.clock import MICROS, MINUTE
 from rateloom.models.arrays import frame_moments, in_chunks, newest_distinct, run_starts, sort_order
 from rateloom.models.kernel import HORIZONS, Kernel
-from rateloom.operators.blocks import Block, Blocks, Columns, map_rows, nullable, split_series
+from rateloom.operators.blocks import Block, Blocks, split_series
 from rateloom.operators.forecast import DEFAULT_KERNEL
+from rateloom.operators.packed import Columns, map_rows, nullable
 from rateloom.operators.recent import WINDOW_TICKS
 from rateloom.operators.rolling import PRECEDING
 
@@ -88,7 +87,7 @@ def _arrival_blocks(arrivals: DataFrame, n: int) -> Blocks:
         running[row["series"]] = newest_distinct(np.append(ts, row["held_ts"]), np.append(rates, row["held_rate"]), n)
         return {"block": [row["block"]], "held_ts": [ts], "held_rate": [rates]}
 
-    own = replace(blocks, rows=blocks.rows.where(F.col("block") > 0)).map(own_window, _HELD)
+    own = blocks.of_cut_series().map(own_window, _HELD)
     openings = map_rows(own.repartition("series").sortWithinPartitions("series", "block"), opening_window, _HELD)
     return blocks.attach(lambda packed: packed.join(openings, ["series", "block"], "left"))
 

@@ -1,48 +1,47 @@
-"""Cut series into blocks of bounded size, so that order-dependent work never puts a whole series in one task.
+"""Series as blocks of bounded size, so that order-dependent work never puts a long series in one task.
 
-A series that fits one block stays whole. A longer one is cut at ticks drawn from a sample, so the cuts follow the data
-wherever it is dense: across months, inside one second, or between the copies of one tick. Each block also gets a copy
-of the ticks just before and after it, its *context*, which makes a window over the block exact for its *own* ticks.
-The sample only places the cuts; every tick is the own tick of exactly one block.
+A short series is one block. A long one is cut wherever it is dense: across months, inside one second, or between the
+copies of one tick. Each block also gets a copy of the ticks just before and after it, its *context*, which makes a
+window over the block exact for its *own* ticks::
+
+    series    a b c d e f g h i
+    block 1   a b c(d)
+    block 2    (b c)d e f(g)
+    block 3          (e f)g h i        before=2, after=1
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rateloom.functions.quotes import is_finite
 from rateloom.models.arrays import run_starts, sort_order
+from rateloom.operators.cuts import SLACK, cut_long_series
+from rateloom.operators.packed import Columns, map_rows
 from rateloom.schemas import TICK_ORDER
-from rateloom.session import lookup_table, materialize
+from rateloom.session import materialize
 
 BLOCK_ROWS_SETTING = "spark.rateloom.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
 
-# Cutting costs a sample and a join, so a series is left whole until it is this many blocks long.
-SLACK = 4
-# One round cuts a block into at most this many, which bounds the sample and the list of cuts that a task holds.
-FAN_OUT = 4_096
-# How many block summaries one task merges at a time.
+# About how many block summaries are merged at a time.
 FAN_IN = 64
 
-_SAMPLES_PER_BLOCK = 512
-_OUTPUT_BATCH_BYTES = 2 * 1024 * 1024
-
-Columns = Mapping[str, np.ndarray | pa.Array | list]
+# Named numbers and arrays whose size does not depend on the number of ticks.
+Summary = dict[str, np.ndarray | float]
 
 
 @dataclass(frozen=True)
 class Block:
     """One block inside a task: its columns as sorted arrays, of which rows ``start`` to ``stop`` are its own.
 
-    Timestamps are epoch microseconds. ``extras`` holds whatever was joined to the packed block.
+    Timestamps are epoch microseconds. ``extras`` holds the ``block`` number and whatever ``Blocks.attach`` added.
     """
 
     columns: dict[str, np.ndarray]
@@ -60,12 +59,18 @@ class Block:
     @property
     def series_length(self) -> int:
         """The number of ticks in the whole series. Needs ``Blocks.numbered``."""
-        return self.extras.get("series_length") or self.stop - self.start
+        return self.extras["series_length"] if self.extras["block"] else self.stop
 
     @property
     def tick_no(self) -> np.ndarray:
         """The 0-based place of every row in its series. Needs ``Blocks.numbered``."""
-        return np.arange(len(self["rate"])) + (self.extras.get("ticks_before") or 0) - self.start
+        ticks_before = self.extras["ticks_before"] if self.extras["block"] else 0
+        return np.arange(len(self["rate"])) + ticks_before - self.start
+
+
+def add_summaries(left: Summary, right: Summary) -> Summary:
+    """Add entry by entry. An entry that only one side has is kept."""
+    return {name: left.get(name, 0) + right.get(name, 0) for name in left | right}
 
 
 @dataclass(frozen=True)
@@ -91,23 +96,26 @@ class Blocks:
         """The window to use on ``rows`` in place of one over the whole series."""
         return Window.partitionBy("series", "block").orderBy(*self.order)
 
+    def of_cut_series(self) -> "Blocks":
+        return replace(self, rows=self.rows.where(F.col("block") > 0))
+
     def places(self) -> DataFrame:
         """``ticks_before``, ``ticks_after`` and ``series_length`` for each block of the cut series."""
-        ticks = self.rows.where((F.col("block") > 0) & is_own())
-        sizes = (ticks.distinct() if self.distinct else ticks).groupBy("series", "block").agg(F.count("*").alias("n_own"))
+        ticks = self.of_cut_series().rows.where(is_own())
+        sizes = (ticks.distinct() if self.distinct else ticks).groupBy("series", "block").count()
         series = Window.partitionBy("series")
-        length, so_far = F.sum("n_own").over(series), F.sum("n_own").over(series.orderBy("block"))
+        length, so_far = F.sum("count").over(series), F.sum("count").over(series.orderBy("block"))
         return sizes.select(
             "series",
             "block",
-            (so_far - F.col("n_own")).alias("ticks_before"),
+            (so_far - F.col("count")).alias("ticks_before"),
             (length - so_far).alias("ticks_after"),
             length.alias("series_length"),
         )
 
-    def attach(self, join: Callable[[DataFrame], DataFrame]) -> "Blocks":
-        """Let ``join`` add columns to the packed blocks, one row each. They reach the task as ``Block.extras``."""
-        return replace(self, attached=(*self.attached, join))
+    def attach(self, step: Callable[[DataFrame], DataFrame]) -> "Blocks":
+        """Apply ``step`` to the packed blocks, one row each. Columns that it adds appear in ``Block.extras``."""
+        return replace(self, attached=(*self.attached, step))
 
     def numbered(self) -> "Blocks":
         """Let every block know where it lies in its series."""
@@ -126,42 +134,37 @@ class Blocks:
 
     def reduce(
         self,
-        summarise: Callable[[Block], np.ndarray | None],
-        merge: Callable[[np.ndarray], np.ndarray],
-        finish: Callable[[np.ndarray], Columns | None],
+        summarise: Callable[[Block], Summary | None],
+        finish: Callable[[Summary], Columns],
         schema: str,
+        merge: Callable[[Summary, Summary], Summary] = add_summaries,
     ) -> DataFrame:
-        """Fold each series: a flat summary of fixed length per block, merged as a tree, then finished into rows.
-
-        ``merge`` gets summaries as the rows of a matrix, in no particular order.
-        """
+        """Fold each series: summarise its blocks, merge the summaries as a tree in any order, and finish into rows."""
+        part_schema = "part bigint, summary binary"
 
         def whole(block: Block) -> Columns | None:
             summary = summarise(block)
-            return None if summary is None else finish(summary)
+            return summary and finish(summary)
 
-        def part(block: Block) -> Columns | None:
+        def leaf(block: Block) -> Columns | None:
             summary = summarise(block)
-            return None if summary is None else {"part": [block.extras["block"]], "summary": [summary]}
+            return summary and {"part": [block.extras["block"]], "summary": [pickle.dumps(summary)]}
+
+        def merged(row: dict) -> Summary:
+            return reduce(merge, map(pickle.loads, sorted(row["summaries"])))
 
-        def merged(row: dict) -> np.ndarray:
-            return merge(row["summaries"].reshape(row["n_parts"], -1))
+        def branch(row: dict) -> Columns:
+            return {"part": [row["part"]], "summary": [pickle.dumps(merged(row))]}
 
         def gather(parts: DataFrame, groups: int) -> DataFrame:
-            return parts.groupBy("series", F.pmod(F.xxhash64("part"), F.lit(groups)).alias("part")).agg(
-                F.flatten(F.collect_list("summary")).alias("summaries"), F.count("*").alias("n_parts")
-            )
+            part = F.pmod(F.xxhash64("part"), F.lit(groups)).alias("part")
+            return parts.groupBy("series", part).agg(F.collect_list("summary").alias("summaries"))
 
         if not self.any_cut:
             return self.map(whole, schema)
-        part_schema = "part bigint, summary array<double>"
-        parts = self.map(part, part_schema)
-        groups = ceil(self.most_blocks / FAN_IN)
-        while groups > 1:
-            parts = map_rows(
-                gather(parts, groups), lambda row: {"part": [row["part"]], "summary": [merged(row)]}, part_schema
-            )
-            groups = ceil(groups / FAN_IN)
+        parts, groups = self.map(leaf, part_schema), self.most_blocks
+        while (groups := ceil(groups / FAN_IN)) > 1:
+            parts = map_rows(gather(parts, groups), branch, part_schema)
         return map_rows(gather(parts, 1), lambda row: finish(merged(row)), schema)
 
     def _pack(self) -> DataFrame:
@@ -174,8 +177,8 @@ class Blocks:
             F.count_if(is_own()).alias("n_own"),
             *(F.collect_list(name).alias(name) for name in self.order),
         )
-        for join in self.attached:
-            packed = join(packed)
+        for step in self.attached:
+            packed = step(packed)
         return packed
 
 
@@ -201,76 +204,26 @@ def split_series(
 ) -> Blocks:
     """Cut the ticks that have a finite rate into blocks with at least ``before`` and ``after`` ticks of context.
 
-    Blocks hold about ``block_rows`` rows (or ``spark.rateloom.blockRows``) and at most about ``SLACK`` times that. The
-    series are counted at once, and sampled if any is long, so ``ticks`` should be cheap to scan. With ``distinct``,
-    ``map`` and ``reduce`` see repeated ticks once.
+    Blocks keep the columns in ``order``. They hold about ``block_rows`` rows (or ``spark.rateloom.blockRows``) and at
+    most about ``SLACK`` times that. The series are counted at once, and sampled if any is long, so ``ticks`` should be
+    cheap to scan. With ``distinct``, ``map`` and ``reduce`` see repeated ticks once.
     """
     block_rows = int(ticks.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(block_rows)))
     block_rows = max(block_rows, 2 * (before + after + 1))
     whole = whole_series(ticks, order, distinct)
-    longest = whole.rows.groupBy("series").count().orderBy(F.desc("count")).first()
-    if longest is None or longest["count"] <= SLACK * block_rows:
+    busiest = whole.rows.groupBy("series").count().orderBy(F.desc("count")).first()
+    longest = busiest["count"] if busiest else 0
+    if longest <= SLACK * block_rows:
         return whole
-    if blocks := _cut(whole, longest["count"], block_rows, before, after):
-        return blocks
-    # Only the copies of a tick resist cutting. Drop them, or number them so that cuts can fall between them.
-    if distinct:
-        whole = replace(whole, rows=materialize(whole.rows.distinct()))
-    else:
-        numbered = materialize(whole.rows.withColumn("copy", F.monotonically_increasing_id()))
-        whole = replace(whole, rows=numbered, order=(*order, "copy"))
-    return _cut(whole, longest["count"], block_rows, before, after)
-
-
-def map_rows(packed: DataFrame, compute: Callable[[dict], Columns | None], schema: str) -> DataFrame:
-    """Turn each row of ``packed``, with its arrays as NumPy arrays, into any number of rows of the same series."""
-    spark_schema = StructType.fromDDL(f"series string, {schema}")
-    arrow_schema = to_arrow_schema(spark_schema)
-    fields = list(arrow_schema)[1:]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, held = [], 0
-        for batch in batches:
-            for values in zip(*(_cells(column) for column in batch.columns)):
-                row = dict(zip(batch.schema.names, values))
-                result = compute(row)
-                if result is None:
-                    continue
-                arrays = [_as_arrow(result[field.name], field.type) for field in fields]
-                series = pa.repeat(pa.scalar(row["series"], pa.string()), len(arrays[0]))
-                pending.append(pa.record_batch([series, *arrays], schema=arrow_schema))
-                held += pending[-1].get_total_buffer_size()
-                if held >= _OUTPUT_BATCH_BYTES:
-                    yield pa.concat_batches(pending)
-                    pending, held = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
-
-    return packed.mapInArrow(run, spark_schema)
-
-
-def nullable(values: np.ndarray) -> pa.Array:
-    """An output column in which NaN stands for null."""
-    return pa.array(values, from_pandas=True)
-
-
-def array_column(matrix: np.ndarray) -> pa.Array:
-    """An output column whose cells are the rows of ``matrix``."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _as_arrow(values: np.ndarray | pa.Array | list, arrow_type: pa.DataType) -> pa.Array:
-    return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-
-
-def _cells(column: pa.Array) -> list:
-    if not pa.types.is_list(column.type):
-        return column.to_pylist()
-    values = column.values
-    flat = (values.view(pa.int64()) if pa.types.is_timestamp(values.type) else values).to_numpy()
-    offsets = column.offsets.to_numpy()
-    return [flat[low:high] for low, high in zip(offsets[:-1], offsets[1:])]
+    rows = cut_long_series(whole.rows, order, longest, block_rows, before, after)
+    if rows is None:
+        # Only the copies of a tick resist cutting. Drop them, or number them so that cuts can fall between them.
+        if distinct:
+            separable = whole.rows.distinct()
+        else:
+            separable, order = whole.rows.withColumn("copy", F.monotonically_increasing_id()), (*order, "copy")
+        rows = cut_long_series(materialize(separable), order, longest, block_rows, before, after)
+    return Blocks(rows, order, distinct, most_blocks=ceil(longest / block_rows))
 
 
 def _sorted_block(row: dict, order: tuple[str, ...], distinct: bool) -> Block:
@@ -282,60 +235,3 @@ def _sorted_block(row: dict, order: tuple[str, ...], distinct: bool) -> Block:
         start, stop = np.count_nonzero(is_new[:start]), np.count_nonzero(is_new[:stop])
         columns = {name: values[is_new] for name, values in columns.items()}
     return Block(columns, int(start), int(stop), row)
-
-
-def _cut(whole: Blocks, longest: int, block_rows: int, before: int, after: int) -> Blocks | None:
-    """Cut in as many rounds as ``FAN_OUT`` demands; None if the sample shows that copies keep some block too long."""
-    spacing = min(block_rows, max(_SAMPLES_PER_BLOCK, 16 * (before + after)))
-    rows, target_rows = whole.rows, longest
-    while target_rows > block_rows:
-        target_rows = max(block_rows, ceil(SLACK * target_rows / FAN_OUT))
-        sample, seen = rows.sample(spacing / target_rows, seed=0), Observation()
-        cuts = _choose_cuts(sample, whole.order, spacing, before, after)
-        cuts = lookup_table(cuts.observe(seen, F.max("widest").alias("widest"), F.max(F.size("bounds")).alias("bounds")))
-        if not seen.get["widest"]:
-            continue
-        if seen.get["widest"] > SLACK * spacing:
-            return None
-        rows = _apply_cuts(rows, cuts, whole.order, seen.get["bounds"])
-    return replace(whole, rows=rows, most_blocks=ceil(longest / block_rows))
-
-
-def _choose_cuts(sample: DataFrame, order: tuple[str, ...], spacing: int, before: int, after: int) -> DataFrame:
-    """Cut each long block at every ``spacing``-th distinct tick of the sample.
-
-    ``bounds`` has three ticks a cut: where the context before it starts, the cut, and where the context after it ends.
-    Sampled ticks are real ones, so stepping back ``before`` of them passes at least that many. ``widest`` is the greatest
-    number of sampled rows between two cuts.
-    """
-    return sample.sparkSession.sql(
-        f"""
-        WITH ticks AS (
-            SELECT series, block, struct({", ".join(order)}) AS tick, count(*) AS copies FROM {{sample}} GROUP BY ALL),
-        numbered AS (
-            SELECT *, least((row_number() OVER along - 1) DIV {spacing}, {FAN_OUT - 1}) AS piece,
-                   array(lag(tick, {before}) OVER along, tick, lead(tick, {after}) OVER along) AS bounds
-            FROM ticks WINDOW along AS (PARTITION BY series, block ORDER BY tick)),
-        pieces AS (
-            SELECT series, block, piece, sum(copies) AS width, min_by(bounds, tick) AS bounds FROM numbered GROUP BY ALL)
-        SELECT series, block, max(width) AS widest,
-               flatten(sort_array(collect_list(bounds) FILTER (WHERE piece > 0 AND bounds[2] IS NOT NULL))) AS bounds
-        FROM pieces GROUP BY series, block HAVING sum(width) > {SLACK * spacing}
-        """,
-        sample=sample,
-    )
-
-
-def _apply_cuts(rows: DataFrame, cuts: DataFrame, order: tuple[str, ...], most_bounds: int) -> DataFrame:
-    """Move every row to its new block, and copy those near a cut to the block on its other side."""
-    located = rows.join(cuts, ["series", "block"], "left").withColumn("passed", F.lit(0))
-    # A binary search for the number of bounds at or below the tick, one projection per step.
-    for step in (2**bit for bit in reversed(range(most_bounds.bit_length()))):
-        reached = f"get(bounds, passed + {step - 1}) <= struct({', '.join(order)})"
-        located = located.withColumn("passed", F.expr(f"passed + if({reached}, {step}, 0)"))
-    # The coalesce keeps the block non-nullable. Spark would otherwise push a null check down through the search,
-    # doubling its size at each step.
-    home = f"coalesce(block * {FAN_OUT + 1} + if(bounds IS NULL, 0, (passed + 1) DIV 3 + 1), 0) AS block"
-    shift = "explode(CASE passed % 3 WHEN 1 THEN array(0, 1) WHEN 2 THEN array(0, -1) ELSE array(0) END) AS shift"
-    copied = located.selectExpr("series", *order, "side", "passed", home).selectExpr("*", shift)
-    return copied.selectExpr("series", *order, "block + shift AS block", "if(side = 0, -shift, side) AS side")

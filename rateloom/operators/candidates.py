@@ -30,9 +30,10 @@ def per_model(rows: DataFrame, candidates: Candidates, column: str) -> DataFrame
 
 
 def mark_best(scores: DataFrame, keys: Sequence[str], score: str, highest: bool = False) -> DataFrame:
-    """Add ``is_best``, true for one candidate per key: of those that tie for the best score, the lowest ``model_id``."""
+    """Add ``is_best``, true for one candidate per key: the lowest ``model_id`` that ties for the best score."""
     rivals = Window.partitionBy(*keys)
     loss = -F.col(score) if highest else F.col(score)
     least = F.min(loss).over(rivals)
-    tied = scores.withColumn("is_best", loss <= least + TIE_TOLERANCE * F.greatest(F.abs(least), F.lit(1.0)))
-    return tied.withColumn("is_best", F.col("model_id") == F.min(F.when(F.col("is_best"), F.col("model_id"))).over(rivals))
+    tied = scores.withColumn("ties", loss <= least + TIE_TOLERANCE * F.greatest(F.abs(least), F.lit(1.0)))
+    winner = F.min(F.when(F.col("ties"), F.col("model_id"))).over(rivals)
+    return tied.withColumn("is_best", F.col("model_id") == winner).drop("ties")

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import MICROS
+from rateloom.functions.expressions import once
 from rateloom.models.kernel import HORIZONS, Kernel, log_density, standardise
 from rateloom.models.search import fit_likelihood
-from rateloom.operators.blocks import Block, Columns, map_rows, split_series
+from rateloom.operators.blocks import Block, Summary, split_series
 from rateloom.operators.candidates import Candidates, mark_best, per_model
+from rateloom.operators.packed import Columns, map_rows, table_of
 from rateloom.operators.recent import WINDOW_TICKS, thin_history
 
 DEFAULT_KERNEL = Kernel()
@@ -63,14 +64,14 @@ def forecast_by_model(
     )
     anchor = F.col("latest_rate") if centred else F.lit(0.0)
     prediction = anchor + _total(F.zip_with("rates", "weights", lambda rate, weight: (rate - anchor) * weight))
-    offsets = F.transform("rates", lambda rate: rate - F.col("latest_rate"))
-    variance = _total(F.transform(offsets, lambda offset: offset * offset)) / F.col("n") - (_total(offsets) / F.col("n")) ** 2
-    joined = sized.withColumn("spread", F.sqrt(F.greatest(variance, F.lit(0.0)))).join(filters, ["model_id", "n"])
+    joined = sized.withColumn("spread", _deviation(F.col("rates"))).join(filters, ["model_id", "n"])
     predicted = joined.withColumns({"prediction": prediction, "prediction_std": F.col("spread") * F.col("deviation")})
     return predicted.drop("ticks", "rates", "weights", "spread", "deviation")
 
 
-def fit_windows(windows: DataFrame, horizons: Sequence[int] = HORIZONS, noise: float = DEFAULT_KERNEL.noise) -> DataFrame:
+def fit_windows(
+    windows: DataFrame, horizons: Sequence[int] = HORIZONS, noise: float = DEFAULT_KERNEL.noise
+) -> DataFrame:
     """Fit a kernel to each window by maximum likelihood. ``predictions`` holds its forecast for each horizon."""
 
     @F.pandas_udf("length_scale double, alpha double, log_likelihood double, predictions array<double>")
@@ -81,7 +82,8 @@ def fit_windows(windows: DataFrame, horizons: Sequence[int] = HORIZONS, noise: f
         for row, window in enumerate(rates):
             kernel = Kernel(*fits[row, :2], noise)
             predictions[row] = window[-1] + np.diff(window) @ kernel.move_weights(len(window), horizons)
-        return pd.DataFrame(fits, columns=["length_scale", "alpha", "log_likelihood"]).assign(predictions=list(predictions))
+        table = pd.DataFrame(fits, columns=["length_scale", "alpha", "log_likelihood"])
+        return table.assign(predictions=list(predictions))
 
     as_of, n = F.element_at("ticks", -1).ts.alias("as_of"), F.size("ticks").cast("bigint").alias("n")
     return windows.select("series", as_of, n, F.inline(F.array(fit("ticks.rate"))))
@@ -106,13 +108,13 @@ def score_candidates(windows: DataFrame, candidates: Candidates) -> DataFrame:
                 n, z = matrix.shape[1], standardise(matrix)
                 if n not in whitenings:
                     whitenings[n] = [kernel.whitening(n) for kernel in candidates.values()]
-                scores[rows] = np.column_stack([log_density(z, whitening) for whitening in whitenings[n]])
+                scores[rows] = np.column_stack([log_density(z, *whitening) for whitening in whitenings[n]])
             yield pd.Series(list(scores))
 
     n = F.size("ticks").cast("bigint").alias("n")
     lists = windows.select("series", n, likelihoods("ticks.rate").alias("log_likelihood"))
-    scores = per_model(lists, candidates, "log_likelihood")
-    return mark_best(scores.select("series", "model_id", "n", "log_likelihood"), ["series"], "log_likelihood", highest=True)
+    scores = per_model(lists, candidates, "log_likelihood").select("series", "model_id", "n", "log_likelihood")
+    return mark_best(scores, ["series"], "log_likelihood", highest=True)
 
 
 def forecast_thinned(
@@ -124,15 +126,15 @@ def forecast_thinned(
     def compute(row: dict) -> Columns:
         rates, n = row["rates"], len(row["rates"])
         if n not in filters:
-            filters[n] = np.hstack([kernel.posterior(-row["ages"], np.array(horizons))[0] for kernel in candidates.values()])
-        predictions = rates[0] + (rates - rates[0]) @ filters[n]
-        return {
-            "model_id": np.repeat(list(candidates), len(horizons)),
-            "horizon": np.tile(horizons, len(candidates)),
-            "as_of": np.full(len(predictions), row["times"][0]),
-            "n": np.full(len(predictions), n),
-            "prediction": predictions,
-        }
+            posteriors = (kernel.posterior(-row["ages"], np.array(horizons)) for kernel in candidates.values())
+            filters[n] = np.hstack([weights for weights, _ in posteriors])
+        return table_of(
+            model_id=np.repeat(list(candidates), len(horizons)),
+            horizon=np.tile(horizons, len(candidates)),
+            as_of=row["times"][0],
+            n=n,
+            prediction=rates[0] + (rates - rates[0]) @ filters[n],
+        )
 
     points = F.sort_array(F.collect_list(F.struct("age", "ts", "rate")))
     thinned = thin_history(ticks, base).groupBy("series")
@@ -143,9 +145,9 @@ def forecast_thinned(
 def forecast_full_history(ticks: DataFrame, horizons: Sequence[int] = HORIZONS, exact_ticks: int = 512) -> DataFrame:
     """Forecast with the default kernel conditioned on every distinct tick of a series, in time linear in its length.
 
-    A series of up to ``exact_ticks`` gets the exact filter. In a longer one the weights of recent ticks no longer depend
-    on the length, and older weights fall with the square of the distance as the kernel does. So each block can weigh its
-    own ticks by age, and the forecast is the sum over blocks.
+    A series of up to ``exact_ticks`` gets the exact filter. In a longer one the weights of recent ticks no longer
+    depend on the length, and older weights fall with the square of the distance as the kernel does. So each block can
+    weigh its own ticks by age, and the forecast is the sum over blocks.
     """
     steps, filters = np.array(horizons), []
 
@@ -157,29 +159,35 @@ def forecast_full_history(ticks: DataFrame, horizons: Sequence[int] = HORIZONS,
         known = np.minimum(ages, exact_ticks // 2)
         return filters[-1][known] * ((known[:, None] + steps) / (ages[:, None] + steps)) ** 2
 
-    def summarise(block: Block) -> np.ndarray:
-        weights = weights_by_age(block.series_length - 1 - block.tick_no, block.series_length)
+    def summarise(block: Block) -> Summary:
         rates = block["rate"]
-        extremes = [block["ts"][-1] // MICROS, rates.max(), -rates.min()]
-        return np.concatenate([extremes, [len(rates), rates.sum()], weights.sum(axis=0), rates @ weights])
+        ages = block.series_length - 1 - block.tick_no
+        weights = weights_by_age(ages, block.series_length)
+        sums = {"n": len(rates), "total": rates.sum(), "weight": weights.sum(axis=0), "weighted": rates @ weights}
+        return sums | {"as_of": block["ts"][-1]} if ages[-1] == 0 else sums
 
-    def merge(summaries: np.ndarray) -> np.ndarray:
-        return np.append(summaries[:, :3].max(axis=0), summaries[:, 3:].sum(axis=0))
-
-    def finish(summary: np.ndarray) -> Columns:
-        (as_of, highest, minus_lowest, n, total), (weight, weighted) = summary[:5], summary[5:].reshape(2, -1)
-        predictions = np.where(highest == -minus_lowest, highest, weighted + (1 - weight) * total / n)
-        constants = {"as_of": int(as_of) * MICROS, "n": int(n)}
-        return {"horizon": steps, "prediction": predictions, **{k: [v] * len(steps) for k, v in constants.items()}}
+    def finish(sums: Summary) -> Columns:
+        prediction = sums["weighted"] + (1 - sums["weight"]) * sums["total"] / sums["n"]
+        return table_of(horizon=steps, as_of=sums["as_of"], n=sums["n"], prediction=prediction)
 
     blocks = split_series(ticks, distinct=True).numbered()
-    return blocks.reduce(summarise, merge, finish, "horizon bigint, as_of timestamp, n bigint, prediction double")
+    return blocks.reduce(summarise, finish, "horizon bigint, as_of timestamp, n bigint, prediction double")
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _deviation(values: Column) -> Column:
+    """The population deviation of an array; exactly 0 for equal values."""
+
+    def of_offsets(offsets: Column) -> Column:
+        mean_square = _total(F.transform(offsets, lambda offset: offset * offset)) / F.size(offsets)
+        return F.sqrt(F.greatest(mean_square - (_total(offsets) / F.size(offsets)) ** 2, F.lit(0.0)))
+
+    return once(F.transform(values, lambda value: value - values[0]), of_offsets)
+
+
 def _by_length(rates: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows of equal length as small matrices, each with the places of its rows in the batch."""
     lengths = rates.map(len).to_numpy()

@@ -29,7 +29,7 @@ def ok_responses(responses: DataFrame) -> DataFrame:
 
 
 def check_json(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``is_json``. As in ``parse_quotes``, a generator keeps filters on it from carrying the parse down the plan."""
+    """Add ``is_json``. As in ``parse_quotes``, a generator keeps filters from carrying the parse down the plan."""
     return rows.withColumn("is_json", F.explode(F.array(is_json(F.col(column)))))
 
 
@@ -72,7 +72,8 @@ def quote_ticks(quotes: DataFrame, keep: Sequence[str] = (), currencies: Sequenc
 
 def tick_count() -> Column:
     """How many ticks a parsed quote gives."""
-    return F.when(F.col("ts").isNotNull(), F.size(F.filter("entries", lambda entry: is_finite(entry.rate)))).otherwise(0)
+    priced = F.filter("entries", lambda entry: is_finite(entry.rate))
+    return F.when(F.col("ts").isNotNull(), F.size(priced)).otherwise(0)
 
 
 def quote_outcome() -> Column:

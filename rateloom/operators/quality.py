@@ -20,8 +20,8 @@ _CROWD_SAMPLES = 100
 def distinct_ticks(ticks: DataFrame, crowded_rows: int = 1_000_000) -> DataFrame:
     """Each tick once, with its number of ``copies`` and the number of different rates at its time.
 
-    A window counts the rates of one time. If a sample finds a time with about ``crowded_rows`` rows or more, which would
-    all meet in one task, the counts come from an aggregate and a join instead.
+    A window counts the rates of one time. If a sample finds a time with about ``crowded_rows`` rows or more, which
+    would all meet in one task, the counts come from an aggregate and a join instead.
     """
     counted = ticks.groupBy(*TICK_KEY).agg(F.count("*").alias("copies"))
     sampled = ticks.sample(min(1.0, _CROWD_SAMPLES / crowded_rows), seed=0).groupBy("series", "ts").count()
@@ -36,7 +36,9 @@ def merge_pollers(responses: DataFrame) -> DataFrame:
     """The ticks that any poller caught, each once, with who fetched it first and how many carried it."""
     capture = ("fetched_at", "response_id", "poller")
     ticks = quote_ticks(parse_quotes(ok_responses(responses), "body"), keep=capture)
-    per_poller = ticks.groupBy(*TICK_KEY, "poller").agg(F.min(F.struct(*capture)).alias("first"), F.count("*").alias("n"))
+    per_poller = ticks.groupBy(*TICK_KEY, "poller").agg(
+        F.min(F.struct(*capture)).alias("first"), F.count("*").alias("n")
+    )
     return per_poller.groupBy(*TICK_KEY).agg(
         F.min("first").fetched_at.alias("first_fetched_at"),
         F.min("first").poller.alias("first_poller"),

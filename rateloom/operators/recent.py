@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import HOUR, period_number, seconds_between
-from rateloom.operators.blocks import Block, Columns, is_own, split_series
+from rateloom.operators.blocks import Block, is_own, split_series
+from rateloom.operators.packed import Columns
 from rateloom.schemas import TICK_KEY, TICK_ORDER
 from rateloom.session import lookup_table, materialize
 
@@ -17,7 +18,7 @@ DAY_TICKS = 1_440
 WEEK_TICKS = 10_080
 VIEW_HOURS = 24
 
-# The first round of a top-n spreads each series over this many groups.
+# The first step of a top-n spreads each series over this many groups.
 _LANES = 256
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.clock import calendar_parts
 from rateloom.models.arrays import in_chunks, run_starts, trailing_moments, trailing_windows
-from rateloom.operators.blocks import Block, Columns, nullable, split_series
+from rateloom.operators.blocks import Block, split_series
+from rateloom.operators.packed import Columns, nullable
 from rateloom.schemas import TICK_KEY, TICK_ORDER
 from rateloom.session import materialize
 
@@ -139,7 +140,7 @@ def scope_order(scope: Scope) -> tuple[str, ...]:
 
 
 def own_features(block: Block, preceding: int = PRECEDING, steps: int = 1) -> Columns:
-    """The feature columns of a block's own ticks. If it has a ``slot`` column, nothing reaches across a change in it."""
+    """The feature columns of a block's own ticks. Nothing reaches across a change in its ``slot``, if it has one."""
     rates = block["rate"]
     depth = slot_depth(block["slot"]) if "slot" in block.columns else np.arange(1, len(rates) + 1)
     mean, deviation = trailing_moments(rates, preceding + 1, depth)

@@ -71,10 +71,10 @@ def period_stats(ticks: DataFrame) -> DataFrame:
 def trailing_period_stats(ticks: DataFrame, frames: Mapping[str, int] = TRAILING_FRAMES) -> DataFrame:
     """Statistics over named spans of seconds that end at each series' newest tick."""
     newest = lookup_table(ticks.groupBy("series").agg(F.max("ts").alias("as_of")))
-    spans = [F.struct(F.lit(name).alias("time_frame"), F.lit(length).alias("length")) for name, length in frames.items()]
+    spans = F.map_from_arrays(F.lit(list(frames)), F.lit(list(frames.values())))
     age = seconds_between("ts", "as_of")
     recent = ticks.join(newest, "series").where(age < max(frames.values()))
-    framed = recent.select("*", F.inline(F.array(*spans))).where(age < F.col("length"))
+    framed = recent.select("*", F.explode(spans).alias("time_frame", "length")).where(age < F.col("length"))
     n, *summary = rate_summary()
     return framed.groupBy("series", "time_frame", "as_of").agg(n, *_first_and_last("first_rate", "last_rate"), *summary)
 

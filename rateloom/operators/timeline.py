@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import MICROS, MINUTE, WEEK, period_number, seconds_between
-from rateloom.models.arrays import merge_moments, range_moments, run_starts, sort_order
-from rateloom.operators.blocks import Block, Columns, is_own, map_rows, nullable, split_series
+from rateloom.models.arrays import merge_moments, range_moments, run_starts
+from rateloom.operators.blocks import Block, Blocks, is_own, split_series
+from rateloom.operators.packed import Columns, map_rows, nullable
 from rateloom.operators.rolling import PRECEDING
 from rateloom.schemas import TICK_KEY
 from rateloom.session import lookup_table
@@ -48,26 +49,23 @@ def rolling_by_clock(ticks: DataFrame, seconds: int = 30 * MINUTE) -> DataFrame:
     blocks = split_series(ticks, distinct=True)
     if not blocks.any_cut:
         return blocks.map(lambda block: frames(*per_second(block)), schema)
-    pieces = blocks.map(to_tiles, "tile bigint, ts array<bigint>, n array<double>, mean array<double>, squares array<double>")
+    pieces = blocks.map(
+        to_tiles, "tile bigint, ts array<bigint>, n array<double>, mean array<double>, squares array<double>"
+    )
     tiles = pieces.groupBy("series", "tile").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
     return map_rows(tiles, per_tile, schema)
 
 
 def horizon_targets(ticks: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES) -> DataFrame:
-    """Label each distinct tick with ``target_<h>``: the first rate seen in the minute that starts ``h`` minutes later.
-
-    A block of a cut series looks past its end through a list of each second's lowest rate, which the clock keeps short.
-    """
-    reach = (max(minutes) + 1) * MINUTE
+    """Label each distinct tick with ``target_<h>``: the first rate in the minute that starts ``h`` minutes later."""
 
     def compute(block: Block) -> Columns:
         ts, rates = block["ts"], block["rate"]
         columns = {"ts": ts, "rate": rates}
-        if len(block.extras.get("later_ts", ())):
+        if block.extras["block"]:
             later = block.extras["later_ts"] > ts[-1]
-            ts, rates = np.append(ts, block.extras["later_ts"][later]), np.append(rates, block.extras["later_rate"][later])
-            picks = sort_order([ts, rates])
-            ts, rates = ts[picks], rates[picks]
+            ts = np.append(ts, block.extras["later_ts"][later])
+            rates = np.append(rates, block.extras["later_rate"][later])
         for horizon in minutes:
             due = block["ts"] + horizon * MINUTE * MICROS
             first = np.minimum(np.searchsorted(ts, due), len(ts) - 1)
@@ -75,17 +73,22 @@ def horizon_targets(ticks: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES)
             columns[f"target_{horizon}"] = nullable(np.where(found, rates[first], np.nan))
         return columns
 
-    blocks = split_series(ticks, distinct=True)
-    if blocks.any_cut:
-        seconds = blocks.rows.where(F.col("block") > 0).groupBy("series", "ts").agg(F.min("rate").alias("rate"))
-        tile = period_number("ts", reach)
-        ahead = seconds.withColumn("tile", F.explode(F.array(tile - 1, tile))).groupBy("series", "tile")
-        lists = ahead.agg(F.collect_list("ts").alias("later_ts"), F.collect_list("rate").alias("later_rate"))
-        last_tile = period_number(F.array_max("ts"), reach)
-        blocks = blocks.attach(lambda packed: packed.withColumn("tile", last_tile).join(lists, ["series", "tile"], "left"))
+    blocks = _looking_ahead(split_series(ticks, distinct=True), (max(minutes) + 1) * MINUTE)
     return blocks.map(compute, "ts timestamp, rate double, " + ", ".join(f"target_{h} double" for h in minutes))
 
 
+def _looking_ahead(blocks: Blocks, seconds: int) -> Blocks:
+    """Show each block of a cut series the lowest rate of every second that follows within ``seconds`` of its end."""
+    if not blocks.any_cut:
+        return blocks
+    lowest = blocks.of_cut_series().rows.groupBy("series", "ts").agg(F.min("rate").alias("rate"))
+    tile, last_tile = period_number("ts", seconds), period_number(F.array_max("ts"), seconds)
+    tiles = lowest.withColumn("tile", F.explode(F.array(tile - 1, tile))).groupBy("series", "tile")
+    in_order = F.sort_array(F.collect_list(F.struct("ts", "rate")))
+    lists = tiles.agg(in_order.ts.alias("later_ts"), in_order.rate.alias("later_rate"))
+    return blocks.attach(lambda packed: packed.withColumn("tile", last_tile).join(lists, ["series", "tile"], "left"))
+
+
 def minute_grid(ticks: DataFrame, fill_minutes: int = 60) -> DataFrame:
     """Resample to one row a minute, carrying the last rate at most ``fill_minutes`` into a gap."""
     blocks = split_series(ticks, after=1, distinct=True)
@@ -106,9 +109,9 @@ def minute_grid(ticks: DataFrame, fill_minutes: int = 60) -> DataFrame:
 def tick_gaps(ticks: DataFrame, longer_than: int = MINUTE) -> DataFrame:
     """The outages of each series: neighbouring tick times more than ``longer_than`` seconds apart."""
     blocks = split_series(ticks, after=1, order=("ts",), distinct=True)
-    spans = blocks.rows.select("series", "side", F.col("ts").alias("gap_start"), F.lead("ts").over(blocks.window).alias("gap_end"))
+    spans = blocks.rows.withColumn("gap_end", F.lead("ts").over(blocks.window)).withColumnRenamed("ts", "gap_start")
     gaps = spans.withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
-    return gaps.where(is_own() & (F.col("gap_seconds") > longer_than)).drop("side")
+    return gaps.where(is_own() & (F.col("gap_seconds") > longer_than)).drop("block", "side")
 
 
 def frozen_rates(ticks: DataFrame, min_ticks: int = PRECEDING + 1) -> DataFrame:
@@ -155,7 +158,8 @@ def cross_rates(ticks: DataFrame, base: str = "USD") -> DataFrame:
     """Line each distinct tick of the other series up with the positive ``base`` tick in force, if within a minute.
 
     This as-of join is an equi-join on the minute. The base series is reduced to one row a minute: a bit for each second
-    that has a tick, the rates of those seconds, and the last tick of the minute before. Counting bits finds the partner.
+    that has a tick, the rates of those seconds, and the last tick of the minute before. Counting bits then finds the
+    partner.
     """
     minute, second = period_number("ts", MINUTE), F.pmod(F.unix_seconds("ts"), F.lit(MINUTE)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), second)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import run_starts, sort_order
-from rateloom.operators.blocks import Block, Columns, whole_series
+from rateloom.operators.blocks import Block, whole_series
+from rateloom.operators.packed import Columns
 from rateloom.operators.recent import WEEK_TICKS, recent_history
 from rateloom.operators.rolling import PRECEDING, Scope, own_features, scope_order, scope_slot
 

@@ -61,9 +61,10 @@ def store_relational(lake_lines: DataFrame, root: str) -> None:
     quotes = normalize.parse_quotes(lake_lines, "line_text", descriptions=True)
     with cached(normalize.quote_ticks(quotes, keep=["line_id", "description"])) as ticks:
         described = F.when(F.col("description").isNotNull(), F.struct("ts", "line_id", "description"))
+        currencies = ticks.groupBy("series").agg(F.max(described).description.alias("description"))
         write_parquet(ticks.select("line_id", "series", "rate"), f"{root}/rates")
         write_parquet(ticks.select("line_id", "ts").distinct(), f"{root}/quotes")
-        write_parquet(ticks.groupBy("series").agg(F.max(described).description.alias("description")), f"{root}/currencies")
+        write_parquet(currencies, f"{root}/currencies")
     check_relational(lake_lines.sparkSession, root)
 
 
@@ -104,7 +105,7 @@ def import_logs(
 
     With ``series``, ``logs_path`` is the lone log of that series.
     """
-    raw = tick_log.read_lines(spark, logs_path) if series is None else tick_log.read_single_log(spark, logs_path, series)
+    raw = tick_log.read_lines(spark, logs_path, series)
     with cached(normalize.parse_log_lines(raw).drop("time_text")) as lines:
         is_valid = F.col("reason").isNull()
         tick_table(spark, table_path).replace(normalize.with_calendar(lines.where(is_valid)))

@@ -11,6 +11,7 @@ from rateloom.session import cached, lookup_table, materialize
 from rateloom.sources.tables import DatedTable, dates_of
 
 _DATED_TICKS = f"{TICKS}, date date"
+_DATED_FEATURES = f"{TICKS}, rolling_mean double, rolling_std double, target double, date date"
 
 
 class MergedTicks:
@@ -34,7 +35,7 @@ class MergedTicks:
 
 
 def backfill(lake_lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Append each tick of the lake that the tick table lacks, once and marked ``backfilled``. Old files stay as they are."""
+    """Append each tick of the lake that the tick table lacks, once and marked ``backfilled``. Old files stay."""
     table = _backfilled_table(lake_lines.sparkSession, table_path)
     with cached(parse_lines(lake_lines.select("line_text"))) as quotes:
         set_aside(normalize.quote_rejects(quotes, keep=["line_text"]), quarantine_path)
@@ -44,17 +45,18 @@ def backfill(lake_lines: DataFrame, table_path: str, quarantine_path: str) -> No
 
 
 def backfill_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per series and date of the tick table: how many rows were there, how many were backfilled, and their statistics."""
+    """Per series and date of the tick table: the numbers of old and of backfilled rows, and statistics over both."""
     _, *rates = summaries.rate_summary()
     days = _backfilled_table(spark, table_path).read().groupBy("series", "date")
-    return days.agg(F.count_if(F.isnull("backfilled")).alias("rows_before"), F.count("backfilled").alias("rows_added"), *rates)
+    added = F.count("backfilled")
+    return days.agg((F.count("*") - added).alias("rows_before"), added.alias("rows_added"), *rates)
 
 
 class DailyView:
     """The daily view of a tick history, kept current as deliveries of live ticks come in.
 
-    Ticks that the history lacks are kept in a side table, and each affected day is recomputed from both. Nothing is ever
-    added to a running total, so a delivery may be applied any number of times.
+    Ticks that the history lacks are kept in a side table, and each affected day is recomputed from both. Nothing is
+    ever added to a running total, so a delivery may be applied any number of times.
     """
 
     def __init__(self, history: DataFrame, path: str):
@@ -78,7 +80,8 @@ class DailyView:
         added = self._added.read(dates).withColumn("is_added", F.lit(True))
         days = history.unionByName(added, allowMissingColumns=True).groupBy("series", "date")
         kind = F.when(F.count("is_added") == F.count("*"), "inserted").when(F.count("is_added") > 0, "updated")
-        with cached(days.agg(*summaries.rate_summary(), kind.alias("change_kind")).dropna(subset="change_kind")) as changes:
+        recomputed = days.agg(*summaries.rate_summary(), kind.alias("change_kind"))
+        with cached(recomputed.where(F.col("change_kind").isNotNull())) as changes:
             self.table.upsert(changes, ["series", "date"])
 
 
@@ -86,7 +89,7 @@ class FeatureStore:
     """The stored feature table of distinct ticks, kept equal to a full rebuild as new and late ticks come in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DatedTable(spark, path, f"{TICKS}, rolling_mean double, rolling_std double, target double, date date")
+        self.table = DatedTable(spark, path, _DATED_FEATURES)
 
     def rebuild(self, ticks: DataFrame) -> None:
         self.table.replace(rolling.feature_table(ticks, distinct=True).withColumn("date", utc_date("ts")))

@@ -29,9 +29,12 @@ GROUP BY series, date, max_rate, min_rate
 
 def high_low_page(views: ViewStore, names: Sequence[str] = HIGH_LOW_VIEWS) -> DataFrame:
     """The chosen high/low views with their periods numbered back from the newest, oldest first."""
-    loaded = _load(views, names, HIGH_LOW_VIEWS)
-    numbered = {name: periods_from_now(_by_start(view, "period_start"), ["period_start"]) for name, view in loaded.items()}
-    return chronological(stack_views(numbered).select("view_name", "series", "periods_from_now", "period_start", *_RATES))
+    numbered = {
+        name: periods_from_now(_by_start(view, "period_start"), ["period_start"])
+        for name, view in _load(views, names, HIGH_LOW_VIEWS).items()
+    }
+    page = stack_views(numbered).select("view_name", "series", "periods_from_now", "period_start", *_RATES)
+    return chronological(page)
 
 
 def rolling_page(views: ViewStore, names: Sequence[str] = ROLLING_VIEWS) -> DataFrame:
@@ -52,14 +55,14 @@ def window_page(views: ViewStore) -> DataFrame:
 
 
 def batch_views(views: ViewStore) -> DataFrame:
-    """All four batch views in one layout: ``ts`` is the tick's time or the period's start, ``mean_rate`` either mean."""
+    """The four batch views in one layout. ``ts`` is a tick's time or a period's start; ``mean_rate`` either mean."""
     periods = {name: _by_start(views.load(name), "ts") for name in HIGH_LOW_VIEWS}
     recent = {name: views.load(name).withColumnRenamed("rolling_mean", "mean_rate") for name in ROLLING_VIEWS}
     return stack_views(periods | recent).select("view_name", "series", "ts", "rate", *_RATES)
 
 
 def overview(views: ViewStore) -> DataFrame:
-    """One row per series that joins the two paths: its newest day from the batch side, its next rate from the live side."""
+    """One row per series: its newest day from the batch path, and its next rate from the live path."""
     days = views.load("daily").groupBy("series")
     batch = days.agg(
         F.sum("n").alias("n_ticks"),

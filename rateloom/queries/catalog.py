@@ -20,11 +20,12 @@ from rateloom.queries import (
     views,
 )
 
-_GROUPS = (summaries, features, recent, timeline, quality, quotes, storage, refresh, views, forecasts, backtests, streams)
+_ON_TABLES = (summaries, features, recent, timeline, quality, quotes, forecasts, backtests)
+_JOBS = (storage, refresh, views, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
-    for group in _GROUPS
+    for group in (*_ON_TABLES, *_JOBS)
     for name, member in vars(group).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is group and not name.startswith("_")
 }

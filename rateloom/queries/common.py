@@ -79,7 +79,8 @@ def quotes_of(table: str, text: str) -> str:
 
 def ticks_of(quotes: str) -> str:
     """A subquery with one row for each tick of the quotes."""
-    return f"(FROM (SELECT *, unnest(entries, recursive := true) FROM {quotes}) WHERE ts IS NOT NULL AND isfinite(rate))"
+    return f"""(
+    FROM (SELECT *, unnest(entries, recursive := true) FROM {quotes}) WHERE ts IS NOT NULL AND isfinite(rate))"""
 
 
 LAKE_QUOTES = quotes_of("lake_lines", "line_text")

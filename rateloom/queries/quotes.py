@@ -51,7 +51,8 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.with_calendar(stored_ticks(spark, data_dir))
 
 
-DECODE_QUOTES_SQL = f"SELECT DISTINCT sequence_no, feed, well_formed, ts, list_sort(entries) AS rates FROM {RECORD_QUOTES}"
+DECODE_QUOTES_SQL = f"""
+SELECT DISTINCT sequence_no, feed, well_formed, ts, list_sort(entries) AS rates FROM {RECORD_QUOTES}"""
 
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def encode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_tick_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored tick as a line of its series' log."""
-    return stored_ticks(spark, data_dir).select("series", format_log_line(F.col("ts"), F.col("rate")).alias("line_text"))
+    line = format_log_line(F.col("ts"), F.col("rate"))
+    return stored_ticks(spark, data_dir).select("series", line.alias("line_text"))
 
 
 def _lake_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

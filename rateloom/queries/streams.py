@@ -28,7 +28,7 @@ from rateloom.sources import lake
 from rateloom.sources.inputs import read_parquet, read_table, stream_table
 from rateloom.sources.replay import deliveries
 from rateloom.sources.views import ViewStore
-from rateloom.streaming import forecasts, quotes, ticks
+from rateloom.streaming import accuracy, forecasts, quotes, ticks
 from rateloom.streaming.runner import Run
 from rateloom.streaming.sessions import FeedSessions
 
@@ -142,12 +142,12 @@ def stream_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's projections as they were issued, from the ticks that had arrived by then."""
-    return _result_of(forecasts.ForecastHistory, spark, data_dir)
+    return _result_of(accuracy.ForecastHistory, spark, data_dir)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live accuracy: the RMSE of issued projections against the rates that then came, per series and horizon."""
-    return _result_of(forecasts.AccuracyMonitor, spark, data_dir)
+    return _result_of(accuracy.AccuracyMonitor, spark, data_dir)
 
 
 STREAM_FEED_SESSIONS_SQL = """
@@ -164,7 +164,8 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result_of(FeedSessions, spark, data_dir, "responses")
 
 
-STREAM_LATEST_SQL = f"SELECT series, -{AGE} AS periods_from_now, ts, rate FROM {LIVE_UNIQUE} QUALIFY periods_from_now > -60"
+STREAM_LATEST_SQL = f"""
+SELECT series, -{AGE} AS periods_from_now, ts, rate FROM {LIVE_UNIQUE} QUALIFY periods_from_now > -60"""
 
 
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join, and mark it for broadcast only if its measured size allows that.
 
     It is written without compression, so its size on disk bounds its size in memory. A larger one is joined by shuffle.
-    Being a plain scan, it then lets adaptive execution split skewed keys, which an aggregate in its place would prevent.
+    As a plain scan it then lets adaptive execution split skewed keys, which an aggregate in its place would prevent.
     """
     spark = rows.sparkSession
     path = _write_stage(rows, {"compression": "none", "parquet.enable.dictionary": "false"})

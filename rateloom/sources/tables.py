@@ -14,7 +14,9 @@ from rateloom.session import PARQUET_SETTINGS, default_settings
 from rateloom.sources.inputs import no_rows, read_parquet
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: str
+) -> None:
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.mode(mode).partitionBy(*partition_by).options(**options).parquet(path)
 
@@ -62,7 +64,7 @@ class DatedTable:
         self.recover()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``changes``, replacing the rows of the same date that have their key. It reads ``changes`` repeatedly."""
+        """Insert ``changes``, which should be cached, in place of the rows of the same date that have their key."""
         if self.is_empty():
             self.replace(changes)
         elif dates := dates_of(changes):

@@ -1,7 +1,7 @@
 """Headerless tab-separated tick logs, in one folder per series.
 
-A folder is named by the hexadecimal UTF-8 of its series. Names that differ only by case or a trailing space, or that are
-not ASCII, thus stay apart on every file system.
+A folder is named by the hexadecimal UTF-8 of its series. Names that differ only by case or a trailing space, or that
+are not ASCII, thus stay apart on every file system.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,16 @@ def append_ticks(ticks: DataFrame, logs: str) -> None:
 
 
 def append_lines(lines: DataFrame, logs: str) -> None:
-    """Add each ``line_text`` to the log of its ``series``. A stray line break is escaped so that one row stays one line."""
+    """Add each ``line_text`` to the log of its ``series``. A stray line break is escaped to keep one line a row."""
     text = F.replace("line_text", F.lit("\n"), F.lit("\\n"))
     rows = lines.select(text.alias("line_text"), F.concat(F.lit("x"), F.hex("series")).alias("log"))
     rows.hint("rebalance", "log").write.mode("append").partitionBy("log").text(logs)
 
 
-def read_lines(spark: SparkSession, logs: str) -> DataFrame:
-    """The ``series`` and ``line_text`` of every line in every log."""
-    lines = read_text(spark, logs, ["log"])
-    return lines.select(F.unhex(F.substr("log", F.lit(2))).cast("string").alias("series"), "line_text")
-
-
-def read_single_log(spark: SparkSession, path: str, series: str) -> DataFrame:
-    """As ``read_lines`` for a lone log file or folder that belongs to ``series``."""
-    return spark.read.schema("line_text string").text(path, lineSep="\n").select(F.lit(series).alias("series"), "line_text")
+def read_lines(spark: SparkSession, logs: str, series: str | None = None) -> DataFrame:
+    """The ``series`` and ``line_text`` of every line. With ``series``, ``logs`` is that series' lone file or folder."""
+    if series is not None:
+        lines = spark.read.schema("line_text string").text(logs, lineSep="\n")
+        return lines.select(F.lit(series).alias("series"), "line_text")
+    name = F.unhex(F.substr("log", F.lit(2))).cast("string")
+    return read_text(spark, logs, ["log"]).select(name.alias("series"), "line_text")

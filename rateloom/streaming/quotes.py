@@ -16,6 +16,8 @@ from rateloom.streaming.runner import Report, Run, file_sink
 REPLAY = timedelta(hours=1)
 NUMBERED_TICK_TABLE = f"sequence_no bigint, {TICK_TABLE}"
 
+_OUTCOME_COUNTS = "feed string, outcome string, n_records bigint, n_ticks bigint"
+
 
 def ingest(responses: DataFrame, lake_path: str, channel_path: str, rejects_path: str, run: Run) -> dict[str, Report]:
     """Send each successful JSON response, as one line, to both the lake and the live channel.
@@ -59,7 +61,7 @@ def since_replay_start(records: DataFrame, start: datetime) -> DataFrame:
 
 
 class Replay:
-    """Warm up a restarted consumer. Replayed and new records pass through one query, so there is no gap between them."""
+    """Warm up a restarted consumer. Replayed and new records pass through one query, which leaves no gap."""
 
     def __init__(self, spark: SparkSession, path: str, start: datetime):
         self._log = BatchLog(spark, path, f"{TICKS}, first_arrived_at timestamp")
@@ -68,14 +70,16 @@ class Replay:
     def run(self, records: DataFrame, run: Run) -> Report:
         quotes = normalize.parse_records(since_replay_start(records, self._start))
         ticks = normalize.quote_ticks(quotes, keep=["arrived_at"]).withColumnRenamed("arrived_at", "first_arrived_at")
-        writer = ticks.writeStream.foreachBatch(lambda batch, batch_id: self._log.write(self._earliest(batch), batch_id))
-        return run.execute(records.sparkSession, replay=writer)["replay"]
+        return run.execute(records.sparkSession, replay=ticks.writeStream.foreachBatch(self._write))["replay"]
 
     def read(self) -> DataFrame:
         """Each tick once, with its earliest arrival and whether that fell in the ``replay`` or the ``live`` phase."""
         phase = F.when(F.col("first_arrived_at") < self._start, "replay").otherwise("live")
         return self._earliest(self._log.read()).withColumn("phase", phase)
 
+    def _write(self, ticks: DataFrame, batch_id: int) -> None:
+        self._log.write(self._earliest(ticks), batch_id)
+
     @staticmethod
     def _earliest(ticks: DataFrame) -> DataFrame:
         return ticks.groupBy(*TICK_KEY).agg(F.min("first_arrived_at").alias("first_arrived_at"))
@@ -87,7 +91,7 @@ class Quarantine:
     def __init__(self, spark: SparkSession, root: str):
         self.ticks = BatchLog(spark, f"{root}/ticks", f"sequence_no bigint, feed string, {TICKS}")
         self.rejects = BatchLog(spark, f"{root}/rejects", f"{STREAM_RECORDS}, reason string")
-        self._counts = BatchLog(spark, f"{root}/counts", "feed string, outcome string, n_records bigint, n_ticks bigint")
+        self._counts = BatchLog(spark, f"{root}/counts", _OUTCOME_COUNTS)
 
     def run(self, records: DataFrame, run: Run) -> Report:
         return run.execute(records.sparkSession, quarantine=records.writeStream.foreachBatch(self._split))["quarantine"]

@@ -31,8 +31,8 @@ def changed_windows(ticks: DataFrame, n: int = WINDOW_TICKS) -> DataFrame:
 def with_opening_windows(arrivals: DataFrame, n: int) -> DataFrame:
     """An update stream of the arriving rows, preceded in each micro-batch by the windows that their series held before.
 
-    The held ticks pose as the earliest arrivals (see ``is_carried``). A batch operator can thus replay the micro-batch in
-    parallel and get what it would from the whole history, while the state sees only a few ticks per series.
+    The held ticks pose as the earliest arrivals (see ``is_carried``). A batch operator can thus replay the micro-batch
+    in parallel and get what it would from the whole history, while the state sees only a few ticks per series.
     """
     opening = _tracked(arrivals, n, emit_opening=True).select("series", F.inline("ticks"))
     carried = opening.withColumn("arrived_at", F.timestamp_seconds(F.lit(_BEFORE_ALL)))
@@ -48,13 +48,15 @@ def _tracked(ticks: DataFrame, n: int, emit_opening: bool) -> DataFrame:
         held_ts, held_rates = state.get if state.exists else ((), ())
         ts, rates = opening = np.array(held_ts, dtype=np.int64), np.array(held_rates, dtype=float)
         for frame in frames:
-            ts, rates = newest_distinct(np.append(ts, frame["ts"].to_numpy()), np.append(rates, frame["rate"].to_numpy()), n)
+            ts, rates = newest_distinct(np.append(ts, frame["ts"]), np.append(rates, frame["rate"]), n)
         state.update((ts.tolist(), rates.tolist()))
         ts, rates = opening if emit_opening else (ts, rates)
         if len(ts):
             yield pd.DataFrame({"series": [key[0]], "ts": [ts], "rate": [rates]})
 
-    series = newest_per_task(ticks, n).groupBy("series")
-    windows = series.applyInPandasWithState(update, f"series string, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout)
-    as_ticks = F.zip_with("ts", "rate", lambda ts, rate: F.struct(F.timestamp_micros(ts).alias("ts"), rate.alias("rate")))
-    return windows.select("series", as_ticks.alias("ticks"))
+    def as_tick(ts: Column, rate: Column) -> Column:
+        return F.struct(F.timestamp_micros(ts).alias("ts"), rate.alias("rate"))
+
+    series, output = newest_per_task(ticks, n).groupBy("series"), f"series string, {_STATE}"
+    windows = series.applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return windows.select("series", F.zip_with("ts", "rate", as_tick).alias("ticks"))

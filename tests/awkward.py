@@ -44,7 +44,8 @@ INCOMPLETE_QUOTES = (
     f"{{{_TIME}}}",
     f'{{{_TIME}, "bpi": {{}}}}',
     f'{{{_TIME}, "bpi": null}}',
-    f'{{{_TIME}, "bpi": {{"A": null, "B": {{}}, "C": {{"rate_float": null}}, "D": {{"rate_float": 2, "description": 7}}}}}}',
+    f'{{{_TIME}, "bpi": {{"A": null, "B": {{}}, "C": {{"rate_float": null}}, "D": {{"rate_float": 2}}}}}}',
+    f'{{{_TIME}, "bpi": {{"A": null, "D": {{"rate_float": 2, "description": 7}}}}}}',
 )
 BAD_TIMES = (
     "Feb 30, 2024 00:00:00 UTC",
@@ -132,7 +133,8 @@ def _history(random) -> list[tuple]:
     usd[100], usd[200], usd[300] = 10 * usd[99], 0.0, -1.0
     usd[400:590] = [usd[400]] * 190
     usd[700:730] = [usd[700]] * 30
-    steps = random.choice([0, 1, 7, 59, 60, 61, 600, 1_800, 3_660, 90_000], 1_600, p=[0.1] * 4 + [0.5, 0.07] + [0.009] * 3 + [0.003])
+    shares = [0.1] * 4 + [0.5, 0.07] + [0.009] * 3 + [0.003]
+    steps = random.choice([0, 1, 7, 59, 60, 61, 600, 1_800, 3_660, 90_000], 1_600, p=shares)
     rows = _series("USD", HISTORY_START, np.cumsum(steps), usd)
     rows += rows[::40]
     rows += _series("EUR", HISTORY_START, minutes + 13, _walk(random, 400, 40_000_000))
@@ -187,9 +189,11 @@ def _quotes(random) -> list[tuple]:
 
 def _responses(quotes: list[tuple]) -> list[tuple]:
     polls = [(feed, "primary", sent, 200, text) for feed, sent, text in quotes]
-    polls += [(feed, "backup", sent, 200, text.replace('"bpi": ', '\r\n  "bpi":\n')) for feed, sent, text in quotes[::3]]
+    for feed, sent, text in quotes[::3]:
+        polls.append((feed, "backup", sent, 200, text.replace('"bpi": ', '\r\n  "bpi":\n')))
     feed, sent, text = quotes[60]
-    polls += [(feed, "primary", sent, status, body) for status, body in ((203, text), (503, "busy"), (None, None), (200, None))]
+    for status, body in ((203, text), (503, "busy"), (None, None), (200, None)):
+        polls.append((feed, "primary", sent, status, body))
     return [(len(polls) - index, *poll) for index, poll in enumerate(polls)]
 
 

@@ -40,7 +40,9 @@ def make_ticks(spark, rows):
 def frame(rows) -> pd.DataFrame:
     """A Spark DataFrame or an Arrow table in pandas."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    naive = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    naive = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
     return pa.table(naive, names=table.column_names).to_pandas()
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import merge_moments, range_moments, sort_order, trailing_moments
-from rateloom.operators import blocks, quality, recent, rolling
-from rateloom.operators.blocks import BLOCK_ROWS_SETTING, SLACK, is_own, split_series
+from rateloom.operators import cuts, quality, recent, rolling
+from rateloom.operators.blocks import BLOCK_ROWS_SETTING, is_own, split_series
 from rateloom.session import BROADCAST_BYTES_SETTING
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, frame, physical_plan, settings
@@ -47,7 +47,7 @@ def plain_features(ticks):
 
 def assert_bounded(cut, own_rows):
     sizes = frame(cut.rows.groupBy("series", "block").agg(F.count("*").alias("n"), F.count_if(is_own()).alias("own")))
-    assert sizes.n.max() <= SLACK * BLOCK_ROWS
+    assert sizes.n.max() <= cuts.SLACK * BLOCK_ROWS
     assert sizes.own.sum() == own_rows
     assert sizes.n.sum() <= 1.1 * own_rows
 
@@ -76,7 +76,7 @@ def test_rates_of_a_crowded_second_are_counted_without_a_window(spark):
 
 
 def test_several_rounds_of_cuts_without_any_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_OUT", 32)
+    monkeypatch.setattr(cuts, "FAN_OUT", 32)
     ticks = skewed_ticks(spark, "one series")
     thinned = frame(recent.thin_history(ticks))
     with settings(spark, {BLOCK_ROWS_SETTING: "600", BROADCAST_BYTES_SETTING: "0"}):

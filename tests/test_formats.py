@@ -3,7 +3,6 @@
 import json
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import coerce_timestamp
@@ -27,22 +26,23 @@ def quote_with(bpi: str) -> str:
 
 
 def test_feed_times(spark):
-    updated = F.col("line_text")
-    parsed = texts(spark, [*awkward.GOOD_TIMES, *awkward.BAD_TIMES]).select(updated, F.unix_seconds(parse_feed_time(updated)))
+    seconds = F.unix_seconds(parse_feed_time(F.col("line_text")))
+    parsed = texts(spark, [*awkward.GOOD_TIMES, *awkward.BAD_TIMES]).select("line_text", seconds)
     expected = {text: instant.timestamp() for text, instant in awkward.GOOD_TIMES.items()}
     assert dict(parsed.collect()) == expected | dict.fromkeys(awkward.BAD_TIMES)
 
 
 def test_only_one_object_of_the_right_types_is_well_formed(spark):
-    lenient_json = (quote_with('{"USD": {"rate_float": NaN}}'), quote_with('{"USD": {"rate_float": 01}}'), '{"a": 1,}', None)
-    malformed = (*awkward.MALFORMED_QUOTES, *lenient_json)
+    lenient_numbers = [quote_with(f'{{"USD": {{"rate_float": {number}}}}}') for number in ("NaN", "01")]
+    malformed = (*awkward.MALFORMED_QUOTES, *lenient_numbers, '{"a": 1,}', None)
     parsed = normalize.parse_quotes(texts(spark, [*malformed, *awkward.INCOMPLETE_QUOTES]), "line_text")
     expected = dict.fromkeys(malformed, False) | dict.fromkeys(awkward.INCOMPLETE_QUOTES, True)
     assert dict(parsed.select("line_text", "well_formed").collect()) == expected
 
 
 def test_an_entry_without_a_finite_rate_is_rejected_alone(spark):
-    parsed = normalize.parse_quotes(texts(spark, [quote_with('{"A": {"rate_float": 1e999}, "B": {"rate_float": 1}}')]), "line_text")
+    bpi = '{"A": {"rate_float": 1e999}, "B": {"rate_float": 1}}'
+    parsed = normalize.parse_quotes(texts(spark, [quote_with(bpi)]), "line_text")
     assert_rows(normalize.quote_ticks(parsed).drop("ts"), [("B", 1.0)])
     assert_rows(normalize.quote_rejects(parsed, keep=[]), [("A", "missing_rate")])
 
@@ -60,7 +60,8 @@ def test_encoded_quotes_are_plain_one_line_json(spark, data_dir):
     for row in encoded.itertuples():
         assert row.updated == f"{row.ts:%b} {row.ts.day}, {row.ts:%Y %H:%M:%S} UTC"
         assert len(row.quote_line.splitlines()) == 1
-        assert json.loads(row.quote_line) == {"time": {"updated": row.updated}, "bpi": {row.series: {"rate_float": row.rate}}}
+        quote = {"time": {"updated": row.updated}, "bpi": {row.series: {"rate_float": row.rate}}}
+        assert json.loads(row.quote_line) == quote
 
 
 def test_exported_files_replay_as_the_same_ticks(spark, awkward_dir, tmp_path):
@@ -83,6 +84,6 @@ def test_only_exact_log_lines_are_valid(spark):
 
 def test_dates_and_text_become_utc_timestamps(spark):
     values = (date(2024, 3, 10), "2024-03-10", "2024-03-10 02:30:00", "junk")
-    row = frame(spark.range(1).select(*(coerce_timestamp(F.lit(value)).alias(str(i)) for i, value in enumerate(values)))).iloc[0]
-    assert [value.tz_localize("UTC") for value in row[:3]] == [utc("2024-03-10"), utc("2024-03-10"), utc("2024-03-10 02:30")]
-    assert row.iloc[3] is pd.NaT
+    row = spark.range(1).select(*(F.unix_seconds(coerce_timestamp(F.lit(value))) for value in values)).first()
+    midnight = utc("2024-03-10").timestamp()
+    assert list(row) == [midnight, midnight, midnight + 9_000, None]

@@ -108,19 +108,21 @@ def test_refreshed_features_equal_a_rebuild_when_frames_span_many_days(spark, tm
     store.rebuild(history)
     assert store.apply(late).count() == 2 * 32 + 1
     assert store.apply(late).isEmpty()
-    assert_same_rows(store.table.read().drop("date"), feature_table(history.union(late), distinct=True).drop("day", "hour"))
+    rebuilt = feature_table(history.union(late), distinct=True)
+    assert_same_rows(store.table.read().drop("date"), rebuilt.drop("day", "hour"))
 
 
 def test_relational_tables_join_back_without_loss(spark, data_dir):
     ticks = run_sql(data_dir, f"SELECT line_id, series, ts, rate, line_text FROM {LAKE_TICKS} ORDER BY ts, line_id")
-    found = ((tick.series, json.loads(tick.line_text)["bpi"][tick.series].get("description")) for tick in ticks.itertuples())
-    newest = {series: text for series, text in found if isinstance(text, str)}
+    texts = [json.loads(tick.line_text)["bpi"][tick.series].get("description") for tick in ticks.itertuples()]
+    newest = {series: text for series, text in zip(ticks.series, texts) if isinstance(text, str)}
     expected = ticks.drop(columns="line_text").assign(description=ticks.series.map(newest.get))
     assert_same_rows(storage.normalize_relational(spark, data_dir), expected)
 
 
 def test_broken_relational_tables_are_reported(spark, tmp_path):
-    rows = {"quotes": [(1, None)], "rates": [(1, "A", 1.0), (1, "A", 2.0), (2, "A", 3.0)], "currencies": [("A", None)] * 2}
+    rates = [(1, "A", 1.0), (1, "A", 2.0), (2, "A", 3.0)]
+    rows = {"quotes": [(1, None)], "rates": rates, "currencies": [("A", None)] * 2}
     for name, schema in normalize.RELATIONAL_TABLES.items():
         spark.createDataFrame(rows[name], schema).write.parquet(f"{tmp_path}/{name}")
     with pytest.raises(normalize.IntegrityError, match="a currency is .*; a quote is .*; a rate is repeated"):
@@ -142,7 +144,9 @@ def test_a_lake_of_bare_folders_is_read_too(spark, tmp_path):
     assert_rows(lake.read_lines(spark, str(tmp_path)), [("{}",), ("",), ("[]",)])
 
 
-@pytest.mark.parametrize("name", ["import_tick_log", "ingest_quotes", "nightly_refresh", "refresh_features", "select_model"])
+@pytest.mark.parametrize(
+    "name", ["import_tick_log", "ingest_quotes", "nightly_refresh", "refresh_features", "select_model"]
+)
 def test_empty_input_gives_an_empty_result(spark, tmp_path, name):
     awkward.write_tables(tmp_path, empty=True)
     assert QUERIES[name](spark, str(tmp_path)).collect() == []
@@ -183,7 +187,8 @@ class TestCommandLine:
         for _ in range(2):
             run("log-ticks --responses {data}/responses.parquet --logs {out}/logs")
         run("import-logs --logs {out}/logs/log=x555344 --series USD --table {out}/ticks --quarantine {out}/quarantine")
-        expected = run_sql(awkward_dir, f"SELECT unnest(['USD', 'USD']) AS series, ts, rate FROM ({storage.LOG_USD_TICKS_SQL})")
+        twice = f"SELECT unnest(['USD', 'USD']) AS series, ts, rate FROM ({storage.LOG_USD_TICKS_SQL})"
+        expected = run_sql(awkward_dir, twice)
         assert_same_rows(tick_table(spark, f"{tmp_path}/ticks").read().select(*TICK_KEY), expected)
 
     def test_the_consumer_reports_its_cycles(self, run):

@@ -20,18 +20,19 @@ from rateloom.sources import lake
 from rateloom.sources.inputs import read_parquet, read_table, stream_parquet
 from rateloom.sources.replay import deliveries
 from rateloom.sources.views import ViewStore
-from rateloom.streaming import forecasts, quotes, ticks
+from rateloom.streaming import accuracy, forecasts, quotes, ticks
 from rateloom.streaming.runner import Run, file_sink, update_sink
 from rateloom.streaming.sessions import FeedSessions
 from rateloom.streaming.windows import changed_windows
 from tests import brute_force as brute
+from tests.brute_force import HORIZONS
 from tests.helpers import assert_near_rank, assert_rows, assert_same_rows, frame, make_ticks, run_sql, table_frame, utc
 
 START = utc("2024-03-01 00:00:00")
 
 
 def forget_last_commit(run: Run) -> None:
-    """Leave each checkpoint as a crash would that came after the sink had written and before the batch was committed."""
+    """Leave each checkpoint as a crash does that comes between the sink's write and the batch's commit."""
     for commits in Path(run.checkpoints).glob("*/commits"):
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()
@@ -64,8 +65,8 @@ def shuffled(arrival):
     ("job_type", "query", "expected"),
     [
         (ticks.LiveFeatures, streams.stream_rolling_stats, brute.rolling_on_arrival),
-        (forecasts.ForecastHistory, streams.stream_forecast_cycles, brute.cycle_forecasts),
-        (forecasts.AccuracyMonitor, streams.stream_forecast_errors, brute.forecast_errors),
+        (accuracy.ForecastHistory, streams.stream_forecast_cycles, brute.cycle_forecasts),
+        (accuracy.AccuracyMonitor, streams.stream_forecast_errors, brute.forecast_errors),
     ],
 )
 class TestJobsThatFollowArrivalOrder:
@@ -85,7 +86,7 @@ def test_a_reissued_forecast_withdraws_the_first_issue_even_on_another_date(spar
         [("A", utc("2024-03-02 00:00:00"), 1.0, utc("2024-03-05 10:01:10"))]
         + [("A", utc("2024-03-05 10:01:00"), 4.0, utc("2024-03-05 10:01:20"))],
     ]
-    monitor = forecasts.AccuracyMonitor(spark, f"{tmp_path}/output")
+    monitor = accuracy.AccuracyMonitor(spark, f"{tmp_path}/output")
     for rows in batches:
         spark.createDataFrame(rows, LIVE_TICKS).write.mode("append").parquet(f"{tmp_path}/inbox")
         monitor.run(stream_parquet(spark, f"{tmp_path}/inbox", LIVE_TICKS), Run(f"{tmp_path}/checkpoints"))
@@ -101,11 +102,14 @@ def test_window_state_through_repeats_evictions_and_late_ticks(spark, tmp_path):
         ([(15, 5)], [3, 4, 5]),
     ]
     seen = []
+
+    def note_window(batch, batch_id):
+        seen.extend(row.rate for row in batch.select("ticks.rate").collect())
+
     for rows, _ in steps:
         make_ticks(spark, [("A", *row) for row in rows]).write.mode("append").parquet(f"{tmp_path}/inbox")
         windows = changed_windows(stream_parquet(spark, f"{tmp_path}/inbox", TICKS), n=3)
-        writer = update_sink(windows, lambda batch, _: seen.extend(row.rate for row in batch.select("ticks.rate").collect()))
-        Run(f"{tmp_path}/checkpoints").execute(spark, windows=writer)
+        Run(f"{tmp_path}/checkpoints").execute(spark, windows=update_sink(windows, note_window))
     assert seen == [window for _, window in steps]
 
 
@@ -115,7 +119,7 @@ def test_published_windows_and_projections(spark, awkward_dir, tmp_path, in_part
     assert [report.cycles for report in reports] == [1, 1, 2]
     assert_same_rows(views.load("window").drop("x"), run_sql(awkward_dir, streams.STREAM_LATEST_SQL))
     windows = brute.newest_windows(brute.usable(awkward_dir, "live_ticks"))
-    rows = [(name, h, brute.predict(window.rate, horizon=h)) for name, window in windows.items() for h in brute.HORIZONS]
+    rows = [(name, h, brute.predict(window.rate, horizon=h)) for name, window in windows.items() for h in HORIZONS]
     assert_rows(views.load("projections").select("series", "horizon", "prediction"), rows)
     labelled = [(name, f"{horizon}-min", prediction) for name, horizon, prediction in rows]
     assert_rows(streams.stream_publish(spark, awkward_dir).select("series", "label", "prediction"), labelled)
@@ -123,7 +127,7 @@ def test_published_windows_and_projections(spark, awkward_dir, tmp_path, in_part
 
 def assert_fitted_forecasts(result, ticks_seen):
     windows, result = brute.newest_windows(ticks_seen), frame(result)
-    labels = [(name, h, window.ts.max(), len(window)) for name, window in windows.items() for h in brute.HORIZONS]
+    labels = [(name, h, window.ts.max(), len(window)) for name, window in windows.items() for h in HORIZONS]
     assert_rows(result[["series", "horizon", "as_of", "n"]], labels)
     for row in result.itertuples():
         rates, kernel = windows[row.series].rate, (row.length_scale, row.alpha, 1e-10)
@@ -134,8 +138,8 @@ def assert_fitted_forecasts(result, ticks_seen):
 
 def test_refitted_forecasts(spark, data_dir):
     assert_fitted_forecasts(streams.stream_forecast(spark, data_dir), brute.usable(data_dir, "live_ticks"))
-    replayed = run_sql(data_dir, f"SELECT series, ts, rate FROM {RECORD_TICKS} WHERE arrived_at >= '2024-02-28 23:00:00+00'")
-    assert_fitted_forecasts(streams.live_forecast(spark, data_dir), replayed)
+    replayed = f"SELECT series, ts, rate FROM {RECORD_TICKS} WHERE arrived_at >= '2024-02-28 23:00:00+00'"
+    assert_fitted_forecasts(streams.live_forecast(spark, data_dir), run_sql(data_dir, replayed))
 
 
 def test_consumer_across_restarts(spark, awkward_dir, tmp_path, in_parts):
@@ -153,7 +157,7 @@ def chosen_model_forecasts(data_dir):
         model = min(kernels)
         if len(history.get(name, ())) > 60:
             model = brute.lowest({key: brute.rms(brute.errors(history[name].rate, kernels[key])) for key in kernels})
-        rows += [(name, h, model, window.ts.max(), brute.predict(window.rate, kernels[model], h)) for h in brute.HORIZONS]
+        rows += [(name, h, model, window.ts.max(), brute.predict(window.rate, kernels[model], h)) for h in HORIZONS]
     return rows
 
 
@@ -181,7 +185,8 @@ def assert_all_punctual_ticks_once(result, data_dir):
     rows = brute.usable(data_dir, "live_ticks")
     punctual = rows[rows.ts > rows.arrived_at.map(newest) - pd.Timedelta(hours=1)]
     assert len(kept) == len(set(kept))
-    assert set(zip(punctual.series, punctual.ts, punctual.rate)) <= set(kept) <= set(zip(rows.series, rows.ts, rows.rate))
+    assert set(zip(punctual.series, punctual.ts, punctual.rate)) <= set(kept)
+    assert set(kept) <= set(zip(rows.series, rows.ts, rows.rate))
 
 
 def test_bounded_deduplication(spark, small_dir):
@@ -204,7 +209,8 @@ def test_hourly_view_across_restarts(spark, awkward_dir, tmp_path, in_parts):
 
 def assert_delays(result, data_dir):
     rows, result = table_frame(data_dir, "live_ticks"), frame(result)
-    hours = dict(list(((rows.arrived_at - rows.ts) // pd.Timedelta(microseconds=1)).groupby(rows.arrived_at.dt.floor("h"))))
+    micros = (rows.arrived_at - rows.ts) // pd.Timedelta(microseconds=1)
+    hours = dict(list(micros.groupby(rows.arrived_at.dt.floor("h"))))
     exact = [(hour, len(delays), (delays > 3_600_000_000).sum(), delays.max()) for hour, delays in hours.items()]
     assert_rows(result[["arrival_hour", "n", "n_over_hour", "max_delay"]], exact)
     for row in result.itertuples():
@@ -295,7 +301,8 @@ def overview_rows(data_dir):
     for name, series in brute.by_series(seen).items():
         newest = series.iloc[-1]
         day = series.rate[series.ts.dt.date == newest.ts.date()].agg(["mean", "max", "min"])
-        rows.append((name, len(series), newest.ts.date(), *day, newest.ts, newest.rate, brute.predict(windows[name].rate)))
+        live = newest.ts, newest.rate, brute.predict(windows[name].rate)
+        rows.append((name, len(series), newest.ts.date(), *day, *live))
     return rows
 
 

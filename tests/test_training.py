@@ -3,6 +3,7 @@ import pytest
 
 from rateloom.operators import training
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING
+from rateloom.operators.shared_model import fit_shared_model, score_shared_model
 from rateloom.queries import forecasts
 from tests import brute_force as brute
 from tests.helpers import assert_rows, assert_same_rows, frame, make_ticks, settings
@@ -61,7 +62,7 @@ def bouncing_ticks(spark, name, level, seed):
 
 def test_shared_model_carries_what_it_learned_to_an_unseen_series(spark):
     history, unseen = bouncing_ticks(spark, "A", 3, seed=1), bouncing_ticks(spark, "B", 5e6, seed=2)
-    scored, again = (frame(training.score_shared_model(training.fit_shared_model(history), unseen)) for _ in range(2))
+    scored, again = (frame(score_shared_model(fit_shared_model(history), unseen)) for _ in range(2))
     assert_same_rows(scored, again, rtol=0)
     assert relative_error(scored, "prediction") < 0.2 * relative_error(scored, "rate")
     calm = scored[(scored.rate < 6e6) & (scored.target < 6e6)]
