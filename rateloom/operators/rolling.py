@@ -1,19 +1,19 @@
 """Statistics and labels over frames of a fixed number of ticks.
 
-Frames run on blocks in NumPy. Spark's own sliding frames aggregate every frame anew, row by row, which is several times
-slower for the 31-tick mean and deviation.
+A lone mean or label is a Spark window over each block. Anything with a deviation runs on the block in NumPy, because
+Spark's sliding frames aggregate every frame anew, row by row, which is about three times slower for that.
 """
 
 from collections.abc import Callable
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import calendar_parts
 from rateloom.models.arrays import in_chunks, run_starts, trailing_moments, trailing_windows
-from rateloom.operators.blocks import Block, split_series
+from rateloom.operators.blocks import Block, is_own, split_series
 from rateloom.operators.packed import Columns, nullable
 from rateloom.schemas import TICK_KEY, TICK_ORDER
 from rateloom.session import materialize
@@ -66,15 +66,21 @@ def changed_features(known: DataFrame, offered: DataFrame, preceding: int = PREC
 
 
 def rolling_mean(ticks: DataFrame, scope: Scope = "series", preceding: int = PRECEDING) -> DataFrame:
-    return feature_table(ticks, scope, preceding).select("series", "ts", "rate", "rolling_mean")
+    """Each tick with the mean of itself and up to ``preceding`` ticks before it."""
+    rows, along = _scoped_rows(ticks, scope, before=preceding)
+    means = rows.withColumn("rolling_mean", F.avg("rate").over(along.rowsBetween(-preceding, 0)))
+    return means.where(is_own()).select(*TICK_KEY, "rolling_mean")
 
 
 def rolling_std(ticks: DataFrame, scope: Scope = "series", preceding: int = PRECEDING) -> DataFrame:
-    return feature_table(ticks, scope, preceding).select("series", "ts", "rate", "rolling_std")
+    """Each tick with the sample deviation of itself and up to ``preceding`` ticks before it."""
+    return feature_table(ticks, scope, preceding).select(*TICK_KEY, "rolling_std")
 
 
 def next_target(ticks: DataFrame, scope: Scope = "series", steps: int = 1) -> DataFrame:
-    return feature_table(ticks, scope, preceding=0, steps=steps).select("series", "ts", "rate", "target")
+    """Each tick with the rate ``steps`` ticks later as its ``target``."""
+    rows, along = _scoped_rows(ticks, scope, after=steps)
+    return rows.withColumn("target", F.lead("rate", steps).over(along)).where(is_own()).select(*TICK_KEY, "target")
 
 
 def rolling_apply(
@@ -142,7 +148,7 @@ def scope_order(scope: Scope) -> tuple[str, ...]:
 def own_features(block: Block, preceding: int = PRECEDING, steps: int = 1) -> Columns:
     """The feature columns of a block's own ticks. Nothing reaches across a change in its ``slot``, if it has one."""
     rates = block["rate"]
-    depth = slot_depth(block["slot"]) if "slot" in block.columns else np.arange(1, len(rates) + 1)
+    depth = _slot_depth(block["slot"]) if "slot" in block.columns else np.arange(1, len(rates) + 1)
     mean, deviation = trailing_moments(rates, preceding + 1, depth)
     target = np.full(len(rates), np.nan)
     labelled = np.flatnonzero(depth > steps)
@@ -156,7 +162,13 @@ def own_features(block: Block, preceding: int = PRECEDING, steps: int = 1) -> Co
     }
 
 
-def slot_depth(slots: np.ndarray) -> np.ndarray:
+def _scoped_rows(ticks: DataFrame, scope: Scope, before: int = 0, after: int = 0) -> tuple[DataFrame, WindowSpec]:
+    order = scope_order(scope)
+    blocks = split_series(ticks.withColumn("slot", scope_slot(scope)), before, after, order=order)
+    return blocks.rows, blocks.window.partitionBy("series", "block", *(set(order) - set(TICK_ORDER)))
+
+
+def _slot_depth(slots: np.ndarray) -> np.ndarray:
     """Number the rows 1, 2, 3 and so on, starting again at each change of slot."""
     places = np.arange(len(slots))
     return places + 1 - np.maximum.accumulate(np.where(run_starts(slots), places, 0))

@@ -14,11 +14,19 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 BROADCAST_BYTES_SETTING = "spark.rateloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Streams rebuild the same plans every cycle. These keep generated classes in use and make plans cheap to build.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "rateloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command-line jobs. The library itself works with any session, in any time zone."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

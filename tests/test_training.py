@@ -36,6 +36,13 @@ def test_equal_fits_take_the_smallest_weights(spark):
     assert model.weights == pytest.approx(only_direction * (3 - 1 / 79) / (only_direction @ only_direction))
 
 
+def test_a_long_constant_series_gets_no_weights(spark):
+    ticks = spark.range(400_000).selectExpr("'A' AS series", "timestamp_seconds(id) AS ts", "41864345.1d AS rate")
+    (model,) = training.linear_models(ticks).collect()
+    assert (model.weights, model.test_rmse, model.naive_rmse) == ([0, 0, 0], 0, 0)
+    assert model.intercept == pytest.approx(41864345.1, rel=1e-12)
+
+
 def relative_error(scored, column):
     return ((scored[column] - scored.target).abs() / scored.target).mean()
 
