@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from rateloom.operators.blocks import BLOCK_ROWS_SETTING
 from rateloom.session import build_session
 from tests import awkward
-from tests.helpers import settings
+from tests.helpers import DATA_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,9 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -37,9 +39,7 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["small", "awkward"])
+@pytest.fixture(params=DATA_SETTINGS)
 def data_dir(request, spark):
-    """The small sample as it is, and the awkward tables with blocks so tiny that their longer series are cut."""
-    tiny_blocks = {BLOCK_ROWS_SETTING: "20"} if request.param == "awkward" else {}
-    with settings(spark, tiny_blocks):
+    with settings(spark, DATA_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

@@ -10,8 +10,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rateloom.operators.blocks import BLOCK_ROWS_SETTING
 from rateloom.schemas import INPUT_TABLES, TICKS
 
+# The small sample runs as it is, and the awkward tables with blocks so tiny that their longer series are cut.
+DATA_SETTINGS = {"small": {}, "awkward": {BLOCK_ROWS_SETTING: "20"}}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

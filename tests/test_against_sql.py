@@ -1,13 +1,33 @@
 """Every query that has a SQL statement returns the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rateloom.queries.catalog import QUERIES, sql_of
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import DATA_SETTINGS, assert_same_rows, frame, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, awkward_dir):
+    """The selected cases, run a few at a time in sessions of their own, since one tiny query leaves most cores idle."""
+    folders = {"small": small_dir, "awkward": awkward_dir}
+
+    def run(name, data):
+        session = spark.newSession()
+        for key, value in DATA_SETTINGS[data].items():
+            session.conf.set(key, value)
+        return frame(QUERIES[name](session, folders[data])), run_sql(folders[data], sql_of(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", DATA_SETTINGS)
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_of(name))
+def test_query_equals_its_sql(results, name, data):
+    actual, expected = results[name, data].result()
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(actual, expected)
