@@ -98,7 +98,10 @@ def select_models(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the quote stream, refit each series' model and publish its window and projections."""
-    records = stream_parquet(spark, args.records, STREAM_RECORDS)
+    if args.channel:
+        records = quotes.read_channel(spark, args.channel)
+    else:
+        records = stream_parquet(spark, args.records, STREAM_RECORDS)
     report = forecasts.consume(records, args.start, ViewStore(spark, args.views), args.quarantine, _run(args))
     print(f"Successful cycles: {report.cycles}")
 
@@ -142,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     _builds_views(add(publish_views, "table", "views"))
     _builds_views(add(nightly, "lake", "table", "quarantine", "views"))
     add(select_models, "table", "candidates", "views")
-    consumer = _streams(add(consume, "records", "views", "quarantine"))
+    consumer = _streams(add(consume, "views", "quarantine"))
+    source = consumer.add_mutually_exclusive_group(required=True)
+    for location in ("channel", "records"):
+        source.add_argument(f"--{location}", help=_LOCATIONS[location])
     consumer.add_argument("--start", type=_instant, default=datetime.now(UTC), help="replay the hour before this time")
     _shows_rows(add(system, "responses", "root"))
     _shows_rows(add(page, "views")).add_argument("page", choices=_PAGES)

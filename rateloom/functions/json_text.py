@@ -1,5 +1,8 @@
 """Strict JSON handling on top of Spark's forgiving parser."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +38,8 @@ def one_line(text: Column) -> Column:
     line = F.regexp_replace(text, r"[\r\n]\s*", "")
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
-    return F.when(text.rlike(rf"[\r\n{''.join(_UNICODE_LINE_BREAKS)}]"), line).otherwise(text)
+    has_break = reduce(or_, map(text.contains, ("\n", "\r", *_UNICODE_LINE_BREAKS)))
+    return F.when(has_break, line).otherwise(text)
 
 
 def json_string(text: Column) -> Column:

@@ -15,6 +15,7 @@ from rateloom.operators.blocks import Block, Summary, split_series
 from rateloom.operators.candidates import Candidates, mark_best, per_model
 from rateloom.operators.packed import Columns, map_rows, table_of
 from rateloom.operators.recent import WINDOW_TICKS, thin_history
+from rateloom.session import task_count
 
 DEFAULT_KERNEL = Kernel()
 
@@ -86,7 +87,8 @@ def fit_windows(
         return table.assign(predictions=list(predictions))
 
     as_of, n = F.element_at("ticks", -1).ts.alias("as_of"), F.size("ticks").cast("bigint").alias("n")
-    return windows.select("series", as_of, n, F.inline(F.array(fit("ticks.rate"))))
+    spread = windows.repartition(task_count(windows.sparkSession))
+    return spread.select("series", as_of, n, F.inline(F.array(fit("ticks.rate"))))
 
 
 def fitted_forecast(windows: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

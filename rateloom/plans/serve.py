@@ -17,12 +17,15 @@ ROLLING_VIEWS = ("last_week", "last_day")
 
 _RATES = ("mean_rate", "max_rate", "min_rate")
 
+# The rate is part of the join key, which spreads the ticks of a busy day over many tasks.
 _EXTREME_TIMES = """
 SELECT series, date,
        max_rate, min(ts) FILTER (WHERE rate = max_rate) AS high_at,
        min_rate, min(ts) FILTER (WHERE rate = min_rate) AS low_at
-FROM tick_table JOIN daily USING (series, date)
-WHERE date BETWEEN :first AND :last AND rate IN (max_rate, min_rate)
+FROM tick_table
+JOIN (SELECT series, date, max_rate, min_rate, explode(array(max_rate, min_rate)) AS rate FROM daily)
+USING (series, date, rate)
+WHERE date BETWEEN :first AND :last
 GROUP BY series, date, max_rate, min_rate
 """
 

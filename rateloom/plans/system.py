@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rateloom.operators.normalize import parse_quotes, quote_ticks
+from rateloom.operators.normalize import parse_records, quote_ticks
 from rateloom.plans.normalize import normalize_lake
 from rateloom.plans.publish import publish_daily
 from rateloom.plans.serve import overview
@@ -22,7 +22,7 @@ def run_system(responses: DataFrame, root: str) -> DataFrame:
     spark = responses.sparkSession
     run, views = Run(f"{root}/checkpoints"), ViewStore(spark, f"{root}/views")
     ingest(responses, f"{root}/lake", f"{root}/channel", f"{root}/not_json", run)
-    publish_live(quote_ticks(parse_quotes(read_channel(spark, f"{root}/channel"), "line_text")), views, run)
+    publish_live(quote_ticks(parse_records(read_channel(spark, f"{root}/channel"))), views, run)
     normalize_lake(spark, f"{root}/lake", f"{root}/ticks", f"{root}/quarantine")
     publish_daily(tick_table(spark, f"{root}/ticks").read(), views)
     return overview(views)

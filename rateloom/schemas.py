@@ -1,4 +1,4 @@
-"""Declared schemas. No reader in the library infers one."""
+"""The declared schemas of the inputs and of the tick table."""
 
 TICKS = "series string, ts timestamp, rate double"
 TICK_TABLE = "series string, ts timestamp, date date, month bigint, day bigint, hour bigint, rate double"

@@ -29,8 +29,10 @@ def build_session(app_name: str = "rateloom", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that adaptive execution cannot size: state, and much arithmetic on few bytes."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
@@ -49,7 +51,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -86,12 +89,16 @@ def _write_stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> s
     return path
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rateloom-"))
     return context.getCheckpointDir()

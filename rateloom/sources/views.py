@@ -34,9 +34,12 @@ class ViewStore:
         files.touch(self.spark, f"{self._folder(name, version)}/{_VERSION_MARKER}{version}")
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
-        """Replace all rows that share a key with ``changes`` and keep the rest. Doing it twice changes nothing."""
+        """Replace all rows that share a key with ``changes`` and keep the rest. Doing it twice changes nothing.
+
+        This rewrites the view. It suits views with a few rows per series, most of which change every cycle anyway.
+        """
         if self.is_published(name):
-            kept = self.load(name).join(changes, list(key), "left_anti")
+            kept = self.load(name).join(changes.select(*key).distinct(), list(key), "left_anti")
             changes = changes.unionByName(kept).hint("rebalance")
         self.publish(name, changes)
 

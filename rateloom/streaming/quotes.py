@@ -36,8 +36,12 @@ def ingest(responses: DataFrame, lake_path: str, channel_path: str, rejects_path
 
 
 def read_channel(spark: SparkSession, channel_path: str) -> DataFrame:
-    """The live channel that ``ingest`` writes, as a stream of ``line_text``."""
-    return spark.readStream.schema("line_text string").text(channel_path, lineSep="\n")
+    """The live channel that ``ingest`` writes, as a stream of records. A line arrived when its file was written."""
+    lines = spark.readStream.schema("line_text string").text(channel_path, lineSep="\n")
+    return lines.select(
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("line_text").cast("binary").alias("payload"),
+    )
 
 
 def normalize_stream(records: DataFrame, table_path: str, run: Run, reread_within: str | None = None) -> Report:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rateloom.session import cached, default_settings, is_local
+from rateloom.session import cached, default_settings, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 
@@ -55,7 +56,7 @@ class Run:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         queries, reports = {}, {name: Report() for name in writers}
         try:
-            with default_settings(spark, _stream_settings(spark)):
+            with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
                 for name, writer in writers.items():
                     queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
             deadline = time.monotonic() + (float("inf") if self.seconds is None else self.seconds)
@@ -85,10 +86,3 @@ def update_sink(changes: DataFrame, write: Callable[[DataFrame, int], None]) ->
             write(batch, batch_id)
 
     return changes.writeStream.outputMode("update").foreachBatch(write_cached)
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_local(spark):
-        return _STATE_SETTINGS
-    # Every state partition is a store to open and commit in each cycle, and one machine has no use for 200 of them.
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -31,6 +31,7 @@ MALFORMED_QUOTES = (
     f"{{{_TIME}}}{{{_TIME}}}",
     f"{{{_TIME}}},{{{_TIME}}}",
     f"{{{_TIME}}}]}}",
+    f'{{{_TIME}}}], "more": [{{}}',
     f'{{{_TIME}, "bpi": []}}',
     f'{{{_TIME}, "bpi": {{"USD": 3}}}}',
     f'{{{_TIME}, "bpi": {{"EUR": {{"rate_float": 2}}, "USD": {{"rate_float": "3"}}}}}}',

@@ -191,9 +191,13 @@ class TestCommandLine:
         expected = run_sql(awkward_dir, twice)
         assert_same_rows(tick_table(spark, f"{tmp_path}/ticks").read().select(*TICK_KEY), expected)
 
-    def test_the_consumer_reports_its_cycles(self, run):
+    def test_the_consumer_follows_the_ingest_job_and_reports_its_cycles(self, run):
+        run(
+            "ingest --responses {data}/responses.parquet --lake {out}/lake --channel {out}/channel"
+            " --quarantine {out}/not_json --checkpoints {out}/ingest"
+        )
         command = (
-            "consume --records {data}/stream_records.parquet --views {out}/views --quarantine {out}/rejects"
+            "consume --channel {out}/channel --views {out}/views --quarantine {out}/rejects"
             " --checkpoints {out}/checkpoints --start 2024-03-01T00:00"
         )
         assert run(command) == "Successful cycles: 1\n"
