@@ -26,10 +26,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    stream = file_system.create(location)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

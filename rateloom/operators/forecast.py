@@ -54,18 +54,19 @@ def forecast_by_model(
 ) -> DataFrame:
     """As ``forecast``, with the kernel that each window's ``model_id`` names. It is a join and a dot product."""
     filters = _filter_table(windows.sparkSession, candidates, horizons, centred, max_ticks)
-    too_long = F.raise_error(f"A window holds more than max_ticks={max_ticks} ticks.")
+    refusal = F.raise_error(f"A window names an unknown model or holds more than max_ticks={max_ticks} ticks.")
     sized = windows.withColumns(
         {
-            "n": F.when(F.size("ticks") > max_ticks, too_long).otherwise(F.size("ticks")).cast("bigint"),
+            "n": F.size("ticks").cast("bigint"),
             "as_of": F.element_at("ticks", -1).ts,
             "latest_rate": F.element_at("ticks", -1).rate,
             "rates": F.reverse("ticks.rate") if newest_first else F.col("ticks.rate"),
         }
     )
     anchor = F.col("latest_rate") if centred else F.lit(0.0)
-    prediction = anchor + _total(F.zip_with("rates", "weights", lambda rate, weight: (rate - anchor) * weight))
-    joined = sized.withColumn("spread", _deviation(F.col("rates"))).join(filters, ["model_id", "n"])
+    weights = F.coalesce("weights", refusal)
+    prediction = anchor + _total(F.zip_with("rates", weights, lambda rate, weight: (rate - anchor) * weight))
+    joined = sized.withColumn("spread", _deviation(F.col("rates"))).join(filters, ["model_id", "n"], "left")
     predicted = joined.withColumns({"prediction": prediction, "prediction_std": F.col("spread") * F.col("deviation")})
     return predicted.drop("ticks", "rates", "weights", "spread", "deviation")
 
@@ -166,7 +167,9 @@ def forecast_full_history(ticks: DataFrame, horizons: Sequence[int] = HORIZONS,
         ages = block.series_length - 1 - block.tick_no
         weights = weights_by_age(ages, block.series_length)
         sums = {"n": len(rates), "total": rates.sum(), "weight": weights.sum(axis=0), "weighted": rates @ weights}
-        return sums | {"as_of": block["ts"][-1]} if ages[-1] == 0 else sums
+        if ages[-1] == 0:
+            sums["as_of"] = block["ts"][-1]
+        return sums
 
     def finish(sums: Summary) -> Columns:
         prediction = sums["weighted"] + (1 - sums["weight"]) * sums["total"] / sums["n"]

@@ -24,7 +24,7 @@ RELATIONAL_TABLES = {
 
 
 class IntegrityError(ValueError):
-    """Stored tables break a key or a reference."""
+    """Stored tables have a repeated key, or a row without its parent."""
 
 
 def normalize_lake(spark: SparkSession, lake_path: str, table_path: str, quarantine_path: str) -> dict[str, int]:

@@ -13,12 +13,15 @@ from rateloom.schemas import TICK_TABLE
 from rateloom.session import PARQUET_SETTINGS, default_settings
 from rateloom.sources.inputs import no_rows, read_parquet
 
+# Ticks compress so well that a row group of the default size holds tens of millions, all for one reading task.
+_ROW_GROUPS = {"parquet.block.row.count.limit": "1000000"}
+
 
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: str
 ) -> None:
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.mode(mode).partitionBy(*partition_by).options(**options).parquet(path)
+        rows.write.mode(mode).partitionBy(*partition_by).options(**_ROW_GROUPS, **options).parquet(path)
 
 
 def dates_of(rows: DataFrame) -> list[date]:
@@ -60,7 +63,7 @@ class DatedTable:
             self.replace(rows)
             return
         self._write(rows, self._pending, "overwrite", partitionOverwriteMode="static")
-        files.touch(self.spark, f"{self._pending}/_STAGED")
+        files.write_marker(self.spark, self._swap_marker, "due")
         self.recover()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
@@ -72,17 +75,21 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a ``replace_dates`` that was interrupted. A job calls this before it reads what it will rewrite."""
-        applied = f"{self._pending}/_APPLIED"
-        if files.exists(self.spark, f"{self._pending}/_STAGED") and not files.exists(self.spark, applied):
+        if files.exists(self.spark, self._swap_marker) and files.size_in_bytes(self.spark, self._swap_marker):
             rows = read_parquet(self.spark, self._pending, self.schema)
             write_parquet(rows, self.path, partition_by=["date"], partitionOverwriteMode="dynamic")
-            files.touch(self.spark, applied)
+            files.write_marker(self.spark, self._swap_marker, "")
 
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending/dates"
 
-    def _write(self, rows: DataFrame, path: str, mode: str, **options) -> None:
+    @property
+    def _swap_marker(self) -> str:
+        """A file that has content only while the pending folders are complete and not yet swapped in."""
+        return f"{self._pending}/_SWAP"
+
+    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         declared = rows.select(*StructType.fromDDL(self.schema).names)
         # Rebalancing gives a quiet date one file and splits a busy date over as many tasks as its size needs.
         write_parquet(declared.hint("rebalance", "date"), path, mode, ["date"], **options)
@@ -94,7 +101,10 @@ def tick_table(spark: SparkSession, path: str) -> DatedTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that a stream extends by one folder per micro-batch. A batch that runs again replaces its own folder."""
+    """A table that a stream extends by one folder per micro-batch. A batch that runs again replaces its own folder.
+
+    Batch numbers come from the checkpoint, so a stream with a new checkpoint needs a new log.
+    """
 
     spark: SparkSession
     path: str

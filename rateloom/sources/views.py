@@ -31,7 +31,7 @@ class ViewStore:
         """Replace the view. ``rows`` may be computed from its current version."""
         version = self._version(name) + 1
         write_parquet(rows, self._folder(name, version))
-        files.touch(self.spark, f"{self._folder(name, version)}/{_VERSION_MARKER}{version}")
+        files.write_marker(self.spark, f"{self._folder(name, version)}/{_VERSION_MARKER}{version}")
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace all rows that share a key with ``changes`` and keep the rest. Doing it twice changes nothing.

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import MINUTE, period_number, utc_date
+from rateloom.functions.clock import HOUR, MINUTE, period_number, period_start, utc_date
+from rateloom.models.kernel import HORIZONS
 from rateloom.operators.arrivals import CYCLE_FORECASTS, cycle_forecasts
 from rateloom.operators.normalize import finite_ticks
 from rateloom.operators.recent import WINDOW_TICKS
-from rateloom.schemas import TICK_KEY
 from rateloom.session import cached
 from rateloom.sources.tables import BatchLog, DatedTable, dates_of
 from rateloom.sources.views import ViewStore
 from rateloom.streaming.runner import Report, Run, update_sink
 from rateloom.streaming.windows import is_carried, with_opening_windows
 
-# A ledger row is either a truth, with ts and rate, or a forecast, with cycle_start, horizon and prediction.
+# A ledger row is either a truth or a forecast, which has cycle_start, horizon and prediction.
 _LEDGER = (
-    "series string, minute bigint, ts timestamp, rate double, "
-    "cycle_start timestamp, horizon bigint, prediction double, date date"
+    "series string, hour bigint, minute timestamp, truth struct<ts: timestamp, rate: double>, "
+    "cycle_start timestamp, horizon bigint, prediction double, batch_id bigint, date date"
 )
-_DAILY_ERRORS = "series string, horizon bigint, n bigint, squares double, date date"
+_HOURLY_ERRORS = "series string, hour bigint, horizon bigint, n bigint, squares double, date date"
+_HOUR_KEY = ["series", "hour"]
 
 
 class ForecastHistory:
@@ -44,13 +45,14 @@ class ForecastHistory:
 class AccuracyMonitor:
     """RMSE of the issued projections against the rates that then came. Micro-batches must follow ``arrived_at``.
 
-    A ledger files each forecast under the minute it is due, and each minute's last tick as its truth. A late tick can
-    change a truth at any time, so each cycle scores the dates it touched afresh instead of adding to totals.
+    An append-only ledger files each forecast under the minute it is due, and each minute's last tick as its truth. A
+    late tick can change a truth at any time, so each cycle scores the hours it touched afresh instead of adding to
+    totals. Entries that are appended twice count once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._ledger = DatedTable(spark, f"{root}/ledger", _LEDGER)
-        self._daily = DatedTable(spark, f"{root}/daily", _DAILY_ERRORS)
+        self._hourly = DatedTable(spark, f"{root}/hourly", _HOURLY_ERRORS)
         self._views = ViewStore(spark, root)
 
     def run(self, ticks: DataFrame, run: Run) -> Report:
@@ -60,37 +62,46 @@ class AccuracyMonitor:
     def read(self) -> DataFrame:
         return self._views.load("forecast_errors")
 
-    def _update(self, arrivals: DataFrame, _: int) -> None:
-        issued = cycle_forecasts(arrivals).withColumn("minute", period_number("as_of", MINUTE) + F.col("horizon"))
-        seen = arrivals.select(*TICK_KEY, period_number("ts", MINUTE).alias("minute"))
-        entries = issued.drop("as_of", "n").unionByName(seen.where(~is_carried("arrived_at")), allowMissingColumns=True)
-        with cached(entries.withColumn("date", utc_date(F.timestamp_seconds(F.col("minute") * MINUTE)))) as new:
-            # The carried windows repeat the last forecasts, and so name the dates where a reissue must withdraw them.
-            dates = dates_of(new)
-            self._ledger.recover()
-            self._ledger.replace_dates(self._merged(self._ledger.read(dates), new))
-        self._daily.replace_dates(self._daily_errors(self._ledger.read(dates)))
-        scored = self._daily.read().where(F.col("n") > 0).groupBy("series", "horizon")
+    def _update(self, arrivals: DataFrame, batch_id: int) -> None:
+        filing = {"batch_id": F.lit(batch_id).cast("bigint"), "hour": period_number("minute", HOUR)}
+        with cached(_ledger_entries(arrivals).withColumns({**filing, "date": utc_date("minute")})) as entries:
+            self._ledger.append(entries)
+            touched = entries.select(*_HOUR_KEY).distinct()
+            affected = self._ledger.read(dates_of(entries)).join(touched, _HOUR_KEY, "left_semi")
+            with cached(_hourly_errors(affected)) as errors:
+                self._hourly.upsert(errors, _HOUR_KEY)
+        scored = self._hourly.read().where(F.col("n") > 0).groupBy("series", "horizon")
         rmse = F.sqrt(F.sum("squares") / F.sum("n"))
         self._views.publish("forecast_errors", scored.agg(F.sum("n").alias("n_scored"), rmse.alias("rmse")))
 
-    @staticmethod
-    def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
-        """The ledger with the new entries. Cycles that are issued again withdraw their earlier forecasts.
-
-        A withdrawn forecast stays without its prediction, so that its date is rewritten even if it held nothing else.
-        """
-        minutes = old.unionByName(new).where(F.col("ts").isNotNull()).groupBy("series", "minute", "date")
-        truths = minutes.agg(F.max(F.struct("ts", "rate")).alias("last")).select("series", "minute", "date", "last.*")
-        issued = new.where(~is_carried("cycle_start"))
-        resumed = issued.groupBy("series").agg(F.min("cycle_start").alias("resumed_at"))
-        standing = F.when(F.col("cycle_start") >= F.col("resumed_at"), None).otherwise(F.col("prediction"))
-        earlier = old.where(F.col("cycle_start").isNotNull()).join(resumed, "series", "left")
-        forecasts = earlier.withColumn("prediction", standing).drop("resumed_at").unionByName(issued)
-        return forecasts.unionByName(truths, allowMissingColumns=True)
-
-    @staticmethod
-    def _daily_errors(ledger: DataFrame) -> DataFrame:
-        error = F.col("prediction") - F.max("rate").over(Window.partitionBy("series", "minute"))
-        days = ledger.withColumn("error", error).groupBy("series", "horizon", "date")
-        return days.agg(F.count("error").alias("n"), F.sum(F.col("error") ** 2).alias("squares"))
+
+def _ledger_entries(arrivals: DataFrame) -> DataFrame:
+    """A micro-batch's truths and forecasts, and withdrawals of forecasts that it may have issued anew.
+
+    A series' first cycle may have begun in an earlier micro-batch. The carried window tells which minutes that issue
+    was filed under, and an entry without a prediction there withdraws it.
+    """
+    carried = is_carried("arrived_at")
+    minutes = arrivals.where(~carried).groupBy("series", period_start("ts", MINUTE).alias("minute"))
+    truths = minutes.agg(F.max(F.struct("ts", "rate")).alias("truth"))
+    resumed = arrivals.groupBy("series").agg(
+        F.max(F.when(carried, F.col("ts"))).alias("as_of"),
+        period_start(F.min(F.when(~carried, F.col("arrived_at"))), MINUTE).alias("cycle_start"),
+    )
+    withdrawals = resumed.dropna().withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
+    forecasts = cycle_forecasts(arrivals, horizons=HORIZONS).where(~is_carried("cycle_start")).drop("n")
+    due = F.timestamp_seconds((period_number("as_of", MINUTE) + F.col("horizon")) * MINUTE)
+    issues = forecasts.unionByName(withdrawals, allowMissingColumns=True).withColumn("minute", due).drop("as_of")
+    return issues.unionByName(truths, allowMissingColumns=True)
+
+
+def _hourly_errors(ledger: DataFrame) -> DataFrame:
+    """Per series, hour and horizon: how many standing forecasts have a truth, and their sum of squared errors."""
+    minute = Window.partitionBy(*_HOUR_KEY, "minute")
+    newest_first = minute.orderBy("cycle_start", "horizon", F.desc("batch_id"), F.desc_nulls_last("prediction"))
+    issue = F.struct("cycle_start", "horizon")
+    is_superseded = F.lag(issue).over(newest_first).eqNullSafe(issue)
+    truth = F.max("truth").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    error = F.when(~is_superseded, F.col("prediction") - truth.rate)
+    hours = ledger.repartition(*_HOUR_KEY).withColumn("error", error).groupBy(*_HOUR_KEY, "horizon", "date")
+    return hours.agg(F.count("error").alias("n"), F.sum(F.col("error") ** 2).alias("squares"))

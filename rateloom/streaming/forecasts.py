@@ -65,6 +65,6 @@ def publish_with_chosen_models(
     seed = f"{run.checkpoints}/starting_windows"
     if not files.exists(views.spark, f"{seed}/_COMPLETE"):
         write_parquet(window_rows(latest_windows(history)).select(*TICK_KEY), seed)
-        files.touch(views.spark, f"{seed}/_COMPLETE")
+        files.write_marker(views.spark, f"{seed}/_COMPLETE")
     seeded = stream_parquet(views.spark, seed, TICKS).unionByName(ticks.select(*TICK_KEY))
     return publish_live(seeded, views, run, model)
