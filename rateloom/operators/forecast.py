@@ -67,8 +67,15 @@ def forecast_by_model(
     weights = F.coalesce("weights", refusal)
     prediction = anchor + _total(F.zip_with("rates", weights, lambda rate, weight: (rate - anchor) * weight))
     joined = sized.withColumn("spread", _deviation(F.col("rates"))).join(filters, ["model_id", "n"], "left")
-    predicted = joined.withColumns({"prediction": prediction, "prediction_std": F.col("spread") * F.col("deviation")})
-    return predicted.drop("ticks", "rates", "weights", "spread", "deviation")
+    return joined.select(
+        *(name for name in windows.columns if name != "ticks"),
+        "horizon",
+        "as_of",
+        "latest_rate",
+        "n",
+        prediction.alias("prediction"),
+        (F.col("spread") * F.col("deviation")).alias("prediction_std"),
+    )
 
 
 def fit_windows(
