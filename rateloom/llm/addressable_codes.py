@@ -26,9 +26,9 @@ def check_widths(widths: Sequence[int]) -> None:
 
 
 def encode_numbers(numbers: np.ndarray, widths: Sequence[int] = DEFAULT_WIDTHS) -> bytes:
-    """Encode unsigned 32-bit numbers with the given chunk widths. Levels that no number reaches are left out."""
+    """Encode unsigned numbers of up to 32 bits in chunks of these widths. Levels that none reaches are left out."""
     check_widths(widths)
-    rest, parts, levels = np.asarray(numbers, np.uint32), [], 0
+    rest, parts, levels = numbers, [], 0
     for width in widths:
         levels += 1
         groups = _padded(rest.astype(np.uint8) & (2**width - 1), 8 // width).reshape(-1, 8 // width)

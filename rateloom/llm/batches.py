@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 4 * 1024 * 1024
-
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -24,15 +22,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             if len(arrays[0]):
                 yield pa.record_batch(arrays, schema=fields)
+        # The worker lives on, and Arrow would keep this task's memory in it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Batches, chunk_bytes: int = 4 * 1024 * 1024) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into chunks of a few megabytes of ``text``, which bounds what is derived at once."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in runs(np.cumsum(sizes) // CHUNK_BYTES):
+        for rows in runs(np.cumsum(sizes) // chunk_bytes):
             yield batch[rows]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rateloom.llm.addressable_codes import DEFAULT_WIDTHS, AddressableCodes, check_widths, encode_numbers
 from rateloom.llm.batches import Batches, map_batches, offsets_of, runs, text_chunks
 from rateloom.llm.tables import FREE_SHUFFLES
-from rateloom.llm.tokenizer import PieceEncoder, shared_encoder
+from rateloom.llm.tokenizer import CHUNK_BYTES, PieceEncoder, shared_encoder
 from rateloom.session import default_settings, lookup_table
 
 _FORMAT = "token-shard-1"
@@ -111,11 +111,12 @@ def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode_documents(batches: Batches, encoder: Callable[[], PieceEncoder], end_id: int) -> Iterator[tuple]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, CHUNK_BYTES):
         pieces, ids = encoder().encode_texts(chunk["text"])
         ends = ids.offsets.to_numpy()[pieces.offsets.to_numpy()[1:]]
         closed = np.insert(ids.values.to_numpy(), ends, end_id)
-        yield from zip(chunk["doc_id"].to_pylist(), np.split(closed, ends + np.arange(1, len(ends) + 1)))
+        narrow = closed.astype(np.min_scalar_type(closed.max()))
+        yield from zip(chunk["doc_id"].to_pylist(), np.split(narrow, ends + np.arange(1, len(ends) + 1)))
 
 
 def _fill_shards(documents: Iterator[tuple], shard_tokens: int, widths: Sequence[int]) -> Iterator[list]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.llm.batches import Batches, map_batches, offsets_of, text_chunks
-from rateloom.llm.tokenizer import PieceEncoder, shared_encoder, split_pieces
+from rateloom.llm.tokenizer import CHUNK_BYTES, PieceEncoder, shared_encoder, split_pieces
 from rateloom.session import lookup_table
 
 _LEAF_PIECES = 8
@@ -136,7 +136,7 @@ def _leaves(running: np.ndarray, count: int | None = None) -> np.ndarray:
 
 
 def _build(batches: Batches, encoder: Callable[[], PieceEncoder]) -> Iterator[tuple]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, CHUNK_BYTES):
         pieces, ids = encoder().encode_texts(chunk["text"])
         running = np.column_stack([offsets_of(pc.utf8_length(pieces.values).to_numpy()), ids.offsets.to_numpy()])
         trees = [SegmentTree.over(_leaves(running[a : b + 1])) for a, b in pairwise(pieces.offsets.to_pylist())]

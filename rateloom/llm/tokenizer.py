@@ -18,12 +18,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rateloom.llm.batches import offsets_of, per_worker
+from rateloom.llm.words import utf8_texts
 
 # Unicode's white space, as the pre-tokenizer knows it. Python also counts the four separators 0x1C to 0x1F.
 _BLANK = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 _PIECE = re.compile(f"[{_BLANK}]*+[^{_BLANK}]+|[{_BLANK}]+")
+_WIDE_BLANK_ENDS = [int.from_bytes(blank.encode()[-2:]) for blank in _BLANK if not blank.isascii()]
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+# Pieces and their ids take about twenty times the memory of the text, so texts are encoded in small chunks.
+CHUNK_BYTES = 2 * 1024 * 1024
+
+_REMEMBERED_BYTES = 40 * 1024 * 1024
 _PIECES_PER_CALL = 256
 
 
@@ -36,6 +41,20 @@ def split_pieces(text: str) -> list[str]:
     return _PIECE.findall(text)
 
 
+def split_texts(texts: pa.Array) -> pa.LargeListArray:
+    """Pieces of many texts without an object for each. These are cut before ASCII white space only."""
+    encoded = list(utf8_texts(texts))
+    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[cuts] = ~np.isin(data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1], _WIDE_BLANK_ENDS)
+    is_start[bounds] = True
+    offsets = np.flatnonzero(is_start)
+    pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return pa.LargeListArray.from_arrays(offsets.searchsorted(bounds), pieces)
+
+
 class PieceEncoder:
     """Encodes pieces, and remembers the ids of those it meets first, up to a fixed number of bytes."""
 
@@ -48,8 +67,7 @@ class PieceEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known = pa.schema({"piece": pa.large_string(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
     def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the offsets of each piece's ids."""
@@ -63,18 +81,17 @@ class PieceEncoder:
 
     def encode_texts(self, texts: pa.Array) -> tuple[pa.LargeListArray, pa.LargeListArray]:
         """The pieces of each text, a null one having none, and the ids of each of all those pieces."""
-        pieces = pa.array([split_pieces(text.as_py() or "") for text in texts], pa.large_list(pa.large_string()))
+        pieces = split_texts(texts)
         coded = pieces.values.dictionary_encode()
-        found = pc.index_in(self._known, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._known) + np.arange(len(new))
-        new_ids, offsets = self.encode(new.to_pylist())
-        ids = pa.concat_arrays([self._known_ids, pa.LargeListArray.from_arrays(offsets, new_ids)])
-        if self._known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return pieces, ids.take(slots[coded.indices.to_numpy()])
+        found = pc.index_in(self._known["piece"], value_set=coded.dictionary)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_pieces = coded.dictionary.take(new)
+        new_ids = pa.LargeListArray.from_arrays(*reversed(self.encode(new_pieces.to_pylist())))
+        ids = pa.concat_arrays([*self._known["ids"].filter(found.is_valid()).chunks, new_ids])
+        if len(new) and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"piece": new_pieces, "ids": new_ids})])
+        return pieces, ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], PieceEncoder]:

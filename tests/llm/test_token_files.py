@@ -30,7 +30,7 @@ def test_codes_give_any_number_without_decoding(size, bits, widths):
 
 
 def test_small_numbers_take_few_bits():
-    numbers = np.append(np.arange(10_000) % 256, 50_000)
+    numbers = np.append(np.arange(10_000) % 256, 50_000).astype(np.uint16)
     assert len(encode_numbers(numbers)) < 1.2 * len(numbers)
 
 
