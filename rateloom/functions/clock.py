@@ -9,6 +9,8 @@ HOUR = 3_600
 DAY = 86_400
 WEEK = 604_800
 
+_ISO_TIME = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSSSSS]]]XXX"
+
 
 def period_number(ts: Column | str, seconds: int) -> Column:
     """How many whole periods of that length lie between the epoch and ``ts``."""
@@ -56,5 +58,11 @@ def format_utc(ts: Column | str, date_pattern: str) -> Column:
 
 
 def coerce_timestamp(value: Column) -> Column:
-    """A date, or text holding a date and optionally a time, as a UTC instant. Anything else gives null."""
-    return F.try_to_timestamp(F.concat(value.cast("string"), F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss]X"))
+    """A view's time column as instants, whatever the session's zone.
+
+    Timestamps stay as they are. Dates, timestamps without a zone and ISO text are UTC unless the text names an offset.
+    Anything else gives null.
+    """
+    text = F.replace(value.cast("string"), F.lit("T"), F.lit(" "))
+    spelled = (F.try_to_timestamp(zoned, F.lit(_ISO_TIME)) for zoned in (F.concat(text, F.lit("Z")), text))
+    return F.when(F.typeof(value) == "timestamp", value.try_cast("timestamp")).otherwise(F.coalesce(*spelled))

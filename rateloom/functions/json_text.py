@@ -18,18 +18,18 @@ def parse_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of ``fields``; null unless it is exactly one JSON object whose fields have those types.
 
     ``from_json`` stops reading after the first value, so it would accept two objects run together or an object
-    followed by junk. The text is therefore parsed as the first item of an array that must end with a seal. The seal is
-    the text's own hash, which the text cannot forge.
+    followed by junk. The text is therefore parsed as the middle item of an array that must start and end with a seal.
+    The seal is the text's own hash, which the text cannot forge.
     """
     seal = F.xxhash64(text).cast("string")
     envelope = _parse_envelope(text, F.concat(F.lit('{"_seal":'), seal, F.lit("}")), f"struct<{fields}, _seal: string>")
-    return once(envelope, lambda doc: F.when(_is_sealed(doc, F.get(doc.items, 1)["_seal"], seal), F.get(doc.items, 0)))
+    return once(envelope, lambda doc: F.when(_is_sealed(doc, doc.items["_seal"], seal), F.get(doc.items, 1)))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any shape, sealed as in ``parse_object``. Never null."""
     seal = F.xxhash64(text).cast("string")
-    sealed = once(_parse_envelope(text, seal, "string"), lambda doc: _is_sealed(doc, F.get(doc.items, 1), seal))
+    sealed = once(_parse_envelope(text, seal, "string"), lambda doc: _is_sealed(doc, doc.items, seal))
     return F.coalesce(sealed, F.lit(False))
 
 
@@ -58,10 +58,10 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _parse_envelope(text: Column, last_item: Column, item_type: str) -> Column:
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(","), last_item, F.lit("]}"))
+def _parse_envelope(text: Column, seal_item: Column, item_type: str) -> Column:
+    envelope = F.concat(F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}"))
     return F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT)
 
 
-def _is_sealed(doc: Column, found_seal: Column, seal: Column) -> Column:
-    return doc.fault.isNull() & (F.size(doc.items) == 2) & (found_seal == seal)
+def _is_sealed(doc: Column, found: Column, seal: Column) -> Column:
+    return doc.fault.isNull() & (F.size(found) == 3) & (F.get(found, 0) == seal) & (F.get(found, 2) == seal)

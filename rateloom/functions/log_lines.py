@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import coerce_timestamp, format_utc
+from rateloom.functions.clock import format_utc
 
 _LINE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\t[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -19,6 +19,6 @@ def parse_log_line(line: Column) -> Column:
     return F.struct(
         line.rlike(_LINE).alias("well_formed"),
         time_text.alias("time_text"),
-        coerce_timestamp(time_text).alias("ts"),
+        F.try_to_timestamp(F.concat(time_text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")).alias("ts"),
         F.substring_index(line, "\t", -1).try_cast("double").alias("rate"),
     )

@@ -10,10 +10,17 @@ from rateloom.functions.clock import format_utc
 from rateloom.functions.expressions import look_up, once
 from rateloom.functions.json_text import json_string, parse_object, text_value
 
-# The zone names that feeds use, with their fixed offsets. A quote in any other zone has no valid time.
-ZONE_OFFSETS = {"UTC": "+00:00", "GMT": "+00:00", "PST": "-08:00"}
+# Zone names with their fixed offsets: universal time, North America as in RFC 2822, Europe and the large Asian markets.
+# A quote in any other zone has no valid time, since names such as IST stand for several.
+ZONE_OFFSETS = {
+    **{"UTC": "+00:00", "GMT": "+00:00"},
+    **{"EST": "-05:00", "EDT": "-04:00", "CST": "-06:00", "CDT": "-05:00"},
+    **{"MST": "-07:00", "MDT": "-06:00", "PST": "-08:00", "PDT": "-07:00"},
+    **{"WET": "+00:00", "WEST": "+01:00", "CET": "+01:00", "CEST": "+02:00", "EET": "+02:00", "EEST": "+03:00"},
+    **{"HKT": "+08:00", "SGT": "+08:00", "JST": "+09:00", "KST": "+09:00"},
+}
 
-_FEED_TIME = r"\A[A-Za-z]{3} \d\d?, (?!0000)\d{4} \d\d?:\d\d?:\d\d? [A-Z]{3}\z"
+_FEED_TIME = r"\A[A-Za-z]{3} \d\d?, (?!0000)\d{4} \d\d?:\d\d?:\d\d? [A-Z]{3,4}\z"
 
 
 def is_finite(rate: Column) -> Column:
@@ -28,9 +35,9 @@ def payload_text(payload: Column) -> Column:
 
 def parse_feed_time(updated: Column) -> Column:
     """The instant named by text such as ``Mar 1, 2024 00:05:00 UTC``; null unless that is a real date and time."""
-    offset = look_up(ZONE_OFFSETS, F.right(updated, F.lit(3)))
-    local_time = F.left(updated, F.length(updated) - 3)
-    instant = F.try_to_timestamp(F.concat(local_time, offset), F.lit("MMM d, yyyy H:m:s XXX"))
+    offset = look_up(ZONE_OFFSETS, F.substring_index(updated, " ", -1))
+    local_time = F.substring_index(updated, " ", 4)
+    instant = F.try_to_timestamp(F.concat(local_time, offset), F.lit("MMM d, yyyy H:m:sXXX"))
     return F.when(updated.rlike(_FEED_TIME), instant)
 
 

@@ -82,8 +82,32 @@ def test_only_exact_log_lines_are_valid(spark):
     assert dict(parsed.where(F.col("reason").isNull()).select("line_text", "rate").collect()) == good
 
 
-def test_dates_and_text_become_utc_timestamps(spark):
-    values = (date(2024, 3, 10), "2024-03-10", "2024-03-10 02:30:00", "junk")
-    row = spark.range(1).select(*(F.unix_seconds(coerce_timestamp(F.lit(value))) for value in values)).first()
-    midnight = utc("2024-03-10").timestamp()
-    assert list(row) == [midnight, midnight, midnight + 9_000, None]
+def test_text_that_reopens_the_parsers_envelope_is_not_json(spark):
+    good = quote_with('{"USD": {"rate_float": 1}}')
+    crafted = texts(spark, ['{}],"items":[' + good, '{}],"items":[{},' + good, good + ',{}],"other":[0'])
+    assert normalize.parse_quotes(crafted, "line_text").where("well_formed").isEmpty()
+    assert normalize.check_json(crafted, "line_text").where("is_json").isEmpty()
+
+
+def test_zone_names_are_converted(spark):
+    hours_behind = {"EST": 5, "PDT": 7, "CEST": -2, "JST": -9, "IST": None}
+    times = (F.unix_seconds(parse_feed_time(F.lit(f"Jan 1, 1970 00:00:00 {zone}"))) / 3_600 for zone in hours_behind)
+    assert list(spark.range(1).select(*times).first()) == list(hours_behind.values())
+
+
+def test_dates_times_and_text_become_utc_timestamps(spark):
+    after_midnight = [
+        (date(2024, 3, 10), 0),
+        ("2024-03-10", 0),
+        ("2024-03-10 02:30:00", 9_000),
+        ("2024-03-10T02:30", 9_000),
+        ("2024-03-10T02:30:00.25", 9_000.25),
+        ("2024-03-10T02:30:00Z", 9_000),
+        ("2024-03-10T03:30:00+01:00", 9_000),
+        (utc("2024-03-10 02:30:00.5"), 9_000.5),
+        (F.lit("2024-03-10 02:30:00").cast("timestamp_ntz"), 9_000),
+        ("junk", None),
+    ]
+    seconds = (coerce_timestamp(F.lit(value)).cast("double") for value, _ in after_midnight)
+    row = spark.range(1).select(*(second - utc("2024-03-10").timestamp() for second in seconds)).first()
+    assert list(row) == [expected for _, expected in after_midnight]
