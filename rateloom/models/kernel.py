@@ -67,13 +67,14 @@ class Kernel(NamedTuple):
 
 
 def whitening(covariance: np.ndarray) -> tuple[np.ndarray, float]:
-    """``(W, c)`` such that the normal log density of a row ``z`` is ``c - |z @ W|^2 / 2``."""
-    n, factor = len(covariance), np.linalg.cholesky(covariance)
+    """``(W, c)`` such that the normal log density of a row ``z`` is ``c - |z @ W|^2 / 2``. It takes stacks too."""
+    n, factor = covariance.shape[-1], np.linalg.cholesky(covariance)
     # Substitution rather than np.linalg.inv, whose threaded LU can hang in a process that has forked, as PySpark's do.
-    inverse = np.eye(n)
+    inverse = np.zeros_like(factor) + np.eye(n)
     for row in range(n):
-        inverse[row] = (inverse[row] - factor[row, :row] @ inverse[:row]) / factor[row, row]
-    return inverse.T, -np.log(np.diag(factor)).sum() - n / 2 * np.log(2 * np.pi)
+        known = (factor[..., row, None, :row] @ inverse[..., :row, :])[..., 0, :]
+        inverse[..., row, :] = (inverse[..., row, :] - known) / factor[..., row, row, None]
+    return inverse.mT, -np.log(np.linalg.diagonal(factor)).sum(axis=-1) - n / 2 * np.log(2 * np.pi)
 
 
 def standardise(windows: np.ndarray) -> np.ndarray:

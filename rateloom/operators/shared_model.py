@@ -18,7 +18,7 @@ from rateloom.session import materialize
 INPUTS = ("jump", "last_move", "gap_to_mean")
 
 # All three are differences of log rates: from the median of the last five ticks for a tick to count as a glitch, the
-# largest move that counts as ordinary, and the least volatility that a block is credited with.
+# largest move that counts as ordinary, and the least volatility that an example is credited with.
 _GLITCH = 0.5
 _ORDINARY_MOVE = 0.01
 _CALMEST = 1e-5
@@ -28,16 +28,15 @@ def fit_shared_model(ticks: DataFrame) -> PipelineModel:
     """One linear model of the next log move, trained on the distinct positive ticks of all series.
 
     Each block hands over the four rows of its examples' triangular factor, which have the same least-squares fit as the
-    examples themselves. Blocks are weighted down by their volatility, so that each counts as it would under absolute
-    error and a jumpy series cannot set the rule for all. The slight penalty keeps an input that is always 0 harmless.
+    examples themselves. Each example is weighted down by the volatility of its own frame, so that it counts as it would
+    under absolute error, however series are cut. The slight penalty keeps an input that is always 0 harmless.
     """
     columns = (*INPUTS, "label")
 
     def compute(block: Block) -> Columns:
         examples = _examples(block)
-        factor = triangular_factor(np.column_stack([examples[name] for name in columns]))
-        volatility = np.linalg.norm(examples["last_move"]) / np.sqrt(block.stop)
-        return dict(zip(columns, factor.T / np.sqrt(max(volatility, _CALMEST))))
+        scale = np.sqrt(np.maximum(examples["volatility"], _CALMEST))
+        return dict(zip(columns, triangular_factor(np.column_stack([examples[name] / scale for name in columns])).T))
 
     factors = materialize(_positive_blocks(ticks).map(compute, ", ".join(f"{name} double" for name in columns)))
     if factors.isEmpty():
@@ -71,13 +70,16 @@ def _examples(block: Block) -> Columns:
     from_median = (logs - np.sort(trailing_windows(logs, 5))[:, 2])[rows]
     from_mean = (logs - trailing_windows(logs, PRECEDING + 1).mean(axis=1))[rows]
     jump = np.where((np.abs(from_median) > _GLITCH) & (rows >= 4), from_median, 0.0)
+    moves = _if_ordinary(np.diff(logs, prepend=logs[0]))
+    squares = trailing_windows(moves**2, PRECEDING).sum(axis=1)[rows]
     limits = np.minimum(-jump, 0) - _ORDINARY_MOVE, np.maximum(-jump, 0) + _ORDINARY_MOVE
     return {
         "ts": block["ts"][rows],
         "rate": block["rate"][rows],
         "target": block["rate"][rows + 1],
         "jump": jump,
-        "last_move": _if_ordinary(np.diff(logs, prepend=logs[0])[rows]),
+        "last_move": moves[rows],
+        "volatility": np.sqrt(squares / np.clip(rows, 1, PRECEDING)),
         "gap_to_mean": _if_ordinary(from_mean),
         "label": np.clip(logs[rows + 1] - logs[rows], *limits),
     }

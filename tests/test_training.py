@@ -76,6 +76,15 @@ def test_shared_model_carries_what_it_learned_to_an_unseen_series(spark):
     assert relative_error(calm, "prediction") < 0.9 * relative_error(calm, "rate")
 
 
+def test_shared_model_is_the_same_however_series_are_cut(spark):
+    moves = np.random.default_rng(6).normal(size=3_000) * np.repeat([0.0002, 0.003, 0.001], 1_000)
+    history = make_ticks(spark, [("A", *tick) for tick in enumerate(np.exp(moves.cumsum() + moves))])
+    live = bouncing_ticks(spark, "B", 5, seed=2)
+    whole = frame(score_shared_model(fit_shared_model(history), live))
+    with settings(spark, {BLOCK_ROWS_SETTING: "100"}):
+        assert_same_rows(score_shared_model(fit_shared_model(history), live), whole, rtol=0)
+
+
 def test_many_features_find_a_series_that_follows_the_market(spark):
     market = 100 * np.exp(np.cumsum(np.random.default_rng(5).normal(0, 0.002, 3_000)))
     rows = [("USD", 60 * minute, rate) for minute, rate in enumerate(market)]
@@ -90,14 +99,17 @@ def test_many_features_find_a_series_that_follows_the_market(spark):
         assert_same_rows(training.many_feature_forecasts(ticks), result, rtol=1e-6)
 
 
-def test_many_features_cover_every_long_series(spark, data_dir):
-    rows = []
-    for name, ticks in brute.history(data_dir).items():
-        n_train = (len(ticks) - 2) * 4 // 5
-        if len(ticks) >= 102:
-            naive = brute.rms(ticks.rate.diff().iloc[n_train + 2 :])
-            rows.append((name, ticks.ts.max(), n_train, len(ticks) - 2 - n_train, naive))
+def test_many_features_cover_every_series(spark, data_dir):
+    rows, history = [], brute.history(data_dir)
+    for name, ticks in history.items():
+        n_examples = max(len(ticks) - 2, 0)
+        n_train = n_examples * 4 // 5
+        naive = brute.rms(ticks.rate.diff().iloc[n_train + 2 :]) if n_examples else np.nan
+        rows.append((name, ticks.ts.max(), n_train, n_examples - n_train, naive))
     result = frame(forecasts.gp_forecast_many_features(spark, data_dir))
     assert_rows(result[["series", "as_of", "n_train", "n_test", "naive_rmse"]], rows)
-    assert np.isfinite(result[["prediction", "prediction_std", "test_rmse"]]).all(axis=None)
-    assert (result.test_rmse / result.naive_rmse).median() < 1.1
+    tested, untested = result[result.n_test > 0], result[result.n_test == 0]
+    assert np.isfinite(tested[["prediction", "prediction_std", "test_rmse"]]).all(axis=None)
+    assert (tested.test_rmse / tested.naive_rmse).median() < 1.1
+    assert list(untested.prediction) == [history[name].rate.iloc[-1] for name in untested.series]
+    assert untested.test_rmse.isna().all()
