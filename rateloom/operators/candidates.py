@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from rateloom.models.kernel import TIE_TOLERANCE, Kernel
 
-# Candidates are settings that every task carries, not data. A longer list is refused, never cut.
-MAX_CANDIDATES = 256
-
 Candidates = dict[int, Kernel]
 
 
 def load_candidates(table: DataFrame) -> Candidates:
-    """The kernels of a candidates table by ``model_id``, lowest id first."""
-    rows = table.take(MAX_CANDIDATES + 1)
-    if not 0 < len(rows) <= MAX_CANDIDATES:
-        raise ValueError(f"Give between 1 and {MAX_CANDIDATES} candidate kernels at a time.")
+    """The kernels of a candidates table by ``model_id``, lowest id first. They are settings that every task carries."""
+    if not (rows := table.collect()):
+        raise ValueError("Give at least one candidate kernel.")
     by_id = sorted(rows, key=lambda row: row.model_id)
     return {row.model_id: Kernel(row.length_scale, row.alpha, row.noise) for row in by_id}
 

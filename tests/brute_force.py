@@ -70,8 +70,12 @@ def predict(rates, kernel: tuple = DEFAULT, horizon: int = 1):
 
 def log_likelihood(rates, kernel: tuple):
     rates = np.asarray(rates)
-    n = rates.shape[-1]
     z = (rates.T - rates.mean(axis=-1)) / np.where(np.ptp(rates, axis=-1) > 0, rates.std(axis=-1), np.inf)
+    return raw_log_likelihood(z, kernel)
+
+
+def raw_log_likelihood(z, kernel: tuple):
+    n = len(z)
     matrix = training_covariance(tuple(range(n)), kernel)
     white = np.linalg.inv(np.linalg.cholesky(matrix)) @ z
     return -((white**2).sum(axis=0) + np.linalg.slogdet(matrix)[1] + n * np.log(2 * np.pi)) / 2
