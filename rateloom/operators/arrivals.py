@@ -6,10 +6,11 @@ window, and a running merge of those gives every block the window it opens with.
 """
 
 from array import array
-from bisect import bisect_left
+from bisect import insort
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from rateloom.functions.clock import MICROS, MINUTE
@@ -103,12 +104,27 @@ def _windows_after(block: Block, wanted: np.ndarray, n: int) -> tuple[np.ndarray
     is_first = run_starts(ts[picks], rates[picks])
     places = np.empty(len(ts), dtype=np.intc)
     places[picks] = np.cumsum(is_first) - 1
-    window, windows = array("i", [-1] * n), array("i")
-    for place, is_wanted in zip(places.tolist(), [False] * len(held[0]) + wanted.tolist()):
-        at = bisect_left(window, place)
-        if at == n or (at > 0 and window[at] != place):
-            window.insert(at, place)
-            del window[0]
-        if is_wanted:
-            windows.extend(window)
-    return ts[picks[is_first]], rates[picks[is_first]], np.frombuffer(windows, dtype=np.intc).reshape(-1, n)
+    windows, after_row = _window_history(places, n)
+    return ts[picks[is_first]], rates[picks[is_first]], windows[after_row[len(held[0]) :][wanted]]
+
+
+def _window_history(places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix of windows, and for each arriving place the row that holds the ``n`` greatest so far.
+
+    Windows slide along one tape. Places that come in order are copied to it in runs, and repeats change nothing. Only a
+    late place takes a step of its own: if it enters the window, the merged window is put on the tape anew.
+    """
+    in_order = places > np.append(-1, np.maximum.accumulate(places)[:-1])
+    late = np.setdiff1d(np.unique(places, return_index=True)[1], np.flatnonzero(in_order))
+    ordered, taken, shifts = places[in_order], np.cumsum(in_order), np.zeros(len(places), dtype=int)
+    tape, copied = array("i", [-1] * n), 0
+    for row, place, count in zip(late.tolist(), places[late].tolist(), taken[late].tolist()):
+        tape.frombytes(ordered[copied:count].tobytes())
+        copied = count
+        if place > tape[-n]:
+            window = tape[len(tape) - n + 1 :]
+            insort(window, place)
+            tape.extend(window)
+            shifts[row] = n
+    tape.frombytes(ordered[copied:].tobytes())
+    return sliding_window_view(np.frombuffer(tape, dtype=np.intc), n), taken + np.cumsum(shifts)

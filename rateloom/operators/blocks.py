@@ -17,12 +17,12 @@ from functools import reduce
 from math import ceil
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rateloom.functions.quotes import is_finite
 from rateloom.models.arrays import run_starts, sort_order
-from rateloom.operators.cuts import SLACK, cut_long_series
+from rateloom.operators.cuts import cut_long_series
 from rateloom.operators.packed import Columns, map_rows
 from rateloom.schemas import TICK_ORDER
 from rateloom.session import materialize
@@ -193,6 +193,10 @@ def whole_series(ticks: DataFrame, order: tuple[str, ...] = TICK_ORDER, distinct
     return Blocks(usable.selectExpr("series", *order, "0L AS block", "0 AS side"), order, distinct)
 
 
+def block_size(spark: SparkSession, default: int = DEFAULT_BLOCK_ROWS) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(default)))
+
+
 def split_series(
     ticks: DataFrame,
     before: int = 0,
@@ -205,25 +209,21 @@ def split_series(
     """Cut the ticks that have a finite rate into blocks with at least ``before`` and ``after`` ticks of context.
 
     Blocks keep the columns in ``order``. They hold about ``block_rows`` rows (or ``spark.rateloom.blockRows``) and at
-    most about ``SLACK`` times that. The series are counted at once, and sampled if any is long, so ``ticks`` should be
-    cheap to scan. With ``distinct``, ``map`` and ``reduce`` see repeated ticks once.
+    most about ``cuts.SLACK`` times that. One sample, drawn at once, finds the long series and cuts them, so ``ticks``
+    should be cheap to scan. With ``distinct``, ``map`` and ``reduce`` see repeated ticks once.
     """
-    block_rows = int(ticks.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(block_rows)))
-    block_rows = max(block_rows, 2 * (before + after + 1))
+    block_rows = max(block_size(ticks.sparkSession, block_rows), 2 * (before + after + 1))
     whole = whole_series(ticks, order, distinct)
-    busiest = whole.rows.groupBy("series").count().orderBy(F.desc("count")).first()
-    longest = busiest["count"] if busiest else 0
-    if longest <= SLACK * block_rows:
-        return whole
-    rows = cut_long_series(whole.rows, order, longest, block_rows, before, after)
-    if rows is None:
+    cut = cut_long_series(whole.rows, order, block_rows, before, after)
+    if cut is None:
         # Only the copies of a tick resist cutting. Drop them, or number them so that cuts can fall between them.
         if distinct:
             separable = whole.rows.distinct()
         else:
             separable, order = whole.rows.withColumn("copy", F.monotonically_increasing_id()), (*order, "copy")
-        rows = cut_long_series(materialize(separable), order, longest, block_rows, before, after)
-    return Blocks(rows, order, distinct, most_blocks=ceil(longest / block_rows))
+        cut = cut_long_series(materialize(separable), order, block_rows, before, after)
+    rows, most_blocks = cut
+    return Blocks(rows, order, distinct, most_blocks)
 
 
 def _sorted_block(row: dict, order: tuple[str, ...], distinct: bool) -> Block:

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rateloom.session import lookup_table
+from rateloom.session import cached, lookup_table
 
 # Cutting costs a sample and a join, so a series is left whole until it is this many blocks long.
 SLACK = 4
@@ -23,24 +23,28 @@ _SAMPLES_PER_CONTEXT_TICK = 16
 
 
 def cut_long_series(
-    rows: DataFrame, order: tuple[str, ...], longest: int, block_rows: int, before: int, after: int
-) -> DataFrame | None:
-    """Give ``rows`` their ``block`` and ``side``, in as many passes as a series of ``longest`` rows needs.
+    rows: DataFrame, order: tuple[str, ...], block_rows: int, before: int, after: int
+) -> tuple[DataFrame, int] | None:
+    """Give ``rows`` their ``block`` and ``side``, in as many passes over one sample as the longest series needs.
 
-    Returns None if rows that are equal in ``order`` are so many that some block would stay too long.
+    Also returns about how many blocks that series has. Returns None if rows that are equal in ``order`` are so many
+    that some block would stay too long.
     """
     spacing = min(block_rows, max(_SAMPLES_PER_BLOCK, _SAMPLES_PER_CONTEXT_TICK * (before + after)))
-    target_rows = longest
-    while target_rows > block_rows:
-        target_rows = max(block_rows, ceil(SLACK * target_rows / FAN_OUT))
-        cuts = _choose_cuts(rows.sample(spacing / target_rows, seed=0), order, spacing, before, after)
-        seen = Observation()
-        extremes = F.max("widest").alias("widest"), F.max(F.size("bounds")).alias("most_bounds")
-        cuts = lookup_table(cuts.observe(seen, *extremes))
-        if (seen.get["widest"] or 0) > SLACK * spacing:
-            return None
-        rows = _apply_cuts(rows, cuts, order, seen.get["most_bounds"] or 0)
-    return rows
+    with cached(rows.sample(spacing / block_rows, seed=0)) as sample:
+        busiest = sample.groupBy("series").count().orderBy(F.desc("count")).first()
+        most_blocks = ceil(busiest["count"] / spacing) if busiest and busiest["count"] > SLACK * spacing else 1
+        piece_blocks = most_blocks
+        while piece_blocks > 1:
+            piece_blocks = ceil(SLACK * piece_blocks / FAN_OUT)
+            cuts = _choose_cuts(sample.sample(1 / piece_blocks, seed=1), order, spacing, before, after)
+            seen = Observation()
+            extremes = F.max("widest").alias("widest"), F.max(F.size("bounds")).alias("most_bounds")
+            cuts = lookup_table(cuts.observe(seen, *extremes))
+            if (seen.get["widest"] or 0) > SLACK * spacing:
+                return None
+            rows, sample = (_apply_cuts(part, cuts, order, seen.get["most_bounds"] or 0) for part in (rows, sample))
+    return rows, most_blocks
 
 
 def _choose_cuts(sample: DataFrame, order: tuple[str, ...], spacing: int, before: int, after: int) -> DataFrame:

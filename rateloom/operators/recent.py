@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import HOUR, period_number, seconds_between
-from rateloom.operators.blocks import Block, is_own, split_series
+from rateloom.functions.clock import HOUR, calendar_parts, period_number, seconds_between
+from rateloom.functions.quotes import is_finite
+from rateloom.operators.blocks import Block, block_size, split_series
 from rateloom.operators.packed import Columns
 from rateloom.schemas import TICK_KEY, TICK_ORDER
 from rateloom.session import lookup_table, materialize
@@ -70,23 +71,22 @@ def window_summary(windows: DataFrame) -> DataFrame:
     return spans.withColumn("seconds_behind", seconds_between("as_of", spans.select(F.max("as_of")).scalar()))
 
 
-def recent_history(ticks: DataFrame, n: int, per_hour: int = 0) -> DataFrame:
-    """Shorten long series to a few blocks that hold at least their newest ``n`` rows.
+def recent_history(ticks: DataFrame, n: int, same_hour: int = 0, hours: DataFrame | None = None) -> DataFrame:
+    """Shorten each series, where its ticks are read, to the clock hours that hold its newest ``n`` rows.
 
-    Of the rows before those, the last ``per_hour`` of each clock hour stay too.
+    With ``same_hour``, as many earlier rows with the same day of month and hour stay for each of those hours. ``hours``
+    can supply ``(series, date, hour, n)`` for all ticks, which saves the scan that counts them.
     """
-    blocks = split_series(ticks)
-    if not blocks.any_cut:
-        return blocks.rows.select(*TICK_KEY)
-    places = lookup_table(blocks.places().select("series", "block", "ticks_after"))
-    rows = blocks.rows.where(is_own()).join(places, ["series", "block"], "left")
-    recent = rows.where(F.coalesce("ticks_after", F.lit(0)) < n).select(*TICK_KEY)
-    if not per_hour:
-        return recent
-    older = rows.where(F.col("ticks_after") >= n).withColumn("hour", period_number("ts", HOUR))
-    for keys in (("series", "hour", F.col("block") % _LANES), ("series", "hour")):
-        older = _first_rows(older, newest_first(*keys), per_hour)
-    return recent.unionByName(older.select(*TICK_KEY))
+    ticks = ticks.where(is_finite(F.col("rate"))).select(*TICK_KEY, period_number("ts", HOUR).alias("hour"))
+    if hours is None:
+        counts = ticks.groupBy("series", "hour").agg(F.count("*").alias("n"))
+    else:
+        counts = hours.select("series", (F.unix_date("date") * 24 + F.col("hour")).alias("hour"), "n")
+    reach, is_recent = lookup_table(_needed_hours(counts, n, same_hour)), F.col("hour") >= F.col("since")
+    kept = ticks.join(reach, "series").where(is_recent | F.array_contains("earlier", F.col("hour")))
+    if not reach.where(F.col("rows") > max(block_size(ticks.sparkSession), 2 * n)).isEmpty():
+        kept = _newest_of_each_hour(kept.withColumn("limit", F.when(is_recent, n).otherwise(same_hour)))
+    return kept.select(*TICK_KEY)
 
 
 def newest_rows(ticks: DataFrame, n: int) -> DataFrame:
@@ -108,5 +108,35 @@ def thin_history(ticks: DataFrame, base: int = 2) -> DataFrame:
     return split_series(ticks).numbered().map(compute, "age bigint, ts timestamp, rate double")
 
 
-def _first_rows(rows: DataFrame, window: WindowSpec, n: int) -> DataFrame:
+def _needed_hours(counts: DataFrame, n: int, same_hour: int) -> DataFrame:
+    """Per series: the hour ``since`` which all ticks are needed, the ``earlier`` hours that are, and their ``rows``."""
+    newer = F.sum("n").over(newest_first("series", order=["hour"])) - F.col("n")
+    hours = counts.withColumn("is_recent", newer < n).withColumn("is_context", F.lit(False))
+    if same_hour:
+        parts = calendar_parts(F.timestamp_seconds(F.col("hour") * HOUR))
+        alike = newest_first("series", parts["day"], parts["hour"], order=["hour"])
+        supplied = F.sum(F.when(~F.col("is_recent"), F.col("n"))).over(alike) - F.col("n")
+        hours = hours.withColumn("is_context", F.bool_or("is_recent").over(alike) & (supplied < same_hour))
+    return (
+        hours.where("is_recent or is_context")
+        .groupBy("series")
+        .agg(
+            F.min(F.when(F.col("is_recent"), F.col("hour"))).alias("since"),
+            F.collect_list(F.when(~F.col("is_recent"), F.col("hour").cast("int"))).alias("earlier"),
+            F.sum("n").alias("rows"),
+        )
+    )
+
+
+def _newest_of_each_hour(ticks: DataFrame) -> DataFrame:
+    """The newest ``limit`` rows of each hour. Copies are combined and the rest thinned in lanes, for crowded hours."""
+    counted = ticks.groupBy(*TICK_KEY, "hour", "limit").count()
+    for lanes in (_LANES, 1):
+        laned = counted.withColumn("lane", F.pmod(F.xxhash64(*TICK_ORDER), F.lit(lanes)))
+        newer = F.sum("count").over(newest_first("series", "hour", "lane")) - F.col("count")
+        counted = laned.withColumn("count", F.least("count", F.col("limit") - newer)).where("count > 0")
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+
+
+def _first_rows(rows: DataFrame, window: WindowSpec, n: Column | int) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= n).drop("place")

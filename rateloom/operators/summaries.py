@@ -44,6 +44,11 @@ def hourly_stats(ticks: DataFrame, newest: int | None = None) -> DataFrame:
     return hours if newest is None else latest_hours(hours, newest)
 
 
+def days_of_hours(hours: DataFrame) -> DataFrame:
+    """``daily_stats`` from ``hourly_stats``, without another look at the ticks."""
+    return hours.groupBy("series", "date").agg(*_merged_summary())
+
+
 def hourly_candles(ticks: DataFrame) -> DataFrame:
     """Hourly statistics with the opening and the closing rate."""
     n, *summary = rate_summary()
@@ -58,14 +63,8 @@ def period_stats(ticks: DataFrame) -> DataFrame:
     ]
     frames.append(F.struct(F.lit("all").alias("time_frame"), F.lit(None).cast("date").alias("start")))
     days = daily_stats(ticks).select("*", F.inline(F.array(*frames)))
-    periods = days.groupBy("series", "time_frame", "start").agg(
-        F.coalesce("start", F.min("date")).alias("period_start"),
-        F.sum("n").alias("n"),
-        (F.sum(F.col("mean_rate") * F.col("n")) / F.sum("n")).alias("mean_rate"),
-        F.max("max_rate").alias("max_rate"),
-        F.min("min_rate").alias("min_rate"),
-    )
-    return periods.drop("start")
+    period_start = F.coalesce("start", F.min("date")).alias("period_start")
+    return days.groupBy("series", "time_frame", "start").agg(period_start, *_merged_summary()).drop("start")
 
 
 def trailing_period_stats(ticks: DataFrame, frames: Mapping[str, int] = TRAILING_FRAMES) -> DataFrame:
@@ -116,6 +115,15 @@ def approx_distinct_ticks(ticks: DataFrame) -> DataFrame:
     return periods.groupBy("time_frame", "period_start").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
+def _merged_summary() -> list[Column]:
+    return [
+        F.sum("n").alias("n"),
+        (F.sum(F.col("mean_rate") * F.col("n")) / F.sum("n")).alias("mean_rate"),
+        F.max("max_rate").alias("max_rate"),
+        F.min("min_rate").alias("min_rate"),
+    ]
+
+
 def _hour_key() -> list[Column]:
     return [F.col("series"), utc_date("ts").alias("date"), utc_hour("ts").alias("hour")]
 

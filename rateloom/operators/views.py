@@ -14,15 +14,25 @@ from rateloom.operators.blocks import Block, whole_series
 from rateloom.operators.packed import Columns
 from rateloom.operators.recent import WEEK_TICKS, recent_history
 from rateloom.operators.rolling import PRECEDING, Scope, own_features, scope_order, scope_slot
+from rateloom.session import task_count
+
+# When ticks are paired with the means at their time, one task pairs this many ticks of a time at once.
+_PAIRED_AT_ONCE = 64
 
 
 def recent_means(
-    ticks: DataFrame, n: int = WEEK_TICKS, scope: Scope = "series", fan_out: bool = False, preceding: int = PRECEDING
+    ticks: DataFrame,
+    n: int = WEEK_TICKS,
+    scope: Scope = "series",
+    fan_out: bool = False,
+    preceding: int = PRECEDING,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """Each series' newest ``n`` ticks with their ``age`` (0 for the newest) and ``rolling_mean``.
 
     Means are taken before the cut, so the oldest kept ticks still see their history. With ``fan_out`` a tick gets one
-    row for every mean that the kept ticks have at its time, as if rates and means were joined on ``ts``.
+    row for every mean that the kept ticks have at its time, as if rates and means were joined on ``ts``. Older
+    history is never shuffled; see ``recent_history``, also for ``hours``.
     """
 
     def compute(block: Block) -> Columns:
@@ -31,17 +41,18 @@ def recent_means(
         means = own_features(block, preceding)["rolling_mean"][kept]
         if not fan_out:
             return {"age": ages, "ts": ts, "rate": rates, "rolling_mean": means}
-        starts = np.flatnonzero(run_starts(ts))
-        edges = np.append(starts, len(ts)).astype(np.int32)
-        lists = {"age": ages, "rate": rates, "means": means}
-        return {"ts": ts[starts], **{name: pa.ListArray.from_arrays(edges, values) for name, values in lists.items()}}
+        times = np.flatnonzero(run_starts(ts))
+        starts = np.union1d(times, np.arange(0, len(ts), _PAIRED_AT_ONCE))
+        means_at = _lists(times, means).take(np.searchsorted(times, starts, "right") - 1)
+        return {"ts": ts[starts], "age": _lists(starts, ages), "rate": _lists(starts, rates), "means": means_at}
 
-    history = recent_history(ticks, n + preceding, per_hour=preceding if scope == "day_hour" else 0)
+    history = recent_history(ticks, n + preceding, preceding if scope == "day_hour" else 0, hours)
     blocks = whole_series(history.withColumn("slot", scope_slot(scope)), scope_order(scope))
     if not fan_out:
         return blocks.map(compute, "age bigint, ts timestamp, rate double, rolling_mean double")
     times = blocks.map(compute, "ts timestamp, age array<bigint>, rate array<double>, means array<double>")
-    rows = times.select("series", "ts", "means", F.inline(F.arrays_zip("age", "rate")))
+    spread = times.repartition(task_count(ticks.sparkSession), "series", F.col("age")[0])
+    rows = spread.select("series", "ts", "means", F.inline(F.arrays_zip("age", "rate")))
     return rows.select("series", "age", "ts", "rate", F.explode("means").alias("rolling_mean"))
 
 
@@ -70,3 +81,7 @@ def projection_table(projections: DataFrame, now: datetime | None = None) -> Dat
     """Add a ``label`` such as ``5-min`` and the time of display, ``generated_at``, to projections."""
     generated_at = F.current_timestamp() if now is None else F.lit(now)
     return projections.withColumns({"label": F.format_string("%d-min", "horizon"), "generated_at": generated_at})
+
+
+def _lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)

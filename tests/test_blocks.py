@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import merge_moments, range_moments, sort_order, trailing_moments
-from rateloom.operators import cuts, quality, recent, rolling
+from rateloom.operators import arrivals, cuts, quality, recent, rolling
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING, is_own, split_series
 from rateloom.session import BROADCAST_BYTES_SETTING
 from tests import brute_force as brute
@@ -92,6 +92,22 @@ def test_the_plan_stays_small_with_thousands_of_cuts(spark):
     assert len(physical_plan(cut.rows.join(cut.places(), ["series", "block"]))) < 30_000
 
 
+def test_a_crowded_hour_is_thinned_before_its_series_meets_in_one_task(spark):
+    ticks = skewed_ticks(spark, "one second")
+    newest = frame(ticks).sort_values(["ts", "rate"]).groupby("series").tail(1_900)
+    with settings(spark, {BLOCK_ROWS_SETTING: str(BLOCK_ROWS)}):
+        assert recent.recent_history(ticks, 1_900).where("series = 'HOT'").count() < 2 * 1_900
+        assert_same_rows(recent.newest_rows(ticks, 1_900), newest)
+
+
+@hypothesis_settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 30), min_size=1), st.integers(1, 6))
+def test_window_history(places, n):
+    windows, after_row = arrivals._window_history(np.array(places, dtype=np.intc), n)
+    expected = [([-1] * n + sorted(set(places[: row + 1])))[-n:] for row in range(len(places))]
+    assert windows[after_row].tolist() == expected
+
+
 prices = st.lists(st.sampled_from([0.0, 0.1, 7.25, 7.5, 4e7, 4e7 + 0.5]), min_size=1, max_size=50)
 
 
