@@ -7,12 +7,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateloom.operators.forecast import fitted_forecast, forecast, raw_backward_forecast
 from rateloom.plans import normalize, publish, refresh, serve
 from rateloom.plans.system import run_system
 from rateloom.queries.catalog import QUERIES
 from rateloom.schemas import RESPONSES, STREAM_RECORDS
 from rateloom.session import build_session
 from rateloom.sources import lake
+from rateloom.sources.folders import merge_small_files
 from rateloom.sources.inputs import read_parquet, stream_parquet
 from rateloom.sources.tables import tick_table, write_parquet
 from rateloom.sources.views import ViewStore
@@ -30,6 +32,7 @@ _LOCATIONS = {
     "candidates": "Parquet table of candidate kernels",
     "views": "root of the published views",
     "root": "folder for everything the system stores",
+    "folder": "the raw lake, or any table or log that streams append to",
     "data": "folder of input tables",
 }
 _PAGES = {
@@ -39,6 +42,7 @@ _PAGES = {
     "window": serve.window_page,
     "overview": serve.overview,
 }
+_MODELS = {"fitted": fitted_forecast, "fixed": forecast, "raw-backward": raw_backward_forecast}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,7 +77,12 @@ def import_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def normalize_lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the tick table from the raw lake."""
-    normalize.normalize_lake(spark, args.lake, args.table, args.quarantine)
+    normalize.normalize_lake(spark, args.lake, args.table, args.quarantine, args.currencies)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of each folder in a tree, and show its files and rows before and after."""
+    return merge_small_files(spark, args.folder, args.format).orderBy("folder")
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,7 +97,8 @@ def publish_views(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the tick table from the lake, then publish the four batch views."""
-    publish.nightly_refresh(spark, args.lake, args.table, args.quarantine, args.views, args.scope, args.fan_out)
+    locations = args.lake, args.table, args.quarantine, args.views
+    publish.nightly_refresh(spark, *locations, args.scope, args.fan_out, args.currencies)
 
 
 def select_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +112,8 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
         records = quotes.read_channel(spark, args.channel)
     else:
         records = stream_parquet(spark, args.records, STREAM_RECORDS)
-    report = forecasts.consume(records, args.start, ViewStore(spark, args.views), args.quarantine, _run(args))
+    views, model = ViewStore(spark, args.views), _MODELS[args.model]
+    report = forecasts.consume(records, args.start, views, args.quarantine, _run(args), args.currencies, model)
     print(f"Successful cycles: {report.cycles}")
 
 
@@ -112,8 +123,11 @@ def system(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the data of a dashboard page."""
-    return _PAGES[args.page](ViewStore(spark, args.views))
+    """Show the data of a dashboard page, or of one view, for all series or for one."""
+    views = ViewStore(spark, args.views)
+    if args.view:
+        return serve.chart_page(views, args.view, args.series)
+    return serve.of_series(_PAGES[args.page](views), args.series)
 
 
 def extremes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -140,18 +154,24 @@ def _parser() -> argparse.ArgumentParser:
     _streams(add(ingest, "responses", "lake", "channel", "quarantine"))
     add(log_ticks, "responses", "logs").add_argument("--currencies", nargs="+", default=["USD"])
     add(import_logs, "logs", "table", "quarantine").add_argument("--series", help="read --logs as this series' one log")
-    add(normalize_lake, "lake", "table", "quarantine")
+    _picks_currencies(add(normalize_lake, "lake", "table", "quarantine"))
+    _shows_rows(add(compact, "folder")).add_argument("--format", choices=("text", "parquet"), default="text")
     add(backfill, "lake", "table", "quarantine")
     _builds_views(add(publish_views, "table", "views"))
-    _builds_views(add(nightly, "lake", "table", "quarantine", "views"))
+    _picks_currencies(_builds_views(add(nightly, "lake", "table", "quarantine", "views")))
     add(select_models, "table", "candidates", "views")
-    consumer = _streams(add(consume, "views", "quarantine"))
+    consumer = _picks_currencies(_streams(add(consume, "views", "quarantine")))
     source = consumer.add_mutually_exclusive_group(required=True)
     for location in ("channel", "records"):
         source.add_argument(f"--{location}", help=_LOCATIONS[location])
-    consumer.add_argument("--start", type=_instant, default=datetime.now(UTC), help="replay the hour before this time")
+    consumer.add_argument("--start", type=_instant, default=datetime.now(UTC), help="replay from an hour before this")
+    consumer.add_argument("--model", choices=_MODELS, default="fitted", help="how a window becomes a forecast")
     _shows_rows(add(system, "responses", "root"))
-    _shows_rows(add(page, "views")).add_argument("page", choices=_PAGES)
+    request = _shows_rows(add(page, "views"))
+    request.add_argument("--series", help="show only this series")
+    content = request.add_mutually_exclusive_group(required=True)
+    content.add_argument("page", nargs="?", choices=_PAGES)
+    content.add_argument("--view", choices=serve.CHART_VIEWS, help="load only this view")
     date_range = _shows_rows(add(extremes, "table", "views"))
     date_range.add_argument("first", type=date.fromisoformat)
     date_range.add_argument("last", type=date.fromisoformat)
@@ -166,6 +186,11 @@ def _streams(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _picks_currencies(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--currencies", nargs="+", help="keep only these series; default: all")
+    return options
+
+
 def _builds_views(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     options.add_argument("--scope", choices=("series", "day_hour"), default="series", help="reach of rolling means")
     options.add_argument("--fan-out", action="store_true", help="pair each rate with every mean at its time")

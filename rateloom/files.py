@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +19,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in ``folder`` that start with ``prefix``; none if the folder is missing."""
-    file_system, location = _locate(spark, f"{folder}/{prefix}*")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [path.rpartition("/")[2] for path in matching(spark, f"{folder}/{prefix}*")]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute, escaped path part of the URI of ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -27,15 +40,68 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small file."""
+    """Create or replace a small file that is empty or holds one line."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(f"{text}\n".encode() if text else b""))
     finally:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The line in a marker. It is empty if the file is missing, or if a stop came before the line's end."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).rpartition(b"\n")[0].decode()
+    finally:
+        stream.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new name. If it is there already, as after an interrupted run, nothing happens."""
+    file_system, origin = _locate(spark, source)
+    location = _path(spark, target)
+    if not file_system.exists(location):
+        file_system.mkdirs(location.getParent())
+        if not file_system.rename(origin, location):
+            raise OSError(f"Could not move {source} to {target}.")
+
+
+def move_files(spark: SparkSession, folder: str, destination: Callable[[str], str]) -> None:
+    """Move each data file under ``folder``, if that exists, to the ``destination`` of its relative path."""
+    file_system, location = _locate(spark, folder)
+
+    def below(parent, prefix: str) -> Iterator[str]:
+        for status in file_system.listStatus(parent):
+            path = status.getPath()
+            name = path.getName()
+            if status.isDirectory():
+                yield from below(path, f"{prefix}{name}/")
+            elif not name.startswith(("_", ".")):
+                yield prefix + name
+
+    for name in below(location, "") if file_system.exists(location) else ():
+        move(spark, f"{folder}/{name}", destination(name))
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new random name under ``parent`` that readers pass over. The folder is removed if the block ends well."""
+    path = f"{parent.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    yield f"{path}/files"
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new random name under ``parent``. It alone is removed when the application exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -45,6 +111,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

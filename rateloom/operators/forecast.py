@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.functions.expressions import once
+from rateloom.functions.expressions import look_up, once
 from rateloom.models.kernel import HORIZONS, Kernel, log_density, standardise
 from rateloom.models.search import fit_likelihood
 from rateloom.operators.blocks import Block, Summary, split_series
@@ -19,6 +19,9 @@ from rateloom.session import task_count
 
 DEFAULT_KERNEL = Kernel()
 
+# In the newest-first layout, the steps past the last position that are shown as horizons 1, 5 and 10.
+BACKWARD_HORIZONS = {1: 1, 6: 5, 11: 10}
+
 # The table of filters grows with the square of the window length. Beyond this many weights it is not broadcast.
 _BROADCAST_WEIGHTS = 4_000_000
 _WINDOWS_PER_FIT = 128
@@ -79,31 +82,58 @@ def forecast_by_model(
 
 
 def fit_windows(
-    windows: DataFrame, horizons: Sequence[int] = HORIZONS, noise: float = DEFAULT_KERNEL.noise
+    windows: DataFrame,
+    horizons: Sequence[int] = HORIZONS,
+    noise: float = DEFAULT_KERNEL.noise,
+    *,
+    centred: bool = True,
+    newest_first: bool = False,
 ) -> DataFrame:
-    """Fit a kernel to each window by maximum likelihood. ``predictions`` holds its forecast for each horizon."""
+    """Fit a kernel to each window by maximum likelihood. ``predictions`` holds its forecast for each horizon.
+
+    The rates are standardised for the fit; if not ``centred`` they are taken as they are, under a zero mean.
+    ``newest_first`` is as in ``forecast``.
+    """
 
     @F.pandas_udf("length_scale double, alpha double, log_likelihood double, predictions array<double>")
     def fit(rates: pd.Series) -> pd.DataFrame:
         fits, predictions = np.empty((len(rates), 3)), np.empty((len(rates), len(horizons)))
         for rows, matrix in _by_length(rates):
-            fits[rows] = np.column_stack(fit_likelihood(standardise(matrix), noise))
+            fits[rows] = np.column_stack(fit_likelihood(standardise(matrix) if centred else matrix, noise))
         for row, window in enumerate(rates):
-            kernel = Kernel(*fits[row, :2], noise)
-            predictions[row] = window[-1] + np.diff(window) @ kernel.move_weights(len(window), horizons)
+            positions, anchor = np.arange(len(window)), window[-1] * centred
+            weights, _ = Kernel(*fits[row, :2], noise).posterior(positions, positions[-1] + np.array(horizons), centred)
+            predictions[row] = anchor + (window - anchor) @ weights
         table = pd.DataFrame(fits, columns=["length_scale", "alpha", "log_likelihood"])
         return table.assign(predictions=list(predictions))
 
-    as_of, n = F.element_at("ticks", -1).ts.alias("as_of"), F.size("ticks").cast("bigint").alias("n")
-    spread = windows.repartition(task_count(windows.sparkSession))
-    return spread.select("series", as_of, n, F.inline(F.array(fit("ticks.rate"))))
+    newest, rates = F.element_at("ticks", -1), F.reverse("ticks.rate") if newest_first else F.col("ticks.rate")
+    return windows.repartition(task_count(windows.sparkSession)).select(
+        "series",
+        newest.ts.alias("as_of"),
+        newest.rate.alias("latest_rate"),
+        F.size("ticks").cast("bigint").alias("n"),
+        F.inline(F.array(fit(rates))),
+    )
 
 
-def fitted_forecast(windows: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def fitted_forecast(
+    windows: DataFrame, horizons: Sequence[int] = HORIZONS, *, centred: bool = True, newest_first: bool = False
+) -> DataFrame:
     """One row per window and horizon, predicted with the kernel fitted to that window."""
     per_horizon = F.explode(F.map_from_arrays(F.lit(list(horizons)).cast("array<bigint>"), "predictions"))
-    rows = fit_windows(windows, horizons).select("*", per_horizon.alias("horizon", "prediction"))
-    return rows.select("series", "horizon", "as_of", "n", "length_scale", "alpha", "prediction")
+    fits = fit_windows(windows, horizons, centred=centred, newest_first=newest_first)
+    rows = fits.select("*", per_horizon.alias("horizon", "prediction"))
+    return rows.select("series", "horizon", "as_of", "latest_rate", "n", "length_scale", "alpha", "prediction")
+
+
+def raw_backward_forecast(windows: DataFrame) -> DataFrame:
+    """``fitted_forecast`` for dashboards built on uncentred rates with the newest tick first.
+
+    Horizons 1, 5 and 10 stand for positions n, n + 5 and n + 10 there, which lie before the oldest tick.
+    """
+    rows = fitted_forecast(windows, list(BACKWARD_HORIZONS), centred=False, newest_first=True)
+    return rows.withColumn("horizon", look_up(BACKWARD_HORIZONS, F.col("horizon")).cast("bigint"))
 
 
 def score_candidates(windows: DataFrame, candidates: Candidates) -> DataFrame:

@@ -35,8 +35,13 @@ def check_json(rows: DataFrame, column: str) -> DataFrame:
 
 def lake_lines(responses: DataFrame) -> DataFrame:
     """Each successful response whose body is JSON of any shape, as one ``line_text`` with its ``landed_at``."""
-    accepted = check_json(ok_responses(responses), "body").where("is_json")
-    return accepted.select(F.col("fetched_at").alias("landed_at"), one_line(F.col("body")).alias("line_text"))
+    return json_lines(check_json(ok_responses(responses), "body"))
+
+
+def json_lines(checked: DataFrame) -> DataFrame:
+    """As ``lake_lines``, for successful responses that ``check_json`` has already looked at."""
+    line = one_line(F.col("body")).alias("line_text")
+    return checked.where("is_json").select(F.col("fetched_at").alias("landed_at"), line)
 
 
 def with_calendar(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +64,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parse_quotes(records, payload_text(F.col("payload")))
 
 
+def parse_for_quarantine(records: DataFrame) -> DataFrame:
+    """``parse_records``, keeping ``payload`` only where something is wrong, so that the result is cheap to cache."""
+    quotes = parse_records(records).drop("updated")
+    return quotes.withColumn("payload", F.when(quote_outcome() != OK, F.col("payload")))
+
+
 def extract_rates(quotes: DataFrame, currencies: Sequence[str] | None = None) -> DataFrame:
     """One row for each entry of a parsed quote, with its ``series`` and ``rate``; optionally only some currencies."""
     entries = quotes.select("*", F.inline("entries")).drop("entries")

@@ -27,13 +27,28 @@ class IntegrityError(ValueError):
     """Stored tables have a repeated key, or a row without its parent."""
 
 
-def normalize_lake(spark: SparkSession, lake_path: str, table_path: str, quarantine_path: str) -> dict[str, int]:
-    """Rebuild the tick table from every line of the lake. Returns the number of rejects by reason."""
+def normalize_lake(
+    spark: SparkSession, lake_path: str, table_path: str, quarantine_path: str, currencies: Sequence[str] | None = None
+) -> dict[str, int]:
+    """Rebuild the tick table from every line of the lake, for all or some ``currencies``. Counts rejects by reason."""
     with cached(parse_lines(lake.read_lines(spark, lake_path))) as quotes:
-        tick_table(spark, table_path).replace(normalize.with_calendar(normalize.quote_ticks(quotes)))
+        ticks = normalize.quote_ticks(quotes, currencies=currencies)
+        tick_table(spark, table_path).replace(normalize.with_calendar(ticks))
         return set_aside(normalize.quote_rejects(quotes, keep=["line_text"]), quarantine_path)
 
 
+def lake_census(spark: SparkSession, lake_path: str) -> DataFrame:
+    """For each hour folder of the lake: its lines, its good quotes, their ticks and the span of their times."""
+    quotes = normalize.parse_quotes(lake.read_lake(spark, lake_path), "line_text")
+    return quotes.groupBy(F.col("landed_hour").alias("hour_start")).agg(
+        F.count("*").alias("n_lines"),
+        F.count("ts").alias("n_good"),
+        F.sum(normalize.tick_count()).alias("n_ticks"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def quarantine_lines(lake_lines: DataFrame, quarantine_path: str) -> dict[str, int]:
     """Store every numbered lake line, or entry of one, that cannot become a tick. Returns the counts by reason."""
     rejects = normalize.quote_rejects(parse_lines(lake_lines), keep=["line_id", "line_text"])

@@ -1,18 +1,21 @@
 """Jobs that turn the tick table into published views."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.operators import backtest, summaries
 from rateloom.operators.candidates import Candidates, load_candidates
 from rateloom.operators.forecast import forecast
 from rateloom.operators.normalize import finite_ticks
-from rateloom.operators.recent import DAY_TICKS, VIEW_HOURS, WEEK_TICKS, latest_windows, window_rows
+from rateloom.operators.recent import DAY_TICKS, WEEK_TICKS, latest_hours, latest_windows, window_rows
 from rateloom.operators.rolling import Scope
 from rateloom.operators.views import last_ticks, recent_means
 from rateloom.plans.normalize import normalize_lake
-from rateloom.schemas import KERNEL_CANDIDATES, TICKS
+from rateloom.schemas import KERNEL_CANDIDATES
 from rateloom.session import cached
 from rateloom.sources.inputs import read_parquet
+from rateloom.sources.tables import read_ticks
 from rateloom.sources.views import ViewStore
 
 
@@ -20,25 +23,32 @@ def publish_daily(ticks: DataFrame, views: ViewStore) -> None:
     views.publish("daily", summaries.daily_stats(ticks))
 
 
-def publish_high_low(ticks: DataFrame, views: ViewStore) -> None:
-    """Publish ``daily`` over all history and ``hourly`` for each series' newest 24 non-empty hours."""
-    publish_daily(ticks, views)
-    views.publish("hourly", summaries.hourly_stats(ticks, newest=VIEW_HOURS))
+def publish_high_low(hours: DataFrame, views: ViewStore) -> None:
+    """From ``hourly_stats``, publish ``daily`` over all history and ``hourly`` for each series' newest 24 hours."""
+    views.publish("daily", summaries.days_of_hours(hours))
+    views.publish("hourly", latest_hours(hours))
 
 
-def publish_rolling(ticks: DataFrame, views: ViewStore, scope: Scope = "series", fan_out: bool = False) -> None:
+def publish_rolling(
+    ticks: DataFrame, views: ViewStore, scope: Scope = "series", fan_out: bool = False, hours: DataFrame | None = None
+) -> None:
     """Publish ``last_week`` and ``last_day``: the newest 10,080 and 1,440 ticks with their rolling means."""
-    views.publish("last_week", recent_means(ticks, WEEK_TICKS, scope, fan_out))
+    views.publish("last_week", recent_means(ticks, WEEK_TICKS, scope, fan_out, hours=hours))
     views.publish("last_day", last_ticks(views.load("last_week"), DAY_TICKS))
 
 
 def publish_batch_views(
     spark: SparkSession, table_path: str, views_path: str, scope: Scope = "series", fan_out: bool = False
 ) -> None:
-    """Replace the four batch views with those of the tick table. See ``recent_means`` for ``scope`` and ``fan_out``."""
-    ticks, views = finite_ticks(read_parquet(spark, table_path, TICKS)), ViewStore(spark, views_path)
-    publish_high_low(ticks, views)
-    publish_rolling(ticks, views, scope, fan_out)
+    """Replace the four batch views with those of the tick table. See ``recent_means`` for ``scope`` and ``fan_out``.
+
+    The table is scanned twice: for the hourly statistics, which also tell where each series' last week begins, and for
+    the ticks of that week.
+    """
+    ticks, views = finite_ticks(read_ticks(spark, table_path)), ViewStore(spark, views_path)
+    with cached(summaries.hourly_stats(ticks)) as hours:
+        publish_high_low(hours, views)
+        publish_rolling(ticks, views, scope, fan_out, hours)
 
 
 def nightly_refresh(
@@ -49,9 +59,10 @@ def nightly_refresh(
     views_path: str,
     scope: Scope = "series",
     fan_out: bool = False,
+    currencies: Sequence[str] | None = None,
 ) -> None:
     """The night run: rebuild the tick table from the lake, then the batch views from the table."""
-    normalize_lake(spark, lake_path, table_path, quarantine_path)
+    normalize_lake(spark, lake_path, table_path, quarantine_path, currencies)
     publish_batch_views(spark, table_path, views_path, scope, fan_out)
 
 
@@ -71,4 +82,4 @@ def publish_best_models(ticks: DataFrame, candidates: Candidates, views: ViewSto
 def select_models(spark: SparkSession, table_path: str, candidates_path: str, views_path: str) -> None:
     """``publish_best_models`` for a stored tick table and a stored table of candidates."""
     candidates = load_candidates(read_parquet(spark, candidates_path, KERNEL_CANDIDATES))
-    publish_best_models(read_parquet(spark, table_path, TICKS), candidates, ViewStore(spark, views_path))
+    publish_best_models(read_ticks(spark, table_path), candidates, ViewStore(spark, views_path))

@@ -1,5 +1,8 @@
 """Jobs that bring stored tables up to date with new and late ticks, rewriting only the dates concerned."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from rateloom.plans.normalize import parse_lines, set_aside
 from rateloom.schemas import TICK_KEY, TICK_TABLE, TICKS
 from rateloom.session import cached, lookup_table, materialize
 from rateloom.sources.tables import DatedTable, dates_of
+from rateloom.sources.views import ViewStore
 
 _DATED_TICKS = f"{TICKS}, date date"
 _DATED_FEATURES = f"{TICKS}, rolling_mean double, rolling_std double, target double, date date"
@@ -90,9 +94,11 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = DatedTable(spark, path, _DATED_FEATURES)
+        self._summaries = ViewStore(spark, f"{path}/_summaries")
 
     def rebuild(self, ticks: DataFrame) -> None:
         self.table.replace(rolling.feature_table(ticks, distinct=True).withColumn("date", utc_date("ts")))
+        self._summaries.publish("day_counts", self._day_counts())
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Upsert the rows that the delivery's new ticks create or affect, and return them with ``is_new``."""
@@ -100,13 +106,19 @@ class FeatureStore:
         offered = delivery.select(*TICK_KEY, utc_date("ts").alias("date"))
         changes = materialize(rolling.changed_features(self._around(offered), offered))
         self.table.upsert(changes.drop("is_new").withColumn("date", utc_date("ts")), TICK_KEY)
+        self._summaries.upsert("day_counts", self._day_counts(dates_of(offered)), ["date"])
         return changes
 
+    def _day_counts(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The ticks of each series on each date. Deliveries consult these instead of the whole table."""
+        return self.table.read(dates).groupBy("series", "date").agg(F.count("*").alias("n"))
+
     def _around(self, offered: DataFrame) -> DataFrame:
         """The stored ticks of each series' offered days, and of as many days around them as a full frame can reach."""
-        flagged = self.table.read().select("series", "date", F.lit(False).alias("offered"))
-        counts = flagged.union(offered.select("series", "date", F.lit(True))).groupBy("series", "date")
-        days = counts.agg(F.count_if(~F.col("offered")).alias("n"), F.bool_or("offered").alias("offered"))
+        if not self._summaries.is_published("day_counts"):
+            self._summaries.publish("day_counts", self._day_counts())
+        counts = self._summaries.load("day_counts").union(offered.select("series", "date", F.lit(0)))
+        days = counts.groupBy("series", "date").agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("offered"))
         within_reach = F.col("offered")
         for order in (F.asc("date"), F.desc("date")):
             along = Window.partitionBy("series").orderBy(order)

@@ -14,6 +14,7 @@ from rateloom.sources.views import UnknownViewError, ViewStore
 
 HIGH_LOW_VIEWS = ("daily", "hourly")
 ROLLING_VIEWS = ("last_week", "last_day")
+CHART_VIEWS = (*HIGH_LOW_VIEWS, *ROLLING_VIEWS, "window")
 
 _RATES = ("mean_rate", "max_rate", "min_rate")
 
@@ -45,11 +46,36 @@ def rolling_page(views: ViewStore, names: Sequence[str] = ROLLING_VIEWS) -> Data
     return stack_views(_load(views, names, ROLLING_VIEWS)).select("view_name", "series", "ts", "rate", "rolling_mean")
 
 
+def chart_page(views: ViewStore, name: str, series: str | None = None) -> DataFrame:
+    """One view, or one series of it, oldest first, in a layout that every chart shares. No other view is loaded.
+
+    ``ts`` is a tick's time or a period's start, and ``mean_rate`` the rolling or the period's mean. What the view does
+    not have is null.
+    """
+    view = of_series(_load(views, [name], CHART_VIEWS)[name], series)
+    if name in HIGH_LOW_VIEWS:
+        view = periods_from_now(_by_start(view, "ts"), ["ts"])
+    elif name in ROLLING_VIEWS:
+        view = view.withColumns({"periods_from_now": -F.col("age"), "mean_rate": F.col("rolling_mean")})
+    absent = {column: F.lit(None).cast("double") for column in ("rate", *_RATES) if column not in view.columns}
+    page = view.withColumns({"view_name": F.lit(name), **absent})
+    return chronological(page.select("view_name", "series", "periods_from_now", "ts", "rate", *_RATES))
+
+
+def of_series(page: DataFrame, series: str | None) -> DataFrame:
+    return page if series is None else page.where(F.col("series") == series)
+
+
 def projections_page(views: ViewStore, now: datetime | None = None) -> DataFrame:
-    """The current projections with labelled horizons, beside the newest tick of the current window."""
-    labelled = projection_table(views.load("projections").select("series", "horizon", "prediction"), now)
-    page = labelled.join(_newest_tick(views), "series")
-    return page.select("series", "label", "generated_at", "as_of", "latest_rate", "prediction")
+    """The current projections with labelled horizons, each beside the tick that it was made from.
+
+    A cycle publishes the window before its model runs. Meanwhile ``is_current`` is false for the older forecast.
+    """
+    labelled = projection_table(views.load("projections"), now)
+    newest = views.load("window").where(F.col("periods_from_now") == 0).select("series", "ts", "rate")
+    is_current = (F.col("as_of") == F.col("ts")) & (F.col("latest_rate") == F.col("rate"))
+    page = labelled.join(newest, "series").withColumn("is_current", is_current)
+    return page.select("series", "label", "generated_at", "as_of", "latest_rate", "prediction", "is_current")
 
 
 def window_page(views: ViewStore) -> DataFrame:
@@ -72,8 +98,8 @@ def overview(views: ViewStore) -> DataFrame:
         F.max("date").alias("last_date"),
         *(F.max_by(name, "date").alias(name) for name in _RATES),
     )
-    next_rate = views.load("projections").where(F.col("horizon") == 1).select("series", "prediction")
-    return batch.join(_newest_tick(views), "series", "full").join(next_rate, "series", "left")
+    live = views.load("projections").where(F.col("horizon") == 1)
+    return batch.join(live.select("series", "as_of", "latest_rate", "prediction"), "series", "full")
 
 
 def extreme_times(ticks: DatedTable, views: ViewStore, first: date, last: date) -> DataFrame:
@@ -95,8 +121,3 @@ def _load(views: ViewStore, names: Sequence[str], known: Sequence[str]) -> dict[
 def _by_start(periods: DataFrame, name: str) -> DataFrame:
     start = start_of("date", F.col("hour") if "hour" in periods.columns else 0)
     return periods.select("series", start.alias(name), *_RATES)
-
-
-def _newest_tick(views: ViewStore) -> DataFrame:
-    newest = views.load("window").where(F.col("periods_from_now") == 0)
-    return newest.select("series", F.col("ts").alias("as_of"), F.col("rate").alias("latest_rate"))

@@ -1,30 +1,38 @@
 """The streaming jobs, each run until it has worked off its input table."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.functions.quotes import updated_text
-from rateloom.operators.forecast import fitted_forecast, forecast
-from rateloom.plans.publish import publish_best_models
-from rateloom.plans.serve import projections_page
+from rateloom.operators.forecast import fitted_forecast, forecast, raw_backward_forecast
+from rateloom.operators.views import projection_table
+from rateloom.plans.normalize import lake_census
+from rateloom.plans.publish import nightly_refresh, publish_best_models
+from rateloom.plans.serve import chart_page, projections_page
 from rateloom.plans.system import run_system
 from rateloom.queries.common import (
     AGE,
     CALENDAR,
+    LAKE_TICKS,
     LIVE_UNIQUE,
     RATES,
     RECORD_QUOTES,
     RECORD_TICKS,
     TICK_COUNT,
     candidate_kernels,
+    features_of,
+    quotes_of,
+    scratch_lake,
     scratch_views,
     stored_ticks,
 )
 from rateloom.schemas import TICKS
 from rateloom.session import scratch_folder
 from rateloom.sources import lake
+from rateloom.sources.folders import merge_small_files
 from rateloom.sources.inputs import read_parquet, read_table, stream_table
 from rateloom.sources.replay import deliveries
 from rateloom.sources.views import ViewStore
@@ -32,6 +40,10 @@ from rateloom.streaming import accuracy, forecasts, quotes, ticks
 from rateloom.streaming.runner import Run
 from rateloom.streaming.sessions import FeedSessions
 
+logger = logging.getLogger(__name__)
+
+CONSUMER_START = datetime(2024, 2, 29, tzinfo=UTC)
+
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each successful JSON response to both the lake and the live channel, and list the lines of both."""
@@ -61,6 +73,27 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quotes(spark, data_dir).groupBy("sink", "updated").agg(F.count("*").alias("n_lines"))
 
 
+_OLD_AND_NEW_LINES = """(
+    SELECT landed_at, line_text FROM lake_lines
+    UNION ALL SELECT fetched_at, body FROM responses WHERE status = 200 AND json_valid(body))"""
+
+COMPACT_LAKE_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(epoch_us(landed_at))) AS hour_start, count(*) AS n_lines, count(ts) AS n_good,
+       sum({TICK_COUNT})::BIGINT AS n_ticks, min(ts) AS first_ts, max(ts) AS last_ts
+FROM {quotes_of(_OLD_AND_NEW_LINES, "line_text")} GROUP BY ALL"""
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the responses into a lake of delivered files, merge its small files, and count what each hour holds."""
+    root = scratch_folder(spark, "upkeep")
+    lake.append_deliveries(read_table(spark, data_dir, "lake_lines"), f"{root}/lake")
+    responses = stream_table(spark, data_dir, "responses")
+    quotes.ingest(responses, f"{root}/lake", f"{root}/channel", f"{root}/not_json", _fresh_run(spark))
+    for folder in merge_small_files(spark, f"{root}/lake").toLocalIterator():
+        logger.info("Merged %s", folder.asDict())
+    return lake_census(spark, f"{root}/lake")
+
+
 STREAM_NORMALIZE_SQL = f"SELECT DISTINCT sequence_no, series, ts, {CALENDAR}, rate FROM {RECORD_TICKS}"
 
 
@@ -110,13 +143,13 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table, TICKS)
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bounded(spark: SparkSession, data_dir: str, parts: int = 12) -> DataFrame:
     """Each live tick once with bounded state, at the price of ticks over an hour late.
 
     Only a stream that advances can forget, so the table is delivered in order of arrival, with a restart between parts.
     """
     root, run = scratch_folder(spark, "bounded"), _fresh_run(spark)
-    for stream in deliveries(read_table(spark, data_dir, "live_ticks"), "arrived_at", f"{root}/inbox", count=2):
+    for stream in deliveries(read_table(spark, data_dir, "live_ticks"), "arrived_at", f"{root}/inbox", parts):
         ticks.deduplicate(stream, f"{root}/ticks", run, lateness="1 hour")
     return read_parquet(spark, f"{root}/ticks", TICKS)
 
@@ -175,19 +208,52 @@ def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each series' kernel to its live window every cycle, and forecast with it."""
-    return _live_views(spark, data_dir, fitted_forecast).load("projections")
+    return _live_views(spark, data_dir, fitted_forecast).load("projections").drop("latest_rate")
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the window and the default kernel's projections every cycle, and load both as the page does."""
-    return projections_page(_live_views(spark, data_dir, forecast)).drop("generated_at")
+    return projections_page(_live_views(spark, data_dir, forecast)).drop("generated_at", "is_current")
 
 
-def live_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 2, 29, tzinfo=UTC)) -> DataFrame:
+def live_forecast(spark: SparkSession, data_dir: str, start: datetime = CONSUMER_START) -> DataFrame:
     """The consumer: replay the quote stream from an hour before ``start``, keep windows, refit and publish."""
     views, records = scratch_views(spark), stream_table(spark, data_dir, "stream_records")
     forecasts.consume(records, start, views, scratch_folder(spark, "rejects"), _fresh_run(spark))
-    return views.load("projections")
+    return views.load("projections").drop("latest_rate")
+
+
+def live_forecast_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path with the kernel refitted to uncentred rates, newest tick first, and its labelled projections."""
+    projections = projection_table(_live_views(spark, data_dir, raw_backward_forecast).load("projections"))
+    return projections.select("series", "label", "as_of", "n", "length_scale", "alpha", "prediction")
+
+
+_USD_TICKS = f"(SELECT series, ts, rate FROM {LAKE_TICKS} WHERE series = 'USD')"
+
+CURRENCY_PAGES_SQL = f"""
+SELECT 'daily' AS view_name, series, 1 - row_number() OVER (ORDER BY day DESC) AS periods_from_now, day AS ts,
+       NULL AS rate, {RATES}
+FROM (SELECT *, date_trunc('day', ts) AS day FROM {_USD_TICKS}) GROUP BY series, day
+UNION ALL
+SELECT 'last_day', series, place - max(place) OVER () AS back, ts, rate, rolling_mean, NULL, NULL
+FROM {features_of(_USD_TICKS)} QUALIFY back > -1440
+UNION ALL
+SELECT 'window', series, -{AGE} AS back, ts, rate, NULL, NULL, NULL
+FROM (SELECT DISTINCT series, ts, rate FROM {RECORD_TICKS}
+      WHERE series = 'USD' AND make_timestamp(epoch_us(arrived_at)) >= '2024-02-28 23:00:00')
+QUALIFY back > -60"""
+
+
+def currency_pages(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
+    """Run the night job and the consumer for one currency, and load its daily, last-day and live-window pages."""
+    root, views = scratch_folder(spark, "currency"), scratch_views(spark)
+    locations = scratch_lake(spark, data_dir), f"{root}/ticks", f"{root}/bad_lines", views.root
+    nightly_refresh(spark, *locations, currencies=[currency])
+    records = stream_table(spark, data_dir, "stream_records")
+    forecasts.consume(records, CONSUMER_START, views, f"{root}/bad_records", _fresh_run(spark), [currency])
+    daily, last_day, window = (chart_page(views, name, currency) for name in ("daily", "last_day", "window"))
+    return daily.union(last_day).union(window)
 
 
 def stream_selected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

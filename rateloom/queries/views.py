@@ -20,7 +20,7 @@ from rateloom.queries.common import (
     stored_ticks,
 )
 from rateloom.queries.summaries import DAILY_STATS_SQL, HOURLY_STATS_SQL
-from rateloom.session import scratch_folder
+from rateloom.session import materialize, scratch_folder
 from rateloom.sources.inputs import table_path
 
 # Rolling means that restart each hour and are joined to the rates on time, for dashboards built on that layout.
@@ -82,7 +82,7 @@ SERVE_HIGH_LOW_SQL = _periods_of(STORED)
 def serve_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high/low page: the published daily and hourly views, numbered back from the newest period."""
     store = scratch_views(spark)
-    publish.publish_high_low(stored_ticks(spark, data_dir), store)
+    publish.publish_high_low(materialize(summaries.hourly_stats(stored_ticks(spark, data_dir))), store)
     return serve.high_low_page(store)
 
 
@@ -100,7 +100,7 @@ def serve_projections(spark: SparkSession, data_dir: str, now: datetime | None =
     """The projection page: the published projections and window, with labelled horizons and the current time."""
     store = scratch_views(spark)
     publish.publish_projections(live_ticks(spark, data_dir), store)
-    return serve.projections_page(store, now)
+    return serve.projections_page(store, now).drop("is_current")
 
 
 PUBLISH_VIEWS_SQL = f"""

@@ -1,32 +1,53 @@
-"""The raw lake: append-only text files of one quote a line, in year/month/day/hour folders by UTC time of landing."""
+"""The raw lake: append-only text files of one quote a line, in year/month/day/hour folders by UTC time of landing.
+
+Batch jobs, the ingest stream and outside delivery services may all add to the same lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateloom import files
 from rateloom.functions.clock import calendar_parts, start_of
-from rateloom.sources.inputs import read_text
+from rateloom.sources.folders import read_tree
 
 FOLDERS = ("year", "month", "day", "hour")
 
-
-def lake_layout(lines: DataFrame) -> DataFrame:
-    """``line_text`` with the folder columns of its ``landed_at``, ready for a batch or a streaming text writer."""
-    parts = calendar_parts("landed_at")
-    padded = (F.lpad(parts[name].cast("string"), 2, "0").alias(name) for name in FOLDERS[1:])
-    return lines.select("line_text", F.year(parts["date"]).cast("string").alias("year"), *padded)
+_HOUR_FOLDER = "".join(rf"/(?:{name}=)?(\d+)" for name in FOLDERS) + "/[^/]+$"
 
 
 def append_to_lake(lines: DataFrame, lake: str) -> None:
-    lake_layout(lines).hint("rebalance", *FOLDERS).write.mode("append").partitionBy(*FOLDERS).text(lake)
+    """Add each ``line_text`` to the folder of its ``landed_at``, in as few files as their size allows."""
+    _with_folders(lines).drop("landed_at").write.mode("append").partitionBy(*FOLDERS).text(lake)
+
+
+def append_deliveries(lines: DataFrame, lake: str) -> None:
+    """As ``append_to_lake``, with files of their own for each ``landed_at``, the way a delivery service leaves them."""
+
+    def in_hour_folder(name: str) -> str:
+        *folders, delivery, file_name = name.split("/")
+        return "/".join([lake, *folders, f"{delivery.partition('=')[2]}-{file_name}"])
+
+    stamped = _with_folders(lines).withColumn("landed_at", F.unix_micros("landed_at"))
+    with files.staging_folder(lines.sparkSession, lake) as staged:
+        stamped.write.partitionBy(*FOLDERS, "landed_at").text(staged)
+        files.move_files(lines.sparkSession, staged, in_hour_folder)
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    """Every line as ``line_text``, with its folder's hour as ``landed_hour``."""
-    lines = read_text(spark, lake, FOLDERS)
-    year, month, day, hour = (F.col(name).cast("int") for name in FOLDERS)
-    return lines.select(start_of(F.make_date(year, month, day), hour).alias("landed_hour"), "line_text")
+    """Every line as ``line_text``, with its folder's hour as ``landed_hour``; null outside the hour folders."""
+    path = F.col("_metadata.file_path")
+    year, month, day, hour = (F.regexp_extract(path, _HOUR_FOLDER, group).try_cast("int") for group in (1, 2, 3, 4))
+    landed_hour = start_of(F.make_date(year, month, day), hour)
+    return read_tree(spark, lake, "text").select(landed_hour.alias("landed_hour"), "line_text")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line under a folder tree of any layout, such as the bare ``2024/03/01/00`` that delivery services write."""
-    return spark.read.schema("line_text string").text(root, lineSep="\n", recursiveFileLookup=True).select("line_text")
+    return read_tree(spark, root, "text")
+
+
+def _with_folders(lines: DataFrame) -> DataFrame:
+    parts = calendar_parts("landed_at")
+    padded = (F.lpad(parts[name].cast("string"), 2, "0").alias(name) for name in FOLDERS[1:])
+    laid_out = lines.select("line_text", "landed_at", F.year(parts["date"]).cast("string").alias("year"), *padded)
+    return laid_out.hint("rebalance", *FOLDERS)

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateloom import files
 from rateloom.sources.inputs import stream_parquet
 from rateloom.sources.tables import write_parquet
 
@@ -17,7 +18,9 @@ def deliveries(rows: DataFrame, time_column: str, inbox: str, count: int) -> Ite
     micros = F.unix_micros(time_column)
     first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
     span = (last - first) // count + 1
-    for start in range(first, first + count * span, span):
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, start + span - 1))
-        write_parquet(rows.where(F.col(time_column).between(*bounds)), inbox, "append")
-        yield stream_parquet(rows.sparkSession, inbox, rows.schema.toDDL())
+    numbered = rows.withColumn("delivery", F.floor((micros - first) / span)).hint("rebalance", "delivery")
+    with files.staging_folder(rows.sparkSession, inbox) as staged:
+        write_parquet(numbered, staged, partition_by=["delivery"])
+        for delivery in range(count):
+            files.move_files(rows.sparkSession, f"{staged}/delivery={delivery}", f"{inbox}/{delivery}-{{}}".format)
+            yield stream_parquet(rows.sparkSession, inbox, rows.schema.toDDL())

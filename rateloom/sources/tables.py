@@ -1,6 +1,7 @@
 """Plain Parquet tables, written so that a job that is stopped and run again ends with the same rows."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateloom import files
-from rateloom.schemas import TICK_TABLE
+from rateloom.schemas import TICK_TABLE, TICKS
 from rateloom.session import PARQUET_SETTINGS, default_settings
+from rateloom.sources.folders import SMALL_FILE_BYTES, append_once, finish_merge
 from rateloom.sources.inputs import no_rows, read_parquet
 
 # Ticks compress so well that a row group of the default size holds tens of millions, all for one reading task.
 _ROW_GROUPS = {"parquet.block.row.count.limit": "1000000"}
 
+# A date is worth compacting once it has this many files, unless they are large.
+_MANY_FILES = 16
+
 
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options: str
@@ -47,12 +52,34 @@ class DatedTable:
         return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self.path, "overwrite", partitionOverwriteMode="static")
+        """Replace the whole table. No old file is touched before all new ones are written."""
+        self.recover()
+        old = self._files()
+        self._write(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        for folder in {folder for folder, _ in old and old & self._files()}:
+            write_parquet(no_rows(self.spark, self.schema).drop("date"), f"{self.path}/{folder}")
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._write(rows, self.path, "append")
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a stream's micro-batch, once however often it runs."""
+        self.recover()
+        append_once(rows, self.path, batch_id, lambda batch, folder: self._write(batch, folder, "append"))
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the dates that appends have left in many small files, passing their rows through ``condense``."""
+        self.recover()
+        parts = Counter(folder for folder, _ in self._files())
+        scattered = [
+            date.fromisoformat(folder.removeprefix("date="))
+            for folder, count in parts.items()
+            if count >= _MANY_FILES + files.size_in_bytes(self.spark, f"{self.path}/{folder}") // SMALL_FILE_BYTES
+        ]
+        if scattered:
+            self.replace_dates(condense(self.read(scattered)))
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that ``rows`` cover, which may be computed from this table.
 
@@ -75,11 +102,16 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a ``replace_dates`` that was interrupted. A job calls this before it reads what it will rewrite."""
-        if files.exists(self.spark, self._swap_marker) and files.size_in_bytes(self.spark, self._swap_marker):
+        finish_merge(self.spark, self.path)
+        if files.read_marker(self.spark, self._swap_marker):
             rows = read_parquet(self.spark, self._pending, self.schema)
             write_parquet(rows, self.path, partition_by=["date"], partitionOverwriteMode="dynamic")
             files.write_marker(self.spark, self._swap_marker, "")
 
+    def _files(self) -> set[tuple[str, str]]:
+        """The date folder and the name of each data file."""
+        return {tuple(path.split("/")[-2:]) for path in files.matching(self.spark, f"{self.path}/date=*/[!_.]*")}
+
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending/dates"
@@ -99,9 +131,15 @@ def tick_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, TICK_TABLE)
 
 
+def read_ticks(spark: SparkSession, path: str) -> DataFrame:
+    """The ticks of a Parquet table with or without date folders. A missing table is an error."""
+    finish_merge(spark, path)
+    return read_parquet(spark, path, TICKS)
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that a stream extends by one folder per micro-batch. A batch that runs again replaces its own folder.
+    """A folder that a stream extends by each micro-batch, once. ``folders.merge_small_files`` compacts it.
 
     Batch numbers come from the checkpoint, so a stream with a new checkpoint needs a new log.
     """
@@ -111,7 +149,7 @@ class BatchLog:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows, f"{self.path}/batch_id={batch_id}")
+        append_once(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, batch_id, write_parquet)
 
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
@@ -119,4 +157,5 @@ class BatchLog:
 
 
 def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    finish_merge(spark, path)
     return read_parquet(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)

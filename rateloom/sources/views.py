@@ -9,7 +9,9 @@ from rateloom import files
 from rateloom.sources.tables import write_parquet
 
 _VERSION_MARKER = "_VERSION_"
-_SLOTS = 2
+
+KEPT_VERSIONS_SETTING = "spark.rateloom.keptVersions"
+DEFAULT_KEPT_VERSIONS = 10
 
 
 class UnknownViewError(ValueError):
@@ -20,8 +22,9 @@ class UnknownViewError(ValueError):
 class ViewStore:
     """Named Parquet results under one root, with one writer per view.
 
-    A view alternates between two folders. Each version is written to the one not in use and marked when it is complete,
-    so a reader always finds a whole version, even while a job is publishing or after one has failed.
+    Each version is written to a folder of its own and marked when it is complete, so a reader always finds a whole one,
+    even while a job is publishing or after one has failed. The newest ``spark.rateloom.keptVersions`` stay readable;
+    after that the oldest one's folder is used again.
     """
 
     spark: SparkSession
@@ -29,9 +32,13 @@ class ViewStore:
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Replace the view. ``rows`` may be computed from its current version."""
-        version = self._version(name) + 1
-        write_parquet(rows, self._folder(name, version))
-        files.write_marker(self.spark, f"{self._folder(name, version)}/{_VERSION_MARKER}{version}")
+        folders = self._folders(name)
+        version = max(folders, default=0) + 1
+        kept = max(2, int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))))
+        free = (slot for number in range(kept) if (slot := f"slot{number}") not in folders.values())
+        folder = f"{self.root}/{name}/{next(free, None) or folders[min(folders)]}"
+        write_parquet(rows, folder)
+        files.write_marker(self.spark, f"{folder}/{_VERSION_MARKER}{version}")
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace all rows that share a key with ``changes`` and keep the rest. Doing it twice changes nothing.
@@ -44,25 +51,21 @@ class ViewStore:
         self.publish(name, changes)
 
     def is_published(self, name: str) -> bool:
-        return self._version(name) > 0
+        return bool(self._folders(name))
 
     def load(self, name: str) -> DataFrame:
-        version = self._version(name)
-        if not version:
+        if not (folders := self._folders(name)):
             raise UnknownViewError(f"No view named {name!r} is published under {self.root}.")
-        return self.spark.read.parquet(self._folder(name, version))
+        return self.spark.read.parquet(f"{self.root}/{name}/{folders[max(folders)]}")
 
     def register(self, *names: str) -> None:
         """Make the current version of each view available to SQL under its name."""
         for name in names:
             self.load(name).createOrReplaceTempView(name)
 
-    def _folder(self, name: str, version: int) -> str:
+    def _folders(self, name: str) -> dict[int, str]:
+        """The folder of each complete version."""
         if not name.isidentifier():
             raise UnknownViewError(f"{name!r} is not a valid view name.")
-        return f"{self.root}/{name}/slot{version % _SLOTS}"
-
-    def _version(self, name: str) -> int:
-        folders = (self._folder(name, slot) for slot in range(_SLOTS))
-        markers = (marker for folder in folders for marker in files.names_in(self.spark, folder, _VERSION_MARKER))
-        return max((int(marker.removeprefix(_VERSION_MARKER)) for marker in markers), default=0)
+        markers = files.matching(self.spark, f"{self.root}/{name}/slot*/{_VERSION_MARKER}*")
+        return {int(path.rpartition(_VERSION_MARKER)[2]): path.split("/")[-2] for path in markers}

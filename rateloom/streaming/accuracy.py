@@ -1,6 +1,6 @@
 """The record of what the live path forecast, and of how those forecasts fared."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import HOUR, MINUTE, period_number, period_start, utc_date
@@ -9,9 +9,9 @@ from rateloom.operators.arrivals import CYCLE_FORECASTS, cycle_forecasts
 from rateloom.operators.normalize import finite_ticks
 from rateloom.operators.recent import WINDOW_TICKS
 from rateloom.session import cached
-from rateloom.sources.tables import BatchLog, DatedTable, dates_of
+from rateloom.sources.tables import BatchLog, DatedTable
 from rateloom.sources.views import ViewStore
-from rateloom.streaming.runner import Report, Run, update_sink
+from rateloom.streaming.runner import COMPACT_EVERY, Report, Run, update_sink
 from rateloom.streaming.windows import is_carried, with_opening_windows
 
 # A ledger row is either a truth or a forecast, which has cycle_start, horizon and prediction.
@@ -19,8 +19,9 @@ _LEDGER = (
     "series string, hour bigint, minute timestamp, truth struct<ts: timestamp, rate: double>, "
     "cycle_start timestamp, horizon bigint, prediction double, batch_id bigint, date date"
 )
-_HOURLY_ERRORS = "series string, hour bigint, horizon bigint, n bigint, squares double, date date"
-_HOUR_KEY = ["series", "hour"]
+
+# Squared errors are added up apart for each stretch of this many powers of two.
+_MAGNITUDE_BITS = 8
 
 
 class ForecastHistory:
@@ -46,13 +47,13 @@ class AccuracyMonitor:
     """RMSE of the issued projections against the rates that then came. Micro-batches must follow ``arrived_at``.
 
     An append-only ledger files each forecast under the minute it is due, and each minute's last tick as its truth. A
-    late tick can change a truth at any time, so each cycle scores the hours it touched afresh instead of adding to
-    totals. Entries that are appended twice count once.
+    late tick can change a truth at any time. So a cycle scores the minutes it touches, with and without its own
+    entries, and adds the difference to running totals: its cost follows its input, not the history. Totals are kept by
+    order of magnitude, so that taking a huge error back leaves no rounding trace among the small ones.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._ledger = DatedTable(spark, f"{root}/ledger", _LEDGER)
-        self._hourly = DatedTable(spark, f"{root}/hourly", _HOURLY_ERRORS)
         self._views = ViewStore(spark, root)
 
     def run(self, ticks: DataFrame, run: Run) -> Report:
@@ -65,14 +66,31 @@ class AccuracyMonitor:
     def _update(self, arrivals: DataFrame, batch_id: int) -> None:
         filing = {"batch_id": F.lit(batch_id).cast("bigint"), "hour": period_number("minute", HOUR)}
         with cached(_ledger_entries(arrivals).withColumns({**filing, "date": utc_date("minute")})) as entries:
-            self._ledger.append(entries)
-            touched = entries.select(*_HOUR_KEY).distinct()
-            affected = self._ledger.read(dates_of(entries)).join(touched, _HOUR_KEY, "left_semi")
-            with cached(_hourly_errors(affected)) as errors:
-                self._hourly.upsert(errors, _HOUR_KEY)
-        scored = self._hourly.read().where(F.col("n") > 0).groupBy("series", "horizon")
+            self._ledger.append_batch(entries, batch_id)
+            self._add_to_totals(_score_changes(self._touched_by(entries), batch_id), batch_id)
+        scored = self._views.load("totals").where(F.col("n") > 0).groupBy("series", "horizon")
         rmse = F.sqrt(F.sum("squares") / F.sum("n"))
         self._views.publish("forecast_errors", scored.agg(F.sum("n").alias("n_scored"), rmse.alias("rmse")))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self._ledger.compact()
+
+    def _touched_by(self, entries: DataFrame) -> DataFrame:
+        """The ledger's rows for the minutes of ``entries``. As literals their hours prune folders and files."""
+        hours = dict(entries.select("hour", "date").distinct().collect())
+        nearby = self._ledger.read(list(set(hours.values()))).where(F.col("hour").isin(list(hours)))
+        return nearby.join(entries.select("series", "minute").distinct(), ["series", "minute"], "left_semi")
+
+    def _add_to_totals(self, changes: DataFrame, batch_id: int) -> None:
+        """Each total names the last batch that it includes, so a batch that runs again is not added twice."""
+        parts = changes.withColumn("batch_id", F.lit(None).cast("bigint"))
+        if self._views.is_published("totals"):
+            parts = parts.unionByName(self._views.load("totals"))
+
+        def total(name: str) -> Column:
+            return F.coalesce(F.max(F.when(F.col("batch_id") == batch_id, F.col(name))), F.sum(name)).alias(name)
+
+        totals = parts.groupBy("series", "horizon", "magnitude").agg(total("n"), total("squares"))
+        self._views.publish("totals", totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def _ledger_entries(arrivals: DataFrame) -> DataFrame:
@@ -95,13 +113,19 @@ def _ledger_entries(arrivals: DataFrame) -> DataFrame:
     return issues.unionByName(truths, allowMissingColumns=True)
 
 
-def _hourly_errors(ledger: DataFrame) -> DataFrame:
-    """Per series, hour and horizon: how many standing forecasts have a truth, and their sum of squared errors."""
-    minute = Window.partitionBy(*_HOUR_KEY, "minute")
-    newest_first = minute.orderBy("cycle_start", "horizon", F.desc("batch_id"), F.desc_nulls_last("prediction"))
-    issue = F.struct("cycle_start", "horizon")
-    is_superseded = F.lag(issue).over(newest_first).eqNullSafe(issue)
-    truth = F.max("truth").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    error = F.when(~is_superseded, F.col("prediction") - truth.rate)
-    hours = ledger.repartition(*_HOUR_KEY).withColumn("error", error).groupBy(*_HOUR_KEY, "horizon", "date")
-    return hours.agg(F.count("error").alias("n"), F.sum(F.col("error") ** 2).alias("squares"))
+def _score_changes(ledger: DataFrame, batch_id: int) -> DataFrame:
+    """``(series, horizon, magnitude, n, squares)``: every error as it stands, and negated as it stood before."""
+
+    def squared_error(known: Column) -> Column:
+        truth = F.max(F.max(F.when(known, F.col("truth")))).over(Window.partitionBy("series", "minute"))
+        standing = F.max(F.when(known, F.struct("batch_id", "prediction")))
+        return (standing["prediction"] - truth["rate"]) ** 2
+
+    issues = ledger.repartition("series", "minute").groupBy("series", "minute", "cycle_start", "horizon")
+    errors = issues.agg(
+        squared_error(F.col("batch_id") < batch_id).alias("before"), squared_error(F.lit(True)).alias("after")
+    )
+    signed = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("n", "square")
+    changed = errors.where(~F.col("before").eqNullSafe(F.col("after"))).select("series", "horizon", signed).dropna()
+    magnitude = F.floor(F.log2("square") / _MAGNITUDE_BITS).alias("magnitude")
+    return changed.select("series", "horizon", magnitude, "n", (F.col("n") * F.col("square")).alias("squares"))

@@ -1,6 +1,6 @@
 """The live path: keep each series' window, forecast from it, and publish both every cycle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,13 @@ from rateloom.operators.candidates import Candidates
 from rateloom.operators.forecast import fitted_forecast, forecast, forecast_by_model
 from rateloom.operators.recent import latest_windows, window_rows
 from rateloom.schemas import TICK_KEY, TICKS
+from rateloom.session import cached
+from rateloom.sources.folders import append_once
 from rateloom.sources.inputs import stream_parquet
 from rateloom.sources.tables import write_parquet
 from rateloom.sources.views import ViewStore
 from rateloom.streaming.quotes import since_replay_start
-from rateloom.streaming.runner import Report, Run, file_sink, update_sink
+from rateloom.streaming.runner import Report, Run, update_sink
 from rateloom.streaming.windows import changed_windows
 
 # Turns windows into projections, as ``forecast`` and ``fitted_forecast`` do.
@@ -25,13 +27,8 @@ Model = Callable[[DataFrame], DataFrame]
 
 def window_publisher(ticks: DataFrame, views: ViewStore, model: Model | None = forecast) -> DataStreamWriter:
     """Each cycle, replace the ``window`` and the ``projections`` of the series that had input. The others stay."""
-
-    def publish(windows: DataFrame, _: int) -> None:
-        views.upsert("window", window_rows(windows), ["series"])
-        if model is not None:
-            views.upsert("projections", model(windows), ["series"])
-
-    return update_sink(changed_windows(normalize.finite_ticks(ticks)), publish)
+    changed = changed_windows(normalize.finite_ticks(ticks))
+    return update_sink(changed, lambda windows, _: _publish(windows, views, model))
 
 
 def publish_live(ticks: DataFrame, views: ViewStore, run: Run, model: Model | None = forecast) -> Report:
@@ -39,14 +36,35 @@ def publish_live(ticks: DataFrame, views: ViewStore, run: Run, model: Model | No
     return run.execute(views.spark, live=window_publisher(ticks, views, model))["live"]
 
 
-def consume(records: DataFrame, start: datetime, views: ViewStore, rejects_path: str, run: Run) -> Report:
-    """The consumer: from an hour before ``start`` on, refit each series every cycle and publish its forecast."""
-    quotes = normalize.parse_records(since_replay_start(records, start))
-    return run.execute(
-        views.spark,
-        live=window_publisher(normalize.quote_ticks(quotes), views, fitted_forecast),
-        rejects=file_sink(normalize.faulty_quotes(quotes, keep=records.columns), rejects_path),
-    )["live"]
+def consume(
+    records: DataFrame,
+    start: datetime,
+    views: ViewStore,
+    rejects_path: str,
+    run: Run,
+    currencies: Sequence[str] | None = None,
+    model: Model = fitted_forecast,
+) -> Report:
+    """The consumer: from an hour before ``start`` on, refit each series every cycle and publish its forecast.
+
+    ``currencies`` limits the series. A run that resumes keeps the first run's ``start``, so it skips none of the
+    backlog however long it was down. The published windows are the consumer's memory: a cycle parses its records once
+    and merges their ticks into them, which changes nothing if it is done twice.
+    """
+
+    def cycle(batch: DataFrame, batch_id: int) -> None:
+        with cached(normalize.parse_for_quarantine(batch)) as quotes:
+            append_once(normalize.faulty_quotes(quotes, keep=batch.columns), rejects_path, batch_id, write_parquet)
+            ticks = normalize.quote_ticks(quotes, currencies=currencies)
+            if views.is_published("window"):
+                held = views.load("window").join(ticks.select("series").distinct(), "series", "left_semi")
+                ticks = ticks.unionByName(held.select(*TICK_KEY))
+            with cached(latest_windows(ticks)) as windows:
+                _publish(windows, views, model)
+
+    first_start = datetime.fromisoformat(run.first_value(views.spark, "start", start.isoformat()))
+    writer = since_replay_start(records, first_start).writeStream.foreachBatch(cycle)
+    return run.execute(views.spark, consumer=writer)["consumer"]
 
 
 def publish_with_chosen_models(
@@ -68,3 +86,9 @@ def publish_with_chosen_models(
         files.write_marker(views.spark, f"{seed}/_COMPLETE")
     seeded = stream_parquet(views.spark, seed, TICKS).unionByName(ticks.select(*TICK_KEY))
     return publish_live(seeded, views, run, model)
+
+
+def _publish(windows: DataFrame, views: ViewStore, model: Model | None) -> None:
+    views.upsert("window", window_rows(windows), ["series"])
+    if model is not None:
+        views.upsert("projections", model(windows), ["series"])

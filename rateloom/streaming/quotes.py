@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateloom import files
 from rateloom.operators import normalize
 from rateloom.schemas import STREAM_RECORDS, TICK_KEY, TICK_TABLE, TICKS
 from rateloom.session import cached
 from rateloom.sources import lake
-from rateloom.sources.tables import BatchLog
+from rateloom.sources.folders import append_once
+from rateloom.sources.tables import BatchLog, DatedTable, write_parquet
 from rateloom.streaming.combine import drop_nearby_repeats
-from rateloom.streaming.runner import Report, Run, file_sink
+from rateloom.streaming.runner import Report, Run
 
 REPLAY = timedelta(hours=1)
 NUMBERED_TICK_TABLE = f"sequence_no bigint, {TICK_TABLE}"
@@ -19,20 +21,24 @@ NUMBERED_TICK_TABLE = f"sequence_no bigint, {TICK_TABLE}"
 _OUTCOME_COUNTS = "feed string, outcome string, n_records bigint, n_ticks bigint"
 
 
-def ingest(responses: DataFrame, lake_path: str, channel_path: str, rejects_path: str, run: Run) -> dict[str, Report]:
+def ingest(responses: DataFrame, lake_path: str, channel_path: str, rejects_path: str, run: Run) -> Report:
     """Send each successful JSON response, as one line, to both the lake and the live channel.
 
     The quote's fields are not checked, so the lake keeps whatever a later fix might need. Bodies that are not JSON go
-    to ``rejects_path``. The three sinks resume independently, and one that lags does not hold up the others.
+    to ``rejects_path`` with a ``reason``. After a stop, each of the three gets only what it still lacks.
     """
-    lines = normalize.lake_lines(responses)
-    checked = normalize.check_json(normalize.ok_responses(responses), "body")
-    return run.execute(
-        responses.sparkSession,
-        lake=file_sink(lake.lake_layout(lines), lake_path, "text").partitionBy(*lake.FOLDERS),
-        channel=file_sink(lines.select("line_text"), channel_path, "text"),
-        not_json=file_sink(checked.where(~F.col("is_json")).drop("is_json"), rejects_path),
-    )
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        with cached(normalize.check_json(normalize.ok_responses(batch), "body")) as checked:
+            lines = normalize.json_lines(checked)
+            rejects = checked.where("not is_json").drop("is_json").withColumn("reason", F.lit(normalize.MALFORMED_JSON))
+            append_once(lines.select("line_text"), channel_path, batch_id, lambda rows, path: rows.write.text(path))
+            append_once(lines, lake_path, batch_id, lake.append_to_lake)
+            append_once(rejects, rejects_path, batch_id, write_parquet)
+
+    for folder in (lake_path, channel_path):
+        files.make_folder(responses.sparkSession, folder)
+    return run.execute(responses.sparkSession, ingest=responses.writeStream.foreachBatch(send))["ingest"]
 
 
 def read_channel(spark: SparkSession, channel_path: str) -> DataFrame:
@@ -56,7 +62,8 @@ def normalize_stream(records: DataFrame, table_path: str, run: Run, reread_withi
     else:
         unique = quotes.withWatermark("arrived_at", reread_within).dropDuplicatesWithinWatermark(["sequence_no"])
     ticks = normalize.with_calendar(normalize.quote_ticks(unique, keep=["sequence_no"]), keep=["sequence_no"])
-    return run.execute(records.sparkSession, ticks=file_sink(ticks, table_path).partitionBy("date"))["ticks"]
+    table = DatedTable(records.sparkSession, table_path, NUMBERED_TICK_TABLE)
+    return run.execute(records.sparkSession, ticks=ticks.writeStream.foreachBatch(table.append_batch))["ticks"]
 
 
 def since_replay_start(records: DataFrame, start: datetime) -> DataFrame:
@@ -105,11 +112,9 @@ class Quarantine:
         return self._counts.read().groupBy("feed", "outcome").agg(*totals)
 
     def _split(self, records: DataFrame, batch_id: int) -> None:
-        outcome = normalize.quote_outcome()
-        parsed = normalize.parse_records(records).drop("updated")
-        with cached(parsed.withColumn("payload", F.when(outcome != normalize.OK, F.col("payload")))) as quotes:
+        with cached(normalize.parse_for_quarantine(records)) as quotes:
             self.ticks.write(normalize.quote_ticks(quotes, keep=["sequence_no", "feed"]), batch_id)
             self.rejects.write(normalize.faulty_quotes(quotes, keep=records.columns), batch_id)
-            outcomes = quotes.groupBy("feed", outcome.alias("outcome"))
+            outcomes = quotes.groupBy("feed", normalize.quote_outcome().alias("outcome"))
             counts = outcomes.agg(F.count("*").alias("n_records"), F.sum(normalize.tick_count()).alias("n_ticks"))
             self._counts.write(counts, batch_id)

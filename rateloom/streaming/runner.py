@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rateloom import files
 from rateloom.session import cached, default_settings, task_count
 
 logger = logging.getLogger(__name__)
@@ -22,6 +23,9 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
+# Jobs that append to a table of their own compact it after this many cycles.
+COMPACT_EVERY = 60
+
 
 @dataclass
 class Report:
@@ -51,6 +55,13 @@ class Run:
     every: str | None = None
     seconds: float | None = None
 
+    def first_value(self, spark: SparkSession, name: str, value: str) -> str:
+        """What the first run on these checkpoints gave for a setting that must not change when the job resumes."""
+        path = f"{self.checkpoints}/{name}"
+        if not (first := files.read_marker(spark, path)):
+            files.write_marker(spark, path, value)
+        return first or value
+
     def execute(self, spark: SparkSession, **writers: DataStreamWriter) -> dict[str, Report]:
         """Run the writers side by side, each with its own checkpoint. If one fails, stop the others and raise."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
@@ -74,7 +85,7 @@ class Run:
 
 
 def file_sink(rows: DataFrame, path: str, file_format: str = "parquet") -> DataStreamWriter:
-    """Append to files. The sink logs which files belong to each batch, so readers see every row exactly once."""
+    """Append to a folder that nothing else writes to. Readers see only the files that this sink has logged."""
     return rows.writeStream.format(file_format).option("path", path)
 
 

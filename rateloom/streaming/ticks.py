@@ -1,8 +1,9 @@
 """Streaming jobs on decoded ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rateloom.functions.clock import HOUR, period_start, utc_date
+from rateloom.functions.clock import utc_date
 from rateloom.operators.arrivals import ROLLING_STATS, rolling_on_arrival
 from rateloom.operators.normalize import finite_ticks
 from rateloom.operators.quality import arrival_delays
@@ -11,9 +12,11 @@ from rateloom.operators.summaries import rate_summary
 from rateloom.schemas import TICK_KEY
 from rateloom.sources.tables import BatchLog, DatedTable
 from rateloom.streaming.combine import drop_nearby_repeats
-from rateloom.streaming.runner import Report, Run, file_sink, update_sink
+from rateloom.streaming.runner import COMPACT_EVERY, Report, Run, file_sink, update_sink
 from rateloom.streaming.windows import is_carried, with_opening_windows
 
+_LANES = 64
+
 
 def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each usable tick of a stream once.
@@ -21,30 +24,49 @@ def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
     By default every tick is accepted however late, and remembered for good. A ``lateness`` such as ``"1 hour"`` bounds
     the state instead: ticks that far behind the newest are forgotten, and dropped if they still come.
     """
-    usable = drop_nearby_repeats(finite_ticks(ticks).select(*TICK_KEY), TICK_KEY)
-    return (usable if lateness is None else usable.withWatermark("ts", lateness)).dropDuplicates(list(TICK_KEY))
+    usable = finite_ticks(ticks).select(*TICK_KEY)
+    if lateness is None:
+        return drop_nearby_repeats(usable, TICK_KEY).dropDuplicates(list(TICK_KEY))
+    # Every late row must reach the watermark to be counted. So copies are thinned in lanes, not before the shuffle.
+    laned = usable.withWatermark("ts", lateness).withColumn("lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates([*TICK_KEY, "lane"]).drop("lane").dropDuplicates(list(TICK_KEY))
 
 
 def deduplicate(ticks: DataFrame, table_path: str, run: Run, lateness: str | None = None) -> Report:
-    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late, copies close together as one."""
+    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late."""
     return run.execute(ticks.sparkSession, unique=file_sink(unique_ticks(ticks, lateness), table_path))["unique"]
 
 
 class HourlyView:
-    """Hourly mean, high and low of the distinct live ticks. A late tick corrects its own hour, however old."""
+    """Hourly mean, high and low of the distinct live ticks. A late tick corrects its own hour, however old.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A cycle appends only the hours that it changed. Readers take each hour's fullest version, and the others are dropped
+    from time to time. ``lateness`` bounds the state as in ``unique_ticks``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lateness: str | None = None):
         columns = "series string, hour_start timestamp, n bigint, mean_rate double, max_rate double, min_rate double"
         self._table = DatedTable(spark, path, f"{columns}, date date")
+        self._lateness = lateness
 
     def run(self, ticks: DataFrame, run: Run) -> Report:
-        hours = unique_ticks(ticks).groupBy("series", period_start("ts", HOUR).alias("hour_start")).agg(*rate_summary())
-        dated = hours.withColumn("date", utc_date("hour_start"))
-        writer = update_sink(dated, lambda changes, _: self._table.upsert(changes, ["series", "hour_start"]))
+        hours = unique_ticks(ticks, self._lateness).groupBy("series", F.window("ts", "1 hour")).agg(*rate_summary())
+        dated = hours.withColumns({"hour_start": F.col("window.start"), "date": utc_date("window.start")})
+        writer = dated.writeStream.outputMode("update").foreachBatch(self._write)
         return run.execute(ticks.sparkSession, hourly=writer)["hourly"]
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("date")
+        return self._current(self._table.read()).drop("date")
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        self._table.append_batch(changes, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self._table.compact(self._current)
+
+    @staticmethod
+    def _current(versions: DataFrame) -> DataFrame:
+        fullest = (F.max_by(name, "n").alias(name) for name in ("n", "mean_rate", "max_rate", "min_rate"))
+        return versions.groupBy("series", "hour_start", "date").agg(*fullest)
 
 
 class DelayMonitor:

@@ -1,8 +1,10 @@
 """Loading and comparing results. All frames hold naive UTC timestamps."""
 
 import io
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING
 from rateloom.schemas import INPUT_TABLES, TICKS
+from rateloom.streaming.runner import Run
 
 # The small sample runs as it is, and the awkward tables with blocks so tiny that their longer series are cut.
 DATA_SETTINGS = {"small": {}, "awkward": {BLOCK_ROWS_SETTING: "20"}}
@@ -36,6 +39,29 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def row_traffic(spark):
+    """Fills a dict with the rows that the block's stages ``read`` from files, ``shuffled`` and ``written`` to files."""
+    context, traffic = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    yield traffic
+    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
+        traffic.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
+def forget_last_commit(run: Run) -> None:
+    """Leave each checkpoint as a crash does that comes between the sink's write and the batch's commit."""
+    for commits in Path(run.checkpoints).glob("*/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def make_ticks(spark, rows):
     """Ticks from (series, seconds after the epoch, rate)."""
     return spark.createDataFrame([(s, datetime.fromtimestamp(t, UTC), float(r)) for s, t, r in rows], TICKS)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from rateloom import session
 from rateloom.cli import main
 from rateloom.operators.normalize import with_calendar
+from rateloom.operators.recent import latest_windows, window_rows
 from rateloom.operators.rolling import feature_table
-from rateloom.plans import normalize, refresh, serve
+from rateloom.plans import normalize, publish, refresh, serve
 from rateloom.queries import refresh as refresh_queries
 from rateloom.queries import storage
 from rateloom.queries.catalog import QUERIES
@@ -22,9 +23,9 @@ from rateloom.schemas import TICK_KEY
 from rateloom.sources import lake, tables, tick_log
 from rateloom.sources.inputs import read_table
 from rateloom.sources.tables import tick_table
-from rateloom.sources.views import UnknownViewError, ViewStore
+from rateloom.sources.views import KEPT_VERSIONS_SETTING, UnknownViewError, ViewStore
 from tests import awkward
-from tests.helpers import assert_rows, assert_same_rows, make_ticks, run_sql, table_frame
+from tests.helpers import assert_rows, assert_same_rows, make_ticks, run_sql, settings, table_frame
 
 DAY = 86_400
 
@@ -44,6 +45,44 @@ def test_a_view_stays_whole_when_publishing_fails(spark, tmp_path):
     assert_same_rows(views.load("numbers"), spark.range(5))
 
 
+def test_a_loaded_view_outlives_later_versions_as_long_as_the_setting_says(spark, tmp_path):
+    views = ViewStore(spark, str(tmp_path))
+    with settings(spark, {KEPT_VERSIONS_SETTING: "4"}):
+        views.publish("numbers", spark.range(1))
+        loaded = views.load("numbers")
+        for size in (2, 3, 4):
+            views.publish("numbers", spark.range(size))
+        assert loaded.count() == 1
+        views.publish("numbers", spark.range(5))
+    assert (views.load("numbers").count(), len(list((tmp_path / "numbers").iterdir()))) == (5, 4)
+
+
+def test_a_page_read_in_mid_cycle_shows_one_cycles_values(spark, tmp_path):
+    views = ViewStore(spark, str(tmp_path))
+    publish.publish_projections(make_ticks(spark, [("A", 0, 1)]), views)
+    views.publish("window", window_rows(latest_windows(make_ticks(spark, [("A", 0, 1), ("A", 60, 500)]))))
+    page = serve.projections_page(views).select(F.unix_seconds("as_of"), "latest_rate", "prediction", "is_current")
+    assert_rows(page, [(0, 1.0, 1.0, False)] * 3)
+
+
+def test_replacing_a_table_drops_old_dates_but_only_once_the_new_rows_are_written(spark, tmp_path, monkeypatch):
+    table, write = tick_table(spark, f"{tmp_path}/ticks"), tables.write_parquet
+    table.replace(with_calendar(make_ticks(spark, [("A", 0, 1), ("A", DAY, 2)])))
+    new = with_calendar(make_ticks(spark, [("A", DAY, 3), ("A", 2 * DAY, 4)]))
+
+    def fail_in_the_last_stage(rows, *args, **options):
+        write(rows.withColumn("rate", F.raise_error("disk full").cast("double")), *args, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(tables, "write_parquet", fail_in_the_last_stage)
+        table.replace(new)
+    assert_rows(table.read().select("rate"), [(1.0,), (2.0,)])
+    table.replace(new)
+    assert_same_rows(table.read(), new)
+    table.replace(new.where("rate > 9"))
+    assert table.read().isEmpty()
+
+
 def test_unknown_views_are_refused(spark, tmp_path):
     views = ViewStore(spark, str(tmp_path))
     views.publish("last_day", spark.range(1))
@@ -145,7 +184,7 @@ def test_a_lake_of_bare_folders_is_read_too(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["import_tick_log", "ingest_quotes", "nightly_refresh", "refresh_features", "select_model"]
+    "name", ["compact_lake", "import_tick_log", "ingest_quotes", "nightly_refresh", "refresh_features", "select_model"]
 )
 def test_empty_input_gives_an_empty_result(spark, tmp_path, name):
     awkward.write_tables(tmp_path, empty=True)
@@ -183,6 +222,15 @@ class TestCommandLine:
         run("select-models --table {out}/ticks --candidates {data}/kernel_candidates.parquet --views {out}/views")
         assert_rows(views.load("models").select("series"), [("EUR",), ("USD",)])
 
+    def test_one_currency_from_a_compacted_lake_to_one_chosen_view(self, spark, awkward_dir, tmp_path, run):
+        lake.append_deliveries(read_table(spark, awkward_dir, "lake_lines"), f"{tmp_path}/lake")
+        assert "files_before" in run("compact --folder {out}/lake")
+        run("nightly --lake {out}/lake --table {out}/ticks --quarantine {out}/bad --views {out}/views --currencies EUR")
+        expected = run_sql(awkward_dir, f"{storage.NORMALIZE_LAKE_SQL} WHERE series = 'EUR'")
+        assert_same_rows(tick_table(spark, f"{tmp_path}/ticks").read(), expected)
+        assert "|hourly   |EUR   |0 " in run("page --view hourly --series EUR --views {out}/views")
+        assert "|hourly" not in run("page --view hourly --series USD --views {out}/views")
+
     def test_a_later_logger_run_keeps_earlier_lines(self, spark, awkward_dir, tmp_path, run):
         for _ in range(2):
             run("log-ticks --responses {data}/responses.parquet --logs {out}/logs")

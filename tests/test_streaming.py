@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from functools import partial
-from pathlib import Path
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -16,7 +16,7 @@ from rateloom.plans.system import run_system
 from rateloom.queries import storage, streams
 from rateloom.queries.common import RECORD_TICKS, RESPONSE_TICKS, candidate_kernels, stored_ticks
 from rateloom.schemas import LIVE_TICKS, RESPONSES, TICKS
-from rateloom.sources import lake
+from rateloom.sources import lake, tables
 from rateloom.sources.inputs import read_parquet, read_table, stream_parquet
 from rateloom.sources.replay import deliveries
 from rateloom.sources.views import ViewStore
@@ -26,19 +26,21 @@ from rateloom.streaming.sessions import FeedSessions
 from rateloom.streaming.windows import changed_windows
 from tests import brute_force as brute
 from tests.brute_force import HORIZONS
-from tests.helpers import assert_near_rank, assert_rows, assert_same_rows, frame, make_ticks, run_sql, table_frame, utc
+from tests.helpers import (
+    assert_near_rank,
+    assert_rows,
+    assert_same_rows,
+    forget_last_commit,
+    frame,
+    make_ticks,
+    run_sql,
+    table_frame,
+    utc,
+)
 
 START = utc("2024-03-01 00:00:00")
 
 
-def forget_last_commit(run: Run) -> None:
-    """Leave each checkpoint as a crash does that comes between the sink's write and the batch's commit."""
-    for commits in Path(run.checkpoints).glob("*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.fixture
 def in_parts(spark, awkward_dir, tmp_path):
     """Run ``job(stream, run)`` on an awkward table in three deliveries, crashing after the second."""
@@ -57,6 +59,14 @@ def in_parts(spark, awkward_dir, tmp_path):
     return run_in_parts
 
 
+@pytest.fixture
+def early_compaction(monkeypatch):
+    """Jobs compact their tables after the second micro-batch, which ``in_parts`` runs twice."""
+    monkeypatch.setattr(tables, "_MANY_FILES", 2)
+    for module in (ticks, accuracy):
+        monkeypatch.setattr(module, "COMPACT_EVERY", 2)
+
+
 def shuffled(arrival):
     return F.timestamp_seconds(F.pmod(F.xxhash64(arrival), F.lit(1_000)))
 
@@ -73,7 +83,7 @@ class TestJobsThatFollowArrivalOrder:
     def test_in_one_batch(self, spark, data_dir, job_type, query, expected):
         assert_same_rows(query(spark, data_dir), expected(data_dir), rtol=1e-8)
 
-    def test_across_restarts(self, spark, awkward_dir, tmp_path, in_parts, job_type, query, expected):
+    def test_across_restarts(self, spark, awkward_dir, tmp_path, in_parts, early_compaction, job_type, query, expected):
         job = job_type(spark, f"{tmp_path}/output")
         in_parts(job.run)
         assert_same_rows(job.read(), expected(awkward_dir), rtol=1e-8)
@@ -93,6 +103,16 @@ def test_a_reissued_forecast_withdraws_the_first_issue_even_on_another_date(spar
     assert_rows(monitor.read(), [("A", 1, 1, 3.0)])
 
 
+def test_taking_back_a_huge_error_leaves_the_small_ones_exact(spark, tmp_path):
+    batches = [[(0, 1.0), (60, 1.001)], [(61, 1e12)], [(62, 1.002)]]
+    monitor = accuracy.AccuracyMonitor(spark, f"{tmp_path}/output")
+    for rows in batches:
+        arrivals = make_ticks(spark, [("A", *row) for row in rows]).withColumn("arrived_at", F.col("ts"))
+        arrivals.write.mode("append").parquet(f"{tmp_path}/inbox")
+        monitor.run(stream_parquet(spark, f"{tmp_path}/inbox", LIVE_TICKS), Run(f"{tmp_path}/checkpoints"))
+    assert_rows(monitor.read(), [("A", 1, 1, 0.002)])
+
+
 def test_window_state_through_repeats_evictions_and_late_ticks(spark, tmp_path):
     steps = [
         ([(10, 1), (10, 1), (12, 2)], [1, 2]),
@@ -151,6 +171,34 @@ def test_consumer_across_restarts(spark, awkward_dir, tmp_path, in_parts):
     assert b"\x8b\xff\x00" in set(set_aside.payload)
 
 
+def test_a_consumer_that_resumes_much_later_skips_no_backlog(spark, awkward_dir, tmp_path, in_parts):
+    views, starts = ViewStore(spark, f"{tmp_path}/views"), iter([START, utc("2025-01-01"), utc("2026-01-01")])
+
+    def launch(records, run):
+        forecasts.consume(records, next(starts), views, f"{tmp_path}/rejects", run, currencies=["EUR"])
+
+    in_parts(launch, "stream_records")
+    replayed = run_sql(awkward_dir, streams.STREAM_REPLAY_SQL)
+    assert_fitted_forecasts(views.load("projections"), replayed[replayed.series == "EUR"])
+
+
+def test_refitting_uncentred_rates_newest_first(spark, data_dir):
+    windows = brute.newest_windows(brute.usable(data_dir, "live_ticks"))
+    result, past_end = frame(streams.live_forecast_as_coded(spark, data_dir)), {"1-min": 0, "5-min": 5, "10-min": 10}
+    labels = [(name, label, window.ts.max(), len(window)) for name, window in windows.items() for label in past_end]
+    assert_rows(result[["series", "label", "as_of", "n"]], labels)
+    for row in result.itertuples():
+        rates, kernel = windows[row.series].rate.to_numpy()[::-1], (row.length_scale, row.alpha, 1e-10)
+        expected = brute.posterior_mean(rates, kernel, row.n + past_end[row.label], centred=False)
+        assert row.prediction == pytest.approx(expected, rel=1e-6)
+        rivals = list(product((0.1, 1.0, 3.0), repeat=2))
+        for factor in (1.05, 1 / 1.05):
+            rivals += [(row.length_scale * factor, row.alpha), (row.length_scale, row.alpha * factor)]
+        reached = brute.raw_log_likelihood(rates, kernel)
+        for rival in (pair for pair in rivals if 1e-5 <= min(pair) and max(pair) <= 1e5):
+            assert brute.raw_log_likelihood(rates, (*rival, 1e-10)) <= reached + 0.01 + 1e-6 * abs(reached)
+
+
 def chosen_model_forecasts(data_dir):
     history, kernels, rows = brute.history(data_dir), brute.kernels(data_dir), []
     for name, window in brute.newest_windows(brute.usable(data_dir, "ticks", "live_ticks")).items():
@@ -196,12 +244,28 @@ def test_bounded_deduplication(spark, small_dir):
 def test_bounded_deduplication_forgets_old_ticks_and_reports_late_ones(spark, awkward_dir, tmp_path, in_parts):
     reports = in_parts(partial(ticks.deduplicate, table_path=f"{tmp_path}/ticks", lateness="1 hour"))
     assert_all_punctual_ticks_once(spark.read.parquet(f"{tmp_path}/ticks"), awkward_dir)
-    assert sum(report.rows_dropped_as_late for report in reports) >= 10
+    rows = brute.usable(awkward_dir, "live_ticks")
+    arrival = table_frame(awkward_dir, "live_ticks").arrived_at
+    delivery = (rows.arrived_at - arrival.min()) // ((arrival.max() - arrival.min()) / 3 + pd.Timedelta(microseconds=1))
+    watermark = delivery.map(rows.ts.groupby(delivery).max().cummax().shift() - pd.Timedelta(hours=1))
+    _, second, third = (rows.ts <= watermark).groupby(delivery).sum()
+    assert [report.rows_dropped_as_late for report in reports] == [0, second, third] and second + third >= 10
     remembered = frame(spark.read.format("statestore").load(f"{tmp_path}/checkpoints/unique").select("key.ts")).ts
     assert remembered.max() - remembered.min() <= pd.Timedelta(hours=1)
 
 
-def test_hourly_view_across_restarts(spark, awkward_dir, tmp_path, in_parts):
+def test_every_late_copy_is_counted_and_a_bounded_hourly_view_leaves_it_out(spark, tmp_path):
+    view, reports = ticks.HourlyView(spark, f"{tmp_path}/hourly", lateness="1 hour"), []
+    for rows in ([("A", 36_000, 1)], [("A", 60, 7)] * 10 + [("A", 36_000, 1), ("A", 36_060, 3)]):
+        make_ticks(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream, run = stream_parquet(spark, f"{tmp_path}/inbox", TICKS), Run(f"{tmp_path}/checkpoints")
+        reports.append(ticks.deduplicate(stream, f"{tmp_path}/ticks", run, lateness="1 hour"))
+        view.run(stream, run)
+    assert [report.rows_dropped_as_late for report in reports] == [0, 10]
+    assert_rows(view.read().drop("hour_start"), [("A", 2, 2.0, 3.0, 1.0)])
+
+
+def test_hourly_view_across_restarts(spark, awkward_dir, tmp_path, in_parts, early_compaction):
     view = ticks.HourlyView(spark, f"{tmp_path}/hourly")
     in_parts(view.run, order=shuffled)
     assert_same_rows(view.read(), run_sql(awkward_dir, streams.STREAM_HOURLY_STATS_SQL))
@@ -316,7 +380,8 @@ def test_whole_system_across_restarts(spark, awkward_dir, tmp_path, in_parts):
     accepted = accepted_bodies(awkward_dir)
     assert lake_content(frame(lake.read_lake(spark, f"{tmp_path}/lake"))) == accepted
     answered = (table_frame(awkward_dir, "responses").status == 200).sum()
-    assert spark.read.parquet(f"{tmp_path}/not_json").count() == answered - accepted.total()
+    reasons = spark.read.parquet(f"{tmp_path}/not_json").groupBy("reason").count()
+    assert_rows(reasons, [("malformed_json", answered - accepted.total())])
 
 
 def test_a_paced_run_counts_only_cycles_with_input(spark, tmp_path):
