@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.llm.tables import stored
+from rateloom.session import task_count
 
 
 class ChatTemplate(NamedTuple):
@@ -78,7 +79,9 @@ def expand_conversations(
     )
     reached = F.explode(F.sequence(F.lit(0), F.col("page") - 1)).alias("page")
     context = ends.where("page > 0").select("conv_id", "n_turns", "is_whole", reached)
-    earlier_pages = context.join(pages.where("not is_last").select("conv_id", "page", "text"), ["conv_id", "page"])
+    # Few bytes go into this join and very many come out, so its tasks are not left to be sized by their input.
+    full_pages = pages.where("not is_last").repartition(task_count(turns.sparkSession), "conv_id", "page")
+    earlier_pages = context.join(full_pages.select("conv_id", "page", "text").hint("merge"), ["conv_id", "page"])
     return last_pages.unionByName(earlier_pages, allowMissingColumns=True)
 
 
