@@ -1,7 +1,8 @@
 """From raw documents to token files: filter by quality, drop near copies and benchmark leaks, mix, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the side tables. All but the last return
-the columns of ``docs``.
+the columns of ``docs``, extra ones included. Every stage reads whole texts, treats a null text as an empty one and
+leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,30 @@ TOKEN_FOLDER_SETTING = "spark.rateloom.tokenFolder"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on ``labels`` rejects."""
+    """Drop the documents that a classifier trained on ``labels`` rejects. Without usable labels all stay."""
     return keep_good(docs, learn_quality(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
+    """Keep the first document of each SimHash group. Repeated rows become one, and rows without an id go."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``, with every row that shares their id."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until the mix has its target weights. No document is repeated."""
+    """Thin out the large languages until the mix has its target weights. No document is repeated.
+
+    Languages are predicted from the text, so a null ``lang`` does no harm. Rows that share an id stay or go together.
+    """
     return apply_mix(docs, plan_language_mix(docs, max_rate=1.0))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's place and checksum in them."""
+    """Write the token files, and return each document's place and checksum in them. Rows need an id."""
     return export_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark, "tokens"))
 
 
