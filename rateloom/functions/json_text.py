@@ -48,9 +48,27 @@ def json_string(text: Column) -> Column:
     return F.when(text.rlike(r"\A[\w ]*\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
 
 
-def json_shape(text: Column) -> Column:
-    """A signature that JSON values share only if they have the same members of the same types; null if keys repeat."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(text)), r"(`[^`]*`)|\(\d+,\d+\)", "$1")
+def json_shape(text: Column, table: str) -> Column:
+    """A signature that JSON values share only if they have the same members of the same types; null if keys repeat.
+
+    The keys of the top-level member ``table`` are data, such as currency names. Only the shapes of its entries count.
+    """
+
+    def signature(value: Column) -> Column:
+        return F.regexp_replace(F.schema_of_variant(value), r"(`[^`]*`)|\(\d+,\d+\)", "$1")
+
+    def members(value: Column) -> Column:
+        return F.try_variant_get(value, "$", "map<string, variant>")
+
+    def member_shape(member: Column) -> Column:
+        entries = F.transform(F.map_values(F.when(member.key == table, members(member.value))), signature)
+        shape = F.coalesce(F.to_json(F.sort_array(F.array_distinct(entries))), signature(member.value))
+        return F.array(member.key, shape)
+
+    def shape_of(document: Column) -> Column:
+        return F.coalesce(F.to_json(F.transform(F.map_entries(members(document)), member_shape)), signature(document))
+
+    return once(F.try_parse_json(text), shape_of)
 
 
 def text_value(value: Column) -> Column:

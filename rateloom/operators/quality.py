@@ -89,7 +89,7 @@ def profile_fields(lake_lines: DataFrame) -> DataFrame:
     """Every field path and JSON type in the lake's objects, with how many lines hold it and when they landed.
 
     Currency keys are folded into ``bpi.*``, and arrays are not entered. Lines are grouped by the shape of their JSON
-    first, so only one specimen of each shape has to be walked.
+    first, so only one specimen of each shape has to be walked, however many feeds and currencies there are.
     """
 
     @F.udf("array<struct<field_path: string, json_type: string>>", useArrow=True)
@@ -98,7 +98,7 @@ def profile_fields(lake_lines: DataFrame) -> DataFrame:
 
     text = F.col("line_text")
     documents = check_json(lake_lines, "line_text").where("is_json")
-    shapes = documents.groupBy(F.coalesce(json_shape(text), text)).agg(
+    shapes = documents.groupBy(F.coalesce(json_shape(text, "bpi"), text)).agg(
         F.any_value(text).alias("specimen"),
         F.count("*").alias("n_lines"),
         F.min("landed_at").alias("first_landed_at"),

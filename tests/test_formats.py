@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from rateloom.functions.clock import coerce_timestamp
+from rateloom.functions.json_text import json_shape
 from rateloom.functions.quotes import parse_feed_time
 from rateloom.operators import normalize
 from rateloom.plans.normalize import export_quotes
@@ -89,6 +90,12 @@ def test_text_that_reopens_the_parsers_envelope_is_not_json(spark):
     assert normalize.check_json(crafted, "line_text").where("is_json").isEmpty()
 
 
+def test_a_quotes_shape_does_not_depend_on_its_currencies(spark):
+    tables = ['{"A": {"rate_float": 1.5}}', '{"B": {"rate_float": 22.25}, "C": {"rate_float": 0.5}}', '{"A": {}}', "[]"]
+    one, other, *rest = spark.range(1).select(*(json_shape(F.lit(quote_with(bpi)), "bpi") for bpi in tables)).first()
+    assert one == other and len({one, *rest}) == 3
+
+
 def test_zone_names_are_converted(spark):
     hours_behind = {"EST": 5, "PDT": 7, "CEST": -2, "JST": -9, "IST": None}
     times = (F.unix_seconds(parse_feed_time(F.lit(f"Jan 1, 1970 00:00:00 {zone}"))) / 3_600 for zone in hours_behind)
