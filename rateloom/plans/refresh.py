@@ -1,8 +1,5 @@
 """Jobs that bring stored tables up to date with new and late ticks, rewriting only the dates concerned."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +8,7 @@ from rateloom.operators import normalize, rolling, summaries
 from rateloom.plans.normalize import parse_lines, set_aside
 from rateloom.schemas import TICK_KEY, TICK_TABLE, TICKS
 from rateloom.session import cached, lookup_table, materialize
+from rateloom.sources.inputs import no_rows
 from rateloom.sources.tables import DatedTable, dates_of
 from rateloom.sources.views import ViewStore
 
@@ -90,35 +88,56 @@ class DailyView:
 
 
 class FeatureStore:
-    """The stored feature table of distinct ticks, kept equal to a full rebuild as new and late ticks come in."""
+    """The stored feature table of distinct ticks, kept equal to a full rebuild as new and late ticks come in.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = DatedTable(spark, path, _DATED_FEATURES)
-        self._summaries = ViewStore(spark, f"{path}/_summaries")
+    Late ticks touch many dates, and rewriting those for all series would dwarf a delivery. So changed rows gather in a
+    small overlay, which ``read`` lays over the table and which is folded into it after ``fold_every`` deliveries.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 20):
+        self._table = DatedTable(spark, path, _DATED_FEATURES)
+        self._beside = ViewStore(spark, f"{path}/_beside")
+        self._fold_every = fold_every
 
     def rebuild(self, ticks: DataFrame) -> None:
-        self.table.replace(rolling.feature_table(ticks, distinct=True).withColumn("date", utc_date("ts")))
-        self._summaries.publish("day_counts", self._day_counts())
+        self._table.replace(rolling.feature_table(ticks, distinct=True).withColumn("date", utc_date("ts")))
+        self._beside.publish("day_counts", _day_counts(self._table.read()))
+        self._clear_overlay()
+
+    def read(self) -> DataFrame:
+        self._table.recover()
+        overlay = self._beside.load("overlay")
+        return self._table.read().join(overlay, list(TICK_KEY), "left_anti").unionByName(overlay)
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Upsert the rows that the delivery's new ticks create or affect, and return them with ``is_new``."""
-        self.table.recover()
+        self._table.recover()
         offered = delivery.select(*TICK_KEY, utc_date("ts").alias("date"))
         changes = materialize(rolling.changed_features(self._around(offered), offered))
-        self.table.upsert(changes.drop("is_new").withColumn("date", utc_date("ts")), TICK_KEY)
-        self._summaries.upsert("day_counts", self._day_counts(dates_of(offered)), ["date"])
+        self._beside.upsert("overlay", changes.drop("is_new").withColumn("date", utc_date("ts")), TICK_KEY)
+        if self._beside.version("overlay") % (self._fold_every + 1) == 0:
+            self.fold()
         return changes
 
-    def _day_counts(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """The ticks of each series on each date. Deliveries consult these instead of the whole table."""
-        return self.table.read(dates).groupBy("series", "date").agg(F.count("*").alias("n"))
+    def fold(self) -> None:
+        """Write the overlay into the table. Until it is cleared it still counts, so a stop in between does no harm."""
+        overlay = self._beside.load("overlay")
+        self._table.upsert(overlay, TICK_KEY)
+        self._beside.upsert("day_counts", _day_counts(self._table.read(dates_of(overlay))), ["date"])
+        self._clear_overlay()
+
+    def _clear_overlay(self) -> None:
+        self._beside.publish("overlay", no_rows(self._table.spark, _DATED_FEATURES))
 
     def _around(self, offered: DataFrame) -> DataFrame:
-        """The stored ticks of each series' offered days, and of as many days around them as a full frame can reach."""
-        if not self._summaries.is_published("day_counts"):
-            self._summaries.publish("day_counts", self._day_counts())
-        counts = self._summaries.load("day_counts").union(offered.select("series", "date", F.lit(0)))
-        days = counts.groupBy("series", "date").agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("offered"))
+        """The stored ticks of each series' offered days, and of as many days around them as a full frame can reach.
+
+        The days are found from their counts. One that is too low only widens the reach.
+        """
+        overlay = self._beside.load("overlay")
+        counts = self._beside.load("day_counts").unionByName(_day_counts(overlay))
+        flagged = counts.unionByName(offered.select("series", "date", F.lit(0).alias("n")))
+        days = flagged.groupBy("series", "date").agg(F.max("n").alias("n"), (F.min("n") == 0).alias("offered"))
         within_reach = F.col("offered")
         for order in (F.asc("date"), F.desc("date")):
             along = Window.partitionBy("series").orderBy(order)
@@ -126,7 +145,11 @@ class FeatureStore:
             between = so_far - F.col("n") - F.max(F.when(F.col("offered"), so_far)).over(along)
             within_reach |= between <= rolling.PRECEDING
         needed = lookup_table(days.withColumn("needed", within_reach).where("needed").select("series", "date"))
-        return self.table.read(dates_of(needed)).join(needed, ["series", "date"], "left_semi")
+        return self._table.read(dates_of(needed)).unionByName(overlay).join(needed, ["series", "date"], "left_semi")
+
+
+def _day_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("series", "date").agg(F.count("*").alias("n"))
 
 
 def _backfilled_table(spark: SparkSession, path: str) -> DatedTable:

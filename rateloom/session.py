@@ -1,8 +1,10 @@
 """Session set-up, scoped settings and scratch space on the cluster's shared storage."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def build_session(app_name: str = "rateloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command-line jobs. The library itself works with any session, in any time zone."""
@@ -60,10 +64,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the ``scratch_scope``."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
     return files.make_temporary_folder(spark, _shared_folder(spark), f"rateloom-{purpose}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that an endless stream does not pile them up."""
+    with files.staging_folder(spark, _shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared storage, where they outlive any executor."""
     return rows.sparkSession.read.schema(rows.schema).parquet(_write_stage(rows))

@@ -51,7 +51,11 @@ class ViewStore:
         self.publish(name, changes)
 
     def is_published(self, name: str) -> bool:
-        return bool(self._folders(name))
+        return self.version(name) > 0
+
+    def version(self, name: str) -> int:
+        """How often the view has been published."""
+        return max(self._folders(name), default=0)
 
     def load(self, name: str) -> DataFrame:
         if not (folders := self._folders(name)):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rateloom import files
-from rateloom.session import cached, default_settings, task_count
+from rateloom.session import cached, default_settings, scratch_scope, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def update_sink(changes: DataFrame, write: Callable[[DataFrame, int], None]) ->
     """Hand each micro-batch of an update stream to ``write``, cached so that the state advances only once for it."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(batch.sparkSession), cached(batch):
             write(batch, batch_id)
 
     return changes.writeStream.outputMode("update").foreachBatch(write_cached)

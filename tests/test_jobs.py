@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rateloom import session
+from rateloom import files, session
 from rateloom.cli import main
 from rateloom.operators.normalize import with_calendar
 from rateloom.operators.recent import latest_windows, window_rows
@@ -143,12 +143,17 @@ def test_overlapping_deliveries_count_once_in_the_daily_view(spark, awkward_dir,
 def test_refreshed_features_equal_a_rebuild_when_frames_span_many_days(spark, tmp_path):
     history = make_ticks(spark, [("A", step * DAY // 5, step % 7) for step in range(150)])
     late = make_ticks(spark, [("A", 10 * DAY, -1), ("A", 20 * DAY - 1, 50), ("A", 0, 0), ("B", 12 * DAY, 1)])
-    store = refresh.FeatureStore(spark, f"{tmp_path}/features")
+    later = make_ticks(spark, [("A", 10 * DAY + 1, 9), ("B", 25 * DAY, 2)])
+    store = refresh.FeatureStore(spark, f"{tmp_path}/features", fold_every=3)
     store.rebuild(history)
+    built = data_files(f"{tmp_path}/features")
     assert store.apply(late).count() == 2 * 32 + 1
     assert store.apply(late).isEmpty()
-    rebuilt = feature_table(history.union(late), distinct=True)
-    assert_same_rows(store.table.read().drop("date"), rebuilt.drop("day", "hour"))
+    assert_same_rows(store.read().drop("date"), feature_table(history.union(late), distinct=True).drop("day", "hour"))
+    assert data_files(f"{tmp_path}/features") == built
+    store.apply(later)
+    rebuilt = feature_table(history.union(late).union(later), distinct=True)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/features").drop("date"), rebuilt.drop("day", "hour"))
 
 
 def test_relational_tables_join_back_without_loss(spark, data_dir):
@@ -191,6 +196,13 @@ def test_empty_input_gives_an_empty_result(spark, tmp_path, name):
     assert QUERIES[name](spark, str(tmp_path)).collect() == []
 
 
+def test_scratch_data_of_a_scope_goes_with_it(spark):
+    with session.scratch_scope(spark):
+        (inside,) = session.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    (outside,) = session.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert (files.exists(spark, inside), files.exists(spark, outside)) == (False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
