@@ -68,8 +68,8 @@ def predict_memberships(documents: DataFrame, classifier: DomainClassifier) -> M
     """Score each whole ``text``. Its tokens are its words, and a null or empty text gets the priors and no tokens.
 
     The evidence of ``n`` words is divided by the root of ``n``: words are not independent, and plain naive Bayes would
-    be certain about mixed texts too. Rows that share a ``doc_id``, null included, count as one document. Other columns
-    are ignored.
+    be certain about every long text, even a mixed one. Rows that share a ``doc_id``, null included, count as one
+    document. An empty table has no tokens in any domain, and other columns are ignored.
     """
     words = _word_buckets(documents, "doc_id", classifier.buckets).join(classifier.likelihoods, "bucket", "left")
     n_tokens = F.count("bucket")

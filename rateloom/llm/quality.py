@@ -62,7 +62,7 @@ def train_quality_model(
     The fit runs in one task on a sample drawn by hash: at most ``max_examples`` whole documents, and fewer once their
     n-grams add up to ``max_ngrams``. ``cost`` is the penalty on the hinge loss. Other labels, null labels and null ids
     are ignored, repeated rows count once, and a document with both labels is bad. Without examples every text scores
-    0.5, and with one class every text gets that class's smoothed share.
+    0.5, and with one class every text gets that class's smoothed share. Other columns are ignored.
     """
     marks = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = sample_by_key(stored(marks.join(documents, "doc_id", "left_semi")), "doc_id", max_examples)
@@ -86,7 +86,10 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """The rows whose ``text`` scores at least ``threshold``, unchanged. Each row is judged by itself."""
+    """The rows whose whole ``text``, however long, scores at least ``threshold``, with all their columns.
+
+    Each row is judged by itself, so ids may be null, repeated rows share their fate and an empty table stays empty.
+    """
     return documents.where(quality_score("text", model) >= threshold)
 
 

@@ -62,7 +62,7 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``(doc_id, text)``; see ``fingerprint_groups``.
 
-    Null and empty texts share fingerprint 0 and so form a group. Other columns are ignored.
+    Null and empty texts share fingerprint 0 and so form a group. Long texts count whole. Other columns are ignored.
     """
     prints = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(stored(prints), max_distance)

@@ -46,9 +46,9 @@ def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)`` for each row: the words that no repeat covers, joined by single spaces.
 
-    Repeats are judged on the input, not on what is left. A null text has no words. Repeated rows are not earlier than
-    each other and get the same result; an id is taken to name one text. A row without an id keeps all its words. An
-    empty table stays empty, and other columns are ignored.
+    Repeats are judged on the input, not on what is left, and on whole texts of any length. A null or empty text has no
+    words. Repeated rows are not earlier than each other and get the same result; an id is taken to name one text. A row
+    without an id keeps all its words. An empty table stays empty, and other columns are ignored.
     """
     spans = F.collect_set(F.array("start", "length")).alias("spans")
     removals = find_repeats(documents, min_words).groupBy("doc_id").agg(spans)

@@ -51,7 +51,7 @@ def write_token_files(
 
     A null or empty text is just the end id. Rows with the same ``doc_id`` are all written, in the order of their texts.
     A row without one has no place in the order and is left out. An empty table gives an empty manifest. Other columns
-    are ignored. A shard is closed once it holds ``shard_tokens``; documents are never split.
+    are ignored. A shard is closed once it holds ``shard_tokens``; no document is split, however long.
     """
     check_widths(widths)
     spark = documents.sparkSession
@@ -92,7 +92,7 @@ def read_tokens_at(folder: str, positions: DataFrame) -> DataFrame:
     spark = positions.sparkSession
     stretches = F.sequence(*(F.expr(f"({end}) div {_TOKENS_AT_ONCE}") for end in ("start", "start + tokens - 1")))
     reach = read_manifest(spark, folder).select("file", "start", "tokens", F.explode(stretches).alias("stretch"))
-    wanted = (
+    wanted = lookup_table(
         positions.select(F.col("position").cast("bigint"))
         .distinct()
         .withColumn("stretch", F.expr(f"position div {_TOKENS_AT_ONCE}"))
@@ -101,7 +101,9 @@ def read_tokens_at(folder: str, positions: DataFrame) -> DataFrame:
         .groupBy("file", "start")
         .agg(F.collect_list("position").alias("positions"))
     )
-    requests = _shard_files(spark, folder).join(lookup_table(wanted), "file").select("start", "positions", "content")
+    # There is at most one name for each shard. As literals they keep the other shards from being opened.
+    opened = F.col("_metadata.file_name").isin([name for (name,) in wanted.select("file").collect()])
+    requests = _shard_files(spark, folder).where(opened).join(wanted, "file").select("start", "positions", "content")
     return map_batches(requests, _look_up, "position bigint, token_id bigint")
 
 

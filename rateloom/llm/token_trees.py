@@ -25,8 +25,8 @@ _TREES = "doc_id bigint, text string, tree binary, n_tokens bigint"
 def build_token_trees(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``(doc_id, text, tree, n_tokens)`` for each row of ``(doc_id, text)``: a table to store and to edit later.
 
-    A null text becomes an empty one, with no tokens. Rows are independent, so null and repeated ids pass through and an
-    empty table stays empty. Other columns are ignored. Nothing is shuffled.
+    A null text becomes an empty one, with no tokens; a very long one just gets a deeper tree. Rows are independent, so
+    null ids and repeated rows pass through and an empty table stays empty. Other columns are ignored.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
     return map_batches(documents.select("doc_id", "text"), partial(_build, encoder=encoder), _TREES)

@@ -49,7 +49,8 @@ def test_items_of_every_size_whole_edited_and_scattered(spark, threshold, index_
 def test_odd_rows_case_and_punctuation(spark):
     question = "Which river flows through the große town of Nowhere?"
     benchmark = make_benchmark(spark, [(1, question), (1, question), (None, "just this"), (2, None), (3, " ?! ")])
-    leaks = [(20, f"{prose(100_000, 0)} “{question.upper().replace(' ', ',\n')}”"), (21, "Just this."), (None, question)]
+    respelled = question.upper().replace(" ", ",\n")
+    leaks = [(20, f"{prose(100_000, 0)} “{respelled}”"), (21, "Just this."), (None, question)]
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (30, "not just this"), (31, "Which river flows through the hills?")]
     documents = make_documents(spark, clean + leaks + leaks[1:])
     assert tuples(find_contamination(documents, benchmark)) == [(20, 1, 1.0), (21, None, 1.0), (None, 1, 1.0)]
