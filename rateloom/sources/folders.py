@@ -23,12 +23,17 @@ class MergeError(RuntimeError):
     """Merged files do not hold as many rows as the files they would replace."""
 
 
+class LoggedFolderError(ValueError):
+    """A folder belongs to Spark's streaming file sink, whose log would hide every other file in it."""
+
+
 def append_once(rows: DataFrame, root: str, batch_id: int, write: Callable[[DataFrame, str], None]) -> None:
     """Inside ``foreachBatch``: add what ``write(rows, folder)`` makes to ``root``, even if the batch runs twice."""
     spark = rows.sparkSession
     stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if stream_id is None:
         raise RuntimeError("append_once can only tell batches apart inside a streaming query.")
+    _require_plain(spark, root)
     progress = f"{root}/_streams/{stream_id}/progress"
     last_batch, staged = (files.read_marker(spark, progress) or "-1 none").split(" ", 1)
     if int(last_batch) == batch_id:
@@ -44,6 +49,7 @@ def append_once(rows: DataFrame, root: str, batch_id: int, write: Callable[[Data
 
 def read_tree(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     """The rows of all ``text`` or ``parquet`` files under ``root``, at any depth. Folder names give no columns."""
+    _require_plain(spark, root)
     finish_merge(spark, root)
     reader = spark.read.format(file_format).option("recursiveFileLookup", True)
     if file_format == "text":
@@ -94,6 +100,11 @@ def finish_merge(spark: SparkSession, root: str) -> None:
     files.write_marker(spark, marker)
 
 
+def _require_plain(spark: SparkSession, root: str) -> None:
+    if files.exists(spark, f"{root}/_spark_metadata"):
+        raise LoggedFolderError(f"{root} has a streaming sink's log. Copy its rows to a new folder with Spark.")
+
+
 def _stage_merge(rows: DataFrame, originals: DataFrame, root: str, file_format: str) -> None:
     spark, merge_id = rows.sparkSession, uuid.uuid4().hex
     work, rows = f"{root}/_merges/{merge_id}", rows.drop("_file", "_size")

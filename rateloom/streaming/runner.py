@@ -84,11 +84,6 @@ class Run:
         return reports
 
 
-def file_sink(rows: DataFrame, path: str, file_format: str = "parquet") -> DataStreamWriter:
-    """Append to a folder that nothing else writes to. Readers see only the files that this sink has logged."""
-    return rows.writeStream.format(file_format).option("path", path)
-
-
 def update_sink(changes: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each micro-batch of an update stream to ``write``, cached so that the state advances only once for it."""
 

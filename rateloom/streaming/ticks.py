@@ -10,9 +10,10 @@ from rateloom.operators.quality import arrival_delays
 from rateloom.operators.rolling import PRECEDING
 from rateloom.operators.summaries import rate_summary
 from rateloom.schemas import TICK_KEY
-from rateloom.sources.tables import BatchLog, DatedTable
+from rateloom.sources.folders import append_once
+from rateloom.sources.tables import BatchLog, DatedTable, write_parquet
 from rateloom.streaming.combine import drop_nearby_repeats
-from rateloom.streaming.runner import COMPACT_EVERY, Report, Run, file_sink, update_sink
+from rateloom.streaming.runner import COMPACT_EVERY, Report, Run, update_sink
 from rateloom.streaming.windows import is_carried, with_opening_windows
 
 _LANES = 64
@@ -34,7 +35,12 @@ def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def deduplicate(ticks: DataFrame, table_path: str, run: Run, lateness: str | None = None) -> Report:
     """Append ``unique_ticks`` to a table. The report counts the rows dropped as late."""
-    return run.execute(ticks.sparkSession, unique=file_sink(unique_ticks(ticks, lateness), table_path))["unique"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, table_path, batch_id, write_parquet)
+
+    writer = unique_ticks(ticks, lateness).writeStream.foreachBatch(append)
+    return run.execute(ticks.sparkSession, unique=writer)["unique"]
 
 
 class HourlyView:

@@ -10,7 +10,7 @@ from rateloom.plans import refresh
 from rateloom.queries.common import LAKE_TICKS, RECORD_TICKS
 from rateloom.schemas import RESPONSES, TICK_KEY, TICKS
 from rateloom.sources import lake
-from rateloom.sources.folders import merge_small_files
+from rateloom.sources.folders import LoggedFolderError, merge_small_files
 from rateloom.sources.inputs import read_table, stream_parquet, stream_table
 from rateloom.sources.tables import BatchLog, tick_table
 from rateloom.streaming import quotes
@@ -87,6 +87,12 @@ def test_a_merge_that_stops_while_swapping_loses_and_repeats_nothing(spark, root
     assert_lake_holds(spark, root)
 
 
+def test_a_lake_behind_a_sinks_log_is_refused_rather_than_read_in_part(spark, root):
+    (Path(root) / "_spark_metadata").mkdir()
+    with pytest.raises(LoggedFolderError):
+        lake.read_lines(spark, root)
+
+
 def test_a_batch_log_can_be_compacted(spark, tmp_path):
     log = BatchLog(spark, f"{tmp_path}/log", TICKS)
     for second in range(3):

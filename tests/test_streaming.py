@@ -21,7 +21,7 @@ from rateloom.sources.inputs import read_parquet, read_table, stream_parquet
 from rateloom.sources.replay import deliveries
 from rateloom.sources.views import ViewStore
 from rateloom.streaming import accuracy, forecasts, quotes, ticks
-from rateloom.streaming.runner import Run, file_sink, update_sink
+from rateloom.streaming.runner import Run, update_sink
 from rateloom.streaming.sessions import FeedSessions
 from rateloom.streaming.windows import changed_windows
 from tests import brute_force as brute
@@ -389,7 +389,7 @@ def test_a_paced_run_counts_only_cycles_with_input(spark, tmp_path):
         make_ticks(spark, [("A", second, 1)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
     stream = stream_parquet(spark, f"{tmp_path}/inbox", TICKS, files_per_cycle=1)
     run = Run(f"{tmp_path}/checkpoints", every="1 second", seconds=6)
-    assert run.execute(spark, copy=file_sink(stream, f"{tmp_path}/copy"))["copy"].cycles == 2
+    assert run.execute(spark, copy=stream.writeStream.format("noop"))["copy"].cycles == 2
 
 
 def test_a_failing_sink_stops_the_whole_job(spark, tmp_path):
