@@ -78,7 +78,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` for each stored document. ``ids`` holds little-endian unsigned 32-bit ids."""
+    """``(doc_id, start, n_tokens, ids)`` for each stored document. ``ids`` holds little-endian unsigned 32-bit ids.
+
+    Each document's first token is also fetched by direct access, so reading the files back proves their directories.
+    """
     starts = lookup_table(read_manifest(spark, folder).select("file", "start"))
     shards = _shard_files(spark, folder).join(starts, "file").select("start", "content")
     return map_batches(shards, _documents_in, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
@@ -148,6 +151,8 @@ def _documents_in(batches: Batches) -> Iterator[tuple]:
             shard = TokenShard(content.as_py())
             ids = shard.tokens.decode().astype("<u4", copy=False)
             begins, ends = shard.offsets[:-1], shard.offsets[1:]
+            if not np.array_equal(shard.tokens.take(begins), ids[begins]):
+                raise ValueError(f"The rank directories of the shard that starts at token {start} are damaged")
             for rows in runs(begins // _TOKENS_AT_ONCE):
                 packed = [ids[begin:end].tobytes() for begin, end in zip(begins[rows], ends[rows])]
                 yield shard.doc_ids[rows], start + begins[rows], ends[rows] - begins[rows], packed
