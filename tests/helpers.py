@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING
 from rateloom.schemas import INPUT_TABLES, TICKS
@@ -50,8 +51,12 @@ def row_traffic(spark):
 
     first = next_stage()
     yield traffic
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
-        traffic.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    for stage_id in range(first, next_stage()):
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            traffic.update(read=stage.inputRecords(), written=stage.outputRecords())
+            traffic.update(shuffled=stage.shuffleWriteRecords())
 
 
 def forget_last_commit(run: Run) -> None:
