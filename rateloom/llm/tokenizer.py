@@ -1,12 +1,14 @@
 """Byte-level BPE by the ``tokenizers`` library, applied once to each distinct piece of text.
 
-No pre-token of such a tokenizer runs from a word into the white space after it. A text can therefore be cut at those
-places into *pieces*, each a few whole pre-tokens, whose ids do not depend on what stands around them.
+No pre-token of such a tokenizer runs from a word into the white space after it, or from a letter into punctuation. A
+text can therefore be cut at any of those places into *pieces*, each a few whole pre-tokens, whose ids do not depend on
+what stands around them.
 """
 
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
@@ -41,20 +43,6 @@ def split_pieces(text: str) -> list[str]:
     return _PIECE.findall(text)
 
 
-def split_texts(texts: pa.Array) -> pa.LargeListArray:
-    """Pieces of many texts without an object for each. These are cut before ASCII white space only."""
-    encoded = list(utf8_texts(texts))
-    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[cuts] = ~np.isin(data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1], _WIDE_BLANK_ENDS)
-    is_start[bounds] = True
-    offsets = np.flatnonzero(is_start)
-    pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-    return pa.LargeListArray.from_arrays(offsets.searchsorted(bounds), pieces)
-
-
 class PieceEncoder:
     """Encodes pieces, and remembers the ids of those it meets first, up to a fixed number of bytes."""
 
@@ -65,8 +53,13 @@ class PieceEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        marks, blanks = set(string.punctuation.encode()), list(string.whitespace.encode())
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
+            marks -= set(token.content.encode())
+        self._cut_between = np.zeros((256, 256), bool)
+        self._cut_between[np.ix_(np.setdiff1d(range(256), blanks), blanks)] = True
+        self._cut_between[np.ix_(list(string.ascii_letters.encode()), list(marks))] = True
         self._known = pa.schema({"piece": pa.large_string(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
     def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,18 +74,31 @@ class PieceEncoder:
 
     def encode_texts(self, texts: pa.Array) -> tuple[pa.LargeListArray, pa.LargeListArray]:
         """The pieces of each text, a null one having none, and the ids of each of all those pieces."""
-        pieces = split_texts(texts)
+        pieces = self._split(texts)
         coded = pieces.values.dictionary_encode()
         found = pc.index_in(self._known["piece"], value_set=coded.dictionary)
         known = found.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), known)
         new_pieces = coded.dictionary.take(new)
-        new_ids = pa.LargeListArray.from_arrays(*reversed(self.encode(new_pieces.to_pylist())))
+        new_ids = pa.LargeListArray.from_arrays(*reversed(self.encode(np.asarray(new_pieces).tolist())))
         ids = pa.concat_arrays([*self._known["ids"].filter(found.is_valid()).chunks, new_ids])
         if len(new) and self._known.nbytes < _REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, pa.table({"piece": new_pieces, "ids": new_ids})])
         return pieces, ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
 
+    def _split(self, texts: pa.Array) -> pa.LargeListArray:
+        """Cut many texts at once, by pairs of bytes, without making an object for each piece."""
+        encoded = list(utf8_texts(texts))
+        data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        cuts = np.flatnonzero(self._cut_between.take(pairs)) + 1
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[cuts] = ~np.isin(pairs[cuts - 2], _WIDE_BLANK_ENDS)
+        is_start[bounds] = True
+        offsets = np.flatnonzero(is_start)
+        pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return pa.LargeListArray.from_arrays(offsets.searchsorted(bounds), pieces)
+
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], PieceEncoder]:
     """Read a tokenizer's JSON file where the job is submitted, and send it to the workers.

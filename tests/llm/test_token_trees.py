@@ -12,7 +12,7 @@ from rateloom.llm.token_trees import SegmentTree, apply_edits, build_token_trees
 from tests.llm.corpus import ODD_TEXTS, make_documents, prose, token_ids, tuples
 
 EDITS = "doc_id bigint, edit_no int, start bigint, length bigint, replacement string"
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "　", "᠎", "\x1c", "the", "é", "12", "'", "s", "!", "🙂"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\u180e", "\x1c", "the", "é", "12", "'", "s", "!", "🙂"]
 
 
 @pytest.fixture(scope="module")
