@@ -13,7 +13,7 @@ from rateloom.operators.rolling import Scope
 from rateloom.operators.views import last_ticks, recent_means
 from rateloom.plans.normalize import normalize_lake
 from rateloom.schemas import KERNEL_CANDIDATES
-from rateloom.session import cached
+from rateloom.session import cached, side_by_side
 from rateloom.sources.inputs import read_parquet
 from rateloom.sources.tables import read_ticks
 from rateloom.sources.views import ViewStore
@@ -47,8 +47,9 @@ def publish_batch_views(
     """
     ticks, views = finite_ticks(read_ticks(spark, table_path)), ViewStore(spark, views_path)
     with cached(summaries.hourly_stats(ticks)) as hours:
-        publish_high_low(hours, views)
-        publish_rolling(ticks, views, scope, fan_out, hours)
+        side_by_side(
+            spark, lambda: publish_high_low(hours, views), lambda: publish_rolling(ticks, views, scope, fan_out, hours)
+        )
 
 
 def nightly_refresh(

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom import files
@@ -63,6 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent writing steps at the same time, so that the small stages of one leave no cores idle."""
+    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(steps)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            outcome.result()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the ``scratch_scope``."""
     if scope := _scope_folder.get():

@@ -1,9 +1,11 @@
 """Published results, which dashboards and ad hoc SQL load by name."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rateloom import files
 from rateloom.sources.tables import write_parquet
@@ -38,7 +40,7 @@ class ViewStore:
         free = (slot for number in range(kept) if (slot := f"slot{number}") not in folders.values())
         folder = f"{self.root}/{name}/{next(free, None) or folders[min(folders)]}"
         write_parquet(rows, folder)
-        files.write_marker(self.spark, f"{folder}/{_VERSION_MARKER}{version}")
+        files.write_marker(self.spark, f"{folder}/{_VERSION_MARKER}{version}", rows.schema.json())
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace all rows that share a key with ``changes`` and keep the rest. Doing it twice changes nothing.
@@ -60,7 +62,11 @@ class ViewStore:
     def load(self, name: str) -> DataFrame:
         if not (folders := self._folders(name)):
             raise UnknownViewError(f"No view named {name!r} is published under {self.root}.")
-        return self.spark.read.parquet(f"{self.root}/{name}/{folders[max(folders)]}")
+        folder = f"{self.root}/{name}/{folders[max(folders)]}"
+        # The marker holds the schema, which saves the job that would infer it.
+        schema = files.read_marker(self.spark, f"{folder}/{_VERSION_MARKER}{max(folders)}")
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else self.spark.read
+        return reader.parquet(folder)
 
     def register(self, *names: str) -> None:
         """Make the current version of each view available to SQL under its name."""
