@@ -34,7 +34,7 @@ _NO_POSITION = -1
 
 
 def anchor_hits(texts: DataFrame, min_words: int, block: int) -> DataFrame:
-    """``(doc_id, positions)``: the windows that hit an anchor of an earlier document, and the anchors that they hit.
+    """``(doc_id, position)``: the windows that hit an anchor of an earlier document, and the anchors that they hit.
 
     Texts of fewer than ``min_words`` take no part. No hit is missed; crowded windows and colliding keys add a few.
     """
@@ -43,8 +43,7 @@ def anchor_hits(texts: DataFrame, min_words: int, block: int) -> DataFrame:
     send = partial(_send_places, min_words=min_words, block=block, shards=shards)
     packets = map_batches(texts, send, "shard int, kind int, places binary")
     received = packets.repartitionById(shards, "shard").sortWithinPartitions("kind")
-    hits = map_batches(received, _probe_shard, "doc_id bigint, position int")
-    return hits.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    return map_batches(received, _probe_shard, "doc_id bigint, position int")
 
 
 def _send_places(batches: Batches, min_words: int, block: int, shards: int) -> Iterator[tuple]:
@@ -83,10 +82,19 @@ def _packets(kind: int, shard: np.ndarray, places: np.ndarray, condense: Callabl
     order = np.argsort(shard, kind="stable")
     shard, places = shard[order], places.take(order)
     parts = runs(shard)
-    packed = [condense(places[part]).tobytes() for part in parts]
+    packed = [_pack(condense(places[part])) for part in parts]
     return [int(shard[part.start]) for part in parts], [kind] * len(parts), packed
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on. High bytes then form long runs, which the shuffle compresses."""
+    return places.view(np.uint8).reshape(-1, _PLACE.itemsize).T.copy().tobytes()
+
+
+def _unpack(packet: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(packet, np.uint8).reshape(_PLACE.itemsize, -1).T.ravel()
+
+
 def _earliest(anchors: np.ndarray) -> np.ndarray:
     """For each key, the anchors of the earliest document that has it."""
     anchors = anchors.take(np.lexsort([anchors["doc_id"], anchors["key"]]))
@@ -98,7 +106,7 @@ def _received(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         kinds = batch["kind"].to_numpy()
         for rows in runs(kinds):
-            places = np.frombuffer(b"".join(packet.as_buffer() for packet in batch["places"][rows]), _PLACE)
+            places = np.concatenate([_unpack(packet.as_buffer()) for packet in batch["places"][rows]]).view(_PLACE)
             for part in np.array_split(places, len(places) // _PLACES_AT_ONCE + 1):
                 yield kinds[rows.start], part
 

@@ -4,7 +4,8 @@
    starts, it covers a whole anchor of the document it comes from.
 2. *Probe.* Every rolling window of that length is looked up in the index, which is sharded by hash.
 3. *Pair.* A block that thousands of documents share would pair each with all the others. So a hit is paired only with
-   the earliest anchors whose surroundings agree with its own for the length of a shortest repeat.
+   the earliest anchors whose surroundings agree with its own for the length of a shortest repeat. For a whole copy of
+   an earlier text those are known at once: they are that text's own.
 4. *Extend.* Each pair is extended word by word, in both directions, to a maximal exact repeat.
 
 Hashes only choose what to compare. No word is removed unless the words themselves were found equal.
@@ -27,18 +28,22 @@ from rateloom.llm.words import utf8_texts, window_hashes, word_hashes
 def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Maximal exact repeats ``(doc_id, start, length, source_id, source_start)``, counted in words from 0.
 
-    A source always has a smaller ``doc_id``. Together the repeats cover every run of ``min_words`` words that also
-    occurs in such a document, and each names the earliest document that has one of its runs. Passages that repeat
-    within one document are not reported, and rows with a null ``doc_id`` or ``text`` take no part.
+    A source always has a smaller ``doc_id``: it is the first with the same text, or else the first that has part of the
+    repeat. Together the repeats cover every run of ``min_words`` words that also occurs in an earlier document.
+    Passages that repeat within one document are not reported, and rows with a null ``doc_id`` or ``text`` take no part.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     sizes = {"min_words": min_words, "block": (min_words + 1) // 2}
     texts = documents.select("doc_id", "text").dropna()
-    hits = stored(anchor_hits(texts, **sizes))
+    copies = _later_copies(texts)
+    unpaired = anchor_hits(texts, **sizes).join(copies.hint("merge"), "doc_id", "left_anti")
+    paired = copies.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"), F.lit(None).alias("position"))
+    hits = stored(unpaired.union(paired).groupBy("doc_id").agg(F.collect_set("position").alias("positions")))
     involved = stored(texts.join(hits.hint("merge"), "doc_id").dropDuplicates(["doc_id"]))
+    seeds = _pair_hits(involved.where(F.size("positions") > 0), **sizes).union(copies.select("*", F.lit([[0, 0]])))
     sources = involved.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    pairs = stored(_pair_hits(involved, **sizes)).join(sources, "source_id").join(involved.drop("positions"), "doc_id")
+    pairs = stored(seeds).join(sources, "source_id").join(involved.drop("positions"), "doc_id")
     schema = "doc_id bigint, start int, length int, source_id bigint, source_start int"
     return stored(map_batches(pairs, partial(_extend_pairs, **sizes), schema))
 
@@ -56,6 +61,14 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return map_batches(marked, _cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``(doc_id, source_id)`` for each document whose whole text an earlier one has."""
+    digests = stored(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    copies = digests.join(stored(firsts.where("source_id < last_id")).hint("merge"), "digest")
+    return stored(copies.where("source_id < doc_id").select("doc_id", "source_id").distinct())
+
+
 def _pair_hits(involved: DataFrame, min_words: int, block: int) -> DataFrame:
     """``(doc_id, source_id, seeds)``. A seed holds where equal surroundings of a hit and of an anchor start."""
     schema = "hash bigint, doc_id bigint, start int, is_first boolean"

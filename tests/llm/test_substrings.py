@@ -37,6 +37,7 @@ def test_crowded_passages_runs_of_one_word_and_odd_rows(spark):
     draw, passage, long = random.Random(4), prose(120, 0).split(), prose(60_000, 1)
     rows = [*enumerate(ODD_TEXTS), (10, long), (10, long), (11, long[-2_000:].replace(" ", "\n\t")), (12, long.upper())]
     rows += [(20, "ha " * 49), (21, "ha " * 60), (22, "ha " * 3_000), (22, "ha " * 3_000), (23, f"{prose(60, 2)} " * 3)]
+    rows += [(30, prose(49, 3)), (31, prose(49, 3)), (32, prose(50, 4)), *[(33, prose(50, 4))] * 2, (34, long)]
     for doc_id in range(100, 400):
         start, length = draw.randrange(70), draw.choice([30, 49, 50, 51, 90])
         rows.append((doc_id, " ".join([prose(doc_id % 30, doc_id), *passage[start : start + length], f"end{doc_id}"])))
