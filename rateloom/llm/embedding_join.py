@@ -24,17 +24,17 @@ from rateloom.llm.tables import sample_by_key, stored
 from rateloom.session import lookup_table
 
 _TILE = 512
+_FEWEST_PIVOTS = 16
+
+# Sending a vector to one more cell is taken to cost as much as comparing it with this many others.
+_VISIT_COST = 16_384
 
 # Added to the radius when vectors are routed, so that rounding cannot lose a pair.
 _SLACK = 1e-6
 
 
 def embedding_groups(
-    vectors: DataFrame,
-    threshold: float = 0.95,
-    cell_rows: int = 2048,
-    max_pivots: int = 4096,
-    slice_rows: int = 8192,
+    vectors: DataFrame, threshold: float = 0.95, max_pivots: int = 2048, slice_values: int = 2**21
 ) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for each row of ``(vec_id, embedding)``.
 
@@ -44,23 +44,24 @@ def embedding_groups(
     Repeated rows link with each other; an id is taken to name one vector. An empty table stays empty, and other columns
     are ignored.
 
-    There is a pivot for every ``cell_rows`` distinct vectors, up to ``max_pivots``. Equal vectors are joined once, and
-    a cell with over ``slice_rows`` members or visitors is split into a grid. None of the three changes the result.
+    Pivots come from a sample of ``max_pivots`` and a few more vectors, which also shows how many of them pay. Equal
+    vectors are joined once, and a cell whose members or visitors hold over ``slice_values`` numbers is split into a
+    grid. None of this changes the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
     rows = vectors.select("vec_id", "embedding")
     usable = rows.where(_usable())
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    pivots = _pivots(distinct, min(max_pivots, distinct.count() // cell_rows + 2))
-    route = partial(_route, pivots=pivots, radius=math.sqrt(2 - 2 * threshold) + _SLACK)
+    radius = math.sqrt(2 - 2 * threshold) + _SLACK
+    route = partial(_route, pivots=_pivots(distinct, radius, max_pivots), radius=radius)
     vector_type = rows.schema["embedding"].dataType.simpleString()
     schema = f"node bigint, copies bigint, embedding {vector_type}, home int, cells array<int>"
 
     def join_cell(cell: pa.Table) -> pa.Table:
         return _join_cell(cell, threshold)
 
-    cells = _lay_out(stored(map_batches(distinct, route, schema)), slice_rows).groupBy("cell", "row", "column")
+    cells = _lay_out(stored(map_batches(distinct, route, schema)), slice_values).groupBy("cell", "row", "column")
     found = stored(cells.applyInArrow(join_cell, "node bigint, other bigint, links bigint"))
     groups = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
@@ -93,30 +94,47 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-def _pivots(distinct: DataFrame, count: int) -> dict[int, tuple[int, np.ndarray]]:
+def _pivots(distinct: DataFrame, radius: float, max_pivots: int) -> dict[int, tuple[int, np.ndarray]]:
     """For each length of vector in a sample, the number of its first cell and its pivots."""
-    sample = sample_by_key(distinct, "node", count).orderBy("node").limit(count).toArrow().combine_chunks()
+    size, total = max_pivots + _TILE, distinct.count()
+    sample = sample_by_key(distinct, "node", size).orderBy(F.xxhash64("node")).limit(size).toArrow().combine_chunks()
     pivots, cells = {}, 0
-    for batch in sample.to_batches():
-        for length, rows in _by_length(batch):
-            pivots[length] = cells, _unit_rows(rows["embedding"])
-            cells += len(rows)
+    for length, rows in (group for batch in sample.to_batches() for group in _by_length(batch)):
+        points = _unit_rows(rows["embedding"])
+        count = _cheapest_count(points[:max_pivots], points[-_TILE:], total * len(rows) / len(sample), radius)
+        pivots[length] = cells, points[:count]
+        cells += count
     return pivots
 
 
+def _cheapest_count(candidates: np.ndarray, trial: np.ndarray, total: float, radius: float) -> int:
+    """How many pivots suit ``total`` vectors like the trial ones. More mean smaller cells but more visits."""
+
+    def cost(count: int) -> float:
+        home, visits = _visits(trial, candidates[:count], radius)
+        return visits.mean(axis=0) @ (total * np.bincount(home, minlength=count) / len(trial) + _VISIT_COST)
+
+    counts = {min(_FEWEST_PIVOTS << doublings, len(candidates)) for doublings in range(len(candidates).bit_length())}
+    return min(sorted(counts), key=cost)
+
+
+def _visits(points: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and a mask of the cells whose members it must be compared with, its own included."""
+    distances = _distances(points, centres)
+    home, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
+    within_reach = distances <= nearest + 2 * radius
+    near_boundary = distances**2 - nearest**2 <= 2 * radius * (_distances(centres[home], centres) + _SLACK)
+    # Of two cells only one visits the other. Parity decides which, so that all get as many visitors.
+    gap = np.arange(len(centres)) - home[:, None]
+    return home, within_reach & near_boundary & ((gap >= 0) == (gap % 2 == 0))
+
+
 def _route(batches: Batches, pivots: dict[int, tuple[int, np.ndarray]], radius: float) -> Iterator[tuple]:
-    """Each vector's home, and the cells whose members it must be compared with, home included."""
     tiles = (batch[start : start + _TILE] for batch in batches for start in range(0, len(batch), _TILE))
     for length, rows in (group for tile in tiles for group in _by_length(tile)):
         # A length too rare to be in the sample has a single cell.
         first_cell, centres = pivots.get(length, (-length, np.eye(1, length)))
-        distances = _distances(_unit_rows(rows["embedding"]), centres)
-        home, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
-        within_reach = distances <= nearest + 2 * radius
-        near_boundary = distances**2 - nearest**2 <= 2 * radius * (_distances(centres[home], centres) + _SLACK)
-        # Of two cells only one visits the other. Parity decides which, so that all get as many visitors.
-        gap = np.arange(len(centres)) - home[:, None]
-        visits = within_reach & near_boundary & ((gap >= 0) == (gap % 2 == 0))
+        home, visits = _visits(_unit_rows(rows["embedding"]), centres, radius)
         cells = pa.ListArray.from_arrays(offsets_of(visits.sum(axis=1)), first_cell + np.nonzero(visits)[1])
         yield rows["node"], rows["copies"], rows["embedding"], first_cell + home, cells
 
@@ -125,12 +143,13 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * points @ centres.T, 0))
 
 
-def _lay_out(routed: DataFrame, slice_rows: int) -> DataFrame:
+def _lay_out(routed: DataFrame, slice_values: int) -> DataFrame:
     """Place vectors in each cell's grid: a member along one row and a visitor down one column, so they meet once."""
     visits = routed.withColumn("cell", F.explode("cells"))
     at_home = F.col("cell") == F.col("home")
+    share = F.max(F.size("embedding")) / slice_values
     grids = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(at_home) / slice_rows).alias("rows"), F.ceil(F.count("*") / slice_rows).alias("columns")
+        F.ceil(F.count_if(at_home) * share).alias("rows"), F.ceil(F.count("*") * share).alias("columns")
     )
     visits = visits.join(lookup_table(grids.where("rows > 0")), "cell")
 

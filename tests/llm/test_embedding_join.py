@@ -27,14 +27,14 @@ def test_the_sample_table(spark, small_dir):
     assert tuples(queries.embedding_components(spark, small_dir)) == tuples(expected)
 
 
-@pytest.mark.parametrize(("dimensions", "threshold", "slice_rows"), [(6, 0.95, 150), (3, 0.998, 8_192)])
-def test_links_across_cells_and_in_a_crowd_that_holds_a_third_of_all_rows(spark, dimensions, threshold, slice_rows):
+@pytest.mark.parametrize(("dimensions", "threshold", "slice_values"), [(6, 0.95, 900), (3, 0.998, 2**21)])
+def test_links_across_cells_and_in_a_crowd_that_holds_a_third_of_all_rows(spark, dimensions, threshold, slice_values):
     draw = np.random.default_rng(5)
     spread = draw.normal(size=(1_300, dimensions))
     crowd = spread[0] + draw.normal(scale=0.05, size=(650, dimensions))
     matrix = np.vstack([spread, crowd, np.tile(spread[1], (50, 1)), 3 * spread[:20]]).astype(np.float32)
     ids = draw.permutation(len(matrix)).tolist()
-    found = embedding_groups(make_vectors(spark, zip(ids, matrix.tolist()), "float"), threshold, 100, 12, slice_rows)
+    found = embedding_groups(make_vectors(spark, zip(ids, matrix.tolist()), "float"), threshold, 12, slice_values)
     assert tuples(found) == tuples(all_pairs(ids, matrix, threshold))
 
 
@@ -44,6 +44,15 @@ def test_a_vector_far_from_every_boundary_is_not_replicated():
     assert cells.to_pylist() == [[0], [0, 2]]
 
 
+def test_many_pivots_are_taken_only_where_they_prune():
+    def chosen(dimensions: int) -> int:
+        points = np.random.default_rng(0).normal(size=(1_536, dimensions))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        return embedding_join._cheapest_count(points[:1_024], points[1_024:], total=1e6, radius=0.2)
+
+    assert chosen(256) == 16 and chosen(6) >= 64
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, -0.0]), (22, [1e-300, 0.0]), (23, [-1.0, 0.0])]
