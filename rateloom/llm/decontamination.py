@@ -30,6 +30,8 @@ _FEWEST_FUNCTIONS = 64
 _SHINGLES_AT_ONCE = 4096
 _SIGNATURE_BYTES = 2048
 _NOT_WORDS = re.compile(r"[^\w ]")
+_ASCII = bytes(range(128))
+_BLANK_ASCII_MARKS = bytes.maketrans(_ASCII, _NOT_WORDS.sub(" ", _ASCII.decode()).encode())
 
 
 def find_contamination(
@@ -147,7 +149,11 @@ class ContainmentIndex:
 
 
 def _words(text: str) -> list[bytes]:
-    return _NOT_WORDS.sub(" ", text.casefold()).encode().split()
+    """Runs of letters, digits and underscores, case-folded. The slow pattern is needed only for marks beyond ASCII."""
+    folded = text.casefold().encode().translate(_BLANK_ASCII_MARKS)
+    if _NOT_WORDS.search(folded.translate(None, _ASCII).decode()):
+        folded = _NOT_WORDS.sub(" ", folded.decode()).encode()
+    return folded.split()
 
 
 def _merge_windows(signatures: np.ndarray, count: int) -> np.ndarray:
