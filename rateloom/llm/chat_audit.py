@@ -23,18 +23,23 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     ``n_turns`` and ``turns_sha256`` describe the turns parsed from the example that shows them all, as role, line feed,
     text, line feed. ``loss_chars`` and ``loss_sha256`` describe the unescaped text under all loss masks, in order.
     ``formatted_chars`` is the length of all examples, and ``n_examples`` counts those with a mask. The digests are fed
-    row by row, so a conversation is never held in memory.
+    row by row, so a conversation is never held in memory. Pages of mere context, whose number grows with the square of
+    its length, are only measured, where they are read.
     """
+    is_context = ~F.col("is_whole") & F.col("loss_start").isNull()
+    context = examples.where(is_context).groupBy("conv_id").agg(F.sum(F.length("text")).alias("length"))
     turns = F.when(F.col("is_whole"), template.parse(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parsed = examples.withColumn("turns", turns).select(
+    digested = examples.where(~is_context).withColumn("turns", turns)
+    parsed = digested.select(
         *("conv_id", "n_turns", "page"),
         F.array_size("turns").alias("turns"),
         F.array_join(lines, "").alias("lines"),
         loss_text(template).alias("loss"),
         F.length("text").alias("length"),
     )
-    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "page")
+    rows = parsed.unionByName(context, allowMissingColumns=True)
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "page")
     return map_batches(ordered, _digest_conversations, _DIGESTS)
 
 
