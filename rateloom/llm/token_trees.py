@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.llm.batches import Batches, map_batches, offsets_of, text_chunks
-from rateloom.llm.tokenizer import CHUNK_BYTES, PieceEncoder, shared_encoder, split_pieces
+from rateloom.llm.tokenizer import CHUNK_BYTES, PieceEncoder, shared_encoder
 from rateloom.session import lookup_table
 
 _LEAF_PIECES = 8
@@ -114,7 +114,7 @@ class _EditedText:
         first, left, _ = self.tree.locate(max(start - 1, 0))
         last, _, right = self.tree.locate(max(min(stop, size - 1), 0))
         region = self.text[left:start] + replacement + self.text[stop:right]
-        pieces = split_pieces(region)
+        pieces = self._encoder.split(region)
         running = np.column_stack([offsets_of(list(map(len, pieces))), self._encoder.encode(pieces)[1]])
         slots = last - first + 1
         if len(pieces) <= 2 * _LEAF_PIECES * slots:

@@ -1,8 +1,8 @@
 """Byte-level BPE by the ``tokenizers`` library, applied once to each distinct piece of text.
 
-No pre-token of such a tokenizer runs from a word into the white space after it, or from a letter into punctuation. A
-text can therefore be cut at any of those places into *pieces*, each a few whole pre-tokens, whose ids do not depend on
-what stands around them.
+No pre-token of such a tokenizer runs from a word into the white space after it, or from a letter or digit into
+punctuation. A text can therefore be cut at any of those places into *pieces*, each a few whole pre-tokens, whose ids do
+not depend on what stands around them.
 """
 
 import json
@@ -24,9 +24,13 @@ from rateloom.llm.words import utf8_texts
 
 # Unicode's white space, as the pre-tokenizer knows it. Python also counts the four separators 0x1C to 0x1F.
 _BLANK = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
-_PIECE = re.compile(f"[{_BLANK}]*+[^{_BLANK}]+|[{_BLANK}]+")
 _WIDE_BLANK_ENDS = [int.from_bytes(blank.encode()[-2:]) for blank in _BLANK if not blank.isascii()]
 
+_ALPHANUMERIC = string.ascii_letters + string.digits
+# Scripts without spaces (hiragana, katakana and common ideographs) and their punctuation. All take three bytes.
+_WIDE_LETTERS = (("\u3041", "\u3096"), ("\u30a1", "\u30fa"), ("\u4e00", "\u9fa5"))
+_WIDE_MARKS = "、。，：；！？"
+
 # Pieces and their ids take about twenty times the memory of the text, so texts are encoded in small chunks.
 CHUNK_BYTES = 2 * 1024 * 1024
 
@@ -38,11 +42,6 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def split_pieces(text: str) -> list[str]:
-    """Each word with the white space before it, and any white space at the end."""
-    return _PIECE.findall(text)
-
-
 class PieceEncoder:
     """Encodes pieces, and remembers the ids of those it meets first, up to a fixed number of bytes."""
 
@@ -53,15 +52,22 @@ class PieceEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        marks, blanks = set(string.punctuation.encode()), list(string.whitespace.encode())
+        marks, blanks = string.punctuation + _WIDE_MARKS, list(string.whitespace.encode())
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
-            marks -= set(token.content.encode())
+            marks = "".join(mark for mark in marks if mark not in token.content)
         self._cut_between = np.zeros((256, 256), bool)
         self._cut_between[np.ix_(np.setdiff1d(range(256), blanks), blanks)] = True
-        self._cut_between[np.ix_(list(string.ascii_letters.encode()), list(marks))] = True
+        self._cut_between[np.ix_(list(_ALPHANUMERIC.encode()), list(marks.encode("ascii", "ignore")))] = True
+        self._wide_marks = [_as_number(mark) for mark in marks if not mark.isascii()]
+        letters = _ALPHANUMERIC + "".join(map("-".join, _WIDE_LETTERS))
+        self._cut = re.compile(f"(?<=[^{_BLANK}])(?=[{_BLANK}])|(?<=[{letters}])(?=[ {re.escape(marks)}])")
         self._known = pa.schema({"piece": pa.large_string(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of one text. An empty text has none."""
+        return self._cut.split(text) if text else []
+
     def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and the offsets of each piece's ids."""
         calls = ([pieces[at : at + _PIECES_PER_CALL]] for at in range(0, len(pieces), _PIECES_PER_CALL))
@@ -74,7 +80,7 @@ class PieceEncoder:
 
     def encode_texts(self, texts: pa.Array) -> tuple[pa.LargeListArray, pa.LargeListArray]:
         """The pieces of each text, a null one having none, and the ids of each of all those pieces."""
-        pieces = self._split(texts)
+        pieces = self._split_texts(texts)
         coded = pieces.values.dictionary_encode()
         found = pc.index_in(self._known["piece"], value_set=coded.dictionary)
         known = found.drop_null().to_numpy()
@@ -86,7 +92,7 @@ class PieceEncoder:
             self._known = pa.concat_tables([self._known, pa.table({"piece": new_pieces, "ids": new_ids})])
         return pieces, ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
 
-    def _split(self, texts: pa.Array) -> pa.LargeListArray:
+    def _split_texts(self, texts: pa.Array) -> pa.LargeListArray:
         """Cut many texts at once, by pairs of bytes, without making an object for each piece."""
         encoded = list(utf8_texts(texts))
         data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
@@ -94,6 +100,7 @@ class PieceEncoder:
         cuts = np.flatnonzero(self._cut_between.take(pairs)) + 1
         is_start = np.zeros(len(data) + 1, bool)
         is_start[cuts] = ~np.isin(pairs[cuts - 2], _WIDE_BLANK_ENDS)
+        is_start[_wide_cuts(data, self._wide_marks)] = True
         is_start[bounds] = True
         offsets = np.flatnonzero(is_start)
         pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
@@ -112,6 +119,23 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[],
     return per_worker(spark, PieceEncoder, definition)
 
 
+def _as_number(character: str) -> int:
+    return int.from_bytes(character.encode())
+
+
+def _wide_cuts(data: np.ndarray, marks: list[int]) -> np.ndarray:
+    """The offsets in UTF-8 ``data`` at which one of the three-byte ``marks`` follows a wide letter."""
+
+    def three_bytes(starts: np.ndarray) -> np.ndarray:
+        return sum(data[starts + at].astype(np.uint32) << shift for at, shift in enumerate((16, 8, 0)))
+
+    starts = np.flatnonzero(data[3:] >= 0xE0) + 3
+    starts = starts[np.isin(three_bytes(starts), marks)]
+    before = three_bytes(starts - 3)
+    in_range = [(_as_number(first) <= before) & (before <= _as_number(last)) for first, last in _WIDE_LETTERS]
+    return starts[np.any(in_range, axis=0)]
+
+
 def _has_independent_pieces(definition: dict) -> bool:
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     return (

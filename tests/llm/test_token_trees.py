@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, make_documents, prose, token_ids, tuples
 
 EDITS = "doc_id bigint, edit_no int, start bigint, length bigint, replacement string"
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\u180e", "\x1c", "the", "é", "12", "'", "s", "!", "🙂"]
+FRAGMENTS += ["東京", "の", "カ", "。", "，", "・"]
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,13 @@ def encoder():
 def test_pieces_encode_as_the_whole_text_does(encoder, text):
     _, ids = encoder.encode_texts(pa.array([text]))
     assert ids.flatten().to_pylist() == token_ids(text)
+    assert encoder.encode(encoder.split(text))[0].tolist() == token_ids(text)
+
+
+def test_every_wide_character_before_punctuation(encoder):
+    text = "".join(f"{chr(code)}。" for code in range(0x3000, 0xA000))
+    assert encoder.encode_texts(pa.array([text]))[1].flatten().to_pylist() == token_ids(text)
+    assert encoder.encode(encoder.split(text))[0].tolist() == token_ids(text)
 
 
 def test_a_full_memory_changes_no_ids(encoder, monkeypatch):
@@ -74,6 +82,14 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark):
     assert row.reencoded_chars < 150
 
 
+def test_edits_of_long_texts_without_white_space_encode_little(spark):
+    texts = ["東京は大きい、川もある。" * 10_000, ",".join(map(str, range(30_000)))]
+    edits = spark.createDataFrame([(doc_id, 0, 100_000, 3, "新しい") for doc_id in range(len(texts))], EDITS)
+    rows = apply_edits(with_edits(build_token_trees(make_documents(spark, enumerate(texts))), edits)).collect()
+    assert [row.text for row in sorted(rows)] == [f"{text[:100_000]}新しい{text[100_003:]}" for text in texts]
+    assert all(row.n_tokens == len(token_ids(row.text)) and row.reencoded_chars < 150 for row in rows)
+
+
 def test_odd_edits(spark):
     edits = [
         (0, 0, None, 2, "skipped"),
