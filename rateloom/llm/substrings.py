@@ -23,6 +23,10 @@ from rateloom.llm.anchor_index import anchor_hits
 from rateloom.llm.batches import Batches, map_batches, text_chunks
 from rateloom.llm.tables import stored
 from rateloom.llm.words import utf8_texts, window_hashes, word_hashes
+from rateloom.session import lookup_table, task_count
+
+# One copy of a source's text serves about this many of the documents that repeat it.
+_PAIRS_PER_SLICE = 1_024
 
 
 def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -42,8 +46,7 @@ def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     hits = stored(unpaired.union(paired).groupBy("doc_id").agg(F.collect_set("position").alias("positions")))
     involved = stored(texts.join(hits.hint("merge"), "doc_id").dropDuplicates(["doc_id"]))
     seeds = _pair_hits(involved.where(F.size("positions") > 0), **sizes).union(copies.select("*", F.lit([[0, 0]])))
-    sources = involved.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    pairs = stored(seeds).join(sources, "source_id").join(involved.drop("positions"), "doc_id")
+    pairs = _with_source_text(stored(seeds), involved).join(involved.drop("positions"), "doc_id")
     schema = "doc_id bigint, start int, length int, source_id bigint, source_start int"
     return stored(map_batches(pairs, partial(_extend_pairs, **sizes), schema))
 
@@ -86,6 +89,21 @@ def _pair_hits(involved: DataFrame, min_words: int, block: int) -> DataFrame:
     )
 
 
+def _with_source_text(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``source_text``. The pairs of a source that many documents repeat are dealt over many tasks."""
+    sizes = seeds.groupBy("source_id").agg(F.ceil(F.count("*") / _PAIRS_PER_SLICE).alias("slices"))
+    crowded, slices = lookup_table(sizes.where("slices > 1")), F.coalesce("slices", F.lit(1))
+    sources = (
+        texts.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
+        .join(lookup_table(sizes), "source_id")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    )
+    dealt = seeds.join(crowded, "source_id", "left").withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
+    # Each short row comes out of this join with a whole text, so its tasks are not left to be sized by their input.
+    dealt = dealt.repartition(task_count(seeds.sparkSession), "source_id", "slice")
+    return dealt.join(sources.hint("merge"), ["source_id", "slice"]).select(*seeds.columns, "source_text")
+
+
 def _surroundings(batches: Batches, min_words: int, block: int) -> Iterator[tuple]:
     """The hash of each run of ``min_words`` words whose first whole anchor could be one of the hits."""
     for chunk in text_chunks(batches):

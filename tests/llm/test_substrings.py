@@ -3,9 +3,9 @@ import re
 
 import pytest
 
-from rateloom.llm import queries
+from rateloom.llm import queries, substrings
 from rateloom.llm.substrings import find_repeats, remove_repeats
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, make_documents, prose, run_corpus_sql, tuples
 
 
@@ -45,11 +45,22 @@ def test_crowded_passages_runs_of_one_word_and_odd_rows(spark):
     assert tuples(found) == tuples([(None, 60_000, 0, long), *plain_removal(rows, 50)])
 
 
-def test_repeats_are_maximal_and_grow_in_proportion_to_the_copies(spark):
+def test_repeats_are_maximal_and_grow_in_proportion_to_the_copies(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_PAIRS_PER_SLICE", 20)
     passage = prose(80, 0)
     rows = [(n, f"own{n} " * (n % 40) + f"{passage} end{n}") for n in range(13, 200)]
     assert tuples(find_repeats(make_documents(spark, rows))) == tuples((n, n % 40, 80, 13, 13) for n in range(14, 200))
 
 
+def test_a_source_that_most_documents_repeat_is_copied_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "task_count", lambda spark: 8)
+    seeds = spark.range(10, 50_010).selectExpr("id AS doc_id", "if(id % 100 = 0, 2L, 1L) AS source_id")
+    pairs = substrings._with_source_text(seeds, make_documents(spark, [(1, "common"), (2, "rare"), (3, "unused")]))
+    made = frame(pairs.selectExpr("*", "spark_partition_id() AS task"))
+    assert made.doc_id.is_unique
+    assert made.groupby(["source_id", "source_text"]).size().to_dict() == {(1, "common"): 49_500, (2, "rare"): 500}
+    assert made.task.value_counts().max() < len(made) / 3
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(make_documents(spark, [])).collect() == []
