@@ -20,7 +20,7 @@ from rateloom.llm.batches import Batches, map_batches
 from rateloom.llm.components import connected_components, spanning_links
 from rateloom.llm.tables import stored
 from rateloom.llm.words import shingles, utf8_texts
-from rateloom.session import lookup_table, task_count
+from rateloom.session import lookup_table
 
 _BITS = 64
 _HASH_SEED = 42
@@ -91,9 +91,8 @@ def fingerprint_groups(
     prints = prints.select("doc_id", "fingerprint")
     distinct = stored(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     segments = _segments(tables or (3 if distinct.count() <= _THREE_TABLES_UP_TO else 2), max_distance)
-    matches = _probe(_index(distinct, segments, slice_size), segments, max_distance)
-    spread = matches.repartition(task_count(prints.sparkSession))
-    links = map_batches(spread, partial(_verify, max_distance=max_distance), "node bigint, other bigint")
+    matches = _probe(*_index(distinct, segments, slice_size), segments, max_distance)
+    links = map_batches(matches, partial(_verify, max_distance=max_distance), "node bigint, other bigint")
     groups = distinct.join(connected_components(links).hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -116,23 +115,30 @@ def _segments(tables: int, max_distance: int) -> list[_Segment]:
     return [_Segment(low, high - low, radius) for low, high, radius in zip(edges, edges[1:], radii) if radius >= 0]
 
 
-def _index(distinct: DataFrame, segments: list[_Segment], slice_size: int) -> DataFrame:
-    """The tables as rows ``(segment, value, slice, members)``. A crowded bucket is dealt over several slices."""
+def _index(distinct: DataFrame, segments: list[_Segment], slice_size: int) -> tuple[DataFrame, DataFrame]:
+    """The tables as rows ``(segment, value, slice, members)``, and the number of ``slices`` of each crowded bucket."""
     entries = distinct.select(
         F.struct("fingerprint", "node").alias("member"),
         F.posexplode(F.array(*(segment.value("fingerprint") for segment in segments))).alias("segment", "value"),
     )
     slices = entries.groupBy("segment", "value").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    return stored(
-        entries.join(lookup_table(slices.where("slices > 1")), ["segment", "value"], "left")
+    crowded = lookup_table(slices.where("slices > 1"))
+    buckets = (
+        entries.join(crowded, ["segment", "value"], "left")
         .groupBy("segment", "value", F.pmod(F.xxhash64("member"), F.coalesce("slices", F.lit(1))).alias("slice"))
         .agg(F.collect_list("member").alias("members"))
     )
+    return stored(buckets), crowded
 
 
-def _probe(buckets: DataFrame, segments: list[_Segment], max_distance: int) -> DataFrame:
-    """``(visitors, members)`` for each pair of slices within their segment's radius, once."""
+def _probe(buckets: DataFrame, crowded: DataFrame, segments: list[_Segment], max_distance: int) -> DataFrame:
+    """``(visitors, members)`` for each pair of slices within their segment's radius, once.
+
+    A probe is addressed to each slice of the bucket that it looks for, so no task meets a whole crowded bucket.
+    """
     balls = F.array(*(F.lit(np.array(segment.ball(), np.int64)) for segment in segments))
+    at_home = F.col("value") == F.col("origin.value")
+    last_slice = F.when(at_home, F.col("origin.slice")).otherwise(F.coalesce("slices", F.lit(1)) - 1)
     probes = (
         buckets.withColumn("mask", F.explode(balls[F.col("segment")]))
         .select(
@@ -142,6 +148,8 @@ def _probe(buckets: DataFrame, segments: list[_Segment], max_distance: int) -> D
             F.col("members").alias("visitors"),
         )
         .where("value <= origin.value")
+        .join(crowded, ["segment", "value"], "left")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
     )
 
     def close(one: Column, other: Column) -> Column:
@@ -150,9 +158,8 @@ def _probe(buckets: DataFrame, segments: list[_Segment], max_distance: int) -> D
     worth_verifying = (F.size("visitors") * F.size("members") > _TESTED_IN_JOIN) | F.exists(
         "visitors", lambda visitor: F.exists("members", lambda member: close(visitor, member))
     )
-    once = F.struct("value", "slice") <= F.col("origin")
-    matches = probes.join(buckets.hint("merge"), ["segment", "value"])
-    return matches.where(once & worth_verifying).select("visitors", "members")
+    matches = probes.join(buckets.hint("merge"), ["segment", "value", "slice"])
+    return matches.where(worth_verifying).select("visitors", "members")
 
 
 def _verify(batches: Batches, max_distance: int) -> Iterator[tuple]:
