@@ -3,7 +3,8 @@
 On unit vectors a cosine threshold is a radius ``r``. Each vector lives in the cell of its nearest pivot. By the
 triangle inequality it can have a partner in another cell only if that cell's pivot is at most ``2r`` further away than
 its own, and only if it lies within ``r`` of the plane between the two pivots. It visits just those cells, and every
-cell joins its members with its visitors independently.
+cell joins its members with its visitors independently. There, short single-precision sketches bound each cosine from
+above, and only the vectors that pass that bound are compared in double precision.
 
 Pivots prune well when the data have clusters or few intrinsic dimensions. Vectors spread evenly over many dimensions
 are near most boundaries; the result is still exact, but the work approaches that of comparing all pairs.
@@ -24,6 +25,7 @@ from rateloom.llm.tables import sample_by_key, stored
 from rateloom.session import lookup_table
 
 _TILE = 512
+_SKETCH_TRIAL = 256
 _FEWEST_PIVOTS = 16
 
 # Sending a vector to one more cell is taken to cost as much as comparing it with this many others.
@@ -169,30 +171,59 @@ def _join_cell(cell: pa.Table, threshold: float) -> pa.Table:
     nodes, number = np.unique(cell["node"].to_numpy(), return_inverse=True)
     points = _unit_rows(cell["embedding"].combine_chunks())
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    member_tiles = [(rows, points[rows].T) for rows in _tiles(np.flatnonzero(is_member))]
-    for visitors in _tiles(np.flatnonzero(~is_member)):
-        visiting = points[visitors]
-        for members, resident in member_tiles:
-            left, right = np.divmod(np.flatnonzero(visiting @ resident >= threshold), len(members))
-            left, right = visitors[left], members[right]
-            # Two vectors of one cell meet twice, and each meets itself.
-            once = ~at_home[left] | (number[left] < number[right])
-            left, right = left[once], right[once]
-            np.add.at(links, number[left], copies[right])
-            np.add.at(links, number[right], copies[left])
-            root = _unite(root, number[left], number[right])
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "other": nodes[root[linked]], "links": links[linked]})
+    for visitors, members in _screened_tiles(points, is_member, threshold):
+        linked = points[visitors] @ points[members].T >= threshold
+        # Two vectors of one cell meet twice, and each meets itself.
+        linked &= ~at_home[visitors, None] | (number[visitors, None] < number[members])
+        np.add.at(links, number[visitors], np.einsum("ij,j->i", linked, copies[members]))
+        np.add.at(links, number[members], np.einsum("ij,i->j", linked, copies[visitors]))
+        root = _unite(root, number[visitors], number[members], linked)
+    has_links = links > 0
+    return pa.table({"node": nodes[has_links], "other": nodes[root[has_links]], "links": links[has_links]})
+
+
+def _screened_tiles(points: np.ndarray, is_member: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """Each tile of visitors with each tile of members, less the rows whose sketches rule out a partner in it."""
+    visitor_tiles, member_tiles = _tiles(np.flatnonzero(~is_member)), _tiles(np.flatnonzero(is_member))
+    if not visitor_tiles or not member_tiles:
+        return
+    # Rounding cannot move a single-precision product of unit vectors by this much.
+    floor = threshold - (points.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    trial = (points[tiles[0][:_SKETCH_TRIAL]] for tiles in (visitor_tiles, member_tiles))
+    sketches = _sketch(points, _sketch_width(*trial, floor))
+    residents = [np.ascontiguousarray(sketches[members].T) for members in member_tiles]
+    for visitors in visitor_tiles:
+        visiting = sketches[visitors]
+        for members, resident in zip(member_tiles, residents):
+            if (possible := visiting @ resident >= floor).any():
+                yield visitors[possible.any(axis=1)], members[possible.any(axis=0)]
+
+
+def _sketch(points: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` components and the norm of the rest. By Cauchy-Schwarz no cosine is lowered by this."""
+    return np.column_stack([points[:, :width], np.linalg.norm(points[:, width:], axis=1)]).astype(np.float32)
+
+
+def _sketch_width(visitors: np.ndarray, members: np.ndarray, floor: float) -> int:
+    """The fewest components, in eighths, whose sketches let through next to no pair of these that does not link."""
+    length, linking = visitors.shape[1], np.count_nonzero(visitors @ members.T >= floor)
+    for width in (length * eighths // 8 for eighths in range(1, 8)):
+        if np.count_nonzero(_sketch(visitors, width) @ _sketch(members, width).T >= floor) <= linking + 1:
+            return width
+    return length
 
 
 def _tiles(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[start : start + _TILE] for start in range(0, len(rows), _TILE)]
 
 
-def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    apart = root[left] != root[right]
-    if not apart.any():
-        return root
-    absorbed, into = spanning_links(root[left[apart]], root[right[apart]])
-    root[absorbed] = into
-    return root[root]
+def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Merge the groups that the matrix ``linked`` connects. A pass follows one link for each node, not all of them."""
+    while (apart := linked & (root[left, None] != root[right])).any():
+        rows = np.concatenate([np.arange(len(left)), apart.argmax(axis=0)])
+        columns = np.concatenate([apart.argmax(axis=1), np.arange(len(right))])
+        real = apart[rows, columns]
+        absorbed, into = spanning_links(root[left[rows[real]]], root[right[columns[real]]])
+        root[absorbed] = into
+        root = root[root]
+    return root

@@ -53,6 +53,44 @@ def test_many_pivots_are_taken_only_where_they_prune():
     assert chosen(256) == 16 and chosen(6) >= 64
 
 
+def join_one_cell(matrix: np.ndarray) -> list[tuple]:
+    """``(node, links, root)`` of the linked rows, when all rows are members of one cell and so visit it too."""
+    size = len(matrix)
+    cell = {"node": [*range(size)] * 2, "copies": [1] * 2 * size, "embedding": matrix.tolist() * 2}
+    cell |= {"at_home": [True] * 2 * size, "is_member": [True] * size + [False] * size}
+    found = embedding_join._join_cell(pa.table(cell), 0.95).to_pydict()
+    return list(zip(found["node"], found["links"], found["other"]))
+
+
+@pytest.mark.parametrize("differing", [slice(0, 8), slice(56, 64), slice(0, 64)])
+def test_sketches_lose_no_pair_that_only_double_precision_can_decide(differing):
+    draw = np.random.default_rng(3)
+    firsts, turns = draw.normal(size=(600, 64)), np.zeros((600, 64))
+    part, other = firsts[:, differing], draw.normal(size=firsts[:, differing].shape)
+    turns[:, differing] = other - part * ((part * other).sum(axis=1) / (part * part).sum(axis=1))[:, None]
+    firsts, turns = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (firsts, turns))
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (600, 1))
+    found = join_one_cell(np.vstack([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * turns]))
+    assert found == [(node, 1, node % 600) for node in range(0, 1_200, 2)]
+
+
+def test_sketches_spare_unrelated_vectors_the_exact_comparison():
+    points = np.random.default_rng(4).normal(size=(3_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tiles = embedding_join._screened_tiles(points, np.arange(3_000) % 2 == 0, 0.95)
+    assert sum(len(visitors) * len(members) for visitors, members in tiles) < 1_500**2 / 1_000
+    assert embedding_join._sketch_width(points[:256], points[256:512], 0.95) <= 24
+
+
+def test_a_long_shuffled_chain_in_one_cell_is_one_group():
+    angles = np.random.default_rng(6).permutation(700) * 0.005
+    waves = angles[:, None] * np.arange(1, 81)
+    chain = np.hstack([np.cos(waves), np.sin(waves)])
+    expected = all_pairs(list(range(700)), chain)
+    assert {(links, root) for _, links, root in expected} == {(1, 0), (2, 0)}
+    assert join_one_cell(chain) == expected
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, -0.0]), (22, [1e-300, 0.0]), (23, [-1.0, 0.0])]
