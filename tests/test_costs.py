@@ -1,5 +1,7 @@
 """How many rows the jobs read, shuffle and write."""
 
+from itertools import pairwise
+
 import pytest
 
 from rateloom.models.kernel import Kernel
@@ -55,9 +57,12 @@ def test_the_pairs_of_one_crowded_time_are_made_by_several_tasks(spark):
 
 @pytest.mark.parametrize("job_type", [HourlyView, AccuracyMonitor])
 def test_a_cycle_costs_no_more_as_history_grows(spark, tmp_path, job_type):
-    """A tenth of the ticks are late. The third cycle brings five days, and each of the others two hours."""
+    """Twenty cycles cover five days, and a tenth of the ticks are late.
+
+    A cycle also reads what the one before it left, so it is compared with one that matches in both their lengths.
+    """
     job, costs = job_type(spark, f"{tmp_path}/output"), []
-    for first, last in ((0, 2), (2, 4), (4, 122), (122, 124), (124, 126)):
+    for first, last in pairwise([0, 2, 4, *range(6, 91, 6), 122, 124, 126]):
         minutes = spark.range(first * 60, last * 60, numPartitions=1).selectExpr(
             "explode(array('A', 'B', 'C')) AS series",
             "timestamp_seconds(86400 + 60 * id - if(id % 10 = 0, 1801, 0)) AS ts",
@@ -68,4 +73,5 @@ def test_a_cycle_costs_no_more_as_history_grows(spark, tmp_path, job_type):
         with row_traffic(spark) as rows:
             job.run(stream_parquet(spark, f"{tmp_path}/inbox", LIVE_TICKS), Run(f"{tmp_path}/checkpoints"))
         costs.append(rows)
-    assert all(0 < costs[-1][kind] <= 1.2 * costs[1][kind] for kind in ("read", "written"))
+    for early, late in ((1, 19), *((4, later) for later in range(5, 17))):
+        assert all(0 < costs[late][kind] <= 1.2 * costs[early][kind] for kind in ("read", "written")), str(costs)
