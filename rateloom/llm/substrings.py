@@ -45,7 +45,8 @@ def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     paired = copies.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"), F.lit(None).alias("position"))
     hits = stored(unpaired.union(paired).groupBy("doc_id").agg(F.collect_set("position").alias("positions")))
     involved = stored(texts.join(hits.hint("merge"), "doc_id").dropDuplicates(["doc_id"]))
-    seeds = _pair_hits(involved.where(F.size("positions") > 0), **sizes).union(copies.select("*", F.lit([[0, 0]])))
+    whole = copies.select("*", F.lit([[0, 0, min_words]]))
+    seeds = _pair_hits(involved.where(F.size("positions") > 0), **sizes).union(whole)
     pairs = _with_source_text(stored(seeds), involved).join(involved.drop("positions"), "doc_id")
     schema = "doc_id bigint, start int, length int, source_id bigint, source_start int"
     return stored(map_batches(pairs, partial(_extend_pairs, **sizes), schema))
@@ -73,17 +74,17 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 
 def _pair_hits(involved: DataFrame, min_words: int, block: int) -> DataFrame:
-    """``(doc_id, source_id, seeds)``. A seed holds where equal surroundings of a hit and of an anchor start."""
+    """``(doc_id, source_id, seeds)``. A seed ``[start, source_start, end]`` spans equal surroundings of one shift."""
     schema = "hash bigint, doc_id bigint, start int, is_first boolean"
     around = stored(map_batches(involved, partial(_surroundings, min_words=min_words, block=block), schema))
     source = F.min("doc_id").alias("source_id"), F.min_by("start", "doc_id").alias("source_start")
     earliest = around.where("is_first").groupBy("hash").agg(*source, F.count("*").alias("owners")).where("owners > 1")
-    # Surroundings that overlap and have the same shift lie in one repeat, so one of them is enough.
+    # Surroundings that overlap and have the same shift lie in one repeat, so one seed stands for them all.
     return (
         around.join(stored(earliest.drop("owners")).hint("merge"), "hash")
         .where("source_id < doc_id")
         .groupBy("doc_id", "source_id", F.col("start") - F.col("source_start"), F.expr(f"start div {min_words}"))
-        .agg(F.array(F.min("start"), F.min("source_start")).alias("seed"))
+        .agg(F.array(F.min("start"), F.min("source_start"), F.max("start") + min_words).alias("seed"))
         .groupBy("doc_id", "source_id")
         .agg(F.sort_array(F.collect_list("seed")).alias("seeds"))
     )
@@ -126,8 +127,9 @@ def _extend_pairs(batches: Batches, min_words: int, block: int) -> Iterator[list
         for (doc_id, source_id, seeds), *texts in zip(ids, utf8_texts(batch["text"]), utf8_texts(batch["source_text"])):
             words, source = map(words_of, texts)
             covered = 0
-            for start, source_start in seeds.values.flatten().to_numpy().reshape(-1, 2).tolist():
-                if start + min_words > covered:
+            for start, source_start, end in seeds.values.flatten().to_numpy().reshape(-1, 3).tolist():
+                # A repeat at another shift may cover only the front of a seed, so it is the seed's end that decides.
+                if end > covered:
                     shift, anchor = start - source_start, source_start + -source_start % block
                     left, right = _extend(words, source, anchor + shift, shift)
                     if right - left >= min_words:

@@ -45,6 +45,26 @@ def test_crowded_passages_runs_of_one_word_and_odd_rows(spark):
     assert tuples(found) == tuples([(None, 60_000, 0, long), *plain_removal(rows, 50)])
 
 
+def test_a_repeat_whose_front_lies_in_a_repeat_at_another_shift(spark):
+    a, p, b = (" ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 50), ("p", 50), ("b", 40)])
+    documents = make_documents(spark, [(1, f"{p} {b} x {a} {p}"), (2, f"{a} {p} {b}")])
+    assert tuples(remove_repeats(documents).drop("text")) == [(1, 191, 0), (2, 140, 140)]
+
+
+def test_texts_made_of_a_few_frequent_lines(spark):
+    draw, lines = random.Random(6), [prose(size, size) for size in (9, 17, 26, 40, 55)]
+    rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randrange(2, 40)))) for doc_id in range(40)]
+    for group in range(1, 40):
+        own = [prose(size, 100 * group + size) for size in (9, 17, 40, 55)]
+        rows += [(100 * group + n, "\n".join(draw.choices(own, k=25))) for n in range(2)]
+    assert tuples(remove_repeats(make_documents(spark, rows))) == tuples(plain_removal(rows, 50))
+
+
+def test_a_long_run_of_one_word_is_not_extended_at_every_shift(spark):
+    found = find_repeats(make_documents(spark, [(1, "ha " * 3_001), (2, "ha " * 3_000)]))
+    assert tuples(found) == [(2, 0, 3_000, 1, 0)]
+
+
 def test_repeats_are_maximal_and_grow_in_proportion_to_the_copies(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_PAIRS_PER_SLICE", 20)
     passage = prose(80, 0)
