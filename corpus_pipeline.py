@@ -18,6 +18,9 @@ from rateloom.session import scratch_folder
 # Where the token files go. Without it they are written to a scratch folder that lasts as long as the application.
 TOKEN_FOLDER_SETTING = "spark.rateloom.tokenFolder"
 
+# The mix's token budget, as a share of the clean corpus. No document is repeated, so a share of 1 would not mix at all.
+MIX_SHARE = 0.6
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on ``labels`` rejects. Without usable labels all stay."""
@@ -35,11 +38,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until the mix has its target weights. No document is repeated.
+    """Thin out the large languages to a mix of ``MIX_SHARE`` of the tokens. No document is repeated.
 
+    A language too scarce for its target weight stays whole, and the others fill the budget by their weights.
     Languages are predicted from the text, so a null ``lang`` does no harm. Rows that share an id stay or go together.
     """
-    return apply_mix(docs, plan_language_mix(docs, max_rate=1.0))
+    return apply_mix(docs, plan_language_mix(docs, max_rate=1.0, share=MIX_SHARE))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

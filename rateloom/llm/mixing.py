@@ -21,9 +21,6 @@ UNKNOWN_DOMAIN = "unknown"
 
 _STEPS_PER_CHECKPOINT = 8
 
-# The default budget asks this share of what the scarcest domain can give. Its last tokens sit in other domains' texts.
-_HEADROOM = 0.95
-
 _log = logging.getLogger(__name__)
 
 
@@ -93,6 +90,29 @@ def tempered_weights(memberships: Memberships, exponent: float = 0.5) -> dict[st
     return {domain: powers.get(domain, 0.0) / (sum(powers.values()) or 1) for domain in memberships.tokens}
 
 
+def token_targets(
+    memberships: Memberships, weights: Mapping[str, float], share: float = 1.0, max_rate: float = 4.0
+) -> dict[str, float]:
+    """Each domain's part of a budget of ``share`` times the corpus's tokens, divided by ``weights``.
+
+    A domain that cannot supply its part gives ``max_rate`` times its size, with a logged warning, and the others divide
+    the rest by their weights. The sum falls short of the budget only if all weighted domains together cannot supply it.
+    """
+    if not 0 < share < math.inf:
+        raise ValueError("share must be finite and positive")
+    sizes, scarce = memberships.tokens, {}
+    while True:
+        others = {domain: weight for domain, weight in weights.items() if domain not in scarce}
+        targets = _divide(share * sum(sizes.values()) - sum(scarce.values()), others, sizes) | scarce
+        short = {domain: max_rate * size for domain, size in sizes.items() if targets[domain] > max_rate * size}
+        if not short:
+            break
+        scarce |= short
+    if scarce:
+        _log.warning("Domains too scarce for their weights give all the tokens they can: %s", scarce)
+    return targets
+
+
 def fit_rates(
     memberships: Memberships,
     weights: Mapping[str, float],
@@ -104,14 +124,17 @@ def fit_rates(
     """Add a ``rate`` from 0 to ``max_rate``: how often the document is expected to appear in the mix.
 
     The targets are ``total_tokens`` divided by ``weights``. Domains that are not named get none, and named ones without
-    tokens are ignored. By default the total is the corpus's size, or less if the scarcest domain cannot supply that.
+    tokens are ignored. Without a total, the targets are the ``token_targets`` for a mix of the corpus's size.
     The squared misses, each divided by its domain's size, are minimised with Nesterov's momentum until all are within
     ``tolerance`` of the mean target. Targets that are out of reach give the closest mix and a logged warning.
     """
     if any(not 0 <= weight < math.inf for weight in weights.values()) or max_rate <= 0:
         raise ValueError("Weights must be finite and not negative, and max_rate must be positive")
     sizes = list(memberships.tokens.values())
-    targets = _targets(memberships.tokens, weights, total_tokens, max_rate)
+    if total_tokens is None:
+        targets = list(token_targets(memberships, weights, max_rate=max_rate).values())
+    else:
+        targets = list(_divide(total_tokens, weights, memberships.tokens).values())
     allowed = tolerance * sum(targets) / len(targets)
     first_rate = float(min(max_rate, sum(targets) / (sum(sizes) or 1)))
     rows = memberships.rows.withColumns({"rate": F.lit(first_rate), "previous": F.lit(first_rate)})
@@ -158,15 +181,10 @@ def _expected_tokens(rows: DataFrame, rate: Column, domains: int) -> list[float]
     return [total or 0.0 for total in rows.agg(*sums).first()]
 
 
-def _targets(
-    sizes: Mapping[str, float], weights: Mapping[str, float], total_tokens: float | None, max_rate: float
-) -> list[float]:
+def _divide(total_tokens: float, weights: Mapping[str, float], sizes: Mapping[str, float]) -> dict[str, float]:
     named = {domain: weights[domain] for domain, size in sizes.items() if size and weights.get(domain)}
     shares = {domain: weight / sum(named.values()) for domain, weight in named.items()}
-    if total_tokens is None:
-        limits = (_HEADROOM * max_rate * sizes[domain] / share for domain, share in shares.items())
-        total_tokens = min([sum(sizes.values()), *limits])
-    return [total_tokens * shares.get(domain, 0.0) for domain in sizes]
+    return {domain: total_tokens * shares.get(domain, 0.0) for domain in sizes}
 
 
 def _furthest(values: Sequence[float], others: Sequence[float]) -> float:

@@ -27,18 +27,23 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> quality.QualityMod
     return quality.train_quality_model(documents, training)
 
 
-def plan_language_mix(documents: DataFrame, max_rate: float) -> DataFrame:
+def plan_language_mix(documents: DataFrame, max_rate: float, share: float = 1.0) -> DataFrame:
     """Rates and copies that bring each language to a share in proportion to the square root of its size.
 
+    The mix has ``share`` times the corpus's tokens. A language too scarce for its part is drawn at ``max_rate`` and the
+    others make up the rest; ``target_weight`` is the language's part of the mix after that.
+
     ``lang`` labels the training sample only. ``domain`` is the likeliest language, and ``posteriors`` lists all of them
     in alphabetical order.
     """
     labelled = documents.select("doc_id", "text", F.col("lang").alias("domain")).dropna(subset="domain")
     classifier = mixing.train_domain_classifier(sample_by_key(labelled, "doc_id", LANGUAGE_EXAMPLES))
     memberships = mixing.predict_memberships(documents, classifier)
-    weights = mixing.tempered_weights(memberships)
+    targets = mixing.token_targets(memberships, mixing.tempered_weights(memberships), share, max_rate)
+    total_tokens = sum(targets.values())
+    weights = {domain: tokens / (total_tokens or 1) for domain, tokens in targets.items()}
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    return mixing.draw_copies(mixing.fit_rates(memberships, weights, max_rate=max_rate)).select(
+    return mixing.draw_copies(mixing.fit_rates(memberships, weights, total_tokens, max_rate)).select(
         "doc_id",
         F.element_at(F.lit(list(weights)), likeliest).alias("domain"),
         F.element_at(F.lit(list(weights.values())), likeliest).alias("target_weight"),

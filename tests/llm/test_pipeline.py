@@ -35,6 +35,18 @@ def test_every_stage_takes_effect(spark, small_dir, tmp_path, monkeypatch):
     assert frame(read_manifest(spark, str(tmp_path))).tokens.sum() == index.n_tokens.sum()
 
 
+def test_one_rare_language_barely_changes_how_much_is_kept(spark, medium_dir):
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    # A document in a language that is made up for the test.
+    rare = spark.createDataFrame([(-1, prose(200, 0, 20), "xx", "web", 0)], CORPUS_TABLES["documents"])
+    usual = frame(corpus_pipeline.mix_languages(spark, documents, medium_dir))
+    mixed = frame(corpus_pipeline.mix_languages(spark, documents.union(rare), medium_dir))
+    whole, before, after = (rows.text.str.split().str.len().sum() for rows in (frame(documents), usual, mixed))
+    assert after / whole == pytest.approx(before / whole, abs=0.02)
+    assert after / whole == pytest.approx(corpus_pipeline.MIX_SHARE, abs=0.05)
+    assert -1 in set(mixed.doc_id)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_on_odd_rows_and_on_none(spark, small_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
