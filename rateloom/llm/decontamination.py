@@ -5,6 +5,8 @@ items are partitioned by their number of shingles, in powers of two, and each pa
 of document windows of its own size. If a share ``t`` of an item's ``q`` shingles occurs anywhere in the document, each
 hash function gives the item the same minimum as some window of ``w`` shingles with probability ``t * q / (q + w - 1)``
 or more. That fixes how many agreeing functions make a candidate. Candidates are verified on the shingles themselves.
+
+An item shorter than a shingle needs no signature: it is looked up among the document's runs of as many words.
 """
 
 import math
@@ -43,8 +45,8 @@ def find_contamination(
 ) -> DataFrame:
     """``(doc_id, item_id, containment)`` where a document holds ``threshold`` or more of an item's distinct shingles.
 
-    Case and punctuation are ignored. A text shorter than a shingle is one shingle, so such an item matches only
-    documents with just its words. Null and wordless texts match nothing, null ids are passed on as they are, and
+    Case and punctuation are ignored. An item shorter than a shingle matches the documents that have all its
+    words in a row, anywhere. Null and wordless texts match nothing, null ids are passed on as they are, and
     repeated rows give one row, with their greatest containment. Other columns are ignored.
 
     Documents are never shuffled. The benchmark is measured, and broadcast in parts whose index takes about
@@ -103,7 +105,7 @@ class _SizePartition:
 
 
 class ContainmentIndex:
-    """MinHash signatures of ``(item_id, text)`` pairs, partitioned by size."""
+    """MinHash signatures of ``(item_id, text)`` pairs, partitioned by size, and the words of very short items."""
 
     def __init__(self, items: list[tuple], threshold: float, shingle_words: int):
         self._items, self._threshold, self._width = items, threshold, shingle_words
@@ -111,11 +113,14 @@ class ContainmentIndex:
         functions = max(_FEWEST_FUNCTIONS, math.ceil(math.log(MISS_RATE) / math.log1p(-threshold / 3)))
         self._multipliers = np.random.default_rng(0).integers(2**32, size=functions, dtype=np.uint32) | 1
         by_window = defaultdict(list)
-        for number, (_, text) in enumerate(items):
-            if words := _words(text):
+        self._short_items = {}
+        for number, (item_id, text) in enumerate(items):
+            if len(words := _words(text)) >= shingle_words:
                 hashes = np.unique(self._shingle_hashes(words))
                 signature = (hashes[:, None] * self._multipliers).min(axis=0)
                 by_window[1 << (len(hashes) - 1).bit_length()].append((number, len(hashes), signature))
+            elif words:
+                self._short_items.setdefault(len(words), {}).setdefault(b" ".join(words), []).append(item_id)
         self._partitions = []
         for window in sorted(by_window):
             numbers, sizes, signatures = zip(*by_window[window])
@@ -125,6 +130,9 @@ class ContainmentIndex:
     def search(self, text: str | None) -> Iterator[tuple[int | None, float]]:
         """``(item_id, containment)`` for the items that ``text`` contains."""
         words = _words(text or "")
+        for width, owners in self._short_items.items():
+            for phrase in owners.keys() & shingles(words, width):
+                yield from ((item_id, 1.0) for item_id in owners[phrase])
         candidates = self._candidates(self._shingle_hashes(words)) if words and self._partitions else []
         present = set(shingles(words, self._width)) if candidates else set()
         for item_id, item_text in map(self._items.__getitem__, candidates):

@@ -93,10 +93,12 @@ WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents UNION SELECT 'item', item_id, text FROM benchmark
 ), words AS (
     SELECT side, id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN_]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM words WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM words WHERE len(words) > 0
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM words, widths WHERE side = 'document' OR width = least(len(words), 5)
 ), wanted AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 ), found AS (

@@ -1,6 +1,7 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from rateloom.llm import queries
@@ -46,14 +47,29 @@ def test_items_of_every_size_whole_edited_and_scattered(spark, threshold, index_
     assert tuples(found) == tuples(row for row in shares if row[2] >= threshold)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = [(item_id, prose(1 + item_id % 5, item_id, 4)) for item_id in range(20)]
+    texts = [(doc_id, prose(doc_id, 100 + doc_id, 4)) for doc_id in range(60)]
+    expected = [(doc_id, item_id, 1.0) for doc_id, text in texts for item_id, item in items if item in text]
+    documents, benchmark = make_documents(spark, texts), make_benchmark(spark, items)
+    assert tuples(find_contamination(documents, benchmark)) == tuples(expected)
+    with duckdb.connect() as connection:
+        connection.register("documents", documents.toArrow()).register("benchmark", benchmark.toArrow())
+        report = connection.sql(queries.BENCHMARK_CONTAMINATION_SQL).fetchall()
+    listed = [(doc_id, int(item), best) for doc_id, tainted, best, ids in report if tainted for item in ids.split(",")]
+    assert tuples(listed) == tuples(expected)
+
+
 def test_odd_rows_case_and_punctuation(spark):
     question = "Which river flows through the große town of Nowhere?"
     benchmark = make_benchmark(spark, [(1, question), (1, question), (None, "just this"), (2, None), (3, " ?! ")])
     respelled = question.upper().replace(" ", ",\n")
     leaks = [(20, f"{prose(100_000, 0)} “{respelled}”"), (21, "Just this."), (None, question)]
-    clean = [*enumerate(ODD_TEXTS), (3, "one"), (30, "not just this"), (31, "Which river flows through the hills?")]
+    leaks.append((30, "not just this"))
+    clean = [*enumerate(ODD_TEXTS), (3, "one"), (32, "just not this"), (31, "Which river flows through the hills?")]
     documents = make_documents(spark, clean + leaks + leaks[1:])
-    assert tuples(find_contamination(documents, benchmark)) == [(20, 1, 1.0), (21, None, 1.0), (None, 1, 1.0)]
+    expected = [(20, 1, 1.0), (21, None, 1.0), (30, None, 1.0), (None, 1, 1.0)]
+    assert tuples(find_contamination(documents, benchmark)) == expected
     assert tuples(decontaminate(documents, benchmark)) == tuples(make_documents(spark, clean))
 
 
