@@ -33,6 +33,9 @@ DEFAULT_BLOCK_ROWS = 500_000
 # About how many block summaries are merged at a time.
 FAN_IN = 64
 
+# A task that sorts ticks as rows is given about this many full blocks of them.
+BLOCKS_PER_TASK = 2
+
 # Named numbers and arrays whose size does not depend on the number of ticks.
 Summary = dict[str, np.ndarray | float]
 
@@ -78,22 +81,36 @@ class Blocks:
     """Ticks labelled with ``block`` and ``side``, which is 0 for own ticks and -1 or 1 for context.
 
     Block numbers rise along a series, and a series that was not cut is block 0. ``most_blocks`` is about the number of
-    blocks in the longest series, and exactly 1 if none was cut.
+    blocks in the longest series, and exactly 1 if none was cut. All ticks together would fill about ``full_blocks``.
     """
 
     rows: DataFrame
     order: tuple[str, ...] = TICK_ORDER
     distinct: bool = False
     most_blocks: int = 1
+    full_blocks: int = 1
     attached: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     @property
     def any_cut(self) -> bool:
         return self.most_blocks > 1
 
+    @property
+    def window_rows(self) -> DataFrame:
+        """``rows`` for a window to sort, dealt to as many tasks as their number needs.
+
+        Adaptive execution sizes tasks by compressed bytes, and a tick takes about ten times those in a sort.
+        """
+        if (tasks := ceil(self.full_blocks / BLOCKS_PER_TASK)) <= 1:
+            return self.rows
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        # Spark drops a constant block number from a window's keys, and would then shuffle a second time.
+        keys = ("series", "block") if self.any_cut else ("series",)
+        return self.rows.repartition(max(tasks, cores), *keys)
+
     @property
     def window(self) -> WindowSpec:
-        """The window to use on ``rows`` in place of one over the whole series."""
+        """The window to use on ``window_rows`` in place of one over the whole series."""
         return Window.partitionBy("series", "block").orderBy(*self.order)
 
     def of_cut_series(self) -> "Blocks":
@@ -222,8 +239,8 @@ def split_series(
         else:
             separable, order = whole.rows.withColumn("copy", F.monotonically_increasing_id()), (*order, "copy")
         cut = cut_long_series(materialize(separable), order, block_rows, before, after)
-    rows, most_blocks = cut
-    return Blocks(rows, order, distinct, most_blocks)
+    rows, most_blocks, full_blocks = cut
+    return Blocks(rows, order, distinct, most_blocks, full_blocks)
 
 
 def _sorted_block(row: dict, order: tuple[str, ...], distinct: bool) -> Block:

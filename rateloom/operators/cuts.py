@@ -24,16 +24,17 @@ _SAMPLES_PER_CONTEXT_TICK = 16
 
 def cut_long_series(
     rows: DataFrame, order: tuple[str, ...], block_rows: int, before: int, after: int
-) -> tuple[DataFrame, int] | None:
+) -> tuple[DataFrame, int, int] | None:
     """Give ``rows`` their ``block`` and ``side``, in as many passes over one sample as the longest series needs.
 
-    Also returns about how many blocks that series has. Returns None if rows that are equal in ``order`` are so many
-    that some block would stay too long.
+    Also returns about how many blocks that series has, and about how many all rows would fill. Returns None if rows
+    that are equal in ``order`` are so many that some block would stay too long.
     """
     spacing = min(block_rows, max(_SAMPLES_PER_BLOCK, _SAMPLES_PER_CONTEXT_TICK * (before + after)))
     with cached(rows.sample(spacing / block_rows, seed=0)) as sample:
-        busiest = sample.groupBy("series").count().orderBy(F.desc("count")).first()
-        most_blocks = ceil(busiest["count"] / spacing) if busiest and busiest["count"] > SLACK * spacing else 1
+        sizes = sample.groupBy("series").count().agg(F.max("count"), F.sum("count")).first()
+        busiest, sampled = (size or 0 for size in sizes)
+        most_blocks = ceil(busiest / spacing) if busiest > SLACK * spacing else 1
         piece_blocks = most_blocks
         while piece_blocks > 1:
             piece_blocks = ceil(SLACK * piece_blocks / FAN_OUT)
@@ -44,7 +45,7 @@ def cut_long_series(
             if (seen.get["widest"] or 0) > SLACK * spacing:
                 return None
             rows, sample = (_apply_cuts(part, cuts, order, seen.get["most_bounds"] or 0) for part in (rows, sample))
-    return rows, most_blocks
+    return rows, most_blocks, ceil(sampled / spacing)
 
 
 def _choose_cuts(sample: DataFrame, order: tuple[str, ...], spacing: int, before: int, after: int) -> DataFrame:

@@ -165,7 +165,7 @@ def own_features(block: Block, preceding: int = PRECEDING, steps: int = 1) -> Co
 def _scoped_rows(ticks: DataFrame, scope: Scope, before: int = 0, after: int = 0) -> tuple[DataFrame, WindowSpec]:
     order = scope_order(scope)
     blocks = split_series(ticks.withColumn("slot", scope_slot(scope)), before, after, order=order)
-    return blocks.rows, blocks.window.partitionBy("series", "block", *(set(order) - set(TICK_ORDER)))
+    return blocks.window_rows, blocks.window.partitionBy("series", "block", *(set(order) - set(TICK_ORDER)))
 
 
 def _slot_depth(slots: np.ndarray) -> np.ndarray:

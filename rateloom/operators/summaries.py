@@ -83,7 +83,7 @@ def time_weighted_daily_mean(ticks: DataFrame) -> DataFrame:
     blocks = split_series(ticks, after=1, distinct=True)
     midnight = (period_number("ts", DAY) + 1) * DAY
     stood = F.least(F.unix_seconds(F.lead("ts").over(blocks.window)), midnight) - F.unix_seconds("ts")
-    standing = blocks.rows.withColumn("seconds", stood).where(is_own())
+    standing = blocks.window_rows.withColumn("seconds", stood).where(is_own())
     return standing.groupBy("series", utc_date("ts").alias("date")).agg(
         F.sum("seconds").alias("covered_seconds"),
         (F.sum(F.col("rate") * F.col("seconds")) / F.sum("seconds")).alias("weighted_mean"),

@@ -95,7 +95,7 @@ def minute_grid(ticks: DataFrame, fill_minutes: int = 60) -> DataFrame:
     minute = period_number("ts", MINUTE)
     next_minute = F.coalesce(period_number(F.lead("ts").over(blocks.window), MINUTE), minute + 1)
     stands_for = F.least(next_minute - minute, F.lit(fill_minutes + 1)).cast("int")
-    standing = blocks.rows.withColumn("minutes", stands_for).where(is_own())
+    standing = blocks.window_rows.withColumn("minutes", stands_for).where(is_own())
     grid = standing.select(*TICK_KEY, F.posexplode(F.array_repeat(F.lit(True), "minutes")))
     return grid.select(
         "series",
@@ -109,8 +109,8 @@ def minute_grid(ticks: DataFrame, fill_minutes: int = 60) -> DataFrame:
 def tick_gaps(ticks: DataFrame, longer_than: int = MINUTE) -> DataFrame:
     """The outages of each series: neighbouring tick times more than ``longer_than`` seconds apart."""
     blocks = split_series(ticks, after=1, order=("ts",), distinct=True)
-    spans = blocks.rows.withColumn("gap_end", F.lead("ts").over(blocks.window)).withColumnRenamed("ts", "gap_start")
-    gaps = spans.withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
+    spans = blocks.window_rows.withColumn("gap_end", F.lead("ts").over(blocks.window))
+    gaps = spans.withColumnRenamed("ts", "gap_start").withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     return gaps.where(is_own() & (F.col("gap_seconds") > longer_than)).drop("block", "side")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import merge_moments, range_moments, sort_order, trailing_moments
-from rateloom.operators import arrivals, cuts, quality, recent, rolling
+from rateloom.operators import arrivals, cuts, quality, recent, rolling, timeline
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING, is_own, split_series
 from rateloom.session import BROADCAST_BYTES_SETTING
 from tests import brute_force as brute
@@ -60,6 +60,18 @@ def test_a_third_of_all_rows_in_one_place(spark, hot_spot):
         assert_same_rows(rolling.feature_table(ticks).drop("day", "hour"), plain_features(ticks))
 
 
+@pytest.mark.parametrize("operator", [timeline.tick_gaps, timeline.minute_grid, rolling.next_target])
+def test_a_window_task_sorts_no_more_ticks_as_the_table_grows(spark, operator):
+    ticks = spark.range(ROWS).selectExpr("string(id % 900) AS series", "timestamp_seconds(id) AS ts", "1d AS rate")
+    expected = frame(operator(ticks).groupBy("series").count())
+    with settings(spark, {BLOCK_ROWS_SETTING: str(BLOCK_ROWS)}):
+        result = operator(ticks)
+        assert physical_plan(result).count("Exchange") == 1
+        counts = frame(result.withColumn("task", F.spark_partition_id()).groupBy("task", "series").count())
+    assert counts.groupby("task").size().max() * (ROWS // 900) <= cuts.SLACK * BLOCK_ROWS
+    assert_same_rows(counts.drop(columns="task"), expected)
+
+
 def test_hot_copies_are_dropped_or_numbered(spark):
     ticks = skewed_ticks(spark, "one tick")
     thinned = frame(recent.thin_history(ticks))
