@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rateloom.functions.quotes import is_finite
 from rateloom.operators import normalize
+from rateloom.operators.blocks import Block, split_series
+from rateloom.operators.packed import Columns
 from rateloom.schemas import TICK_KEY
 from rateloom.session import cached, materialize
 from rateloom.sources import lake, tick_log
@@ -127,12 +130,28 @@ def import_logs(
         return set_aside(lines.where(~is_valid).select("series", "reason", "line_text"), quarantine_path)
 
 
-def export_quotes(ticks: DataFrame, path: str) -> DataFrame:
-    """Write each distinct tick as a one-line quote, ready to be replayed. Returns the ticks with their lines."""
-    quotes = normalize.encode_quotes(materialize(ticks.select(*TICK_KEY).distinct()))
-    quotes.select("quote_line").write.mode("overwrite").text(path)
+def export_quotes(ticks: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
+    """Write each distinct tick as a one-line quote, ready to be replayed. Returns the ticks with their lines.
+
+    A line is over ten times the size of a stored tick and mostly repeats its neighbours, so the files are compressed
+    unless ``compression`` is ``"none"``. The lake's readers take both kinds.
+    """
+    quotes = normalize.encode_quotes(materialize(_distinct_in_order(ticks.select(*TICK_KEY))))
+    quotes.select("quote_line").write.mode("overwrite").text(path, compression=compression)
     return quotes
 
 
+def _distinct_in_order(ticks: DataFrame) -> DataFrame:
+    """Each tick once, in long runs of one series in time order, which compress far better than scattered ticks."""
+
+    def own_ticks(block: Block) -> Columns:
+        # Adding zero spells -0.0 as 0.0, whichever of the two came first.
+        return {"ts": block["ts"][block.own], "rate": block["rate"][block.own] + 0.0}
+
+    ordered = split_series(ticks, distinct=True).map(own_ticks, "ts timestamp, rate double")
+    outside_blocks = ticks.where(F.col("ts").isNull() | F.col("rate").isNull() | ~is_finite(F.col("rate")))
+    return ordered.unionByName(outside_blocks.distinct())
+
+
 def _relational_tables(spark: SparkSession, root: str) -> list[DataFrame]:
     return [read_parquet(spark, f"{root}/{name}", schema) for name, schema in RELATIONAL_TABLES.items()]

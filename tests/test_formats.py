@@ -1,5 +1,6 @@
 """Quotes and log lines. The broken text in these cases is made up for the tests."""
 
+import gzip
 import json
 from datetime import date
 
@@ -72,6 +73,23 @@ def test_exported_files_replay_as_the_same_ticks(spark, awkward_dir, tmp_path):
     assert_same_rows(replayed, ticks.distinct(), rtol=0)
 
 
+def test_an_export_takes_a_fraction_of_the_size_of_its_lines(spark, small_dir, tmp_path):
+    ticks = stored_ticks(spark, small_dir)
+    lines = sorted(frame(export_quotes(ticks, f"{tmp_path}/packed")).quote_line)
+    export_quotes(ticks, f"{tmp_path}/plain", compression="none")
+    packed, plain = ([path.read_bytes() for path in tmp_path.glob(f"{name}/part-*")] for name in ("packed", "plain"))
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 5
+    assert sorted(b"".join(map(gzip.decompress, packed)).decode().splitlines()) == lines
+    assert sorted(b"".join(plain).decode().splitlines()) == lines
+
+
+def test_an_export_returns_incomplete_ticks_once(spark, tmp_path):
+    time = utc("2024-01-05 07:03:00")
+    rows = [("A", time, 1.0), (None, time, 1.0), ("A", None, 1.0), ("A", time, None), ("A", time, float("nan"))]
+    ticks = spark.createDataFrame(rows * 2, "series string, ts timestamp, rate double")
+    assert_same_rows(export_quotes(ticks, f"{tmp_path}/quotes").select(*ticks.columns), ticks.distinct())
+
+
 def test_log_lines_read_back_as_the_same_ticks(spark, data_dir):
     parsed = normalize.parse_log_lines(quotes.format_tick_line(spark, data_dir)).where(F.col("reason").isNull())
     assert_same_rows(parsed.select("series", "ts", "rate"), brute.usable(data_dir, "ticks"), rtol=0)
