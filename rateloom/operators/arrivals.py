@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rateloom.functions.clock import MICROS, MINUTE
 from rateloom.models.arrays import frame_moments, in_chunks, newest_distinct, run_starts, sort_order
 from rateloom.models.kernel import HORIZONS, Kernel
-from rateloom.operators.blocks import Block, Blocks, split_series
+from rateloom.operators.blocks import DEFAULT_BLOCK_ROWS, Block, Blocks, split_series
 from rateloom.operators.forecast import DEFAULT_KERNEL
 from rateloom.operators.packed import Columns, map_rows, nullable
 from rateloom.operators.recent import WINDOW_TICKS
@@ -29,6 +29,9 @@ CYCLE_FORECASTS = "cycle_start timestamp, horizon bigint, as_of timestamp, n big
 _HELD = "block bigint, held_ts array<bigint>, held_rate array<double>"
 _NOTHING = (np.empty(0, dtype=np.int64), np.empty(0))
 
+# A task may hold a whole window for every row of its block, so blocks are sized by the places in those windows.
+_PLACES_PER_BLOCK = 2_000_000
+
 
 def rolling_on_arrival(arrivals: DataFrame, n: int = PRECEDING + 1) -> DataFrame:
     """With every arriving row, repeats included: the size, mean and sample deviation of the window just after it."""
@@ -72,7 +75,8 @@ def cycle_forecasts(
 
 
 def _arrival_blocks(arrivals: DataFrame, n: int) -> Blocks:
-    blocks = split_series(arrivals, after=1, order=ARRIVAL_ORDER)
+    block_rows = min(DEFAULT_BLOCK_ROWS, _PLACES_PER_BLOCK // n)
+    blocks = split_series(arrivals, after=1, order=ARRIVAL_ORDER, block_rows=block_rows)
     if not blocks.any_cut:
         return blocks
 

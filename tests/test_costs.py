@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from rateloom.models.kernel import Kernel
-from rateloom.operators import recent, views
+from rateloom.operators import arrivals, recent, views
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING
 from rateloom.plans import publish
 from rateloom.schemas import LIVE_TICKS
@@ -55,6 +55,14 @@ def test_the_pairs_of_one_crowded_time_are_made_by_several_tasks(spark):
     assert sum(sizes) == 1_000**2 and len(sizes) >= min(spark.sparkContext.defaultParallelism, 2)
 
 
+@pytest.mark.parametrize("window", [60, 600])
+def test_a_block_of_arrivals_stays_small_even_if_every_row_needs_its_own_window(spark, window):
+    times = "timestamp_seconds(id) AS arrived_at", "timestamp_seconds(id ^ 15) AS ts"
+    busy = spark.range(ROWS).selectExpr("'A' AS series", *times, "sqrt(id) AS rate")
+    sizes = arrivals._arrival_blocks(busy, window).rows.groupBy("block").count().collect()
+    assert max(size for _, size in sizes) * window <= 8_000_000
+
+
 @pytest.mark.parametrize("job_type", [HourlyView, AccuracyMonitor])
 def test_a_cycle_costs_no_more_as_history_grows(spark, tmp_path, job_type):
     """Twenty cycles cover five days, and a tenth of the ticks are late.
