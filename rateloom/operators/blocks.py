@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.quotes import is_finite
 from rateloom.models.arrays import run_starts, sort_order
-from rateloom.operators.cuts import cut_long_series
-from rateloom.operators.packed import Columns, map_rows
+from rateloom.operators.cuts import SLACK, cut_long_series
+from rateloom.operators.packed import Columns, map_rows, pack_in_tasks
 from rateloom.schemas import TICK_ORDER
 from rateloom.session import materialize
 
@@ -188,11 +188,20 @@ class Blocks:
         """One row of arrays per block. Map tasks do the packing, so the shuffle and Arrow move arrays, not ticks.
 
         The lists stay aligned because one aggregate fills them from the same rows, none of which holds a null.
+
+        That aggregate sorts a map task's input at over 100 bytes a row, and would spill most of a large split. So the
+        ticks of a large table reach it in short arrays instead of one by one.
         """
-        packed = self.rows.groupBy("series", "block").agg(
-            F.count_if(F.col("side") < 0).alias("n_lead"),
-            F.count_if(is_own()).alias("n_own"),
-            *(F.collect_list(name).alias(name) for name in self.order),
+        if self.full_blocks > SLACK:
+            rows, ticks = pack_in_tasks(self.rows, ("series", "block", "side"), self.order), F.size(self.order[0])
+            lists = [F.flatten(F.collect_list(name)).alias(name) for name in self.order]
+        else:
+            rows, ticks = self.rows, F.lit(1)
+            lists = [F.collect_list(name).alias(name) for name in self.order]
+        packed = rows.groupBy("series", "block").agg(
+            F.sum(F.when(F.col("side") < 0, ticks).otherwise(0)).alias("n_lead"),
+            F.sum(F.when(is_own(), ticks).otherwise(0)).alias("n_own"),
+            *lists,
         )
         for step in self.attached:
             packed = step(packed)

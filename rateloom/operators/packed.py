@@ -1,6 +1,6 @@
 """Run NumPy on rows that hold arrays. Such rows cross from the JVM to Python far faster than their ticks one by one."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,39 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _OUTPUT_BATCH_BYTES = 2 * 1024 * 1024
+_PACK_EVERY_ROWS = 250_000
 
 # Output columns of equal length, by name. Timestamps are epoch microseconds and dates epoch days.
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
+def pack_in_tasks(rows: DataFrame, keys: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """Fold rows that share ``keys`` into one row with aligned arrays of the ``lists`` columns, without a shuffle.
+
+    A task holds a bounded number of rows at a time, so a key may come out in several rows.
+    """
+    types = dict(rows.dtypes)
+    fields = [*(f"{name} {types[name]}" for name in keys), *(f"{name} array<{types[name]}>" for name in lists)]
+
+    def pack(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(list(keys), use_threads=False)
+        packed = groups.aggregate([(name, "list") for name in lists])
+        return packed.rename_columns({f"{name}_list": name for name in lists}).select([*keys, *lists]).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            held_rows += len(batch)
+            if held_rows >= _PACK_EVERY_ROWS:
+                yield from pack(held)
+                held, held_rows = [], 0
+        if held:
+            yield from pack(held)
+
+    return rows.select(*keys, *lists).mapInArrow(run, ", ".join(fields))
+
+
 def map_rows(packed: DataFrame, compute: Callable[[dict], Columns | None], schema: str) -> DataFrame:
     """Turn each row of ``packed`` into any number of rows of the same series.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rateloom.models.arrays import merge_moments, range_moments, sort_order, trailing_moments
-from rateloom.operators import arrivals, cuts, quality, recent, rolling, timeline
+from rateloom.operators import arrivals, cuts, packed, quality, recent, rolling, timeline
 from rateloom.operators.blocks import BLOCK_ROWS_SETTING, is_own, split_series
 from rateloom.session import BROADCAST_BYTES_SETTING
 from tests import brute_force as brute
@@ -72,6 +72,26 @@ def test_a_window_task_sorts_no_more_ticks_as_the_table_grows(spark, operator):
     assert_same_rows(counts.drop(columns="task"), expected)
 
 
+def test_ticks_are_packed_in_bounded_runs_with_aligned_arrays(spark):
+    numbers = spark.range(600_000, numPartitions=1)
+    rows = numbers.selectExpr("nullif(string(id % 3), '0') AS series", "id", "-id AS twin")
+    runs = packed.pack_in_tasks(rows, ["series"], ["id", "twin"])
+    assert "Exchange" not in physical_plan(runs)
+    found = frame(runs)
+    assert len(found) == 9
+    assert np.array_equal(np.sort(np.concatenate(found.id)), np.arange(600_000))
+    for run in found.itertuples():
+        assert np.array_equal(run.id, -run.twin) and set(run.id % 3) == {int(run.series or 0)}
+
+
+def test_a_large_table_is_packed_before_the_aggregate_sorts_it(spark):
+    ticks = skewed_ticks(spark, "one series").withColumn("series", F.nullif("series", F.lit("2")))
+    with settings(spark, {BLOCK_ROWS_SETTING: str(ROWS // 8)}):
+        features = rolling.feature_table(ticks).drop("day", "hour")
+        assert "MapInArrow" in physical_plan(features).partition("partial_collect_list")[2]
+        assert_same_rows(features, plain_features(ticks))
+
+
 def test_hot_copies_are_dropped_or_numbered(spark):
     ticks = skewed_ticks(spark, "one tick")
     thinned = frame(recent.thin_history(ticks))
