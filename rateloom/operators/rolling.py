@@ -8,13 +8,14 @@ from collections.abc import Callable
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rateloom.functions.clock import calendar_parts
+from rateloom.functions.clock import DAY, MICROS, calendar_parts
 from rateloom.models.arrays import in_chunks, run_starts, trailing_moments, trailing_windows
-from rateloom.operators.blocks import Block, is_own, split_series
-from rateloom.operators.packed import Columns, nullable
+from rateloom.operators.blocks import Block, Blocks, is_own, split_series
+from rateloom.operators.packed import Columns, map_rows, nullable
 from rateloom.schemas import TICK_KEY, TICK_ORDER
 from rateloom.session import materialize
 
@@ -29,12 +30,18 @@ _FEATURES = "ts timestamp, rate double, rolling_mean double, rolling_std double,
 
 
 def feature_table(
-    ticks: DataFrame, scope: Scope = "series", preceding: int = PRECEDING, steps: int = 1, distinct: bool = False
+    ticks: DataFrame,
+    scope: Scope = "series",
+    preceding: int = PRECEDING,
+    steps: int = 1,
+    distinct: bool = False,
+    by_date: bool = False,
 ) -> DataFrame:
     """The training table: each tick with the mean and deviation of its frame, and the rate ``steps`` ticks later.
 
     A frame is the tick and up to ``preceding`` before it. ``rolling_std`` is the sample deviation, null for one tick.
-    Repeated ticks count one after another unless ``distinct``.
+    Repeated ticks count one after another unless ``distinct``. With ``by_date`` the rows come gathered by UTC date,
+    ready to be written to date folders without another shuffle.
     """
     order = scope_order(scope)
 
@@ -42,7 +49,8 @@ def feature_table(
         return own_features(block, preceding, steps)
 
     blocks = split_series(ticks.withColumn("slot", scope_slot(scope)), preceding, steps, order=order, distinct=distinct)
-    return blocks.map(compute, _FEATURES).withColumns(calendar_parts("ts")).select(*FEATURE_COLUMNS)
+    features = _map_by_date(blocks, compute, preceding, steps) if by_date else blocks.map(compute, _FEATURES)
+    return features.withColumns(calendar_parts("ts")).select(*FEATURE_COLUMNS)
 
 
 def changed_features(known: DataFrame, offered: DataFrame, preceding: int = PRECEDING) -> DataFrame:
@@ -162,6 +170,31 @@ def own_features(block: Block, preceding: int = PRECEDING, steps: int = 1) -> Co
     }
 
 
+def _map_by_date(blocks: Blocks, compute: Callable[[Block], Columns], before: int, after: int) -> DataFrame:
+    """Cut blocks into days with context of their own, gather those by date, and only then ``compute`` their features.
+
+    Packed ticks take about a third of the bytes of their feature rows, unless a series has only a few ticks a day.
+    """
+    types = {name: kind for name, kind in blocks.rows.dtypes if name in ("slot", *TICK_ORDER)}
+
+    def cut(block: Block) -> Columns:
+        dates = (block["ts"] // (DAY * MICROS)).astype(np.int32)
+        starts = block.start + np.flatnonzero(run_starts(dates[block.own]))
+        stops = np.append(starts[1:], block.stop)
+        lows, highs = np.maximum(starts - before, 0), np.minimum(stops + after, len(dates))
+        offsets = np.append(0, np.cumsum(highs - lows)).astype(np.int32)
+        rows = np.arange(offsets[-1]) + np.repeat(lows - offsets[:-1], highs - lows)
+        lists = {name: pa.ListArray.from_arrays(offsets, block[name][rows]) for name in types}
+        return {"date": dates[starts], "start": starts - lows, "stop": stops - lows, **lists}
+
+    def on_day(row: dict) -> Columns:
+        return compute(Block({name: row[name] for name in types}, row["start"], row["stop"], row))
+
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    days = blocks.map(cut, f"date date, start bigint, stop bigint, {arrays}")
+    return map_rows(days.hint("rebalance", "date"), on_day, _FEATURES)
+
+
 def _scoped_rows(ticks: DataFrame, scope: Scope, before: int = 0, after: int = 0) -> tuple[DataFrame, WindowSpec]:
     order = scope_order(scope)
     blocks = split_series(ticks.withColumn("slot", scope_slot(scope)), before, after, order=order)

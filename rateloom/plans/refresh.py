@@ -7,7 +7,7 @@ from rateloom.functions.clock import start_of, utc_date
 from rateloom.operators import normalize, rolling, summaries
 from rateloom.plans.normalize import parse_lines, set_aside
 from rateloom.schemas import TICK_KEY, TICK_TABLE, TICKS
-from rateloom.session import cached, lookup_table, materialize
+from rateloom.session import cached, default_settings, lookup_table, materialize
 from rateloom.sources.inputs import no_rows
 from rateloom.sources.tables import DatedTable, dates_of
 from rateloom.sources.views import ViewStore
@@ -15,6 +15,9 @@ from rateloom.sources.views import ViewStore
 _DATED_TICKS = f"{TICKS}, date date"
 _DATED_FEATURES = f"{TICKS}, rolling_mean double, rolling_std double, target double, date date"
 
+# Packed ticks unfold to about ten times their shuffled size in the task that sorts their features into date folders.
+_REBUILD_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m"}
+
 
 class MergedTicks:
     """Stored history and live ticks as one set, noting where each tick came from and when it first arrived."""
@@ -100,7 +103,9 @@ class FeatureStore:
         self._fold_every = fold_every
 
     def rebuild(self, ticks: DataFrame) -> None:
-        self._table.replace(rolling.feature_table(ticks, distinct=True).withColumn("date", utc_date("ts")))
+        features = rolling.feature_table(ticks, distinct=True, by_date=True)
+        with default_settings(self._table.spark, _REBUILD_SETTINGS):
+            self._table.replace(features.withColumn("date", utc_date("ts")), gathered=True)
         self._beside.publish("day_counts", _day_counts(self._table.read()))
         self._clear_overlay()
 

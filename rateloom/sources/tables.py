@@ -51,11 +51,14 @@ class DatedTable:
         rows = _read_if_written(self.spark, self.path, self.schema)
         return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. No old file is touched before all new ones are written."""
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the whole table. No old file is touched before all new ones are written.
+
+        Rows that come ``gathered`` by date are written by the tasks that hold them.
+        """
         self.recover()
         old = self._files()
-        self._write(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, self.path, "overwrite", gathered, partitionOverwriteMode="dynamic")
         for folder in {folder for folder, _ in old and old & self._files()}:
             write_parquet(no_rows(self.spark, self.schema).drop("date"), f"{self.path}/{folder}")
 
@@ -121,10 +124,10 @@ class DatedTable:
         """A file that has content only while the pending folders are complete and not yet swapped in."""
         return f"{self._pending}/_SWAP"
 
-    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str, gathered: bool = False, **options: str) -> None:
         declared = rows.select(*StructType.fromDDL(self.schema).names)
         # Rebalancing gives a quiet date one file and splits a busy date over as many tasks as its size needs.
-        write_parquet(declared.hint("rebalance", "date"), path, mode, ["date"], **options)
+        write_parquet(declared if gathered else declared.hint("rebalance", "date"), path, mode, ["date"], **options)
 
 
 def tick_table(spark: SparkSession, path: str) -> DatedTable:

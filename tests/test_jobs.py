@@ -25,7 +25,7 @@ from rateloom.sources.inputs import read_table
 from rateloom.sources.tables import tick_table
 from rateloom.sources.views import KEPT_VERSIONS_SETTING, UnknownViewError, ViewStore
 from tests import awkward
-from tests.helpers import assert_rows, assert_same_rows, make_ticks, run_sql, settings, table_frame
+from tests.helpers import assert_rows, assert_same_rows, make_ticks, row_traffic, run_sql, settings, table_frame
 
 DAY = 86_400
 
@@ -156,6 +156,22 @@ def test_refreshed_features_equal_a_rebuild_when_frames_span_many_days(spark, tm
     assert_same_rows(spark.read.parquet(f"{tmp_path}/features").drop("date"), rebuilt.drop("day", "hour"))
 
 
+def test_a_feature_rebuild_shuffles_packed_days_and_writes_one_file_for_each_date(spark, tmp_path):
+    columns = "string(id % 5) AS series", "timestamp_seconds(id div 5 * 60) AS ts", "sqrt(id) AS rate"
+    history, store = spark.range(50_000).selectExpr(*columns), refresh.FeatureStore(spark, f"{tmp_path}/features")
+    with row_traffic(spark) as rows:
+        store.rebuild(history)
+    assert rows["shuffled"] < 500
+    assert len(list(tmp_path.glob("features/date=*/*.parquet"))) == 7
+    assert_same_rows(store.read().drop("date"), feature_table(history, distinct=True).drop("day", "hour"))
+
+
+@pytest.mark.parametrize("scope", ["series", "day_hour"])
+def test_gathering_features_by_date_changes_no_row(spark, data_dir, scope):
+    ticks = stored_ticks(spark, data_dir)
+    assert_same_rows(feature_table(ticks, scope, steps=3, by_date=True), feature_table(ticks, scope, steps=3))
+
+
 def test_relational_tables_join_back_without_loss(spark, data_dir):
     ticks = run_sql(data_dir, f"SELECT line_id, series, ts, rate, line_text FROM {LAKE_TICKS} ORDER BY ts, line_id")
     texts = [json.loads(tick.line_text)["bpi"][tick.series].get("description") for tick in ticks.itertuples()]
