@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rateloom import files
-from rateloom.session import cached, default_settings, scratch_scope, task_count
+from rateloom.session import cached, default_settings, forced_settings, scratch_scope, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +48,14 @@ class Run:
     """How to run a job, and where it keeps the checkpoints from which a later run resumes.
 
     By default it works off what has arrived and stops. With ``every``, such as ``"60 seconds"``, it follows the stream
-    at that pace: endlessly, or for ``seconds``.
+    at that pace: endlessly, or for ``seconds``. ``state_partitions`` spreads the state over that many stores, whatever
+    the session's number of shuffle partitions. A checkpoint keeps the number that it began with.
     """
 
     checkpoints: str
     every: str | None = None
     seconds: float | None = None
+    state_partitions: int | None = None
 
     def first_value(self, spark: SparkSession, name: str, value: str) -> str:
         """What the first run on these checkpoints gave for a setting that must not change when the job resumes."""
@@ -66,8 +68,10 @@ class Run:
         """Run the writers side by side, each with its own checkpoint. If one fails, stop the others and raise."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         queries, reports = {}, {name: Report() for name in writers}
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(spark))}
+        partitioning = forced_settings if self.state_partitions else default_settings
         try:
-            with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+            with default_settings(spark, _STATE_SETTINGS), partitioning(spark, partitions):
                 for name, writer in writers.items():
                     queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
             deadline = time.monotonic() + (float("inf") if self.seconds is None else self.seconds)

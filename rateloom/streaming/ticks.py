@@ -1,5 +1,7 @@
 """Streaming jobs on decoded ticks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rateloom.operators.quality import arrival_delays
 from rateloom.operators.rolling import PRECEDING
 from rateloom.operators.summaries import rate_summary
 from rateloom.schemas import TICK_KEY
+from rateloom.session import default_settings
 from rateloom.sources.folders import append_once
 from rateloom.sources.tables import BatchLog, DatedTable, write_parquet
 from rateloom.streaming.combine import drop_nearby_repeats
@@ -18,6 +21,10 @@ from rateloom.streaming.windows import is_carried, with_opening_windows
 
 _LANES = 64
 
+# A short run stops before Spark folds its change logs into a snapshot, so each restart would replay every tick ever
+# seen, forgotten ones included. Bounded state is small enough to snapshot with every commit.
+_SNAPSHOTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
+
 
 def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each usable tick of a stream once.
@@ -34,13 +41,22 @@ def unique_ticks(ticks: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def deduplicate(ticks: DataFrame, table_path: str, run: Run, lateness: str | None = None) -> Report:
-    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late."""
+    """Append ``unique_ticks`` to a table. The report counts the rows dropped as late.
+
+    With a ``lateness``, every state store is opened and committed twice a cycle, to take ticks in and to forget old
+    ones, however little it holds. So that bounded state gets at most one partition per core, unless ``run`` says more.
+    """
+    spark = ticks.sparkSession
+    if lateness is not None and run.state_partitions is None:
+        partitions = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        run = replace(run, state_partitions=partitions)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         append_once(batch, table_path, batch_id, write_parquet)
 
     writer = unique_ticks(ticks, lateness).writeStream.foreachBatch(append)
-    return run.execute(ticks.sparkSession, unique=writer)["unique"]
+    with default_settings(spark, {} if lateness is None else _SNAPSHOTS):
+        return run.execute(spark, unique=writer)["unique"]
 
 
 class HourlyView:

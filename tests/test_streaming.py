@@ -34,6 +34,7 @@ from tests.helpers import (
     frame,
     make_ticks,
     run_sql,
+    settings,
     table_frame,
     utc,
 )
@@ -254,6 +255,27 @@ def test_bounded_deduplication_forgets_old_ticks_and_reports_late_ones(spark, aw
     assert remembered.max() - remembered.min() <= pd.Timedelta(hours=1)
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_bounded_state_is_not_spread_over_hundreds_of_stores(spark, tmp_path, chosen):
+    make_ticks(spark, [("A", 60, 1), ("A", 60, 1), ("A", 120, 2)]).write.parquet(f"{tmp_path}/inbox")
+    stream, run = stream_parquet(spark, f"{tmp_path}/inbox", TICKS), Run(f"{tmp_path}/run", state_partitions=chosen)
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        ticks.deduplicate(stream, f"{tmp_path}/ticks", run, lateness="1 hour")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    operators = spark.read.format("state-metadata").load(f"{tmp_path}/run/unique").collect()
+    assert {row.numPartitions for row in operators} == {chosen or spark.sparkContext.defaultParallelism}
+    assert_rows(spark.read.parquet(f"{tmp_path}/ticks").select("rate"), [(1.0,), (2.0,)])
+
+
+def test_bounded_state_resumes_from_snapshots_without_a_log_to_replay(spark, tmp_path):
+    for rows in ([("A", 60, 1)], [("A", 60, 1), ("A", 120, 2)]):
+        make_ticks(spark, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = stream_parquet(spark, f"{tmp_path}/inbox", TICKS)
+        ticks.deduplicate(stream, f"{tmp_path}/ticks", Run(f"{tmp_path}/run"), lateness="1 hour")
+    assert list(tmp_path.glob("run/**/*.zip")) and not list(tmp_path.glob("run/**/*.changelog"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/ticks").select("rate"), [(1.0,), (2.0,)])
+
+
 def test_every_late_copy_is_counted_and_a_bounded_hourly_view_leaves_it_out(spark, tmp_path):
     view, reports = ticks.HourlyView(spark, f"{tmp_path}/hourly", lateness="1 hour"), []
     for rows in ([("A", 36_000, 1)], [("A", 60, 7)] * 10 + [("A", 36_000, 1), ("A", 36_060, 3)]):
